@@ -1,0 +1,45 @@
+"""Work out which labelled rows new readings and station moves change, without rebuilding the rest."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stationcast.config import HOUR_KEY
+from stationcast.operators.datasets import label_states, with_coordinates
+from stationcast.operators.hourly import states_around
+from stationcast.sources.schemas import LABELLED
+
+
+def relabel_around(hourly: DataFrame, stations: DataFrame, touched: DataFrame) -> DataFrame:
+    """The labelled rows that depend on the `touched` station-hours.
+
+    An hour's state appears in its own row, which needs the next hour for its label, and as the label of
+    the hour before.
+    """
+    labelled = label_states(states_around(hourly, touched, [-1, 0, 1]), stations)
+    return states_around(labelled, touched, [-1, 0])
+
+
+def labelled_changes(stored: DataFrame, fresh: DataFrame, touched: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows that a stored labelled table lacks (`inserted`) or holds with other values (`updated`).
+
+    `fresh` comes from `relabel_around`. Of the other stored rows, only those of moved stations can change.
+    """
+    values = F.struct(*(name for name in LABELLED if name not in HOUR_KEY))
+    position = F.struct("latitude", "longitude")
+    unplaced = stored.withColumn("stored_position", position).drop("latitude", "longitude")
+    moved = with_coordinates(unplaced, stations).where(F.col("stored_position") != position)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*HOUR_KEY, values.alias(name))
+
+    compared = (
+        side(fresh, "fresh")
+        .join(side(states_around(stored, touched, [-1, 0]), "stored"), HOUR_KEY, "left")
+        .join(side(moved, "moved"), HOUR_KEY, "full")
+        .withColumn("latest", F.coalesce("fresh", "moved"))
+        .where(~F.col("latest").eqNullSafe(F.col("stored")))
+    )
+    outcome = F.when(F.coalesce("stored", "moved").isNull(), "inserted").otherwise("updated")
+    return compared.select(*HOUR_KEY, "latest.*", outcome.alias("outcome"))
