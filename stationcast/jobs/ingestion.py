@@ -47,19 +47,20 @@ def route_records(store: Store, queued: DataFrame) -> DataFrame:
         return accepted.unionByName(store.rejected_records.upsert(flagged.where("NOT accepted")))
 
 
-def load_records(store: Store, queued: DataFrame) -> None:
-    """Store the valid records of the queue and set the others aside."""
+def load_records(store: Store, queued: DataFrame) -> int:
+    """Store the valid records of the queue, set the others aside, and return the number of new readings."""
     store.rejected_records.upsert(records.distinct_records(records.flag_records(queued).where("NOT accepted")))
-    store_arrivals(store, records.record_arrivals(queued))
+    return store_arrivals(store, records.record_arrivals(queued))
 
 
-def store_arrivals(store: Store, arrivals: DataFrame) -> None:
-    """Stations go first, so that no reading is ever stored without its station.
+def store_arrivals(store: Store, arrivals: DataFrame) -> int:
+    """Merge accepted records into both tables, and return the number of new readings.
 
-    Both writes are idempotent: after a stop between them, running the load again completes it.
+    Stations go first, so that no reading is ever stored without its station. Both writes are idempotent:
+    after a stop between them, running the load again completes it.
     """
     upsert_stations(store, arrivals)
-    append_readings(store, arrivals)
+    return append_readings(store, arrivals)
 
 
 def upsert_stations(store: Store, arrivals: DataFrame) -> DataFrame:
@@ -67,18 +68,17 @@ def upsert_stations(store: Store, arrivals: DataFrame) -> DataFrame:
     return store.stations.replace(merging.merge_stations(store.stations.read(), arrivals))
 
 
-def append_readings(store: Store, arrivals: DataFrame) -> None:
-    """Append the readings that the history lacks. Only the days that the batch touches are read."""
+def append_readings(store: Store, arrivals: DataFrame) -> int:
+    """Append and count the readings that the history lacks. Only the days that the batch touches are read."""
     with cached(merging.first_readings(arrivals)) as firsts:
         spans = covering_spans(firsts, "observed_at")
-        if spans == []:
-            return
         with cached(merging.readings_to_store(store.history.read(spans), firsts)) as readings:
             sizes = dict(readings.groupBy("supersedes").count().collect())
             if sizes.get(False):
                 store.history.append(readings.where("NOT supersedes"))
             if sizes.get(True):
                 store.history.upsert(readings.where("supersedes"))
+    return sizes.get(False, 0)
 
 
 def with_station_details(readings: DataFrame, store: Store) -> DataFrame:

@@ -86,7 +86,9 @@ def start_closed_hours(store: Store, queue: DataFrame, every: str | None, disord
     return batches.start(queue, store, "closed_hours", job, every)
 
 
-def drain_closed_hours(store: Store, queue: DataFrame) -> None:
+def drain_closed_hours(store: Store, queue: DataFrame) -> StreamingQuery:
     """Read all that the queue holds, in whatever order and batches, and then publish every closed hour."""
-    batches.start(queue, store, "closed_hours", collect_records).awaitTermination()
+    query = batches.start(queue, store, "closed_hours", collect_records)
+    query.awaitTermination()
     publish_closed_hours(store)
+    return query
