@@ -84,17 +84,16 @@ def parse_instant(text: Column) -> Column:
     """
 
     def digits(position: int) -> Column:
-        return F.coalesce(F.substring(text, position, 2).try_cast("long"), F.lit(0))
+        return F.substring(text, position, 2).try_cast("long")
 
-    def character(position: int) -> Column:
-        return F.substring(text, position, 1)
-
-    # Once the shape is known, the fields up to the seconds sit at fixed distances from the start
-    # and the offset at a fixed distance from the end.
+    # Once the shape is known, the fields up to the seconds sit at fixed distances from the start and the
+    # offset at a fixed distance from the end. Absent fields are not cast at all: a failing cast is slow.
     day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    offset_sign = F.when(character(-3) != ":", 0).when(character(-6) == "+", 1).when(character(-6) == "-", -1)
-    offset_minutes = F.coalesce(offset_sign, F.lit(0)) * (digits(-5) * 60 + digits(-2))
-    minutes = (day * 24 + digits(12)) * 60 + digits(15) - offset_minutes
-    seconds = minutes * 60 + F.when(character(17) == ":", digits(18)).otherwise(0)
-    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]{1,6})", 1), 6, "0").cast("long")
-    return F.when(text.rlike(_ISO_8601), F.timestamp_micros(seconds * MICROS + fraction))
+    minutes = F.when(text.contains(":"), digits(12) * 60 + digits(15)).otherwise(0)
+    seconds = F.when(F.substring(text, 17, 1) == ":", digits(18)).otherwise(0)
+    micros = F.rpad(F.regexp_extract(F.substring(text, 20, 7), r"^\.([0-9]+)", 1), 6, "0").cast("long")
+    sign = F.when(text.contains(":"), F.substring(text, -6, 1))
+    offset = digits(-5) * 60 + digits(-2)
+    to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
+    since_epoch = day * DAY_SECONDS + (minutes + to_utc) * 60 + seconds
+    return F.when(text.rlike(_ISO_8601), F.timestamp_micros(since_epoch * MICROS + micros))

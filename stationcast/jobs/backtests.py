@@ -25,7 +25,7 @@ def backtest_answers(store: Store, periods: Periods) -> DataFrame:
     """
     unseen = F.col(requests.RESOLVED_HOUR) >= F.lit(periods.validation_end)
     answers = store.state_answers.read().where(requests.is_ok() & unseen)
-    history = store.history.read(covering_spans(answers, requests.RESOLVED_HOUR, 1, 1))
+    history = store.history.read(covering_spans(answers, requests.RESOLVED_HOUR, [1]))
     return served_error_by_day(requests.with_outcomes(answers, history))
 
 

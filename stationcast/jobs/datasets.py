@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import LAG_HOURS, Periods
-from stationcast.functions.times import hour_start
-from stationcast.operators import datasets, relabelling
-from stationcast.operators.hourly import hourly_state
+from stationcast.operators import datasets
+from stationcast.operators.datasets import RELABEL_OFFSETS
+from stationcast.operators.hourly import states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
-from stationcast.session import cached, materialize
+from stationcast.session import materialize
 from stationcast.sources.schemas import LABELLED
 from stationcast.sources.store import Store
 
@@ -38,11 +38,10 @@ def refresh_labelled(store: Store, loaded: DataFrame) -> DataFrame:
     moved stations are among them. Returns these with their `outcome`. The table then equals a full rebuild.
     """
     stations = store.stations.read()
-    hours = loaded.select("station_id", hour_start("observed_at").alias("hour_timestamp")).distinct()
-    with cached(hours) as touched:
-        hourly = hourly_state(store.history.read(covering_spans(touched, "hour_timestamp", -1, 1)))
-        fresh = relabelling.relabel_around(hourly, stations, touched)
-        changes = materialize(relabelling.labelled_changes(store.labelled.read(), fresh, touched, stations))
+    touched = with_hour(loaded)
+    history = store.history.read(covering_spans(touched, "hour_timestamp", RELABEL_OFFSETS))
+    fresh = materialize(datasets.label_states(states_near(history, touched, RELABEL_OFFSETS), stations))
+    changes = materialize(datasets.labelled_changes(store.labelled.read(), fresh, stations))
     if not changes.isEmpty():
         store.labelled.upsert(changes)
     return changes

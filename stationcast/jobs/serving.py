@@ -39,7 +39,7 @@ def request_features(store: Store, asked: DataFrame) -> DataFrame:
     Of the history, only the time ranges that the requests' lags fall into are read.
     """
     checked = materialize(requests.check_state_requests(asked).drop("received_at", "hour_timestamp"))
-    spans = covering_spans(checked, requests.RESOLVED_HOUR, -max(LAG_HOURS), -min(LAG_HOURS))
+    spans = covering_spans(checked, requests.RESOLVED_HOUR, requests.LAG_OFFSETS)
     return requests.rebuild_features(checked, store.history.read(spans), store.stations.read())
 
 

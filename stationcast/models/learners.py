@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, TARGET
 from stationcast.errors import NotEnoughDataError
 from stationcast.operators.datasets import with_capacity
-from stationcast.session import shared_folder
+from stationcast.session import materialize
 
 SEED = 42
 
@@ -171,8 +171,6 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str], row_count: i
     row_count = rows.count() if row_count is None else row_count
     if not row_count:
         raise NotEnoughDataError(f"There are no rows to fit the {learner.name} model on.")
-    # Boosting cuts its ever longer lineage at intervals, provided that a checkpoint folder is set.
-    shared_folder(rows.sparkSession)
     return learner.fit(with_capacity(rows), features, row_count)
 
 
@@ -202,8 +200,8 @@ def _laid_out(rows: DataFrame, row_count: int) -> DataFrame:
     """Spread and order rows by their content alone.
 
     Spark ML draws its samples by position within a partition. A fixed layout makes a seeded fit repeatable,
-    whatever the files, the session or the tasks that had to be retried. Every pass costs a little for each
+    whatever the files, the session or the executors lost on the way. Every pass costs a little for each
     task as well as for each row, which the square root balances until the tasks are full.
     """
-    tasks = math.ceil(max(math.sqrt(row_count) / 100, row_count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    tasks = math.ceil(max(math.sqrt(row_count) / 75, row_count / MAX_ROWS_PER_TASK))
+    return materialize(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))

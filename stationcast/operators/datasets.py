@@ -23,8 +23,13 @@ from stationcast.config import (
 )
 from stationcast.functions import times
 from stationcast.operators.hourly import at_clock_offset, hourly_state, station_timeline
+from stationcast.operators.scaling import probable_matches
 from stationcast.sources.schemas import LABELLED, TRAINING
 
+# The states that it takes to relabel a changed hour. That hour's own row needs the next hour for its label,
+# and the row of the hour before has it as its label.
+RELABEL_OFFSETS = (-1, 0, 1)
+
 
 def with_next_hour_label(hourly: DataFrame) -> DataFrame:
     """Keep the states that are followed by another exactly one hour later, whose bikes are the target."""
@@ -203,3 +208,29 @@ def lag_skew_report(history: DataFrame, stations: DataFrame, block: Span) -> Dat
 
     training = with_coordinates(drop_incomplete_lags(lagged), stations)
     return training.agg(F.array(*map(figures, LAG_HOURS)).alias("lags")).select(F.inline("lags"))
+
+
+def labelled_changes(stored: DataFrame, fresh: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows that a stored labelled table lacks (`inserted`) or holds with other values (`updated`).
+
+    `fresh` holds the rows recomputed around new readings. Of the others, only those of moved stations change.
+    """
+    values = F.struct(*(name for name in LABELLED if name not in HOUR_KEY))
+    position = F.struct("latitude", "longitude")
+    unplaced = stored.withColumn("stored_position", position).drop("latitude", "longitude")
+    places = unplaced.select("station_id", "stored_position").distinct()
+    movers = with_coordinates(places, stations).where(F.col("stored_position") != position)
+    moved = probable_matches(unplaced, movers, ["station_id"]).join(movers, ["station_id", "stored_position"])
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*HOUR_KEY, values.alias(name))
+
+    compared = (
+        side(fresh, "fresh")
+        .join(side(probable_matches(stored, fresh, HOUR_KEY), "stored"), HOUR_KEY, "left")
+        .join(side(moved, "moved"), HOUR_KEY, "full")
+        .withColumn("latest", F.coalesce("fresh", "moved"))
+        .where(~F.col("latest").eqNullSafe(F.col("stored")))
+    )
+    outcome = F.when(F.coalesce("stored", "moved").isNull(), "inserted").otherwise("updated")
+    return compared.select(*HOUR_KEY, "latest.*", outcome.alias("outcome"))

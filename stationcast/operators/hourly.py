@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import HOUR_KEY
 from stationcast.functions.times import add_hours, hour_start, hours_between, utc_date
+from stationcast.operators.scaling import probable_matches
 
 # Sketches keep 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -33,23 +34,34 @@ def latest_reading() -> list[Column]:
     ]
 
 
+def with_hour(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour_timestamp", hour_start("observed_at"))
+
+
 def hourly_state(readings: DataFrame) -> DataFrame:
     """Each station's last reading in every hour that has one. Nothing is carried into empty hours."""
-    hours = readings.groupBy("station_id", hour_start("observed_at").alias("hour_timestamp"))
-    return hours.agg(*latest_reading(), F.count("*").alias("reading_count"))
+    return with_hour(readings).groupBy(*HOUR_KEY).agg(*latest_reading(), F.count("*").alias("reading_count"))
 
 
 def combine_states(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The hours of `fresh`, after adding in the states that earlier readings gave for them."""
-    both = stored.join(fresh, HOUR_KEY, "left_semi").unionByName(fresh)
-    return both.groupBy(*HOUR_KEY).agg(*latest_reading(), F.sum("reading_count").alias("reading_count"))
+    earlier = probable_matches(stored, fresh, HOUR_KEY).withColumn("touched", F.lit(False))
+    hours = earlier.unionByName(fresh.withColumn("touched", F.lit(True))).groupBy(*HOUR_KEY)
+    combined = hours.agg(
+        *latest_reading(), F.sum("reading_count").alias("reading_count"), F.bool_or("touched").alias("touched")
+    )
+    return combined.where("touched").drop("touched")
 
 
-def states_around(hourly: DataFrame, station_hours: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """The states that lie one of `offsets` hours from one of `station_hours`."""
+def near(rows: DataFrame, station_hours: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """The rows of the hours that lie one of `offsets` from one of `station_hours`, and of a few others."""
     nearby = F.explode(F.array(*(add_hours("hour_timestamp", offset) for offset in offsets)))
-    wanted = station_hours.select("station_id", nearby.alias("hour_timestamp")).distinct()
-    return hourly.join(wanted, HOUR_KEY, "left_semi")
+    return probable_matches(rows, station_hours.select("station_id", nearby.alias("hour_timestamp")), HOUR_KEY)
+
+
+def states_near(readings: DataFrame, station_hours: DataFrame, offsets: Sequence[int]) -> DataFrame:
+    """The states of the hours that `near` picks. Other readings are dropped before the shuffle."""
+    return hourly_state(near(with_hour(readings), station_hours, offsets))
 
 
 def at_clock_offset(name: str, hours: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import READING_KEY
+from stationcast.operators.scaling import probable_matches
 from stationcast.sources.schemas import ARRIVAL, READINGS, STATIONS
 
 
@@ -47,22 +48,13 @@ def first_readings(arrivals: DataFrame) -> DataFrame:
     return _one_per_key(arrivals.select(*READINGS, *ARRIVAL), READING_KEY, F.min_by)
 
 
-def _stored_twins(history: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored readings that share a key with `readings`.
-
-    An outer join from the batch would have to shuffle the history. This way, Spark can broadcast a batch
-    that it finds small enough and merely scan the history.
-    """
-    return history.join(readings, READING_KEY, "left_semi")
-
-
 def readings_to_store(history: DataFrame, firsts: DataFrame) -> DataFrame:
     """Those of `first_readings` that the history should hold and does not.
 
     Nearly all are unseen. `supersedes` marks the rest: they arrived before their stored twin, but the
     queue delivered them after it.
     """
-    twins = _stored_twins(history, firsts).select(*READING_KEY, _arrival().alias("twin"))
+    twins = probable_matches(history, firsts, READING_KEY).select(*READING_KEY, _arrival().alias("twin"))
     return (
         firsts.join(twins, READING_KEY, "left")
         .where(F.col("twin").isNull() | (_arrival() < F.col("twin")))
@@ -71,27 +63,31 @@ def readings_to_store(history: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stations and instants at which the first-arrival rule discards different counts."""
-    counts = F.struct("free_bikes", "empty_slots")
-    # Copies of one reading collapse into a single row before anything is joined.
+    """The stations and instants at which the first-arrival rule discards different counts.
+
+    A stored reading takes part as a claim without an arrival, which comes first and counts as no record.
+    From there on it is all aggregation, so any number of records may claim one instant.
+    """
+    stored = probable_matches(history, arrivals, READING_KEY).select(*READINGS)
     claims = (
         arrivals.select(*READINGS, *ARRIVAL)
         .distinct()
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*READINGS)
-        .agg(F.count("*").alias("records"), F.min(_arrival()).alias("arrival"))
+        .agg(F.count("arrival_id").alias("records"), F.min(_arrival()).alias("arrival"))
     )
-    firsts = claims.groupBy(*READING_KEY).agg(F.min_by(counts, "arrival").alias("first"))
-    stored = _stored_twins(history, firsts).select(*READING_KEY, counts.alias("stored"))
-    kept = firsts.join(stored, READING_KEY, "left").select(
-        *READING_KEY,
-        F.when(F.col("stored").isNull(), "feed").otherwise("history").alias("kept_from"),
-        F.coalesce("stored.free_bikes", "first.free_bikes").alias("kept_free_bikes"),
-        F.coalesce("stored.empty_slots", "first.empty_slots").alias("kept_empty_slots"),
-    )
-    bike_difference = F.abs(F.col("free_bikes") - F.col("kept_free_bikes"))
-    return (
-        claims.join(kept, READING_KEY)
-        .where((bike_difference > 0) | (F.col("empty_slots") != F.col("kept_empty_slots")))
-        .groupBy(*kept.columns)
-        .agg(F.sum("records").alias("conflicting_records"), F.max(bike_difference).alias("max_bike_difference"))
+    instants = claims.groupBy(*READING_KEY).agg(
+        F.min(F.struct("arrival", "free_bikes", "empty_slots", "records")).alias("kept"),
+        F.sum("records").alias("records"),
+        F.min("free_bikes").alias("fewest"),
+        F.max("free_bikes").alias("most"),
     )
+    kept_bikes = F.col("kept.free_bikes")
+    return instants.select(
+        *READING_KEY,
+        F.when(F.col("kept.arrival.arrival_id").isNull(), "history").otherwise("feed").alias("kept_from"),
+        kept_bikes.alias("kept_free_bikes"),
+        F.col("kept.empty_slots").alias("kept_empty_slots"),
+        (F.col("records") - F.col("kept.records")).alias("conflicting_records"),
+        F.greatest(F.col("most") - kept_bikes, kept_bikes - F.col("fewest")).alias("max_bike_difference"),
+    ).where("conflicting_records > 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import MAX_COUNT, READING_KEY
 from stationcast.functions.validity import observation_is_valid, station_is_valid
-from stationcast.operators.scaling import salted_lookup
+from stationcast.operators.scaling import probable_matches, salted_lookup
 from stationcast.sources import schemas
 
 
@@ -51,7 +51,7 @@ def constraint_violations(records: DataFrame, history: DataFrame) -> DataFrame:
     row_rules = _row_rules(schemas.STATIONS | schemas.READINGS)
     by_key = _count_by_key(distinct_records(records), READING_KEY, row_rules)
     has_key = F.col("station_id").isNotNull() & F.col("observed_at").isNotNull()
-    stored = history.join(by_key, READING_KEY, "left_semi").select(*READING_KEY, F.lit(True).alias("stored"))
+    stored = probable_matches(history, records, READING_KEY).select(*READING_KEY, F.lit(True).alias("stored"))
     violations = {name: F.col(name) for name in row_rules} | {
         "duplicate_key": F.when(has_key, F.col("copies") - 1),
         "key_already_stored": F.when(F.col("stored"), F.col("copies")),

@@ -12,7 +12,7 @@ from stationcast.config import HOUR_KEY, LAG_COLUMNS, LAG_HOURS, SERVED_FEATURES
 from stationcast.functions.times import add_hours, hour_start, hours_between, parse_instant
 from stationcast.functions.validity import failed_checks, holds, is_amount, is_finite
 from stationcast.operators.datasets import has_all_lags, with_calendar, with_deltas
-from stationcast.operators.hourly import hourly_state, states_around
+from stationcast.operators.hourly import hourly_state, states_near
 from stationcast.operators.scaling import salted_lookup
 
 OK = "ok"
@@ -22,6 +22,7 @@ MISSING_LAG_HISTORY = "missing_lag_history"
 NO_CURRENT_READING = "no_current_reading"
 
 RESOLVED_HOUR = "resolved_hour_timestamp"
+LAG_OFFSETS = tuple(-hours for hours in LAG_HOURS)
 
 _COUNTS = ("free_bikes_current", "empty_slots_current")
 
@@ -68,7 +69,7 @@ def _bikes_by_age() -> list[Column]:
 
 def clock_lags(history: DataFrame, station_hours: DataFrame) -> DataFrame:
     """A lookup table with the bikes one, two and three clock hours before each of `station_hours`."""
-    states = states_around(hourly_state(history), station_hours, [-k for k in LAG_HOURS])
+    states = states_near(history, station_hours, LAG_OFFSETS)
     aged = states.withColumn("age", F.explode(F.lit(list(LAG_HOURS))))
     served_hour = add_hours("hour_timestamp", F.col("age")).alias("hour_timestamp")
     return aged.groupBy("station_id", served_hour).agg(*_bikes_by_age())
@@ -137,6 +138,6 @@ def network_features(history: DataFrame, stations: DataFrame, hour: Column) -> D
 def with_outcomes(answers: DataFrame, history: DataFrame) -> DataFrame:
     """Add `actual_free_bikes`: what the station reported in the hour after the request's, if anything."""
     due = answers.withColumn("hour_timestamp", add_hours(RESOLVED_HOUR, 1))
-    states = states_around(hourly_state(history), due, [0])
+    states = states_near(history, due, [0])
     actuals = states.select(*HOUR_KEY, F.col("free_bikes").alias("actual_free_bikes"))
     return salted_lookup(due, HOUR_KEY, "request_id", actuals).drop("hour_timestamp")

@@ -17,6 +17,10 @@ from stationcast.sources.schemas import small_frame
 # Into how many parts `salted_lookup` splits the rows of one key.
 SALTS = 1024
 
+# The size of the filter that `probable_matches` broadcasts, in 64-bit words. It lets through about 3% of
+# the unwanted rows for 8 million keys, and far fewer for fewer.
+FILTER_WORDS = 1 << 20
+
 # Beyond this many distinct days, `covering_spans` gives up and the whole table is read.
 MAX_LISTED_DAYS = 20_000
 # The most ranges that `covering_spans` puts into a filter.
@@ -28,6 +32,12 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ROW_BITS = 33
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Share rows that are costly to process among all cores, if their files are too few to do that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """`rows.where(condition)` for a condition on columns that are costly to compute.
 
@@ -37,6 +47,22 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
 
 
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in `wanted`, and those of a few other keys, without shuffling `rows`.
+
+    This goes before an exact join of a batch with a far larger table. The keys are folded into a Bloom filter
+    of at most `FILTER_WORDS` rows, which is safe to broadcast however large the batch is.
+    """
+    digest = F.xxhash64(*key).alias("digest")
+    slot = [
+        F.pmod("digest", FILTER_WORDS).alias("word"),
+        F.expr(" | ".join(f"shiftleft(1L, int((digest >> {at}) & 63))" for at in (32, 40, 48, 56))).alias("bits"),
+    ]
+    words = wanted.select(digest).select(*slot).groupBy("word").agg(F.bit_or("bits").alias("wanted_bits"))
+    probed = rows.select("*", digest).select("*", *slot).join(F.broadcast(words), "word")
+    return probed.where("(bits & wanted_bits) = bits").select(*rows.columns)
+
+
 def salted_lookup(rows: DataFrame, key: Sequence[str], salt_by: str, *tables: DataFrame) -> DataFrame:
     """Left-join `tables` to `rows`, even if a large share of the rows has one value of `key`.
 
@@ -71,13 +97,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return numbered.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name)), total
 
 
-def covering_spans(
-    rows: DataFrame, instant: str, first_hour: int = 0, last_hour: int = 0
-) -> list[Span] | None:
+def covering_spans(rows: DataFrame, instant: str, offsets: Sequence[int] = (0,)) -> list[Span] | None:
     """A few time ranges for `Table.read` that hold everything a batch needs to look up.
 
-    They cover the clock hours from `first_hour` to `last_hour`, counted from each row's own. They may
-    cover more, and None means no limit, so they save reading without ever changing a result.
+    They cover the clock hours that lie one of `offsets` from a row's own. They may cover more, and None
+    means no limit, so they save reading without ever changing a result.
     """
     seconds = F.unix_seconds(hour_start(instant))
     by_day = rows.groupBy(utc_date(instant)).agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
@@ -94,8 +118,8 @@ def covering_spans(
     try:
         return [
             (
-                _EPOCH + timedelta(seconds=start, hours=first_hour),
-                _EPOCH + timedelta(seconds=end, hours=last_hour + 1),
+                _EPOCH + timedelta(seconds=start, hours=min(offsets)),
+                _EPOCH + timedelta(seconds=end, hours=max(offsets) + 1),
             )
             for start, end in zip(starts, ends)
         ]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.documents import array_at, is_json_null, json_kind, parse_document, reads_as
 from stationcast.functions.times import parse_instant
-from stationcast.functions.validity import observation_is_valid, station_is_valid
-from stationcast.operators.scaling import keep_where
+from stationcast.functions.validity import failed_checks, observation_is_valid, station_is_valid
+from stationcast.operators.scaling import keep_where, spread
 from stationcast.sources import schemas
 
 
@@ -69,13 +69,13 @@ def route_snapshots(snapshots: DataFrame) -> DataFrame:
     """Type every record and give it an `error`, which is null if the record is accepted.
 
     Nothing is coerced or trimmed: a value of the wrong JSON type comes out as null. Rejects keep their
-    raw JSON in `station_data`. The whole step is narrow, and no input can make it fail.
+    raw JSON in `station_data`. No input can make this step fail.
     """
     shape = ", ".join(f"{field.key}: variant" for field in RECORD_FIELDS)
     kinds = F.struct(*(json_kind(F.col(f"fields.{field.key}")).alias(field.key) for field in RECORD_FIELDS))
     raw = F.when(F.col("readable"), F.to_json("record")).otherwise(F.col("unreadable_payload"))
     return (
-        explode_stations(snapshots)
+        explode_stations(spread(snapshots, "snapshot_id"))
         .withColumn("fields", F.try_variant_get("record", "$", f"struct<{shape}>"))
         .withColumn("kinds", kinds)
         .withColumns({field.column: _typed_value(field) for field in RECORD_FIELDS})
@@ -96,17 +96,19 @@ def _typed_value(field: Field) -> Column:
 
 
 def _first_error() -> Column:
-    error = (
-        F.when(~F.col("readable"), BAD_SNAPSHOT)
-        .when(F.col("record_index") == NO_RECORD, F.lit(None))
-        .when(F.col("fields").isNull(), "not_an_object")
-    )
-    for field in RECORD_FIELDS:
-        error = error.when(_kind(field).isNull(), f"missing_field:{field.key}")
-    error = error.when(F.col("observed_at").isNull(), "bad_timestamp")
-    for field in RECORD_FIELDS:
-        error = error.when(F.col(field.column).isNull() & ~is_json_null(_kind(field)), f"bad_type:{field.key}")
-    return error.when(~(station_is_valid() & observation_is_valid()), VALIDATION_FAILED)
+    checks = {
+        "not_an_object": F.col("fields").isNotNull(),
+        **{f"missing_field:{field.key}": _kind(field).isNotNull() for field in RECORD_FIELDS},
+        "bad_timestamp": F.col("observed_at").isNotNull(),
+        **{
+            f"bad_type:{field.key}": F.col(field.column).isNotNull() | is_json_null(_kind(field))
+            for field in RECORD_FIELDS
+        },
+    }
+    # Any of these faults leaves a typed value null, so only invalid records need to be searched for one.
+    reason = F.coalesce(F.get(failed_checks(checks), 0), F.lit(VALIDATION_FAILED))
+    invalid = _is_record() & ~(station_is_valid() & observation_is_valid())
+    return F.when(~F.col("readable"), BAD_SNAPSHOT).when(invalid, reason)
 
 
 def _is_record() -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.config import HOUR_KEY
 from stationcast.functions.times import HOUR_SECONDS, hour_start
+from stationcast.operators.hourly import with_hour
 from stationcast.operators.records import distinct_records, record_arrivals, valid_records
 from stationcast.session import cached
 from stationcast.sources.schemas import ARRIVAL
@@ -45,8 +46,7 @@ def _best_of_each_hour(readings: DataFrame) -> DataFrame:
     """The reading with the latest time, and of several with that time the first to arrive."""
     preference = F.struct((-F.unix_micros("observed_at")).alias("age"), *ARRIVAL)
     best = F.min_by(F.struct("observed_at", "free_bikes", "empty_slots", *ARRIVAL), preference)
-    hours = readings.groupBy("station_id", hour_start("observed_at").alias("hour_timestamp"))
-    return hours.agg(best.alias("best")).select(*HOUR_KEY, "best.*")
+    return with_hour(readings).groupBy(*HOUR_KEY).agg(best.alias("best")).select(*HOUR_KEY, "best.*")
 
 
 def collect_records(store: Store, queued: DataFrame) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.operators.hourly import combine_states, hourly_state, latest_reading
-from stationcast.operators.relabelling import relabel_around
+from stationcast.operators.datasets import RELABEL_OFFSETS, label_states
+from stationcast.operators.hourly import combine_states, hourly_state, latest_reading, near
 from stationcast.operators.scaling import covering_spans
 from stationcast.session import cached
 from stationcast.sources.store import Store
@@ -28,8 +28,8 @@ def update_hourly(store: Store, readings: DataFrame) -> DataFrame:
 def update_labelled(store: Store, readings: DataFrame) -> None:
     """Like `update_hourly`, and then insert or revise the labelled rows that depend on those hours."""
     touched = update_hourly(store, readings)
-    hourly = store.hourly.read(covering_spans(touched, "hour_timestamp", -1, 1))
-    store.labelled.upsert(relabel_around(hourly, store.stations.read(), touched))
+    hourly = store.hourly.read(covering_spans(touched, "hour_timestamp", RELABEL_OFFSETS))
+    store.labelled.upsert(label_states(near(hourly, touched, RELABEL_OFFSETS), store.stations.read()))
 
 
 def start_hourly_state(
