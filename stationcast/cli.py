@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, Periods
-from stationcast.errors import ModelNotFoundError, StationcastError
+from stationcast.errors import ConfigurationError, ModelNotFoundError, StationcastError
 from stationcast.jobs import backtests, datasets, exploration, ingestion, life_cycle, selection, serving, training
 from stationcast.models import tracking
 from stationcast.models.learners import CHOSEN_BOOSTING, Forest, Linear, Persistence, Recipe
@@ -98,7 +98,11 @@ def _periods(args: Namespace) -> Periods:
 
 
 def _recipe(args: Namespace) -> Recipe:
-    return Recipe(replace(LEARNERS[args.model], **args.params), args.feature_set)
+    learner = LEARNERS[args.model]
+    known = list(asdict(learner))
+    if unknown := set(args.params) - set(known):
+        raise ConfigurationError(f"Unknown settings {sorted(unknown)}; the {args.model} model has {known}.")
+    return Recipe(replace(learner, **args.params), args.feature_set)
 
 
 def _registry(store: Store, args: Namespace) -> Registry:
@@ -153,7 +157,7 @@ def compact(store: Store, args: Namespace) -> Outcome:
     """Fold each table's appends and upserts into one version, and list the folders no longer read."""
     tables = store.tables()
     if unknown := set(args.tables) - set(tables):
-        raise StationcastError(f"Unknown tables {sorted(unknown)}; choose from {list(tables)}.")
+        raise ConfigurationError(f"Unknown tables {sorted(unknown)}; choose from {list(tables)}.")
     superseded = []
     for name in args.tables or tables:
         tables[name].compact()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 
+from stationcast.errors import ConfigurationError
+
 EXPERIMENT_NAME = "station-availability"
 
 TARGET = "free_bikes_next_hour"
@@ -71,9 +73,9 @@ class Periods:
         for field in fields(self):
             object.__setattr__(self, field.name, as_utc(getattr(self, field.name)))
         if self.start >= self.end:
-            raise ValueError(f"The block starts at {self.start}, which is not before its end {self.end}.")
+            raise ConfigurationError(f"The block starts at {self.start}, which is not before its end {self.end}.")
         if self.train_end > self.validation_end:
-            raise ValueError(f"Training ends at {self.train_end}, after validation ({self.validation_end}).")
+            raise ConfigurationError(f"Training ends at {self.train_end}, after validation ({self.validation_end}).")
 
     @property
     def block(self) -> Span:

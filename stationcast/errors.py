@@ -13,5 +13,5 @@ class ModelNotFoundError(StationcastError, LookupError):
     """The candidate asked for was never saved, or no model has been promoted."""
 
 
-class ConfigurationError(StationcastError):
-    """The Spark session lacks a setting that the job depends on."""
+class ConfigurationError(StationcastError, ValueError):
+    """An argument makes no sense, or the Spark session lacks a setting that the job depends on."""

@@ -14,7 +14,7 @@ from stationcast.operators.hourly import states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
 from stationcast.session import materialize
-from stationcast.sources.schemas import LABELLED
+from stationcast.sources.schemas import LABELLED, TRAINING
 from stationcast.sources.store import Store
 
 # How a training dataset takes its lags: so many labelled rows back, or so many clock hours back.
@@ -53,10 +53,11 @@ def build_training(store: Store, periods: Periods, lag_mode: str = "rows") -> Da
     return store.training(periods, lag_mode).replace(rows)
 
 
-def build_block(store: Store, periods: Periods) -> DataFrame:
-    """Write all labelled rows of the block with such row lags as they have: the input of model selection."""
-    rows = datasets.lagged_rows(block_history(store, periods), store.stations.read(), periods.block)
-    return store.training(periods, "rows_with_gaps").replace(rows)
+def build_block(store: Store, periods: Periods, with_lags: bool = True) -> DataFrame:
+    """Write all labelled rows of the block, if wanted with such row lags as they have, for model selection."""
+    build, schema = (datasets.lagged_rows, TRAINING) if with_lags else (datasets.labelled_rows, LABELLED)
+    rows = build(block_history(store, periods), store.stations.read(), periods.block)
+    return store.dataset(periods, "lagged" if with_lags else "labelled", schema).replace(rows)
 
 
 def write_splits(store: Store, periods: Periods) -> DataFrame:

@@ -89,7 +89,8 @@ class Experiment:
     def validate(self, recipes: Mapping[str, Recipe]) -> dict[str, Trial]:
         """Fit each recipe on the train split and measure it on the validation split."""
         for recipe in recipes.values():
-            self.require_rows(recipe.feature_set, TRAIN)
+            if recipe.learner.needs_rows:
+                self.require_rows(recipe.feature_set, TRAIN)
         fits = {name: partial(self._hold_out, name, recipe, TRAIN, VALIDATION) for name, recipe in recipes.items()}
         trials = concurrently(self.spark, fits)
         self._record([trial.run for trial in trials.values()])

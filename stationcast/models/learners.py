@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, TARGET
-from stationcast.errors import NotEnoughDataError
+from stationcast.errors import ConfigurationError, NotEnoughDataError
 from stationcast.operators.datasets import with_capacity
 from stationcast.session import materialize
 
@@ -25,6 +25,9 @@ SEED = 42
 # Trees choose among this many thresholds for each feature: enough to tell all usual bike counts apart.
 TREE_BINS = 128
 
+# Spark's bootstrap samples vary in size. From fewer rows one could be empty, and its tree would predict 0.
+MIN_BOOTSTRAP_ROWS = 25
+
 # The most rows that one task of a tree fit is given.
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -33,10 +36,11 @@ class Learner(ABC):
     """A model family with its settings. Subclass it as a frozen dataclass to try any other regressor."""
 
     name: ClassVar[str]
+    needs_rows: ClassVar[bool] = True
 
     @abstractmethod
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
-        """Fit on all `row_count` rows, of which there is at least one."""
+        """Fit on all `row_count` rows, of which there is at least one if it `needs_rows`."""
 
     def params(self) -> dict[str, object]:
         return dataclasses.asdict(self)
@@ -47,6 +51,7 @@ class Persistence(Learner):
     """The naive forecast that every model has to beat."""
 
     name: ClassVar[str] = "persistence"
+    needs_rows: ClassVar[bool] = False
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
         rule = "SELECT *, CAST(free_bikes_current AS DOUBLE) AS prediction FROM __THIS__"
@@ -90,6 +95,7 @@ class Forest(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="all",
+            bootstrap=row_count >= MIN_BOOTSTRAP_ROWS,
             maxBins=TREE_BINS,
             seed=self.seed,
         )
@@ -153,7 +159,7 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if self.feature_set not in FEATURE_SETS:
-            raise ValueError(f"Unknown feature set {self.feature_set!r}; choose from {list(FEATURE_SETS)}.")
+            raise ConfigurationError(f"Unknown feature set {self.feature_set!r}; choose from {list(FEATURE_SETS)}.")
 
     @property
     def features(self) -> Sequence[str]:
@@ -169,7 +175,7 @@ SERVED_RECIPE = Recipe(CHOSEN_BOOSTING, SERVED_FEATURE_SET)
 def fit(learner: Learner, rows: DataFrame, features: Sequence[str], row_count: int | None = None) -> PipelineModel:
     """Fit on all rows. They are read several times, so pass a stored or materialized frame."""
     row_count = rows.count() if row_count is None else row_count
-    if not row_count:
+    if learner.needs_rows and not row_count:
         raise NotEnoughDataError(f"There are no rows to fit the {learner.name} model on.")
     return learner.fit(with_capacity(rows), features, row_count)
 

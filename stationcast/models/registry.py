@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from stationcast.config import EXPERIMENT_NAME, SERVED_FEATURE_SET
-from stationcast.errors import ModelNotFoundError
+from stationcast.errors import ConfigurationError, ModelNotFoundError
 from stationcast.sources import files
 from stationcast.sources.versions import Versions
 
@@ -37,7 +37,7 @@ class SavedModel:
 def check_run_id(run_id: str) -> str:
     """Return `run_id` if it can safely name a folder."""
     if not _RUN_ID.fullmatch(run_id):
-        raise ValueError(f"A run id consists of letters, digits, '.', '_' and '-', unlike {run_id!r}.")
+        raise ConfigurationError(f"A run id consists of letters, digits, '.', '_' and '-', unlike {run_id!r}.")
     return run_id
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import Periods
-from stationcast.errors import NotEnoughDataError
+from stationcast.errors import ConfigurationError, NotEnoughDataError
 from stationcast.operators.scaling import number_rows
 
 TRAIN, VALIDATION, TEST, DEVELOPMENT = "train", "validation", "test", "development"
@@ -88,7 +88,7 @@ def expanding_folds(rows: DataFrame, fold_count: int = FOLD_COUNT) -> Folds:
     first training set, and a cut may fall inside an hour.
     """
     if fold_count < 1:
-        raise ValueError(f"At least one fold is needed, not {fold_count}.")
+        raise ConfigurationError(f"At least one fold is needed, not {fold_count}.")
     numbered, row_count = number_rows(rows, ["hour_timestamp", "station_id"], "row_position")
     if row_count <= fold_count:
         raise NotEnoughDataError(

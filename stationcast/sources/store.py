@@ -73,9 +73,12 @@ class Store:
         """The standing tables, by the names of their attributes."""
         return {name: value for name, value in vars(self).items() if isinstance(value, Table)}
 
+    def dataset(self, periods: Periods, name: str, schema: Schema) -> Table:
+        """A table of station-hours that belongs to one block. Other blocks keep theirs."""
+        return self.table(f"datasets/{periods.dataset_version}/{name}", schema, HOUR_KEY)
+
     def training(self, periods: Periods, lag_mode: str = "rows") -> Table:
-        """The training dataset of one block of hours. Other blocks keep theirs."""
-        return self.table(f"datasets/{periods.dataset_version}/lags_by_{lag_mode}", schemas.TRAINING, HOUR_KEY)
+        return self.dataset(periods, f"lags_by_{lag_mode}", schemas.TRAINING)
 
     def save_report(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a new edition of a report, and return it as stored."""

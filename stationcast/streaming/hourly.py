@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationcast.config import HOUR_KEY
 from stationcast.operators.datasets import RELABEL_OFFSETS, label_states
-from stationcast.operators.hourly import combine_states, hourly_state, latest_reading, near
+from stationcast.operators.hourly import combine_states, hourly_state, latest_reading, near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.session import cached
 from stationcast.sources.store import Store
@@ -48,9 +49,10 @@ def settled_hours(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
     This never reads a table and holds state only for the open hours. In return, a reading that comes after
     its hour was emitted is not counted.
     """
-    hours = readings.withWatermark("observed_at", delay).groupBy("station_id", F.window("observed_at", "1 hour"))
-    states = hours.agg(*latest_reading(), F.count("*").alias("reading_count"))
-    return states.withColumn("hour_timestamp", F.col("window.start")).drop("window")
+    # A watermark starts out at the epoch, and would discard earlier readings even in the first batch.
+    timed = with_hour(readings).withColumn("event_time", F.greatest("observed_at", F.timestamp_seconds(F.lit(0))))
+    hours = timed.withWatermark("event_time", delay).groupBy(*HOUR_KEY, F.window("event_time", "1 hour"))
+    return hours.agg(*latest_reading(), F.count("*").alias("reading_count")).drop("window")
 
 
 def start_settled_hours(
@@ -59,6 +61,9 @@ def start_settled_hours(
     """Append `settled_hours` to the table of that name."""
 
     def append(batch_store: Store, states: DataFrame) -> None:
-        batch_store.settled_hours.append(states)
+        # Spark advances its state only if the batch is computed, also in a replay whose write is skipped.
+        with cached(states):
+            if states.count():
+                batch_store.settled_hours.append(states)
 
     return batches.start(settled_hours(readings, delay), store, "settled_hours", append, every)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from stationcast import Store, build_session
+from stationcast.models.learners import Persistence
+from stationcast.models.registry import ModelCard, SavedModel
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,9 @@ def data_dir():
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def served(spark):
+    """A model whose answers are easy to check: it returns the request's own count."""
+    return SavedModel(Persistence().fit(spark.range(0), (), 0), ModelCard("run-1", "naive"))

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 
-from stationcast.config import as_utc
+from stationcast.config import SERVED_FEATURES, as_utc
 from stationcast.sources import feeds, schemas
 from stationcast.sources.schemas import small_frame
 
@@ -23,6 +23,8 @@ FEEDS = (
 
 SUNDAY = datetime(2026, 3, 1, tzinfo=UTC)
 
+VECTOR = dict(zip(SERVED_FEATURES, (14.0, 6.0, 17, False, 51.5, -0.25, 13.0, 11.0, 10.0, 1.0, 4.0)))
+
 
 def at(hours, minutes=0, **more):
     """An instant counted from the start of Sunday, 1 March 2026, UTC."""
@@ -87,6 +89,18 @@ def records_frame(spark, *records):
     return frame(spark, schemas.RECORDS, records)
 
 
+def feature_requests(spark, *changes):
+    """Requests numbered from 0, each a valid vector with some values changed."""
+    rows = [{"request_id": number, "received_at": at(0)} | VECTOR | change for number, change in enumerate(changes)]
+    return frame(spark, schemas.FEATURE_REQUESTS, rows)
+
+
+def state_requests(spark, *asked):
+    """Requests numbered from 0, from `(station, time text, bikes)`."""
+    rows = [(number, at(0), name, text, bikes, 5.0) for number, (name, text, bikes) in enumerate(asked)]
+    return frame(spark, schemas.STATE_REQUESTS, rows)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return as_utc(value)
@@ -146,7 +160,11 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, folder, sql):
-    assert_same_table(result.toArrow(), run_sql(folder, sql))
+    try:
+        assert_same_table(result.toArrow(), run_sql(folder, sql))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {folder}")
+        raise
 
 
 @contextmanager

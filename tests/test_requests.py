@@ -4,28 +4,23 @@ from pyspark.sql import functions as F
 from stationcast.config import DELTA_COLUMNS, LAG_COLUMNS, SERVED_FEATURES
 from stationcast.jobs import serving
 from stationcast.jobs.ingestion import import_tables
-from stationcast.models.learners import Persistence
 from stationcast.models.registry import ModelCard, SavedModel
 from stationcast.operators import requests
 from stationcast.plans.datasets import clock_lag_dataset
 from stationcast.sources import schemas
 from stationcast.sources.store import Store
-from tests.support import assert_same_rows, at, frame, readings_frame, rows_of, stations_frame
+from tests.support import (
+    assert_same_rows,
+    at,
+    feature_requests,
+    readings_frame,
+    rows_of,
+    state_requests,
+    stations_frame,
+)
 
 NAN, INFINITY = float("nan"), float("inf")
 
-VECTOR = dict(zip(SERVED_FEATURES, (14.0, 6.0, 17, False, 51.5, -0.25, 13.0, 11.0, 10.0, 1.0, 4.0)))
-
-
-def feature_requests(spark, *changes):
-    rows = [{"request_id": number, "received_at": at(0)} | VECTOR | change for number, change in enumerate(changes)]
-    return frame(spark, schemas.FEATURE_REQUESTS, rows)
-
-
-def state_requests(spark, *asked):
-    rows = [(number, at(0), name, text, bikes, 5.0) for number, (name, text, bikes) in enumerate(asked)]
-    return frame(spark, schemas.STATE_REQUESTS, rows)
-
 
 @pytest.fixture
 def filled_store(spark, store):
@@ -36,11 +31,6 @@ def filled_store(spark, store):
     return store
 
 
-@pytest.fixture
-def served(spark):
-    return SavedModel(Persistence().fit(spark.range(1), SERVED_FEATURES, 1), ModelCard("run-1", "naive"))
-
-
 def test_every_faulty_feature_is_named_in_order(spark):
     asked = feature_requests(
         spark,
