@@ -26,13 +26,13 @@ from stationcast.operators.splits import (
     in_split,
     split_sizes,
 )
-from stationcast.session import concurrently
+from stationcast.session import concurrently, materialize
 from stationcast.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted model, with its predictions for held-out rows and its score on them."""
+    """A fitted model, with its materialized predictions for held-out rows and its score on them."""
 
     run: Run
     model: PipelineModel
@@ -128,7 +128,7 @@ class Experiment:
     def _hold_out(self, name: str, recipe: Recipe, fitted: str, measured: str, run_id: str | None = None) -> Trial:
         fitted_rows = self.sizes(recipe.feature_set)[fitted]
         model = recipe.fit(self.split(recipe.feature_set, fitted), fitted_rows)
-        scored = predict(model, self.split(recipe.feature_set, measured))
+        scored = materialize(predict(model, self.split(recipe.feature_set, measured)))
         score = measure(scored, fitted_rows)
         metrics = self._size_metrics(recipe)
         if measured == TEST:

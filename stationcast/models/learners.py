@@ -96,6 +96,7 @@ class Forest(Learner):
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="all",
             bootstrap=row_count >= MIN_BOOTSTRAP_ROWS,
+            cacheNodeIds=True,
             maxBins=TREE_BINS,
             seed=self.seed,
         )
@@ -199,15 +200,16 @@ def _tree_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values, so a huge number on the same side of every threshold stands in for them.
     """
     finite = (F.greatest(F.least(F.col(n).cast("double"), F.lit(1e30)), F.lit(-1e30)).alias(n) for n in features)
-    return rows.select(F.xxhash64("station_id", "hour_timestamp").alias("row_hash"), *finite, TARGET)
+    return rows.select(*finite, TARGET, F.xxhash64("station_id", "hour_timestamp").alias("row_hash"))
 
 
 def _laid_out(rows: DataFrame, row_count: int) -> DataFrame:
     """Spread and order rows by their content alone.
 
     Spark ML draws its samples by position within a partition. A fixed layout makes a seeded fit repeatable,
-    whatever the files, the session or the executors lost on the way. Every pass costs a little for each
-    task as well as for each row, which the square root balances until the tasks are full.
+    whatever the files, the session or the executors lost on the way. Sorting by the features also sends
+    neighbouring rows down the same branches, which makes deep trees faster to fit.
     """
+    # A pass costs a little for each task as well as for each row. The square root balances the two.
     tasks = math.ceil(max(math.sqrt(row_count) / 75, row_count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))

@@ -19,7 +19,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def flag_records(records: DataFrame) -> DataFrame:
-    """Judge the station half and the reading half of each record. Only a whole record is accepted."""
+    """Check the station half and the reading half of each record. Only a whole record is accepted."""
     halves = records.withColumns({"station_valid": station_is_valid(), "observation_valid": observation_is_valid()})
     return halves.withColumn("accepted", F.col("station_valid") & F.col("observation_valid"))
 

@@ -93,8 +93,8 @@ def rebuild_features(checked: DataFrame, history: DataFrame, stations: DataFrame
         .otherwise(OK)
     )
     lacking = F.array(*(F.when(F.isnull(lag_name(k)), add_hours("hour_timestamp", -k)) for k in LAG_HOURS))
-    judged = with_deltas(with_calendar(found)).withColumn("status", status)
-    return judged.select(
+    decided = with_deltas(with_calendar(found)).withColumn("status", status)
+    return decided.select(
         "request_id",
         "status",
         "invalid_fields",

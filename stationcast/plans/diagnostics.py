@@ -25,8 +25,7 @@ _CONTEXT = ("hour_of_day", "is_weekend", "latitude", "longitude")
 
 
 def _validation_predictions(spark: SparkSession, data_dir: str, periods: Periods) -> DataFrame:
-    trial = validate_recipe(Store.scratch(spark, data_dir), periods, SERVED_RECIPE)
-    return materialize(trial.scored.select(*HOUR_KEY, *_COUNTS, *_CONTEXT, "prediction"))
+    return validate_recipe(Store.scratch(spark, data_dir), periods, SERVED_RECIPE).scored
 
 
 def _flagged_residuals(spark: SparkSession, data_dir: str, periods: Periods) -> DataFrame:

@@ -19,7 +19,8 @@ HOURS = [edge + step for edge in (_EPOCH, -59 * 24, 7 * 24 + 5, 240, 288, 360) f
 
 
 def _instant(draw):
-    return at(draw.choice(HOURS)) + draw.choice([timedelta(0), timedelta(minutes=20), timedelta(hours=1, microseconds=-1)])
+    hour = draw.choice(HOURS)
+    return draw.choice([at(hour), at(hour, 20), at(hour + 1, microseconds=-1)])
 
 
 def _time_text(draw):

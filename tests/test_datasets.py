@@ -85,7 +85,11 @@ def test_clock_lags_come_from_before_the_block_but_never_across_gaps(history, st
     assert rows_of(rows, "hour_of_day", *LAG_COLUMNS) == [(11, 10, 9, 8)]
 
     after_gap = datasets.with_clock_lags(hourly.hourly_state(history)).where("station_id = 'a' AND free_bikes > 19")
-    assert rows_of(after_gap, "free_bikes", *LAG_COLUMNS) == [(20, None, 12, 11), (21, 20, None, 12), (22, 21, 20, None)]
+    assert rows_of(after_gap, "free_bikes", *LAG_COLUMNS) == [
+        (20, None, 12, 11),
+        (21, 20, None, 12),
+        (22, 21, 20, None),
+    ]
 
 
 def test_a_delta_needs_its_lag(history, stations):

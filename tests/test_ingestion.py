@@ -100,7 +100,7 @@ def test_json_files_are_read_as_snapshots(spark, tmp_path):
     assert second[:2] == (at(9, 1), texts["poll-b.json"])
 
 
-def test_records_are_judged_by_halves_and_written_apart_whole(spark, store):
+def test_records_are_checked_by_halves_and_written_apart_whole(spark, store):
     queued = records_frame(
         spark,
         record(1),

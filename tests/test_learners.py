@@ -38,7 +38,9 @@ def least_squares_by_numpy(train, measured):
     return (matrix(measured, *CORE_FEATURES) - features.mean(axis=0)) @ weights + target.mean()
 
 
-@pytest.mark.parametrize("fitted_on", ["true", "NOT is_weekend", "day_of_week = 1 AND hour_of_day = 3 AND latitude = 0"])
+@pytest.mark.parametrize(
+    "fitted_on", ["true", "NOT is_weekend", "day_of_week = 1 AND hour_of_day = 3 AND latitude = 0"]
+)
 def test_linear_is_least_squares_and_ignores_constant_features(rows, fitted_on):
     train = rows.where(fitted_on)
     predicted = matrix(predict(Recipe(Linear()).fit(train), rows), "prediction")[:, 0]
