@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -168,12 +169,12 @@ def compact(store: Store, args: Namespace) -> Outcome:
 # Datasets and exploration
 
 
-@command(option("--changed-by", help="records already loaded; only what they change is recomputed"))
+@command(option("--since", type=datetime.fromisoformat, help="recompute only what arrivals since then changed"))
 def build_labelled(store: Store, args: Namespace) -> Outcome:
     """Rebuild the labelled table, or bring it up to date."""
-    if not args.changed_by:
+    if not args.since:
         return {"rows": datasets.build_labelled(store).count()}
-    changes = datasets.refresh_labelled(store, feeds.RECORDS.read(store.spark, args.changed_by))
+    changes = datasets.refresh_labelled(store, ingestion.ingested_readings(store, args.since))
     return changes.groupBy("outcome").count().orderBy("outcome")
 
 
@@ -368,6 +369,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stationcast").setLevel(logging.INFO)
     try:
         outcome = COMMANDS[args.command].run(Store(build_session(), args.store, args.base), args)
     except StationcastError as error:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.config import Span
+from stationcast.config import Span, as_utc
 from stationcast.functions.times import utc_date
 from stationcast.operators import merging, records, snapshots
 from stationcast.operators.datasets import with_coordinates
@@ -14,6 +17,8 @@ from stationcast.session import cached
 from stationcast.sources.schemas import ARRIVAL, READINGS, STATIONS
 from stationcast.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def import_tables(store: Store, stations: DataFrame, history: DataFrame) -> None:
     """Start the store over from existing tables, such as a Parquet export or frames read by JDBC."""
@@ -73,12 +78,19 @@ def append_readings(store: Store, arrivals: DataFrame) -> int:
     with cached(merging.first_readings(arrivals)) as firsts:
         spans = covering_spans(firsts, "observed_at")
         with cached(merging.readings_to_store(store.history.read(spans), firsts)) as readings:
-            sizes = dict(readings.groupBy("supersedes").count().collect())
-            if sizes.get(False):
+            unseen, superseding = readings.agg(F.count_if(~F.col("supersedes")), F.count_if("supersedes")).first()
+            if unseen:
                 store.history.append(readings.where("NOT supersedes"))
-            if sizes.get(True):
+            if superseding:
                 store.history.upsert(readings.where("supersedes"))
-    return sizes.get(False, 0)
+    log.info("Stored %d new readings, and %d that had arrived before their stored twins", unseen, superseding)
+    return unseen
+
+
+def ingested_readings(store: Store, since: datetime | None = None) -> DataFrame:
+    """The stored readings that came through a feed, at any time or from `since` on."""
+    arrived = F.col("arrived_at")
+    return store.history.read().where(arrived >= F.lit(as_utc(since)) if since else arrived.isNotNull())
 
 
 def with_station_details(readings: DataFrame, store: Store) -> DataFrame:

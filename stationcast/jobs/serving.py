@@ -63,7 +63,10 @@ def forecast_network(store: Store, served: SavedModel, moment: datetime | None =
 
 
 def _newest_reading(store: Store) -> datetime:
-    seconds = store.history.read().agg(F.unix_seconds(F.max("observed_at"))).first()[0]
-    if seconds is None:
-        raise NotEnoughDataError("The history has no readings to forecast from.")
-    return datetime.fromtimestamp(seconds, UTC)
+    """A live store has readings from the last day, so the rest of the history is scanned only if need be."""
+    since_yesterday = (datetime.now(UTC) - timedelta(days=1), datetime.max.replace(tzinfo=UTC))
+    for spans in ([since_yesterday], None):
+        seconds = store.history.read(spans).agg(F.unix_seconds(F.max("observed_at"))).first()[0]
+        if seconds is not None:
+            return datetime.fromtimestamp(seconds, UTC)
+    raise NotEnoughDataError("The history has no readings to forecast from.")

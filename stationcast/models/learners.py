@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ from stationcast.errors import ConfigurationError, NotEnoughDataError
 from stationcast.operators.datasets import with_capacity
 from stationcast.session import materialize
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 
 # Trees choose among this many thresholds for each feature: enough to tell all usual bike counts apart.
@@ -133,7 +136,7 @@ class Boosting(Learner):
 
         # Rows with equal features always share a leaf, so under squared loss their number and mean target
         # say all there is to say. The hundreds of passes then run over the distinct vectors alone.
-        merged = inputs.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight"))
+        merged = materialize(inputs.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight")))
         regressor.setWeightCol("weight").setMinWeightFractionPerNode((self.min_leaf - 0.5) / row_count)
         return fit_regressor(regressor, _laid_out(merged, merged.count()), features)
 
@@ -178,6 +181,7 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str], row_count: i
     row_count = rows.count() if row_count is None else row_count
     if learner.needs_rows and not row_count:
         raise NotEnoughDataError(f"There are no rows to fit the {learner.name} model on.")
+    log.info("Fitting %s on %d rows of %d features", learner, row_count, len(features))
     return learner.fit(with_capacity(rows), features, row_count)
 
 

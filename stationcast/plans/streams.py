@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.config import Periods
-from stationcast.jobs.ingestion import with_station_details
+from stationcast.jobs.ingestion import ingested_readings, with_station_details
 from stationcast.jobs.life_cycle import release_model
 from stationcast.plans.inputs import DEFAULT_PERIODS
 from stationcast.plans.serving import FEATURE_ANSWER, STATE_ANSWER
@@ -19,15 +19,11 @@ from stationcast.streaming.ingestion import start_record_ingestion, start_snapsh
 from stationcast.streaming.scoring import start_feature_scoring, start_state_scoring
 
 
-def _ingested_readings(store: Store) -> DataFrame:
-    return store.history.read().where(F.col("arrived_at").isNotNull())
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the snapshots as a stream, and return the readings added with their stations' final details."""
     store = Store.scratch(spark, data_dir)
     start_snapshot_ingestion(store, feeds.SNAPSHOTS.stream_in(spark, data_dir)).awaitTermination()
-    added = _ingested_readings(store).select(*READINGS, F.col("arrival_id").alias("snapshot_id"))
+    added = ingested_readings(store).select(*READINGS, F.col("arrival_id").alias("snapshot_id"))
     return with_station_details(added, store)
 
 
@@ -35,7 +31,7 @@ def stream_append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the record queue as a stream, and return the readings added with their first arrival."""
     store = Store.scratch(spark, data_dir)
     start_record_ingestion(store, feeds.RECORDS.stream_in(spark, data_dir)).awaitTermination()
-    return _ingested_readings(store).select(
+    return ingested_readings(store).select(
         *READINGS, F.col("arrival_id").alias("record_id"), F.col("arrived_at").alias("received_at")
     )
 

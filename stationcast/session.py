@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The last value of a repeated JSON key counts. Otherwise one such key would quarantine a whole snapshot.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -6,6 +6,7 @@ import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,10 +71,7 @@ class Table:
             parts.append((self._newest(revisions) if len(revised) > 1 else revisions).select(*self.schema))
         if not parts:
             return small_frame(self.spark, [], self.schema)
-        rows, *others = parts
-        for part in others:
-            rows = rows.unionByName(part)
-        return rows.select(*self.schema)
+        return reduce(DataFrame.unionByName, parts).select(*self.schema)
 
     def compact(self) -> None:
         """Fold all appends and upserts into one version."""

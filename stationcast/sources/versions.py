@@ -7,6 +7,7 @@ leaves the earlier state readable, and nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import SparkSession
 
 from stationcast.sources import files
 
+log = logging.getLogger(__name__)
+
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
 
@@ -55,3 +58,4 @@ class Versions:
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         yield self.folder(name)
         files.write_text(self.spark, f"{self.root}/_commits/{name}.{kind}.{tag or 'untagged'}", "")
+        log.info("Committed %s (%s)", self.folder(name), kind)

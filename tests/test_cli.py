@@ -36,7 +36,7 @@ def test_from_an_export_to_current_datasets(run, tiny_dir, tmp_path):
 
     run("build-labelled")
     [loaded] = run("load-records", "--records", records)
-    assert [line["outcome"] for line in run("build-labelled", "--changed-by", records)] == ["inserted", "updated"]
+    assert [line["outcome"] for line in run("build-labelled", "--since", "2026-03-01")] == ["inserted", "updated"]
     assert len(run("compact", "history")[0]["superseded_folders"]) == 3
 
     audit = run("audit")

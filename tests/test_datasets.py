@@ -1,6 +1,10 @@
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from stationcast.config import DELTA_COLUMNS, LAG_COLUMNS, TARGET, Periods
+from stationcast import Store
+from stationcast.config import DELTA_COLUMNS, HOUR_KEY, LAG_COLUMNS, TARGET, Periods
 from stationcast.errors import NotEnoughDataError
 from stationcast.jobs import datasets as dataset_jobs
 from stationcast.jobs.ingestion import import_tables, load_records
@@ -160,6 +164,17 @@ def test_each_block_keeps_its_own_training_dataset(store, history, stations):
     assert "training_2026-03-01_to_2026-03-02" in store.training(whole).root
 
 
+def test_datasets_are_written_in_their_order(spark, tiny_dir):
+    store = Store.scratch(spark, tiny_dir)
+    dataset_jobs.write_splits(store, Periods())
+    by_station, by_hour = dataset_jobs.build_labelled(store), store.report("splits/training")
+
+    for written, order in ((by_station, HOUR_KEY), (by_hour, HOUR_KEY[::-1])):
+        for path in written.inputFiles():
+            rows = pq.ParquetFile(urlparse(path).path).read(order)
+            assert rows.equals(rows.sort_by([(name, "ascending") for name in order]))
+
+
 def station_hours(spark, names, hours):
     rows = [(name, at(hour)) for name in names for hour in hours]
     return frame(spark, {"station_id": "string", "hour_timestamp": "timestamp"}, rows)

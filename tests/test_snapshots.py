@@ -107,6 +107,11 @@ def test_a_bad_document_is_set_aside_whole(spark):
     ]
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    text = payload(element()).replace('"free_bikes"', '"free_bikes": 1, "free_bikes"')
+    assert rows_of(snapshots.snapshot_arrivals(routed(spark, text)), "free_bikes") == [(8,)]
+
+
 def test_counts_cover_every_snapshot_and_keep_repeats(spark):
     counts = snapshots.snapshot_counts(routed(spark, payload(element(), element(), None), payload(), "{"))
     assert rows_of(counts) == [(1, True, 3, 2, 2, 1), (2, True, 0, 0, 0, 0), (3, False, 0, 0, 0, 0)]
