@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import accumulate
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.config import LAG_COLUMNS, TARGET
+from stationcast.config import LAG_COLUMNS
 from stationcast.functions.statistics import accuracy, rmse
 from stationcast.functions.times import utc_date
 from stationcast.models.learners import predict
+from stationcast.models.moments import Moments, moments_of
 from stationcast.operators.residuals import PERSISTENCE
 from stationcast.sources.schemas import small_frame
 
@@ -40,35 +41,10 @@ def walk_forward(rows: DataFrame, features: Sequence[str], first_day: date) -> D
 
 
 def _daily_fits(dated: DataFrame, features: Sequence[str], first_day: date) -> Iterator[dict]:
-    columns = [F.col(name).cast("double") for name in (*features, TARGET)]
-    upper = np.triu_indices(len(columns))
-    days = dated.groupBy("utc_date").agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper))).alias("covariances"),
-    )
-
-    size, means, scatter = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
-    for day in sorted(days.collect()):
-        if size and day.utc_date >= first_day:
-            weights = _least_squares(scatter)
-            intercept = means[-1] - weights @ means[:-1]
-            yield {"utc_date": day.utc_date, "train_rows": size, "intercept": intercept, "weights": weights}
-        # Pooling centred sums (Chan, Golub and LeVeque) avoids the cancellation of raw sums of squares.
-        covariances = np.zeros_like(scatter)
-        covariances[upper] = covariances.T[upper] = day.covariances
-        shift, share = np.array(day.means) - means, day.size / (size + day.size)
-        scatter += day.size * covariances + size * share * np.outer(shift, shift)
-        means += share * shift
-        size += day.size
-
-
-def _least_squares(scatter: np.ndarray) -> np.ndarray:
-    """The weights that predict the last variable from the others. A constant one gets weight 0."""
-    spread = np.sqrt(np.diag(scatter)[:-1])
-    scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    correlations = scatter[:-1, :-1] * np.outer(scale, scale)
-    return scale * np.linalg.lstsq(correlations, scale * scatter[:-1, -1], rcond=1e-11)[0]
+    days = sorted(dated.groupBy("utc_date").agg(moments_of(features).alias("moments")).collect())
+    for day, earlier in zip(days[1:], accumulate(Moments.from_row(day.moments) for day in days)):
+        if day.utc_date >= first_day:
+            yield dict(zip(_DAILY_FIT, (day.utc_date, earlier.size, *earlier.solve())))
 
 
 def roll_forward(model: PipelineModel, starts: DataFrame, horizons: int) -> DataFrame:

@@ -12,12 +12,13 @@ from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, TARGET
 from stationcast.errors import ConfigurationError, NotEnoughDataError
+from stationcast.models.moments import Moments, moments_of
 from stationcast.operators.datasets import with_capacity
 from stationcast.session import materialize
 
@@ -57,8 +58,7 @@ class Persistence(Learner):
     needs_rows: ClassVar[bool] = False
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
-        rule = "SELECT *, CAST(free_bikes_current AS DOUBLE) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=rule)])
+        return _formula_model("CAST(free_bikes_current AS DOUBLE)")
 
     def params(self) -> dict[str, object]:
         return {"rule": "the next hour equals this one", "features": "free_bikes_current"}
@@ -66,19 +66,20 @@ class Persistence(Learner):
 
 @dataclass(frozen=True)
 class Linear(Learner):
-    """Least squares with an intercept, solved from one pass over the rows. `penalty` is a ridge term."""
+    """Least squares with an intercept. `penalty` is a ridge term.
+
+    The fit is one aggregation and the model one SQL expression. Spark ML's `LinearRegression` gives the same
+    weights, but builds a vector for every row and scans twice.
+    """
 
     name: ClassVar[str] = "linear"
 
     penalty: float = 0.0
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
-        # A constant feature would make the normal equations singular. Leaving it out gives it weight 0.
-        varies = rows.agg(*(F.min(name) < F.max(name) for name in features)).first()
-        used = [name for name, varying in zip(features, varies) if varying] or features[:1]
-        # The limits matter only for dependent features, where Spark iterates on the summed equations.
-        regressor = LinearRegression(solver="normal", regParam=self.penalty, maxIter=1000, tol=1e-14)
-        return fit_regressor(regressor, rows, used)
+        intercept, weights = Moments.from_row(rows.agg(moments_of(features)).first()[0]).solve(self.penalty)
+        terms = (f"{weight!r}D * CAST({name} AS DOUBLE)" for name, weight in zip(features, weights) if weight)
+        return _formula_model(" + ".join((f"{intercept!r}D", *terms)))
 
 
 @dataclass(frozen=True)
@@ -197,6 +198,10 @@ def fit_regressor(regressor: Predictor, rows: DataFrame, features: Sequence[str]
     return PipelineModel([assembler, regressor.setLabelCol(TARGET).fit(assembler.transform(rows))])
 
 
+def _formula_model(formula: str) -> PipelineModel:
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
+
+
 def _tree_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features and target, with a hash that tells rows with equal values apart.
 

@@ -95,8 +95,8 @@ class Table:
         rows = conform(rows, self.schema)
         partitions = ["day"] if self.day_of else []
         if self.day_of:
-            # Rebalancing gathers small days into one file each and splits large ones among tasks.
-            rows = rows.withColumn("day", utc_date(self.day_of)).hint("rebalance", "day")
+            # Ranges gather a small day into one file, and split a large day or a hot station among tasks.
+            rows = rows.withColumn("day", utc_date(self.day_of)).repartitionByRange("day", *self.key)
         if partitions or self.key:
             rows = rows.sortWithinPartitions(*partitions, *self.key)
         with self.versions.write(kind, self.tag) as folder:

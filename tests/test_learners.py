@@ -2,7 +2,7 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET
@@ -47,10 +47,15 @@ def test_linear_is_least_squares_and_ignores_constant_features(rows, fitted_on):
     assert predicted == pytest.approx(least_squares_by_numpy(train, rows), abs=1e-9)
 
 
+def test_linear_agrees_with_spark_ml(rows):
+    theirs = fit_regressor(LinearRegression(solver="normal"), rows, CORE_FEATURES)
+    assert_same_rows(predict(Recipe(Linear()).fit(rows), rows), predict(theirs, rows))
+
+
 def test_linear_copes_with_dependent_features(rows):
     full_docks = rows.withColumn("empty_slots_current", 20 - F.col("free_bikes_current"))
     predicted = matrix(predict(Recipe(Linear()).fit(full_docks), full_docks), "prediction")[:, 0]
-    assert predicted == pytest.approx(least_squares_by_numpy(full_docks, full_docks), abs=1e-6)
+    assert predicted == pytest.approx(least_squares_by_numpy(full_docks, full_docks), abs=1e-9)
 
 
 def test_daily_refits_equal_fits_from_scratch(rows):
@@ -91,9 +96,10 @@ def test_trees_fit_on_a_single_distinct_row(rows, learner, copies):
     assert set(rows_of(predict(Recipe(learner).fit(train), rows), "prediction")) == {(target,)}
 
 
-def test_coordinates_that_are_not_finite_do_not_stop_a_fit(rows):
+@pytest.mark.parametrize("learner", [Linear(), Boosting(trees=2)], ids=str)
+def test_coordinates_that_are_not_finite_do_not_stop_a_fit(rows, learner):
     placed = rows.withColumn("latitude", F.expr("double(elt(int(latitude) + 1, 'NaN', 'inf', '-inf', '1'))"))
-    model = Recipe(Boosting(trees=2), "core_plus_lat_lon").fit(placed)
+    model = Recipe(learner, "core_plus_lat_lon").fit(placed)
     assert np.isfinite(matrix(predict(model, placed), "prediction")).all()
 
 
