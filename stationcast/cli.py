@@ -80,6 +80,7 @@ RECIPE = (
     option("--feature-set", choices=FEATURE_SETS, default=SERVED_FEATURE_SET),
     option("--params", type=json.loads, default={}, help='model settings to change, such as \'{"trees": 300}\''),
 )
+LAGS = option("--lags", choices=datasets.LAG_MODES, default="rows", help="count lags in rows or in clock hours")
 SNAPSHOTS = (
     option("--snapshots", required=True, help="the landed snapshots"),
     option("--format", choices=("parquet", "json"), default="parquet", help="feed rows, or a document per file"),
@@ -178,7 +179,7 @@ def build_labelled(store: Store, args: Namespace) -> Outcome:
     return changes.groupBy("outcome").count().orderBy("outcome")
 
 
-@command(*PERIODS, option("--lags", choices=datasets.LAG_MODES, default="rows"))
+@command(*PERIODS, LAGS)
 def build_training(store: Store, args: Namespace) -> Outcome:
     """Write the model's input table for a block of hours."""
     periods = _periods(args)
@@ -207,16 +208,16 @@ def study(store: Store, args: Namespace) -> Outcome:
     return selection.run_study(store, _periods(args)).orderBy("step", "rmse_rank")
 
 
-@command(*PERIODS, *RECIPE, option("--folds", type=int, default=FOLD_COUNT))
+@command(*PERIODS, *RECIPE, LAGS, option("--folds", type=int, default=FOLD_COUNT))
 def cross_validate(store: Store, args: Namespace) -> Outcome:
     """Cross-validate a model on expanding time folds and record the run."""
-    return training.cross_validate(store, _periods(args), [_recipe(args)], args.folds)
+    return training.cross_validate(store, _periods(args), [_recipe(args)], args.folds, args.lags)
 
 
-@command(*PERIODS, *RECIPE, option("--run-id", help="the name to save the candidate under; by default a new id"))
+@command(*PERIODS, *RECIPE, LAGS, option("--run-id", help="the name to save the candidate under; by default a new id"))
 def evaluate(store: Store, args: Namespace) -> Outcome:
     """Fit a model on the development period, measure it on the test period and save it as a candidate."""
-    run = training.evaluate(store, _periods(args), _recipe(args), args.run_id).run
+    run = training.evaluate(store, _periods(args), _recipe(args), args.run_id, args.lags).run
     return {"run_id": run.run_id, **run.metrics}
 
 

@@ -31,6 +31,9 @@ def delta_name(hours: int) -> str:
 LAG_COLUMNS = tuple(map(lag_name, LAG_HOURS))
 DELTA_COLUMNS = tuple(map(delta_name, DELTA_HOURS))
 
+# A row's working docks, full or empty. The number varies as docks break.
+CAPACITY_SQL = "free_bikes_current + empty_slots_current"
+
 # The candidate feature sets, each in the order in which a model receives its columns.
 CORE_FEATURES = ("free_bikes_current", "empty_slots_current", "hour_of_day", "is_weekend")
 FEATURE_SETS = {

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 _END_MARK = "end of document"
 
+# Sound text, taken escape by escape, up to an escaped half of a surrogate pair that lacks its other half.
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_HALF = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+)(?:{_HIGH}|{_LOW})"
+
 
 def parse_document(text: Column) -> Column:
     """Parse JSON text for `array_at`.
@@ -17,7 +21,10 @@ def parse_document(text: Column) -> Column:
     Spark's parser stops after the first value and ignores whatever follows it. Parsing the text as
     the first element of an array, with a mark as the second, exposes such trailing content.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # Keys that differ only in lone surrogates pass the parser, but later make Spark fail the whole task.
+    replaced = F.regexp_replace(text, _UP_TO_LONE_HALF, "$1\N{REPLACEMENT CHARACTER}")
+    mended = F.when(text.rlike(r"\\u[dD]"), replaced).otherwise(text)
+    return F.try_parse_json(F.concat(F.lit("["), mended, F.lit(f',"{_END_MARK}"]')))
 
 
 def array_at(document: Column, path: str) -> Column:

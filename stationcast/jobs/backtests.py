@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET, Periods
-from stationcast.jobs.datasets import block_history
+from stationcast.jobs.datasets import LAG_MODES, block_history, build_training
 from stationcast.models.backtests import RECENT_COUNTS, roll_forward, walk_forward
-from stationcast.models.learners import Linear, fit
+from stationcast.models.learners import SERVED_RECIPE, Linear, Recipe, fit, predict
+from stationcast.models.validation import SCORE, measure
 from stationcast.operators import datasets, requests
 from stationcast.operators.hourly import at_clock_offset, hourly_state
 from stationcast.operators.residuals import served_error_by_day
 from stationcast.operators.scaling import covering_spans
-from stationcast.operators.splits import DEVELOPMENT, TEST, in_split
-from stationcast.session import materialize
+from stationcast.operators.splits import DEVELOPMENT, TEST, TRAIN, VALIDATION, in_split
+from stationcast.session import concurrently, materialize
+from stationcast.sources.schemas import small_frame
 from stationcast.sources.store import Store
 
 
@@ -46,7 +51,7 @@ def backtest_horizons(store: Store, periods: Periods, horizons: int = 3) -> Data
     actuals = {f"actual_{step}": at_clock_offset("free_bikes", step) for step in steps}
     hourly = hourly_state(block_history(store, periods, hours_after=horizons)).withColumns(actuals)
     lagged = datasets.clock_lagged(hourly, store.stations.read(), periods.block)
-    rows = materialize(lagged.select(*HOUR_KEY, *RECENT_COUNTS, "empty_slots_current", TARGET, *actuals))
+    rows = materialize(lagged.select(*HOUR_KEY, *RECENT_COUNTS, TARGET, *actuals))
 
     model = fit(Linear(), rows.where(in_split(DEVELOPMENT, periods)), RECENT_COUNTS)
     outlook = (
@@ -57,5 +62,23 @@ def backtest_horizons(store: Store, periods: Periods, horizons: int = 3) -> Data
         )
         for step in steps
     )
-    rolled = roll_forward(model, rows.where(in_split(TEST, periods)), horizons)
-    return rolled.select(*HOUR_KEY, F.inline(F.array(*outlook)))
+    starts = rows.where(in_split(TEST, periods)).withColumn("starting_free_bikes", F.col("free_bikes_current"))
+    return roll_forward(model, starts, horizons).select(*HOUR_KEY, "starting_free_bikes", F.inline(F.array(*outlook)))
+
+
+def backtest_lag_modes(store: Store, periods: Periods, recipe: Recipe = SERVED_RECIPE) -> DataFrame:
+    """Fit a recipe on row lags and on clock lags, and measure both on what requests get: clock lags.
+
+    The usual validation shows a model the kind of lags that it was fitted on, so it cannot tell what training
+    on row lags costs once the model is served.
+    """
+    rows = {mode: build_training(store, periods, mode) for mode in LAG_MODES}
+    as_served = rows["clock"].where(in_split(VALIDATION, periods))
+
+    def score(mode: str) -> dict:
+        train = rows[mode].where(in_split(TRAIN, periods))
+        size = train.count()
+        return {"lag_mode": mode} | asdict(measure(predict(recipe.fit(train, size), as_served), size))
+
+    scores = concurrently(store.spark, {mode: partial(score, mode) for mode in LAG_MODES})
+    return small_frame(store.spark, scores.values(), {"lag_mode": "string"} | SCORE)

@@ -22,30 +22,38 @@ def registry_of(store: Store) -> Registry:
     return Registry(store.spark, store.models_folder)
 
 
-def training_experiment(store: Store, periods: Periods, fold_count: int = FOLD_COUNT) -> Experiment:
+def training_experiment(
+    store: Store, periods: Periods, lag_mode: str = "rows", fold_count: int = FOLD_COUNT
+) -> Experiment:
     """Build the training dataset from the stored tables, for trials that go into the results table."""
-    return Experiment(build_training(store, periods), periods, store.runs, fold_count)
+    return Experiment(f"lags_by_{lag_mode}", build_training(store, periods, lag_mode), periods, store.runs, fold_count)
 
 
 def cross_validate(
-    store: Store, periods: Periods, recipes: Sequence[Recipe] = (SERVED_RECIPE,), fold_count: int = FOLD_COUNT
+    store: Store,
+    periods: Periods,
+    recipes: Sequence[Recipe] = (SERVED_RECIPE,),
+    fold_count: int = FOLD_COUNT,
+    lag_mode: str = "rows",
 ) -> DataFrame:
     """Cross-validate recipes on the same expanding folds, record the runs and return each fold's score.
 
     Test rows are never looked at, and no candidate or promoted model is touched.
     """
     named = {f"cv_{number}_{recipe.learner.name}": recipe for number, recipe in enumerate(recipes, start=1)}
-    results = training_experiment(store, periods, fold_count).cross_validate(named)
+    results = training_experiment(store, periods, lag_mode, fold_count).cross_validate(named)
     return _fold_table(store.spark, results.values())
 
 
-def evaluate(store: Store, periods: Periods, recipe: Recipe = SERVED_RECIPE, run_id: str | None = None) -> Trial:
+def evaluate(
+    store: Store, periods: Periods, recipe: Recipe = SERVED_RECIPE, run_id: str | None = None, lag_mode: str = "rows"
+) -> Trial:
     """Fit on all development rows, measure on the test period, record the run and save its candidate.
 
     What is served does not change until that candidate is promoted.
     """
     run_id = run_id and check_run_id(run_id)
-    trial = training_experiment(store, periods).test(f"final_test_{recipe.learner.name}", recipe, run_id)
+    trial = training_experiment(store, periods, lag_mode).test(f"final_test_{recipe.learner.name}", recipe, run_id)
     registry_of(store).save_candidate(trial.model, trial.run.card)
     return trial
 

@@ -51,8 +51,9 @@ class Experiment:
     and shared by all recipes on the same rows. Recipes are passed by the names to record their runs under.
     """
 
-    def __init__(self, rows: DataFrame, periods: Periods, results: Table, fold_count: int = FOLD_COUNT):
+    def __init__(self, dataset: str, rows: DataFrame, periods: Periods, results: Table, fold_count: int = FOLD_COUNT):
         self.spark = rows.sparkSession
+        self.dataset = dataset
         self.rows = rows
         self.periods = periods
         self.results = results
@@ -140,7 +141,8 @@ class Experiment:
 
     def _setting(self, measured_on: str) -> dict[str, object]:
         bounds = {name: moment.isoformat() for name, moment in asdict(self.periods).items()}
-        return {"dataset_version": self.periods.dataset_version, "measured_on": measured_on} | bounds
+        data = {"dataset": self.dataset, "dataset_version": self.periods.dataset_version}
+        return data | bounds | {"measured_on": measured_on}
 
     def _size_metrics(self, recipe: Recipe) -> dict[str, float | None]:
         sizes = self.sizes(recipe.feature_set)

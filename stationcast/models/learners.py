@@ -16,10 +16,9 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, TARGET
+from stationcast.config import CAPACITY_SQL, FEATURE_SETS, SERVED_FEATURE_SET, TARGET
 from stationcast.errors import ConfigurationError, NotEnoughDataError
 from stationcast.models.moments import Moments, moments_of
-from stationcast.operators.datasets import with_capacity
 from stationcast.session import materialize
 
 log = logging.getLogger(__name__)
@@ -58,7 +57,7 @@ class Persistence(Learner):
     needs_rows: ClassVar[bool] = False
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
-        return _formula_model("CAST(free_bikes_current AS DOUBLE)")
+        return PipelineModel([_with_formula("prediction", "CAST(free_bikes_current AS DOUBLE)")])
 
     def params(self) -> dict[str, object]:
         return {"rule": "the next hour equals this one", "features": "free_bikes_current"}
@@ -79,7 +78,7 @@ class Linear(Learner):
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
         intercept, weights = Moments.from_row(rows.agg(moments_of(features)).first()[0]).solve(self.penalty)
         terms = (f"{weight!r}D * CAST({name} AS DOUBLE)" for name, weight in zip(features, weights) if weight)
-        return _formula_model(" + ".join((f"{intercept!r}D", *terms)))
+        return PipelineModel([_with_formula("prediction", " + ".join((f"{intercept!r}D", *terms)))])
 
 
 @dataclass(frozen=True)
@@ -183,12 +182,16 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str], row_count: i
     if learner.needs_rows and not row_count:
         raise NotEnoughDataError(f"There are no rows to fit the {learner.name} model on.")
     log.info("Fitting %s on %d rows of %d features", learner, row_count, len(features))
-    return learner.fit(with_capacity(rows), features, row_count)
+    if "capacity" not in features:
+        return learner.fit(rows, features, row_count)
+    # Neither datasets nor requests carry this feature, so the model derives it itself.
+    derive = _with_formula("capacity", CAPACITY_SQL)
+    return PipelineModel([derive, *learner.fit(derive.transform(rows), features, row_count).stages])
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's value, neither rounded nor clipped. It means nothing where a feature is null."""
-    return model.transform(with_capacity(rows)).select(*rows.columns, F.col("prediction").alias(name))
+    return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def fit_regressor(regressor: Predictor, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
@@ -198,8 +201,8 @@ def fit_regressor(regressor: Predictor, rows: DataFrame, features: Sequence[str]
     return PipelineModel([assembler, regressor.setLabelCol(TARGET).fit(assembler.transform(rows))])
 
 
-def _formula_model(formula: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
+def _with_formula(name: str, formula: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {formula} AS {name} FROM __THIS__")
 
 
 def _tree_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import (
+    CAPACITY_SQL,
     DELTA_COLUMNS,
     DELTA_HOURS,
     FEATURE_SETS,
@@ -56,8 +57,7 @@ def with_calendar(rows: DataFrame, hour: str = "hour_timestamp") -> DataFrame:
 
 
 def with_capacity(rows: DataFrame) -> DataFrame:
-    """Add the row's working docks, full or empty. The number varies as docks break."""
-    return rows.withColumn("capacity", F.col("free_bikes_current") + F.col("empty_slots_current"))
+    return rows.withColumn("capacity", F.expr(CAPACITY_SQL))
 
 
 def with_row_lags(labelled: DataFrame, lags: Sequence[int] = LAG_HOURS) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.config import HOUR_KEY, TARGET, Span
+from stationcast.config import CAPACITY_SQL, HOUR_KEY, TARGET, Span
 from stationcast.functions import times
 from stationcast.functions.statistics import pearson
 from stationcast.operators.distributions import describe, histogram
@@ -127,7 +127,7 @@ def _station_figures() -> list[Column]:
     return [
         _row_count(),
         F.avg("free_bikes_current").alias("avg_free_bikes"),
-        F.max(F.col("free_bikes_current") + F.col("empty_slots_current")).alias("capacity"),
+        F.max(F.expr(CAPACITY_SQL)).alias("capacity"),
     ]
 
 

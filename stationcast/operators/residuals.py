@@ -108,14 +108,30 @@ def error_by_station(scored: DataFrame, prediction: str = "prediction") -> DataF
     return stations.withColumn("beats_persistence", F.col("rmse") < F.col("persistence_rmse"))
 
 
+def _errors_beside_persistence(prediction: str, persistence: str) -> list[Column]:
+    """Errors against `actual_free_bikes`, over the rows in which that is known."""
+    actual = "actual_free_bikes"
+    return [
+        rmse(persistence, actual).alias("persistence_rmse"),
+        mae(persistence, actual).alias("persistence_mae"),
+        rmse(prediction, actual).alias("rmse"),
+        mae(prediction, actual).alias("mae"),
+    ]
+
+
 def served_error_by_day(outcomes: DataFrame) -> DataFrame:
     """The accuracy of served answers and of persistence, by day, over the requests with a known outcome."""
-    served, actual = "predicted_free_bikes_next_hour", "actual_free_bikes"
     return outcomes.groupBy(utc_date("resolved_hour_timestamp").alias("utc_date")).agg(
         F.count("*").alias("scored_requests"),
-        F.count(actual).alias("matched_requests"),
-        rmse(PERSISTENCE, actual).alias("persistence_rmse"),
-        mae(PERSISTENCE, actual).alias("persistence_mae"),
-        rmse(served, actual).alias("rmse"),
-        mae(served, actual).alias("mae"),
+        F.count("actual_free_bikes").alias("matched_requests"),
+        *_errors_beside_persistence("predicted_free_bikes_next_hour", PERSISTENCE),
+    )
+
+
+def error_by_horizon(outlook: DataFrame) -> DataFrame:
+    """How the error of rolled-forward forecasts grows with the hours ahead, beside that of assuming no change."""
+    return outlook.groupBy("horizon").agg(
+        F.count("*").alias("forecasts"),
+        F.count("actual_free_bikes").alias("matched_forecasts"),
+        *_errors_beside_persistence("prediction", "starting_free_bikes"),
     )

@@ -87,4 +87,14 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, periods: Periods =
 
 def multi_hour_forecast(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Forecasts one to three hours ahead from every test hour, beside what was then observed."""
-    return backtests.backtest_horizons(Store.scratch(spark, data_dir), periods)
+    return backtests.backtest_horizons(Store.scratch(spark, data_dir), periods).drop("starting_free_bikes")
+
+
+def error_by_horizon(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """How far ahead the rolled-forward forecast still beats assuming that nothing changes."""
+    return residuals.error_by_horizon(backtests.backtest_horizons(Store.scratch(spark, data_dir), periods))
+
+
+def lag_skew_cost(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """The served recipe's validation accuracy on clock lags, when fitted on row lags and on clock lags."""
+    return backtests.backtest_lag_modes(Store.scratch(spark, data_dir), periods)

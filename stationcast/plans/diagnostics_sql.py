@@ -63,3 +63,11 @@ outlook AS (
 SELECT o.*, h.free_bikes AS actual_free_bikes
 FROM outlook o
 LEFT JOIN hourly h ON h.station_id = o.station_id AND h.hour_timestamp = o.hour_timestamp + to_hours(horizon)"""
+
+ERROR_BY_HORIZON = f"""
+SELECT horizon, count(*) AS forecasts, count(actual_free_bikes) AS matched_forecasts,
+    sqrt(avg((actual_free_bikes - free_bikes) ^ 2)) AS persistence_rmse,
+    avg(abs(actual_free_bikes - free_bikes)) AS persistence_mae,
+    sqrt(avg((actual_free_bikes - prediction) ^ 2)) AS rmse, avg(abs(actual_free_bikes - prediction)) AS mae
+FROM ({MULTI_HOUR_FORECAST}) JOIN (WITH {LABELLED} FROM hourly) USING (station_id, hour_timestamp)
+GROUP BY horizon"""

@@ -10,7 +10,7 @@ from tests.support import FEEDS, at, element, frame, payload, record
 
 NAN, INFINITY = float("nan"), float("inf")
 
-STATION_IDS = ["a", "A", " a", "a ", "é", "é", "～", "\U0001f6b2", "x/y=z", "null", "n" * 300]
+STATION_IDS = ["a", "A", " a", "a ", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "\U0001f6b2", "x/y=z", "null", "n" * 300]
 ASKED_IDS = [*STATION_IDS, "silent", "new", "newer", "", None]
 
 # Hours from 1 March 2026: around each edge of the default periods, a change to summer time and the epoch.

@@ -52,7 +52,7 @@ def test_from_evaluation_to_forecasts(run, store, tiny_dir):
 
     assert [line["fold"] for line in run("cross-validate", *base, "--model", "persistence", "--folds", "2")] == [1, 2]
     run("evaluate", *base, "--params", '{"trees": 1, "max_depth": 1}', "--run-id", "stump")
-    run("evaluate", *base, "--model", "linear", "--run-id", "line")
+    run("evaluate", *base, "--model", "linear", "--lags", "clock", "--run-id", "line")
     assert [line["run_id"] for line in run("leaderboard")] == ["line", "stump"]
 
     assert run("status") == [{"model_promoted": False}]

@@ -102,6 +102,18 @@ def test_lags_are_the_features_that_help_most(results):
     assert holdout.eval("rmse <= 1.1 * persistence_rmse").all()
 
 
+def test_both_kinds_of_lag_are_measured_on_the_same_clock_lag_rows(results, data_dir):
+    [table] = results("lag_skew_cost")
+    yardstick = f"""SELECT unnest(['rows', 'clock']) AS lag_mode, count(*) AS validation_rows,
+        sqrt(avg(({TARGET} - free_bikes_current) ^ 2)) AS persistence_rmse
+        FROM ({datasets_sql.CLOCK_LAG_DATASET})
+        WHERE hour_timestamp >= {TRAIN_END} AND hour_timestamp < {VALIDATION_END}"""
+    assert_has_columns_of(table, data_dir, yardstick)
+    modes = table.to_pandas().set_index("lag_mode")
+    assert modes.train_rows["rows"] > modes.train_rows["clock"]
+    assert modes.eval("rmse < persistence_rmse").all()
+
+
 def test_the_study_ends_with_a_model_that_beats_persistence(results):
     selected = results("model_selection_study")[0].to_pandas().query("selected").sort_values("step")
     assert selected.stage.tolist() == ["model_family", "parameters", "feature_set", "residuals"]

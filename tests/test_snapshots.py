@@ -1,4 +1,5 @@
 import json
+import re
 
 from stationcast.operators import snapshots
 from stationcast.plans import ingestion, ingestion_sql
@@ -112,6 +113,14 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert rows_of(snapshots.snapshot_arrivals(routed(spark, text)), "free_bikes") == [(8,)]
 
 
+def test_half_a_surrogate_pair_is_replaced_and_stops_nothing(spark):
+    # Deliberately broken text, made up for the test, beside sound text that looks like it.
+    mark = "\N{REPLACEMENT CHARACTER}"
+    sound = "\U0001f6b2 \\\U0001f6b2 \\ud800 é" * 20_000
+    records = routed(spark, payload(element(name=f"\udc00{sound}\\\ud800", extra={"\ud800": 1, "\ud801": 2})))
+    assert rows_of(snapshots.snapshot_arrivals(records), "station_name") == [(f"{mark}{sound}\\{mark}",)]
+
+
 def test_counts_cover_every_snapshot_and_keep_repeats(spark):
     counts = snapshots.snapshot_counts(routed(spark, payload(element(), element(), None), payload(), "{"))
     assert rows_of(counts) == [(1, True, 3, 2, 2, 1), (2, True, 0, 0, 0, 0), (3, False, 0, 0, 0, 0)]
@@ -125,7 +134,7 @@ def test_times_are_listed_whatever_the_other_keys(spark):
 def test_documents_and_times_are_parsed_once(spark, tiny_dir):
     plan = physical_plan(ingestion.map_records(spark, tiny_dir))
     assert plan.count("parseJson") == 1
-    assert plan.count("RLIKE") == 1
+    assert re.findall(r"RLIKE\((\w+)", plan) == ["raw_text", "payload"]
 
 
 def test_quarantine_of_the_sample_feed_matches_sql(spark, data_dir):
