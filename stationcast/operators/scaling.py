@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from heapq import nlargest
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,9 @@ FILTER_WORDS = 1 << 20
 MAX_LISTED_DAYS = 20_000
 # The most ranges that `covering_spans` puts into a filter.
 MAX_SPANS = 16
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# A broken clock can show a time that no filter can state: Python's calendar ends in 9999, and Spark's
+# Parquet filters skip the days that the calendar reform of 1582 left out.
+_FILTERABLE = (datetime(1600, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, tzinfo=UTC))
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -111,18 +113,13 @@ def covering_spans(rows: DataFrame, instant: str, offsets: Sequence[int] = (0,))
     days = [day for day in days if day.first is not None]
     if not days:
         return []
-    gaps = sorted(pairwise(days), key=lambda pair: pair[1].first - pair[0].last, reverse=True)
-    cuts = gaps[: MAX_SPANS - 1]
+    if days[0].first < _FILTERABLE[0].timestamp() or days[-1].last >= _FILTERABLE[1].timestamp():
+        return None
+    cuts = nlargest(MAX_SPANS - 1, pairwise(days), key=lambda pair: pair[1].first - pair[0].last)
     starts = sorted([days[0].first, *(after.first for _, after in cuts)])
     ends = sorted([days[-1].last, *(before.last for before, _ in cuts)])
-    try:
-        return [
-            (
-                _EPOCH + timedelta(seconds=start, hours=min(offsets)),
-                _EPOCH + timedelta(seconds=end, hours=max(offsets) + 1),
-            )
-            for start, end in zip(starts, ends)
-        ]
-    except OverflowError:
-        # A broken clock has put a row outside the years 1 to 9999.
-        return None
+    back, ahead = timedelta(hours=min(offsets)), timedelta(hours=max(offsets) + 1)
+    return [
+        (datetime.fromtimestamp(start, UTC) + back, datetime.fromtimestamp(end, UTC) + ahead)
+        for start, end in zip(starts, ends)
+    ]

@@ -6,6 +6,7 @@ import pytest
 from stationcast import Store
 from stationcast.jobs import ingestion
 from stationcast.operators import merging, records
+from stationcast.operators.snapshots import route_snapshots, snapshot_arrivals
 from stationcast.plans.ingestion import audit_stored_tables
 from stationcast.sources import feeds, schemas
 from tests.support import (
@@ -87,6 +88,12 @@ def test_a_rerun_completes_a_load_that_stopped_between_its_writes(spark, store,
     assert store.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize("text", ["0001-01-01T00:00+05:00", "1582-10-10", "9999-12-31T23:59-05:00"])
+def test_a_reading_at_the_ends_of_the_calendar_is_stored_once(spark, store, text):
+    arrivals = snapshot_arrivals(route_snapshots(snapshots_frame(spark, payload(element(timestamp=text)))))
+    assert [ingestion.append_readings(store, arrivals) for _ in range(2)] == [1, 0]
+
+
 def test_json_files_are_read_as_snapshots(spark, tmp_path):
     texts = {"17.json": payload(element(name="Gare de l’Est")), "poll-b.json": '{\n"network":\n{"stations": []}}'}
     for minute, (name, text) in enumerate(texts.items()):

@@ -98,6 +98,13 @@ def test_state_requests_are_answered_or_refused_for_the_first_reason(spark, fill
     assert set(rows_of(answers, "model_run_id", "model_run_name")) == {("run-1", "naive")}
 
 
+@pytest.mark.parametrize("text", ["0001-01-01T00:00+05:00", "1582-10-10", "9999-12-31T23:59-05:00"])
+def test_a_request_at_the_ends_of_the_calendar_is_merely_refused(spark, filled_store, served, text):
+    asked = state_requests(spark, ("a", text, 1.0), ("a", "2026-03-01T12:00Z", 1.0))
+    answers = serving.answer_state_requests(filled_store, served, asked)
+    assert rows_of(answers, "request_id", "status") == [(0, "missing_lag_history"), (1, "ok")]
+
+
 def test_rebuilt_features_equal_those_of_the_clock_lag_dataset(spark, tiny_dir):
     training = clock_lag_dataset(spark, tiny_dir).withColumn("request_id", F.xxhash64("station_id", "hour_timestamp"))
     as_text = F.timestamp_add("SECOND", F.unix_seconds("hour_timestamp"), F.expr("TIMESTAMP_NTZ'1970-01-01'"))
