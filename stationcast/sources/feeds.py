@@ -48,7 +48,7 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 JSON files, one polled document in each, as rows of the snapshot feed.
 
     A file's modification time is its `fetched_at`. Its `snapshot_id` is its name if that is a number,
-    as in `1042.json`, and otherwise a hash of its path.
+    as in `1042.json`, and otherwise a hash of its path. Spark skips files of zero bytes.
     """
     return _as_snapshots(spark.read.text(path, wholetext=True))
 

@@ -1,10 +1,12 @@
 import json
+import os
 
 import pytest
 
 from stationcast.cli import COMMANDS, main
+from stationcast.plans import exploration_sql
 from stationcast.sources import feeds
-from tests.support import element, payload
+from tests.support import assert_matches_sql, element, payload
 
 
 @pytest.fixture
@@ -64,6 +66,34 @@ def test_from_evaluation_to_forecasts(run, store, tiny_dir):
     assert "ok" in [line["status"] for line in run("forecast", *base)]
 
 
+@pytest.mark.parametrize(
+    ("name", "flag", "feed", "table"),
+    [
+        ("stream-ingest", "--snapshots", feeds.SNAPSHOTS, "history"),
+        ("stream-records", "--records", feeds.RECORDS, "history"),
+        ("stream-hourly", "--readings", feeds.HISTORY, "hourly"),
+        ("stream-settled-hours", "--readings", feeds.HISTORY, "settled_hours"),
+        ("stream-closed-hours", "--records", feeds.RECORDS, "closed_hours"),
+    ],
+)
+def test_a_stream_drains_its_input_once(run, store, tiny_dir, name, flag, feed, table):
+    for _ in range(2):
+        run(name, flag, feed.path_in(tiny_dir))
+    written = store.tables()[table]
+    assert len(written.versions.committed()) == 1
+    assert not written.read().isEmpty()
+
+
+def test_exploration_saves_every_report(run, store, tiny_dir):
+    [findings] = run("explore", "--base", tiny_dir)
+    assert store.report("findings").first().asDict() == findings
+
+    reports = set(os.listdir(f"{store.root}/reports")) - {"findings"}
+    assert len(reports) == 11
+    for name in reports:
+        assert_matches_sql(store.report(name), tiny_dir, getattr(exploration_sql, name.upper()))
+
+
 def test_a_plan_is_saved_as_a_report(run, store, tiny_dir):
     assert run("plan", "dataset_profile", "--data", tiny_dir, "--start", "2026-03-15") == [
         {"report": "dataset_profile", "rows": 2}
