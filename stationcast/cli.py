@@ -81,6 +81,7 @@ RECIPE = (
     option("--params", type=json.loads, default={}, help='model settings to change, such as \'{"trees": 300}\''),
 )
 LAGS = option("--lags", choices=datasets.LAG_MODES, default="rows", help="count lags in rows or in clock hours")
+RUN_ID = option("--run-id", help="the name to save the candidate under; by default a new id")
 SNAPSHOTS = (
     option("--snapshots", required=True, help="the landed snapshots"),
     option("--format", choices=("parquet", "json"), default="parquet", help="feed rows, or a document per file"),
@@ -214,7 +215,7 @@ def cross_validate(store: Store, args: Namespace) -> Outcome:
     return training.cross_validate(store, _periods(args), [_recipe(args)], args.folds, args.lags)
 
 
-@command(*PERIODS, *RECIPE, LAGS, option("--run-id", help="the name to save the candidate under; by default a new id"))
+@command(*PERIODS, *RECIPE, LAGS, RUN_ID)
 def evaluate(store: Store, args: Namespace) -> Outcome:
     """Fit a model on the development period, measure it on the test period and save it as a candidate."""
     run = training.evaluate(store, _periods(args), _recipe(args), args.run_id, args.lags).run
@@ -272,12 +273,11 @@ def backtest(store: Store, args: Namespace) -> Outcome:
     return backtests.backtest_answers(store, _periods(args)).orderBy("utc_date")
 
 
-@command(*SNAPSHOTS, REQUESTS, *PERIODS, *RECIPE)
+@command(*SNAPSHOTS, REQUESTS, *PERIODS, *RECIPE, RUN_ID)
 def run_all(store: Store, args: Namespace) -> Outcome:
     """Ingest snapshots, evaluate and promote a model, and answer station-state requests."""
-    asked = feeds.STATE_REQUESTS.read(store.spark, args.requests)
-    answers = life_cycle.run_life_cycle(store, _snapshots(store, args), asked, _periods(args), _recipe(args))
-    return _by_status(answers)
+    landed, asked = _snapshots(store, args), feeds.STATE_REQUESTS.read(store.spark, args.requests)
+    return _by_status(life_cycle.run_life_cycle(store, landed, asked, _periods(args), _recipe(args), args.run_id))
 
 
 # Streams

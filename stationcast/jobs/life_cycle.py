@@ -13,16 +13,23 @@ from stationcast.models.registry import SavedModel
 from stationcast.sources.store import Store
 
 
-def release_model(store: Store, periods: Periods, recipe: Recipe = SERVED_RECIPE) -> SavedModel:
+def release_model(
+    store: Store, periods: Periods, recipe: Recipe = SERVED_RECIPE, run_id: str | None = None
+) -> SavedModel:
     """Evaluate a recipe on the stored tables, promote its candidate, and load what is then served."""
-    trial = evaluate(store, periods, recipe)
+    trial = evaluate(store, periods, recipe, run_id)
     registry = registry_of(store)
     registry.promote(trial.run.run_id)
     return registry.load_promoted()
 
 
 def run_life_cycle(
-    store: Store, landed: DataFrame, asked: DataFrame, periods: Periods, recipe: Recipe = SERVED_RECIPE
+    store: Store,
+    landed: DataFrame,
+    asked: DataFrame,
+    periods: Periods,
+    recipe: Recipe = SERVED_RECIPE,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Ingest snapshots, fit and evaluate on the result, promote the model and answer state requests.
 
@@ -30,4 +37,4 @@ def run_life_cycle(
     After a stop at any point, start the whole sequence anew.
     """
     ingest_snapshots(store, landed)
-    return answer_state_requests(store, release_model(store, periods, recipe), asked)
+    return answer_state_requests(store, release_model(store, periods, recipe, run_id), asked)

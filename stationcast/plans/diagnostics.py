@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET, Periods
 from stationcast.jobs import backtests
-from stationcast.jobs.life_cycle import release_model
 from stationcast.jobs.selection import validate_recipe
 from stationcast.jobs.serving import answer_state_requests
 from stationcast.jobs.training import evaluate
@@ -14,7 +13,7 @@ from stationcast.models.learners import SERVED_RECIPE, Linear, Recipe, predict
 from stationcast.operators import residuals
 from stationcast.operators.datasets import time_block
 from stationcast.operators.residuals import PERSISTENCE
-from stationcast.plans.inputs import DEFAULT_PERIODS, labelled
+from stationcast.plans.inputs import DEFAULT_PERIODS, labelled, serving_store
 from stationcast.session import materialize
 from stationcast.sources import feeds
 from stationcast.sources.store import Store
@@ -75,8 +74,8 @@ def error_by_station(spark: SparkSession, data_dir: str, periods: Periods = DEFA
 
 def request_backtest(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Serve the state requests, then compare the answers with what the stations reported, day by day."""
-    store = Store.scratch(spark, data_dir)
-    answer_state_requests(store, release_model(store, periods), feeds.STATE_REQUESTS.read_in(spark, data_dir))
+    store, served = serving_store(spark, data_dir, periods)
+    answer_state_requests(store, served, feeds.STATE_REQUESTS.read_in(spark, data_dir))
     return backtests.backtest_answers(store, periods)
 
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.config import Periods, Span
+from stationcast.jobs.life_cycle import release_model
+from stationcast.models.registry import SavedModel
 from stationcast.operators.datasets import labelled_rows
 from stationcast.sources import feeds
+from stationcast.sources.store import Store
 
 DEFAULT_PERIODS = Periods()
 
+# A scratch store holds a single model, so a fixed run id will do and keeps a plan's result repeatable.
+RUN_ID = "evaluated"
+
 
 def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The history and the stations of an export folder."""
@@ -18,3 +24,9 @@ def stored_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def labelled(spark: SparkSession, data_dir: str, block: Span | None = None) -> DataFrame:
     return labelled_rows(*stored_tables(spark, data_dir), block)
+
+
+def serving_store(spark: SparkSession, data_dir: str, periods: Periods) -> tuple[Store, SavedModel]:
+    """A scratch store on an export folder, with a model that was evaluated, promoted and loaded from it."""
+    store = Store.scratch(spark, data_dir)
+    return store, release_model(store, periods, run_id=RUN_ID)

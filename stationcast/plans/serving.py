@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from stationcast.config import CORE_FEATURES, HOUR_KEY, LAG_COLUMNS, TARGET, Periods
 from stationcast.errors import ModelNotFoundError
 from stationcast.jobs import serving
-from stationcast.jobs.life_cycle import release_model, run_life_cycle
+from stationcast.jobs.life_cycle import run_life_cycle
 from stationcast.jobs.training import registry_of
 from stationcast.models.learners import Learner, Linear, Persistence, Recipe
 from stationcast.models.registry import ModelCard
 from stationcast.operators import requests
 from stationcast.operators.requests import RESOLVED_HOUR
-from stationcast.plans.inputs import DEFAULT_PERIODS, labelled
+from stationcast.plans.inputs import DEFAULT_PERIODS, RUN_ID, labelled, serving_store
 from stationcast.session import materialize
 from stationcast.sources import feeds
 from stationcast.sources.schemas import PREDICTION
@@ -59,29 +59,29 @@ def missing_lag_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_features(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Score the ready-made feature vectors with the promoted model, refusing the invalid ones."""
-    store = Store.scratch(spark, data_dir)
+    store, served = serving_store(spark, data_dir, periods)
     asked = feeds.FEATURE_REQUESTS.read_in(spark, data_dir)
-    return serving.answer_feature_requests(store, release_model(store, periods), asked).select(*FEATURE_ANSWER)
+    return serving.answer_feature_requests(store, served, asked).select(*FEATURE_ANSWER)
 
 
 def score_station_states(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Answer the station-state requests with the promoted model and lags from the stored history."""
-    store = Store.scratch(spark, data_dir)
+    store, served = serving_store(spark, data_dir, periods)
     asked = feeds.STATE_REQUESTS.read_in(spark, data_dir)
-    return serving.answer_state_requests(store, release_model(store, periods), asked).select(*STATE_ANSWER)
+    return serving.answer_state_requests(store, served, asked).select(*STATE_ANSWER)
 
 
 def forecast_all_stations(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Forecast the next hour of every station from the newest stored state, as rebalancing needs it."""
-    store = Store.scratch(spark, data_dir)
-    forecasts = serving.forecast_network(store, release_model(store, periods))
+    store, served = serving_store(spark, data_dir, periods)
+    forecasts = serving.forecast_network(store, served)
     return forecasts.select(*HOUR_KEY, "status", "free_bikes_current", "empty_slots_current", *LAG_COLUMNS, _PREDICTED)
 
 
 def snapshots_to_forecasts(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Ingest the snapshots, evaluate and promote a model on the result, and answer the state requests."""
     landed, asked = feeds.SNAPSHOTS.read_in(spark, data_dir), feeds.STATE_REQUESTS.read_in(spark, data_dir)
-    answers = run_life_cycle(Store.scratch(spark, data_dir), landed, asked, periods)
+    answers = run_life_cycle(Store.scratch(spark, data_dir), landed, asked, periods, run_id=RUN_ID)
     return answers.select(
         "request_id", "status", RESOLVED_HOUR, "latitude", "longitude", *LAG_COLUMNS, _PREDICTED, "model_run_id"
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import Periods
 from stationcast.jobs.ingestion import ingested_readings, with_station_details
-from stationcast.jobs.life_cycle import release_model
-from stationcast.plans.inputs import DEFAULT_PERIODS
+from stationcast.plans.inputs import DEFAULT_PERIODS, serving_store
 from stationcast.plans.serving import FEATURE_ANSWER, STATE_ANSWER
 from stationcast.sources import feeds
 from stationcast.sources.schemas import READINGS
@@ -66,15 +65,15 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_scores(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Evaluate and promote a model, then answer the station-state requests as a stream."""
-    store = Store.scratch(spark, data_dir)
+    store, served = serving_store(spark, data_dir, periods)
     asked = feeds.STATE_REQUESTS.stream_in(spark, data_dir)
-    start_state_scoring(store, release_model(store, periods), asked).awaitTermination()
+    start_state_scoring(store, served, asked).awaitTermination()
     return store.state_answers.read().select(*STATE_ANSWER)
 
 
 def stream_feature_scores(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Evaluate and promote a model, then score the feature vectors as a stream."""
-    store = Store.scratch(spark, data_dir)
+    store, served = serving_store(spark, data_dir, periods)
     asked = feeds.FEATURE_REQUESTS.stream_in(spark, data_dir)
-    start_feature_scoring(store, release_model(store, periods), asked).awaitTermination()
+    start_feature_scoring(store, served, asked).awaitTermination()
     return store.feature_answers.read().select(*FEATURE_ANSWER)

@@ -155,7 +155,7 @@ def test_the_residual_reports_agree_with_numpy(results, data_dir):
 def test_batch_and_stream_give_the_same_sound_answers(results, data_dir, batch, stream, features_sql):
     answers, streamed = results(batch, stream)
     assert_has_columns_of(answers, data_dir, f"SELECT request_id, status FROM ({features_sql})")
-    assert_same_table(answers.drop_columns("model_run_id"), streamed.drop_columns("model_run_id"))
+    assert_same_table(answers, streamed)
 
     features = run_sql(data_dir, features_sql).select(["request_id", *SERVED_FEATURES]).to_pandas()
     rows = answers.to_pandas().merge(features)
