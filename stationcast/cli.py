@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, Periods
 from stationcast.errors import ConfigurationError, ModelNotFoundError, StationcastError
-from stationcast.jobs import backtests, datasets, exploration, ingestion, life_cycle, selection, serving, training
+from stationcast.jobs import backtests, datasets, exploration, ingestion, life_cycle, serving, training
+from stationcast.jobs.study import run_study
 from stationcast.models import tracking
 from stationcast.models.learners import CHOSEN_BOOSTING, Forest, Linear, Persistence, Recipe
 from stationcast.models.registry import Registry
@@ -206,7 +207,7 @@ def explore(store: Store, args: Namespace) -> Outcome:
 @command(*PERIODS)
 def study(store: Store, args: Namespace) -> Outcome:
     """Compare model families, tune the winner, choose its features and analyse its residuals."""
-    return selection.run_study(store, _periods(args)).orderBy("step", "rmse_rank")
+    return run_study(store, _periods(args)).orderBy("step", "rmse_rank")
 
 
 @command(*PERIODS, *RECIPE, LAGS, option("--folds", type=int, default=FOLD_COUNT))

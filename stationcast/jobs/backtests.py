@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET, Periods
 from stationcast.jobs.datasets import LAG_MODES, block_history, build_training
 from stationcast.models.backtests import RECENT_COUNTS, roll_forward, walk_forward
-from stationcast.models.learners import SERVED_RECIPE, Linear, Recipe, fit, predict
+from stationcast.models.learners import SERVED_RECIPE, Linear, Recipe, fit, fits_at_once, predict
 from stationcast.models.validation import SCORE, measure
 from stationcast.operators import datasets, requests
 from stationcast.operators.hourly import at_clock_offset, hourly_state
@@ -74,11 +74,13 @@ def backtest_lag_modes(store: Store, periods: Periods, recipe: Recipe = SERVED_R
     """
     rows = {mode: build_training(store, periods, mode) for mode in LAG_MODES}
     as_served = rows["clock"].where(in_split(VALIDATION, periods))
+    train = {mode: rows[mode].where(in_split(TRAIN, periods)) for mode in LAG_MODES}
+    sizes = {mode: train[mode].count() for mode in LAG_MODES}
 
     def score(mode: str) -> dict:
-        train = rows[mode].where(in_split(TRAIN, periods))
-        size = train.count()
-        return {"lag_mode": mode} | asdict(measure(predict(recipe.fit(train, size), as_served), size))
+        model = recipe.fit(train[mode], sizes[mode])
+        return {"lag_mode": mode} | asdict(measure(predict(model, as_served), sizes[mode]))
 
-    scores = concurrently(store.spark, {mode: partial(score, mode) for mode in LAG_MODES})
+    fits = {mode: partial(score, mode) for mode in LAG_MODES}
+    scores = concurrently(store.spark, fits, fits_at_once(store.spark, max(sizes.values())))
     return small_frame(store.spark, scores.values(), {"lag_mode": "string"} | SCORE)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.config import Periods, uses_lags
 from stationcast.errors import NotEnoughDataError
-from stationcast.models.learners import Recipe, predict
+from stationcast.models.learners import Recipe, fits_at_once, predict
 from stationcast.models.tracking import Run, new_run_id, record_runs
 from stationcast.models.validation import CrossValidation, Score, measure, score_fold
 from stationcast.operators.datasets import feature_set_rows
@@ -93,7 +93,7 @@ class Experiment:
             if recipe.learner.needs_rows:
                 self.require_rows(recipe.feature_set, TRAIN)
         fits = {name: partial(self._hold_out, name, recipe, TRAIN, VALIDATION) for name, recipe in recipes.items()}
-        trials = concurrently(self.spark, fits)
+        trials = concurrently(self.spark, fits, self._fits_at_once(recipes))
         self._record([trial.run for trial in trials.values()])
         return trials
 
@@ -112,7 +112,7 @@ class Experiment:
             for name, recipe in recipes.items()
             for fold in folds[name].numbers
         }
-        scores = concurrently(self.spark, fits)
+        scores = concurrently(self.spark, fits, self._fits_at_once(recipes))
         results = {
             name: CrossValidation(recipe, folds[name].row_count, {k: scores[name, k] for k in folds[name].numbers})
             for name, recipe in recipes.items()
@@ -139,6 +139,9 @@ class Experiment:
         run = Run(name, recipe, self._setting(f"{measured}_split"), metrics, run_id or new_run_id())
         return Trial(run, model, scored, score)
 
+    def _fits_at_once(self, recipes: Mapping[str, Recipe]) -> int:
+        return fits_at_once(self.spark, max(self.sizes(recipe.feature_set)[DEVELOPMENT] for recipe in recipes.values()))
+
     def _setting(self, measured_on: str) -> dict[str, object]:
         bounds = {name: moment.isoformat() for name, moment in asdict(self.periods).items()}
         data = {"dataset": self.dataset, "dataset_version": self.periods.dataset_version}

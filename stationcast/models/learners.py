@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.config import CAPACITY_SQL, FEATURE_SETS, SERVED_FEATURE_SET, TARGET
@@ -189,6 +189,11 @@ def fit(learner: Learner, rows: DataFrame, features: Sequence[str], row_count: i
     return PipelineModel([derive, *learner.fit(derive.transform(rows), features, row_count).stages])
 
 
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits may run side by side. Each caches its own copy of the rows, so large ones take turns."""
+    return max(spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(row_count, 1), 1)
+
+
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's value, neither rounded nor clipped. It means nothing where a feature is null."""
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))

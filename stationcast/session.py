@@ -30,7 +30,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# How many independent steps of a job, such as model fits, run side by side, and the setting that changes it.
+# The most independent steps of a job, such as model fits, that run side by side, and the setting that changes it.
 CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.stationcast.concurrency", 9
 
 Key = TypeVar("Key")
@@ -80,13 +80,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def concurrently(
+    spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_most: int | None = None
+) -> dict[Key, Result]:
     """Run independent steps side by side in the caller's job group, and return their results by key.
 
     A tree fit, for one, is a long chain of short Spark jobs, and other steps can fill the pauses between
     them. After a failure no further step is started.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY))))
+    width = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+    pool = ThreadPoolExecutor(min(width, at_most or width))
     try:
         started = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
         return {key: step.result() for key, step in started.items()}

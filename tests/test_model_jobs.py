@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from stationcast import Periods, Store
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, SERVED_FEATURES
-from stationcast.errors import ModelNotFoundError, NotEnoughDataError
-from stationcast.jobs import life_cycle, selection, training
+from stationcast.errors import ConfigurationError, ModelNotFoundError, NotEnoughDataError
+from stationcast.jobs import life_cycle, selection, study, training
 from stationcast.jobs.ingestion import import_tables
 from stationcast.models.learners import Boosting, Linear, Persistence, Recipe, predict
 from stationcast.plans import ingestion_sql
@@ -109,7 +109,7 @@ def test_the_lag_set_is_cross_validated_on_its_own_rows(store):
 def test_each_stage_of_the_study_starts_from_the_last_selection(store):
     grids = {"boosted": {1: QUICK}, "linear": {1: Linear(penalty=50.0), 2: Linear()}}
     learners = (Persistence(), Linear(), Boosting(trees=1, max_depth=1))
-    summary = selection.run_study(store, PERIODS, learners, grids)
+    summary = study.run_study(store, PERIODS, learners, grids)
 
     assert rows_of(summary.groupBy("step").count()) == [(1, 3), (2, 2), (3, len(FEATURE_SETS)), (4, 1)]
     family, preset, feature_set, final = rows_of(summary.where("selected"), "step", "candidate", "rmse")
@@ -122,6 +122,11 @@ def test_each_stage_of_the_study_starts_from_the_last_selection(store):
     assert store.report("study/worst_residuals").count() == min(outliers, 20)
 
 
+def test_the_study_needs_a_family_to_tune(store):
+    with pytest.raises(ConfigurationError, match="boosted"):
+        study.run_study(store, PERIODS, [Persistence()])
+
+
 def test_the_life_cycle_can_be_run_again_after_a_stop(spark, store, tiny_dir, monkeypatch):
     def answer_and_stop(*arguments):
         answer(*arguments)

@@ -1,3 +1,4 @@
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stationcast import session
 from stationcast.errors import ConfigurationError
+from stationcast.models.learners import fits_at_once
 from stationcast.operators import scaling
 from stationcast.plans import datasets, exploration
 from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings
@@ -99,3 +101,9 @@ def test_concurrent_steps_return_by_key_and_pass_on_failures(spark):
     }
     with pytest.raises(ZeroDivisionError):
         session.concurrently(spark, {"broken": lambda: 1 / 0})
+
+
+def test_fits_that_fill_the_cluster_take_turns(spark):
+    assert fits_at_once(spark, 1000) > 1
+    threads = session.concurrently(spark, dict.fromkeys(range(5), threading.get_ident), fits_at_once(spark, 10**12))
+    assert len(set(threads.values())) == 1
