@@ -1,5 +1,6 @@
 """Builders for small inputs, and comparison of results with SQL."""
 
+import importlib
 import json
 import math
 import os
@@ -132,6 +133,11 @@ def only_row(result):
     return row
 
 
+def sql_of(plan):
+    """The SQL that states a plan's result, if there is any."""
+    return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables of an export folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,0 +1,23 @@
+"""The plans that fit trees run from end to end. Their accuracy at full size is left to the slow tests."""
+
+from dataclasses import replace
+from functools import partial
+
+from stationcast.models.learners import Boosting, Forest
+from stationcast.plans.catalogue import PLANS
+from stationcast.session import concurrently
+from tests.support import sql_of
+
+
+def with_one_tree(fit):
+    return lambda learner, *arguments: fit(replace(learner, trees=1), *arguments)
+
+
+def test_every_plan_without_sql_returns_rows(spark, tiny_dir, monkeypatch):
+    def count(plan):
+        return plan(spark, tiny_dir).toArrow().num_rows
+
+    for family in (Boosting, Forest):
+        monkeypatch.setattr(family, "fit", with_one_tree(family.fit))
+    sizes = concurrently(spark, {name: partial(count, plan) for name, plan in PLANS.items() if not sql_of(plan)})
+    assert [name for name, size in sizes.items() if not size] == []
