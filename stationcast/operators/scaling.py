@@ -49,11 +49,11 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
 
 
-def probable_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All `rows` whose key occurs in `wanted`, and those of a few other keys, without shuffling `rows`.
+def flag_probable_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `probable`: true for all `rows` whose key occurs in `wanted` and for a few others, else false or null.
 
-    This goes before an exact join of a batch with a far larger table. The keys are folded into a Bloom filter
-    of at most `FILTER_WORDS` rows, which is safe to broadcast however large the batch is.
+    `rows` are not shuffled. The keys are folded into a Bloom filter of at most `FILTER_WORDS` rows, which is
+    safe to broadcast however many they are.
     """
     digest = F.xxhash64(*key).alias("digest")
     slot = [
@@ -61,8 +61,13 @@ def probable_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
         F.expr(" | ".join(f"shiftleft(1L, int((digest >> {at}) & 63))" for at in (32, 40, 48, 56))).alias("bits"),
     ]
     words = wanted.select(digest).select(*slot).groupBy("word").agg(F.bit_or("bits").alias("wanted_bits"))
-    probed = rows.select("*", digest).select("*", *slot).join(F.broadcast(words), "word")
-    return probed.where("(bits & wanted_bits) = bits").select(*rows.columns)
+    probed = rows.select("*", digest).select("*", *slot).join(F.broadcast(words), "word", "left")
+    return probed.select(*rows.columns, F.expr("(bits & wanted_bits) = bits").alias("probable"))
+
+
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` that `flag_probable_matches` flags, to go before an exact join of a batch with a far larger table."""
+    return flag_probable_matches(rows, wanted, key).where("probable").drop("probable")
 
 
 def salted_lookup(rows: DataFrame, key: Sequence[str], salt_by: str, *tables: DataFrame) -> DataFrame:
