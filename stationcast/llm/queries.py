@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.errors import ConfigurationError
-from stationcast.llm import quality
+from stationcast.llm import mixing, quality
+from stationcast.llm.dedup import near_texts, near_vectors, passages
 from stationcast.llm.tokens import encoding, shards
+from stationcast.llm.toxicity import neighbours
 from stationcast.llm.web import extraction, warc_reader, warc_writer
 from stationcast.operators.scaling import spread
 from stationcast.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOXIC_SCORE = 0.7
+
+# The column of `documents` that labels the domains to mix. A domain must show in the text, as a language does.
+DOMAIN = "lang"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +73,41 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one that stays."""
+    return near_texts.near_duplicate_classes(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier 100-byte string, and a digest of the others."""
+    return passages.remove_repeated_bytes(spread(read_table(spark, data_dir, "documents"), "doc_id")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's posteriors, rate and copies in a mix that evens out the shares of the domains."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mixing_rates(spread(docs, "doc_id"), mixing.fit_domain_model(docs, docs, DOMAIN))[0]
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and its evidence. The labels of a third of the documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    model = neighbours.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return neighbours.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies and their component, and whether it is the one that stays."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
