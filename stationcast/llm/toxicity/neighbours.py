@@ -1,8 +1,8 @@
 """Toxicity by the vote of the labelled examples that are nearest in TF-IDF cosine.
 
 An insult is a few words in a long text, so over all terms the nearest examples would be those on the same topic.
-The vectors therefore span only the terms that the labels tie to toxicity, and one more dimension for a text that
-has none of them. Within that space the search is exact.
+The vectors therefore span only the terms that the labels tie to toxicity, and one more dimension that stands for
+all other words. Within that space the search is exact.
 
 Only the whole text enters a score. A null text is empty and scores like any other without such terms. Without any
 labelled document, all scores are 0.5.
@@ -26,8 +26,8 @@ from stationcast.llm.toxicity.index import BlockMaxIndex, SparseRows
 from stationcast.llm.toxicity.terms import count_terms
 from stationcast.session import materialize
 
-# Term 0, which a text has if it has no other. No word is spelled like it.
-_NOTHING = ""
+# Term 0 stands for the rest of a text. Its fixed weight lets the cosine tell one mention of a term from many.
+_REST, _REST_WEIGHT = "", 3.0
 # A neighbour votes with the weight 1 / (distance + this), where the distance is 1 - cosine.
 _NEAREST_DISTANCE = 0.05
 _SLICE_BYTES = 4 << 20
@@ -51,7 +51,7 @@ class ToxicitySettings:
     max_examples: int = 30_000
     max_terms: int = 4096
     min_toxic_share: float = 0.8
-    significance: float = 2e-4
+    significance: float = 5e-4
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of (1 + ln count) * idf."""
-    empty = counts.offsets[:-1][np.diff(counts.offsets) == 0]
-    terms, offsets = np.insert(counts.terms, empty, 0), offsets_of(np.maximum(np.diff(counts.offsets), 1))
-    weights = (1 + np.log(np.insert(counts.weights, empty, 1))) * idf[terms]
+    """Unit vectors of (1 + ln count) * idf, after term 0."""
+    terms, offsets = np.insert(counts.terms, counts.offsets[:-1], 0), counts.offsets + np.arange(len(counts) + 1)
+    weights = np.insert((1 + np.log(counts.weights)) * idf[counts.terms], counts.offsets[:-1], _REST_WEIGHT)
     return SparseRows(terms, weights / np.sqrt(row_sums(weights**2, offsets, np.float64))[owners(offsets)], offsets)
 
 
@@ -155,7 +154,7 @@ def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
     surprise = F.col("examples") * divergence
     telling = terms.where((share >= max(settings.min_toxic_share, prior)) & (surprise >= -np.log(settings.significance)))
     chosen = telling.orderBy(surprise.desc(), "term").limit(settings.max_terms)
-    return pa.array([_NOTHING, *(row.term for row in chosen.collect())], pa.string())
+    return pa.array([_REST, *(row.term for row in chosen.collect())], pa.string())
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:

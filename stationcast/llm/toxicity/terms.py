@@ -1,4 +1,4 @@
-"""The terms of texts: their lower-cased runs of letters and digits, and the stems of the longer ones."""
+"""The terms of texts: their lower-cased runs of letters and digits, and the stems of those."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from stationcast.llm.common.arrays import flat_lists, offsets_of, owners, ranges, run_offsets
 from stationcast.llm.toxicity.index import SparseRows
 
-# A word of more letters also counts as its stem, as "idiotic" does as "idiot*". That relates forms which no example has.
-STEM_LETTERS = 5
+# A word also counts as its first so many letters, as "idiotic" does as "idiot*". That covers forms which no example has.
+STEM_LETTERS = (3, 5, 7)
 
 _ASCII_PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 
@@ -43,6 +43,6 @@ def _terms_of(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
     words = pa.concat_arrays([trimmed.filter(plain), parts])
     chunk = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)[owners(offsets)]])
     letters = pc.utf8_length(words).to_numpy()
-    stems = pc.utf8_replace_slice(words.filter(letters > STEM_LETTERS), STEM_LETTERS, 1 << 31, "*")
-    chunk = np.concatenate([chunk[letters > 0], chunk[letters > STEM_LETTERS]])
-    return chunk, pa.concat_arrays([words.filter(letters > 0), stems])
+    stems = [pc.utf8_replace_slice(words.filter(letters >= size), size, 1 << 31, "*") for size in STEM_LETTERS]
+    chunks_of_stems = [chunk[letters >= size] for size in STEM_LETTERS]
+    return np.concatenate([chunk[letters > 0], *chunks_of_stems]), pa.concat_arrays([words.filter(letters > 0), *stems])
