@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pandas as pd
 
-from stationcast.llm.common.arrays import offsets_of
+from stationcast.llm.common.arrays import mix, offsets_of
 
 # A rule takes the room of about three symbols, so it pays from this many uses.
 MIN_USES = 4
@@ -81,7 +81,9 @@ class Grammar:
 def _best_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where to replace, the number of the new rule at each place, and the rules' left and right symbols."""
     pair, distinct = pd.factorize(sequence[:-1] * symbols + sequence[1:], size_hint=len(sequence) // 4)
-    priority = (np.bincount(pair) << 32 | np.arange(len(distinct)) << 1)[pair]
+    # Ties are broken at random, so that a long repeat, whose pairs are all equally frequent, shrinks everywhere.
+    luck = (mix(distinct.view(np.uint64)) >> 33).view(np.int64)
+    priority = (np.bincount(pair) << 32 | luck << 1)[pair]
     # In a run of one symbol all pairs are equal, and every second one gives way.
     priority[::2] |= 1
     best = np.ones(len(pair), bool)
