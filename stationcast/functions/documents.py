@@ -5,34 +5,68 @@ Variants keep apart what `from_json` merges: an absent key and a null, `8` and `
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# Drawn anew in each process, so that no document can hold it.
+_MARK = uuid.uuid4().hex
 
 # Sound text, taken escape by escape, up to an escaped half of a surrogate pair that lacks its other half.
 _HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _UP_TO_LONE_HALF = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+)(?:{_HIGH}|{_LOW})"
 
+# A number that a variant may not give back as it was written, such as 8.0, -0, 1e999 or one of forty digits.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++\.\d*0(?!\d)|-?\d[\d.]*+[eE]|-?[\d.]{19})"
+# Text, taken string by string, up to and with a number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. By default, one such key anywhere makes a document unreadable.
+
+    Spark offers this only as a setting of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse_document(text: Column) -> Column:
     """Parse JSON text for `array_at`.
 
     Spark's parser stops after the first value and ignores whatever follows it. Parsing the text as
     the first element of an array, with a mark as the second, exposes such trailing content.
+
+    Half a surrogate pair has no UTF-8 form and becomes U+FFFD, so ids that differ only in one are one station.
     """
     # Keys that differ only in lone surrogates pass the parser, but later make Spark fail the whole task.
     replaced = F.regexp_replace(text, _UP_TO_LONE_HALF, "$1\N{REPLACEMENT CHARACTER}")
     mended = F.when(text.rlike(r"\\u[dD]"), replaced).otherwise(text)
-    return F.try_parse_json(F.concat(F.lit("["), mended, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), mended, F.lit(f',"{_MARK}"]')))
 
 
 def array_at(document: Column, path: str) -> Column:
     """The elements of the array at a dotted `path`; null if there is none or the text is malformed."""
-    complete = F.try_variant_get(document, "$[1]", "string") == _END_MARK
+    complete = F.try_variant_get(document, "$[1]", "string") == _MARK
     return F.when(complete, F.try_variant_get(document, f"$[0].{path}", "array<variant>"))
 
 
+def spelled_array_at(text: Column, path: str) -> Column:
+    """For a document with fragile numbers, `array_at` with every number kept as written, for `as_written`.
+
+    Other documents give null and are not parsed again.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(
+        text.rlike(_FRAGILE_NUMBER), F.try_variant_get(parse_document(quoted), f"$[0].{path}", "array<variant>")
+    )
+
+
+def as_written(value: Column) -> Column:
+    """The JSON text of an element of `array_at` or `spelled_array_at`."""
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
+
+
 def json_kind(value: Column) -> Column:
     """What a variant holds, for `is_json_null` and `reads_as`. An absent key has no kind."""
     return F.substring_index(F.schema_of_variant(value), "(", 1)

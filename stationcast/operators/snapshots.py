@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.documents import array_at, is_json_null, json_kind, parse_document, reads_as
+from stationcast.functions import documents
+from stationcast.functions.documents import is_json_null, json_kind, reads_as
 from stationcast.functions.times import parse_instant
 from stationcast.functions.validity import failed_checks, observation_is_valid, station_is_valid
 from stationcast.operators.scaling import keep_where, spread
@@ -50,19 +51,25 @@ _VALUES = tuple(schemas.STATIONS | schemas.READINGS)
 def explode_stations(snapshots: DataFrame) -> DataFrame:
     """One row for each element of a document's record array, as the variant `record`.
 
+    Where that may not keep a number as it was written, `spelled` does.
+
     A document without records keeps one row, at `NO_RECORD`. Its text is carried along in
     `unreadable_payload` only if it could not be read, so that records never drag their document about.
     """
-    parsed = snapshots.withColumn("document", parse_document(F.col("payload")))
-    arrays = parsed.withColumn("records", array_at(F.col("document"), RECORDS_PATH)).select(
+    documents.allow_repeated_keys(snapshots.sparkSession)
+    parsed = snapshots.withColumn("document", documents.parse_document(F.col("payload")))
+    arrays = parsed.withColumn("records", documents.array_at(F.col("document"), RECORDS_PATH)).select(
         "snapshot_id",
         "fetched_at",
         "records",
+        documents.spelled_array_at(F.col("payload"), RECORDS_PATH).alias("spelled"),
         F.col("records").isNotNull().alias("readable"),
         F.when(F.col("records").isNull(), F.col("payload")).alias("unreadable_payload"),
     )
-    elements = arrays.select("*", F.posexplode_outer("records").alias("record_index", "record"))
-    return elements.drop("records").fillna({"record_index": NO_RECORD})
+    both = F.arrays_zip("records", F.coalesce("spelled", F.array()).alias("spelled"))
+    elements = arrays.select("*", F.posexplode_outer(both).alias("record_index", "both"))
+    records = elements.withColumns({"record": F.col("both.records"), "spelled": F.col("both.spelled")})
+    return records.drop("records", "both").fillna({"record_index": NO_RECORD})
 
 
 def route_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -73,7 +80,8 @@ def route_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     shape = ", ".join(f"{field.key}: variant" for field in RECORD_FIELDS)
     kinds = F.struct(*(json_kind(F.col(f"fields.{field.key}")).alias(field.key) for field in RECORD_FIELDS))
-    raw = F.when(F.col("readable"), F.to_json("record")).otherwise(F.col("unreadable_payload"))
+    written = documents.as_written(F.coalesce("spelled", "record"))
+    raw = F.when(F.col("readable"), written).otherwise(F.col("unreadable_payload"))
     return (
         explode_stations(spread(snapshots, "snapshot_id"))
         .withColumn("fields", F.try_variant_get("record", "$", f"struct<{shape}>"))

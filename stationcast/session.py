@@ -20,12 +20,12 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The last value of a repeated JSON key counts. Otherwise one such key would quarantine a whole snapshot.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A task decodes this many rows at once, and one snapshot can be half a megabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Lets a small cached batch shrink to a few partitions, and so to a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streams and iterative jobs repeat more plans than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -108,9 +108,29 @@ def test_a_bad_document_is_set_aside_whole(spark):
     ]
 
 
-def test_the_last_value_of_a_repeated_key_counts(spark):
-    text = payload(element()).replace('"free_bikes"', '"free_bikes": 1, "free_bikes"')
-    assert rows_of(snapshots.snapshot_arrivals(routed(spark, text)), "free_bikes") == [(8,)]
+def test_the_last_value_of_a_repeated_key_counts_in_any_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    text = payload(element()).replace('"free_bikes"', '"extra": {"a": 1, "a": 2}, "free_bikes": 1, "free_bikes"')
+    assert rows_of(snapshots.snapshot_arrivals(routed(plain, text)), "free_bikes") == [(8,)]
+
+
+def test_a_document_cannot_forge_its_own_end(spark):
+    # A crafted payload, made up for the test.
+    forged = payload(element()) + ',"end of document"] junk'
+    assert rows_of(snapshots.rejects(routed(spark, forged)), "error") == [("bad_snapshot",)]
+
+
+def test_a_reject_keeps_its_numbers_as_they_were_written(spark):
+    def exactly(text):
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode)
+
+    sound = json.dumps(element(name='No. 1.50, "2.0" \\', extra=[1.5, {"n": -7}]))
+    spellings = ["8.0", "1e999", "1" * 41, "-0.0", "8E0", "0.1" + "2" * 40, "8.5"]
+    records = [sound.replace('"free_bikes": 8', f'"free_bikes": {spelling}') for spelling in spellings]
+    texts = [payload(element(), "record").replace('"record"', text) for text in records]
+    rejects = rows_of(snapshots.rejects(routed(spark, *texts)), "snapshot_id", "record_index", "station_data")
+    assert [(index, exactly(text)) for _, index, text in rejects] == [(1, exactly(text)) for text in records]
 
 
 def test_half_a_surrogate_pair_is_replaced_and_stops_nothing(spark):
@@ -133,8 +153,10 @@ def test_times_are_listed_whatever_the_other_keys(spark):
 
 def test_documents_and_times_are_parsed_once(spark, tiny_dir):
     plan = physical_plan(ingestion.map_records(spark, tiny_dir))
-    assert plan.count("parseJson") == 1
-    assert re.findall(r"RLIKE\((\w+)", plan) == ["raw_text", "payload"]
+    # The second parse is guarded, and runs only for documents with numbers that a variant would alter.
+    assert plan.count("parseJson") == 2
+    assert re.search(r"CASE WHEN RLIKE\(payload.* THEN try_variant_get\(static_invoke\(\w+\.parseJson", plan)
+    assert plan.count("RLIKE(raw_text") == 1
 
 
 def test_quarantine_of_the_sample_feed_matches_sql(spark, data_dir):
