@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import logging
 import math
 from abc import ABC, abstractmethod
@@ -12,7 +13,7 @@ from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,7 @@ SEED = 42
 # Trees choose among this many thresholds for each feature: enough to tell all usual bike counts apart.
 TREE_BINS = 128
 
-# Spark's bootstrap samples vary in size. From fewer rows one could be empty, and its tree would predict 0.
-MIN_BOOTSTRAP_ROWS = 25
-
-# The most rows that one task of a tree fit is given.
+# The most rows that one task of a tree fit is given, unless its learner sets `partitions`.
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -83,7 +81,10 @@ class Linear(Learner):
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest whose trees each see a bootstrap sample and may split on every feature."""
+    """A random forest whose trees each see a bootstrap sample and may split on every feature.
+
+    Spark's bootstrap samples vary in size, so from few rows one can be empty. Such a tree has no say in the mean.
+    """
 
     name: ClassVar[str] = "forest"
 
@@ -91,6 +92,7 @@ class Forest(Learner):
     max_depth: int = 12
     min_leaf: int = 1
     seed: int = SEED
+    partitions: int | None = None
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
         regressor = RandomForestRegressor(
@@ -98,12 +100,21 @@ class Forest(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="all",
-            bootstrap=row_count >= MIN_BOOTSTRAP_ROWS,
+            bootstrap=True,
             cacheNodeIds=True,
             maxBins=TREE_BINS,
-            seed=self.seed,
         )
-        return fit_regressor(regressor, _laid_out(_tree_inputs(rows, features), row_count), features)
+        inputs, seeds = _laid_out(_tree_inputs(rows, features), row_count, self.partitions), itertools.count(self.seed)
+        grown = 0
+        while not grown:
+            model = fit_regressor(regressor.setSeed(next(seeds)), inputs, features)
+            grown = sum(map(_saw_rows, model.stages[-1].trees))
+        if grown == self.trees:
+            return model
+        model.stages[-1].setPredictionCol("mean_of_all")
+        # An empty tree predicts 0. Rounding the restored sum keeps the mean within the targets' range.
+        formula = f"round(mean_of_all * {self.trees}, 8) / {grown}"
+        return PipelineModel([*model.stages, _with_formula("prediction", formula)])
 
 
 @dataclass(frozen=True)
@@ -118,6 +129,7 @@ class Boosting(Learner):
     min_leaf: int = 1
     subsample: float = 1.0
     seed: int = SEED
+    partitions: int | None = None
 
     def fit(self, rows: DataFrame, features: Sequence[str], row_count: int) -> PipelineModel:
         regressor = GBTRegressor(
@@ -125,20 +137,20 @@ class Boosting(Learner):
             maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
             subsamplingRate=self.subsample,
             maxBins=TREE_BINS,
             seed=self.seed,
         )
         inputs = _tree_inputs(rows, features)
-        if self.subsample < 1 or row_count < 2 * self.min_leaf:
-            regressor.setMinInstancesPerNode(self.min_leaf)
-            return fit_regressor(regressor, _laid_out(inputs, row_count), features)
+        if self.subsample < 1 or self.min_leaf > 1:
+            return fit_regressor(regressor, _laid_out(inputs, row_count, self.partitions), features)
 
         # Rows with equal features always share a leaf, so under squared loss their number and mean target
         # say all there is to say. The hundreds of passes then run over the distinct vectors alone.
         merged = materialize(inputs.groupBy(*features).agg(F.avg(TARGET).alias(TARGET), F.count("*").alias("weight")))
-        regressor.setWeightCol("weight").setMinWeightFractionPerNode((self.min_leaf - 0.5) / row_count)
-        return fit_regressor(regressor, _laid_out(merged, merged.count()), features)
+        laid_out = _laid_out(merged, merged.count(), self.partitions)
+        return fit_regressor(regressor.setWeightCol("weight"), laid_out, features)
 
 
 # The boosting settings that tuning compares. The first is the untuned baseline and the last is served.
@@ -210,6 +222,11 @@ def _with_formula(name: str, formula: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {formula} AS {name} FROM __THIS__")
 
 
+def _saw_rows(tree: DecisionTreeRegressionModel) -> bool:
+    # The Python model does not tell how many rows reached a node.
+    return tree._java_obj.rootNode().impurityStats().count() > 0
+
+
 def _tree_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features and target, with a hash that tells rows with equal values apart.
 
@@ -220,13 +237,13 @@ def _tree_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select(*finite, TARGET, F.xxhash64("station_id", "hour_timestamp").alias("row_hash"))
 
 
-def _laid_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread and order rows by their content alone.
+def _laid_out(rows: DataFrame, row_count: int, partitions: int | None) -> DataFrame:
+    """Spread and order rows by their content alone, over `partitions` if given, as on a cluster with many cores.
 
     Spark ML draws its samples by position within a partition. A fixed layout makes a seeded fit repeatable,
     whatever the files, the session or the executors lost on the way. Sorting by the features also sends
     neighbouring rows down the same branches, which makes deep trees faster to fit.
     """
     # A pass costs a little for each task as well as for each row. The square root balances the two.
-    tasks = math.ceil(max(math.sqrt(row_count) / 75, row_count / MAX_ROWS_PER_TASK))
+    tasks = partitions or math.ceil(max(math.sqrt(row_count) / 75, row_count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))

@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET
 from stationcast.errors import NotEnoughDataError
 from stationcast.models.backtests import walk_forward
-from stationcast.models.learners import TREE_BINS, Boosting, Forest, Linear, Persistence, Recipe, fit_regressor, predict
+from stationcast.models.learners import (
+    BOOSTING_PRESETS,
+    TREE_BINS,
+    Boosting,
+    Forest,
+    Linear,
+    Persistence,
+    Recipe,
+    fit_regressor,
+    predict,
+)
+from stationcast.models.registry import ModelCard, Registry
 from stationcast.models.validation import measure
 from stationcast.sources import schemas
 from tests.support import assert_same_rows, at, frame, rows_of, settings
@@ -103,6 +114,48 @@ def test_coordinates_that_are_not_finite_do_not_stop_a_fit(rows, learner):
     assert np.isfinite(matrix(predict(model, placed), "prediction")).all()
 
 
+@pytest.mark.parametrize("size", [1, 3, 24])
+def test_a_forest_on_few_rows_bootstraps_and_predicts_within_their_targets(spark, rows, size, tmp_path):
+    train, registry = rows.limit(size), Registry(spark, str(tmp_path))
+    registry.save_candidate(Recipe(Forest(trees=12, max_depth=2)).fit(train), ModelCard("small"))
+    model = registry.load_candidate("small").model
+    targets, predicted = matrix(train, TARGET), matrix(predict(model, rows), "prediction")
+    assert model.stages[1].getBootstrap()
+    assert 0 < targets.min() <= predicted.min() <= predicted.max() <= targets.max()
+
+
+def boosting(trees, rate, depth, leaf, subsample):
+    settings = {"maxIter": trees, "stepSize": rate, "maxDepth": depth, "minInstancesPerNode": leaf}
+    return settings | {"subsamplingRate": subsample, "lossType": "squared"}
+
+
+@pytest.mark.parametrize(
+    ("learner", "expected"),
+    [
+        (BOOSTING_PRESETS[1], boosting(100, 0.1, 3, 1, 1.0)),
+        (BOOSTING_PRESETS[2], boosting(200, 0.05, 3, 1, 1.0)),
+        (BOOSTING_PRESETS[3], boosting(300, 0.03, 3, 1, 1.0)),
+        (BOOSTING_PRESETS[4], boosting(200, 0.05, 2, 5, 1.0)),
+        (BOOSTING_PRESETS[5], boosting(200, 0.05, 3, 5, 0.8)),
+        (Forest(), {"numTrees": 100, "maxDepth": 12, "minInstancesPerNode": 1, "bootstrap": True}),
+        (Forest(partitions=5), {}),
+        (Boosting(partitions=3), {}),
+    ],
+    ids=["1", "2", "3", "4", "5", "forest", "forest in 5 parts", "boosting in 3 parts"],
+)
+def test_the_settings_reach_spark_ml(rows, monkeypatch, learner, expected):
+    def intercept(regressor, inputs, features):
+        raise InterruptedError(regressor, inputs)
+
+    monkeypatch.setattr("stationcast.models.learners.fit_regressor", intercept)
+    with pytest.raises(InterruptedError) as stop:
+        Recipe(learner).fit(rows)
+    regressor, inputs = stop.value.args
+    expected = expected | {"seed": 42, "featureSubsetStrategy": "all", "minWeightFractionPerNode": 0}
+    assert {name: regressor.getOrDefault(name) for name in expected} == expected
+    assert inputs.rdd.getNumPartitions() == (learner.params()["partitions"] or 1)
+
+
 def test_only_persistence_needs_no_rows(rows):
     assert predict(Recipe(Persistence()).fit(rows.limit(0)), rows).where("prediction <> free_bikes_current").isEmpty()
     for learner in (Linear(), Forest(), Boosting()):

@@ -1,25 +1,44 @@
-"""The plans that fit trees, at full size: held-out accuracy, agreement with each other and with SQL."""
+"""The plans that fit trees agree with each other, with NumPy and with SQL.
 
+That holds for any number of trees, and is checked with two. The slow run has them all, and checks accuracy too.
+"""
+
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pytest
 
 from stationcast.config import HOUR_KEY, SERVED_FEATURE_SET, SERVED_FEATURES, TARGET
+from stationcast.models.learners import Boosting, Forest
 from stationcast.plans import datasets_sql, modelling_sql, serving_sql
 from stationcast.plans.catalogue import PLANS
 from stationcast.plans.inputs_sql import TRAIN_END, VALIDATION_END
 from stationcast.session import concurrently
 from tests.support import assert_same_table, run_sql
 
-pytestmark = pytest.mark.slow
-
 PREDICTED = "predicted_free_bikes_next_hour"
 
 TRAINING = f"({datasets_sql.TRAINING_DATASET})"
 OBSERVED = f"SELECT station_id, hour_timestamp, free_bikes_current, {TARGET} FROM {TRAINING}"
 
 
+@pytest.fixture(scope="module", params=[False, pytest.param(True, marks=pytest.mark.slow)], ids=["few", "all"])
+def all_trees(request):
+    def with_two_trees(fit):
+        return lambda learner, *arguments: fit(replace(learner, trees=2), *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for family in () if request.param else (Boosting, Forest):
+            patch.setattr(family, "fit", with_two_trees(family.fit))
+        yield request.param
+
+
+@pytest.fixture(scope="module")
+def data_dir(all_trees, data_dir, tiny_dir):
+    return data_dir if all_trees else tiny_dir
+
+
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     """Give the results of plans as Arrow tables. Each runs once, side by side with those asked for with it."""
@@ -55,7 +74,7 @@ def assert_sound_forecasts(rows):
     assert answered[PREDICTED].rank().corr(answered.free_bikes_current.rank()) > 0.8
 
 
-def test_the_evaluated_model_beats_persistence_overall_and_by_station(results, data_dir):
+def test_the_evaluated_model_beats_persistence_overall_and_by_station(results, all_trees, data_dir):
     table, by_station = results("final_evaluation", "error_by_station")
     assert_has_columns_of(table, data_dir, f"{OBSERVED} WHERE hour_timestamp >= {VALIDATION_END}")
 
@@ -63,46 +82,62 @@ def test_the_evaluated_model_beats_persistence_overall_and_by_station(results, d
     errors = rows[TARGET] - rows.prediction
     [reported] = rows[["test_rmse", "test_mae", "test_r2"]].drop_duplicates().to_numpy()
     assert reported == pytest.approx([rmse(errors), errors.abs().mean(), 1 - rmse(errors) ** 2 / np.var(rows[TARGET])])
-    assert rmse(errors) < rmse(rows[TARGET] - rows.free_bikes_current)
+    if all_trees:
+        assert rmse(errors) < rmse(rows[TARGET] - rows.free_bikes_current)
     assert pooled(stations, "rmse", "row_count") == pytest.approx(rmse(errors), rel=1e-12)
     assert (stations.beats_persistence == (stations.rmse < stations.persistence_rmse)).all()
 
 
-def test_the_served_recipe_beats_persistence_on_every_fold(results, data_dir):
+def test_the_served_recipe_beats_persistence_on_every_fold(results, all_trees, data_dir):
     [table] = results("cross_validate")
     yardstick = f"""SELECT fold, train_rows, validation_rows, rmse AS persistence_rmse
         FROM ({modelling_sql.CROSS_VALIDATE_BASELINES}) WHERE model_name = 'persistence'"""
     assert_has_columns_of(table, data_dir, yardstick)
-    assert table.to_pandas().eval("mae <= rmse < persistence_rmse").all()
+    assert table.to_pandas().eval("mae <= rmse < persistence_rmse" if all_trees else "mae <= rmse").all()
 
 
-def test_the_comparison_reports_the_errors_of_the_single_forecasts(results):
+def test_the_comparison_reports_the_errors_of_the_single_forecasts(results, all_trees):
     ranking, *forecasts = results("compare_models", "linear_forecast", "forest_forecast", "boosted_forecast")
     ranking = ranking.to_pandas().set_index("model_name")
 
     for name, limit, table in zip(("linear", "forest", "boosted"), (1, 1.25, 1.1), forecasts):
         rows = table.to_pandas()
         assert rmse(rows[TARGET] - rows.prediction) == pytest.approx(ranking.rmse[name], rel=1e-12)
-        assert ranking.rmse[name] <= limit * ranking.rmse["persistence"]
+        if all_trees:
+            assert ranking.rmse[name] <= limit * ranking.rmse["persistence"]
     assert ranking.sort_values("rmse").rmse_rank.tolist() == [1, 2, 3, 4]
 
 
-def test_every_preset_is_about_as_good_as_persistence_or_better(results):
+def test_slow_boosting_predicts_the_same_rows_about_as_well(results):
+    fast, slow = (
+        table.to_pandas().sort_values(HOUR_KEY) for table in results("boosted_forecast", "slow_boosted_forecast")
+    )
+    assert slow[HOUR_KEY].values.tolist() == fast[HOUR_KEY].values.tolist()
+    assert slow.prediction.tolist() != fast.prediction.tolist()
+    assert rmse(slow[TARGET] - slow.prediction) == pytest.approx(rmse(fast[TARGET] - fast.prediction), rel=0.1)
+
+
+def test_every_preset_is_about_as_good_as_persistence_or_better(results, all_trees):
     presets = results("tune_parameters")[0].to_pandas()
     assert presets.sort_values("cv_rmse_mean").rmse_rank.tolist() == [1, 2, 3, 4, 5]
-    assert presets.eval("cv_mae_mean <= cv_rmse_mean <= 1.1 * persistence_rmse_mean").all()
+    assert presets.eval("cv_mae_mean <= cv_rmse_mean").all()
+    if all_trees:
+        assert presets.eval("cv_rmse_mean <= 1.1 * persistence_rmse_mean").all()
 
 
-def test_lags_are_the_features_that_help_most(results):
+def test_lags_are_the_features_that_help_most(results, all_trees):
     folds, holdout = (
         table.to_pandas().set_index("feature_set_name") for table in results("feature_set_cv", "feature_set_holdout")
     )
-    assert folds.cv_rmse_mean.idxmin() == holdout.rmse_rank.idxmin() == SERVED_FEATURE_SET
-    assert folds.eval("cv_rmse_mean < persistence_rmse_mean")[SERVED_FEATURE_SET]
-    assert holdout.eval("rmse <= 1.1 * persistence_rmse").all()
+    assert holdout.sort_values("rmse_rank").rmse.is_monotonic_increasing
+    assert len(folds) == len(holdout) - 1 == 3
+    if all_trees:
+        assert folds.cv_rmse_mean.idxmin() == holdout.rmse_rank.idxmin() == SERVED_FEATURE_SET
+        assert folds.eval("cv_rmse_mean < persistence_rmse_mean")[SERVED_FEATURE_SET]
+        assert holdout.eval("rmse <= 1.1 * persistence_rmse").all()
 
 
-def test_both_kinds_of_lag_are_measured_on_the_same_clock_lag_rows(results, data_dir):
+def test_both_kinds_of_lag_are_measured_on_the_same_clock_lag_rows(results, all_trees, data_dir):
     [table] = results("lag_skew_cost")
     yardstick = f"""SELECT unnest(['rows', 'clock']) AS lag_mode, count(*) AS validation_rows,
         sqrt(avg(({TARGET} - free_bikes_current) ^ 2)) AS persistence_rmse
@@ -111,14 +146,16 @@ def test_both_kinds_of_lag_are_measured_on_the_same_clock_lag_rows(results, data
     assert_has_columns_of(table, data_dir, yardstick)
     modes = table.to_pandas().set_index("lag_mode")
     assert modes.train_rows["rows"] > modes.train_rows["clock"]
-    assert modes.eval("rmse < persistence_rmse").all()
+    if all_trees:
+        assert modes.eval("rmse < persistence_rmse").all()
 
 
-def test_the_study_ends_with_a_model_that_beats_persistence(results):
+def test_the_study_ends_with_a_model_that_beats_persistence(results, all_trees):
     selected = results("model_selection_study")[0].to_pandas().query("selected").sort_values("step")
     assert selected.stage.tolist() == ["model_family", "parameters", "feature_set", "residuals"]
     assert selected.model_name.nunique() == 1
-    assert selected.rmse.iloc[-1] < selected.persistence_rmse.iloc[-1]
+    if all_trees:
+        assert selected.rmse.iloc[-1] < selected.persistence_rmse.iloc[-1]
 
 
 def test_the_residual_reports_agree_with_numpy(results, data_dir):
@@ -165,7 +202,7 @@ def test_batch_and_stream_give_the_same_sound_answers(results, data_dir, batch,
     assert rows.model_run_id.nunique() == 1
 
 
-def test_forecasts_from_stored_and_freshly_ingested_readings(results, data_dir):
+def test_forecasts_from_stored_and_freshly_ingested_readings(results, all_trees, data_dir):
     network, ingested, backtest = results("forecast_all_stations", "snapshots_to_forecasts", "request_backtest")
 
     assert_has_columns_of(network, data_dir, serving_sql.NEWEST_STATION_STATES)
@@ -177,4 +214,5 @@ def test_forecasts_from_stored_and_freshly_ingested_readings(results, data_dir):
 
     assert_has_columns_of(backtest, data_dir, serving_sql.REQUEST_OUTCOMES_BY_DAY)
     days = backtest.to_pandas()
-    assert pooled(days, "rmse", "matched_requests") <= 1.1 * pooled(days, "persistence_rmse", "matched_requests")
+    if all_trees:
+        assert pooled(days, "rmse", "matched_requests") <= 1.1 * pooled(days, "persistence_rmse", "matched_requests")
