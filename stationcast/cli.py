@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, Periods
 from stationcast.errors import ConfigurationError, ModelNotFoundError, StationcastError
-from stationcast.jobs import backtests, datasets, exploration, ingestion, life_cycle, serving, training
+from stationcast.jobs import backtests, datasets, exploration, importing, ingestion, life_cycle, serving, training
 from stationcast.jobs.study import run_study
 from stationcast.models import tracking
 from stationcast.models.learners import CHOSEN_BOOSTING, Forest, Linear, Persistence, Recipe
@@ -31,7 +31,7 @@ from stationcast.plans.catalogue import PLANS
 from stationcast.session import build_session
 from stationcast.sources import feeds
 from stationcast.sources.store import Store
-from stationcast.streaming import closed_hours, hourly, scoring
+from stationcast.streaming import closed_hours, hourly, scoring, settled_hours
 from stationcast.streaming.ingestion import start_record_ingestion, start_snapshot_ingestion
 
 LEARNERS = {learner.name: learner for learner in (CHOSEN_BOOSTING, Forest(), Linear(), Persistence())}
@@ -91,6 +91,7 @@ RECORDS = option("--records", required=True, help="Parquet files of the record q
 READINGS = option("--readings", required=True, help="folder in which duplicate-free readings land")
 REQUESTS = option("--requests", required=True, help="Parquet files of requests")
 MODELS = option("--models", help="folder of the models, if not that of the store")
+DATASETS = option("--datasets", action="store_true", help="keep the hourly and labelled tables current too")
 PACE = (
     option("--every", help="keep running at this interval, such as '1 minute'; else drain the input and end"),
     option("--files-per-batch", type=int, help="the most input files in one micro-batch"),
@@ -132,12 +133,25 @@ def _finished(query: StreamingQuery) -> dict:
 
 @command(option("--source", required=True, help="export folder with the stations and their history"))
 def import_tables(store: Store, args: Namespace) -> Outcome:
-    """Copy existing stations and history into the store, in place of what it holds."""
-    stations, history = (feed.read_in(store.spark, args.source) for feed in (feeds.STATIONS, feeds.HISTORY))
-    ingestion.import_tables(store, stations, history)
+    """Copy existing stations and history into the store, in place of what it holds, if they break no rule."""
+    stations, history = (feed.read_checked(store.spark, args.source) for feed in (feeds.STATIONS, feeds.HISTORY))
+    importing.import_tables(store, stations, history)
     return {"stations": store.stations.read().count(), "readings": store.history.read().count()}
 
 
+@command(
+    option("--source", required=True, help="folder with exported_stations and exported_history"),
+    option("--strict", action="store_true", help="import nothing if any row breaks a rule"),
+)
+def import_exports(store: Store, args: Namespace) -> Outcome:
+    """Start the store over from another store's unchecked exports, and quarantine the rows that break a rule."""
+    exports = (
+        feed.read_checked(store.spark, args.source) for feed in (feeds.EXPORTED_STATIONS, feeds.EXPORTED_HISTORY)
+    )
+    outcomes = importing.import_exports(store, *exports, strict=args.strict)
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
 @command(*SNAPSHOTS)
 def ingest(store: Store, args: Namespace) -> Outcome:
     """Store the sound records of JSON snapshots and quarantine the rest."""
@@ -284,19 +298,19 @@ def run_all(store: Store, args: Namespace) -> Outcome:
 # Streams
 
 
-@command(*SNAPSHOTS, *PACE)
+@command(*SNAPSHOTS, *PACE, DATASETS)
 def stream_ingest(store: Store, args: Namespace) -> Outcome:
     """Ingest snapshots as they land."""
     follow = feeds.stream_snapshot_files if args.format == "json" else feeds.SNAPSHOTS.stream
     landing = follow(store.spark, args.snapshots, args.files_per_batch)
-    return _finished(start_snapshot_ingestion(store, landing, args.every))
+    return _finished(start_snapshot_ingestion(store, landing, args.every, args.datasets))
 
 
-@command(RECORDS, *PACE)
+@command(RECORDS, *PACE, DATASETS)
 def stream_records(store: Store, args: Namespace) -> Outcome:
     """Load the record queue as it fills."""
     queue = feeds.RECORDS.stream(store.spark, args.records, args.files_per_batch)
-    return _finished(start_record_ingestion(store, queue, args.every))
+    return _finished(start_record_ingestion(store, queue, args.every, args.datasets))
 
 
 @command(READINGS, *PACE, option("--label", action="store_true", help="keep the labelled table current too"))
@@ -306,25 +320,37 @@ def stream_hourly(store: Store, args: Namespace) -> Outcome:
     return _finished(hourly.start_hourly_state(store, readings, args.every, args.label))
 
 
-@command(READINGS, *PACE, option("--delay", default="2 hours", help="the watermark (default: %(default)s)"))
+@command(
+    READINGS,
+    *PACE,
+    option("--delay-hours", type=int, default=settled_hours.DELAY_HOURS, help="the wait (default: %(default)s)"),
+)
 def stream_settled_hours(store: Store, args: Namespace) -> Outcome:
-    """Append each hourly state once the watermark has passed its hour."""
+    """Append each hourly state once most stations have reported some hours past its end."""
     readings = feeds.HISTORY.stream(store.spark, args.readings, args.files_per_batch)
-    return _finished(hourly.start_settled_hours(store, readings, args.every, args.delay))
+    return _finished(settled_hours.start_settled_hours(store, readings, args.every, args.delay_hours))
 
 
 @command(
     RECORDS,
     *PACE,
-    option("--disorder-minutes", type=int, default=0, help="with --every: how far out of order the queue may be"),
+    option(
+        "--disorder-minutes",
+        type=int,
+        default=closed_hours.DISORDER // timedelta(minutes=1),
+        help="how far out of order the queue may be, and so how long publication waits (default: %(default)s)",
+    ),
+    option("--end-of-input", action="store_true", help="no more records will come: publish every closed hour"),
 )
 def stream_closed_hours(store: Store, args: Namespace) -> Outcome:
     """Publish each hourly state for good, two hours after its hour ends by the queue's clock."""
     queue = feeds.RECORDS.stream(store.spark, args.records, args.files_per_batch)
-    if args.every:
+    if not args.end_of_input:
         disorder = timedelta(minutes=args.disorder_minutes)
         return _finished(closed_hours.start_closed_hours(store, queue, args.every, disorder))
-    return _finished(closed_hours.drain_closed_hours(store, queue))
+    if args.every:
+        raise ConfigurationError("A stream cannot keep running after the end of its input.")
+    return _finished(closed_hours.finish_closed_hours(store, queue))
 
 
 @command(MODELS, REQUESTS, *PACE)

@@ -52,6 +52,8 @@ def uses_lags(feature_set: str) -> bool:
 
 # A half-open range of instants: the first is included, the second is not.
 Span = tuple[datetime, datetime]
+# The same, where None leaves an end unbounded.
+OpenSpan = tuple[datetime | None, datetime | None]
 
 
 def as_utc(moment: datetime) -> datetime:

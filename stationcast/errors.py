@@ -15,3 +15,7 @@ class ModelNotFoundError(StationcastError, LookupError):
 
 class ConfigurationError(StationcastError, ValueError):
     """An argument makes no sense, or the Spark session lacks a setting that the job depends on."""
+
+
+class BrokenTablesError(StationcastError, ValueError):
+    """Tables that were to be imported lack a column or break a rule of the stored tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationcast.config import LAG_HOURS, Periods
 from stationcast.operators import datasets
 from stationcast.operators.datasets import RELABEL_OFFSETS
-from stationcast.operators.hourly import states_near, with_hour
+from stationcast.operators.hourly import hourly_state, near, states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
 from stationcast.session import materialize
@@ -27,8 +27,9 @@ def block_history(store: Store, periods: Periods, hours_after: int = 1) -> DataF
 
 
 def build_labelled(store: Store) -> DataFrame:
-    """Rebuild the labelled table. Its files hold whole stations, in station and hour order."""
-    return store.labelled.replace(datasets.labelled_rows(store.history.read(), store.stations.read()))
+    """Rebuild the labelled table. Each day's files are in station and hour order."""
+    seen = store.stations.head().number
+    return store.labelled.replace(datasets.labelled_rows(store.history.read(), store.stations.read()), stations=seen)
 
 
 def refresh_labelled(store: Store, loaded: DataFrame) -> DataFrame:
@@ -37,13 +38,63 @@ def refresh_labelled(store: Store, loaded: DataFrame) -> DataFrame:
     Only the hours around those readings are recomputed, and only rows that differ are written; the rows of
     moved stations are among them. Returns these with their `outcome`. The table then equals a full rebuild.
     """
-    stations = store.stations.read()
     touched = with_hour(loaded)
     history = store.history.read(covering_spans(touched, "hour_timestamp", RELABEL_OFFSETS))
-    fresh = materialize(datasets.label_states(states_near(history, touched, RELABEL_OFFSETS), stations))
-    changes = materialize(datasets.labelled_changes(store.labelled.read(), fresh, stations))
-    if not changes.isEmpty():
-        store.labelled.upsert(changes)
+    return _relabel(store, states_near(history, touched, RELABEL_OFFSETS))
+
+
+def catch_up_datasets(store: Store) -> None:
+    """Make the hourly and labelled tables equal to a rebuild, by recomputing what was loaded since they last were.
+
+    Each table notes in its own commits how far it has followed its sources. So this needs no word of what was
+    loaded, does nothing twice, and completes whatever a stop interrupted.
+    """
+    catch_up_hourly(store)
+    catch_up_labelled(store)
+
+
+def catch_up_hourly(store: Store) -> None:
+    """Recompute the hours whose readings changed in the history."""
+    hourly, seen, newest = store.hourly.tagged(None), store.hourly.head().notes.get(
+        "history"
+    ), store.history.head().number
+    if seen == newest:
+        return
+    if (written := store.history.written_since(seen)) is None:
+        hourly.replace(hourly_state(store.history.read()), history=newest)
+    else:
+        readings = store.history.read(covering_spans(written, "observed_at"))
+        hourly.upsert(states_near(readings, with_hour(written), [0]), history=newest)
+
+
+def catch_up_labelled(store: Store) -> None:
+    """Relabel the hours around those that changed in the hourly table, and follow the stations that moved."""
+    seen, newest = store.labelled.head().notes, {
+        "hourly": store.hourly.head().number,
+        "stations": store.stations.head().number,
+    }
+    if seen == newest or not newest["hourly"]:
+        return
+    if (written := store.hourly.written_since(seen.get("hourly", 0) if seen else None)) is None:
+        store.labelled.tagged(None).replace(datasets.label_states(store.hourly.read(), store.stations.read()), **newest)
+    else:
+        states = store.hourly.read(covering_spans(written, "hour_timestamp", RELABEL_OFFSETS))
+        _relabel(store, near(states, written, RELABEL_OFFSETS), hourly=newest["hourly"])
+
+
+def _relabel(store: Store, states: DataFrame, **seen: int) -> DataFrame:
+    """Merge the rows that `states` give into the labelled table. Other days are read only if a station moved."""
+    labelled, notes = store.labelled.tagged(None), store.labelled.head().notes
+    seen["stations"], stations = store.stations.head().number, store.stations.read()
+    fresh = materialize(datasets.label_states(states, stations))
+    replaced = store.stations.written_since(notes.get("stations")) is None
+    movers = stations if replaced else stations.where(F.col("moved_in") > notes["stations"])
+    moved = fresh.limit(0) if movers.isEmpty() else datasets.moved_rows(labelled.read(), movers)
+    changes = materialize(
+        datasets.labelled_changes(labelled.read(covering_spans(fresh, "hour_timestamp")), fresh, moved)
+    )
+    if notes | seen != notes or not changes.isEmpty():
+        labelled.upsert(changes, **seen)
     return changes
 
 

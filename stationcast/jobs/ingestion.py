@@ -11,22 +11,14 @@ from pyspark.sql import functions as F
 from stationcast.config import Span, as_utc
 from stationcast.functions.times import utc_date
 from stationcast.operators import merging, records, snapshots
-from stationcast.operators.datasets import with_coordinates
-from stationcast.operators.scaling import covering_spans
+from stationcast.operators.scaling import balanced_join, covering_spans
 from stationcast.session import cached
-from stationcast.sources.schemas import ARRIVAL, READINGS, STATIONS
+from stationcast.sources.schemas import READINGS, STATIONS
 from stationcast.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def import_tables(store: Store, stations: DataFrame, history: DataFrame) -> None:
-    """Start the store over from existing tables, such as a Parquet export or frames read by JDBC."""
-    no_arrival = dict.fromkeys(ARRIVAL, F.lit(None))
-    store.stations.replace(stations.withColumns(no_arrival))
-    store.history.replace(history.withColumns(no_arrival))
-
-
 def ingest_snapshots(store: Store, landed: DataFrame) -> DataFrame:
     """Store the sound records of JSON snapshots, quarantine the rest, and return each snapshot's counts."""
     with cached(snapshots.route_snapshots(landed).drop("raw_text")) as routed:
@@ -70,7 +62,8 @@ def store_arrivals(store: Store, arrivals: DataFrame) -> int:
 
 def upsert_stations(store: Store, arrivals: DataFrame) -> DataFrame:
     """Insert new stations, give known ones their last name and position, and return them all."""
-    return store.stations.replace(merging.merge_stations(store.stations.read(), arrivals))
+    store.stations.upsert(merging.stations_to_store(store.stations.read(), arrivals, store.stations.head().number + 1))
+    return store.stations.read()
 
 
 def append_readings(store: Store, arrivals: DataFrame) -> int:
@@ -95,12 +88,12 @@ def ingested_readings(store: Store, since: datetime | None = None) -> DataFrame:
 
 def with_station_details(readings: DataFrame, store: Store) -> DataFrame:
     """Add each reading's present station name and position; null if its station is not stored."""
-    return readings.join(store.stations.read().select(*STATIONS), "station_id", "left")
+    return balanced_join(readings, store.stations.read().select(*STATIONS), "station_id", "observed_at", "left")
 
 
 def scan_history(store: Store, span: Span) -> DataFrame:
     """The readings of a time range with their UTC date and their station's present position."""
     readings = store.history.read([span]).select(*READINGS, utc_date("observed_at").alias("observed_date"))
-    return with_coordinates(readings, store.stations.read()).select(
+    return balanced_join(readings, store.stations.read(), "station_id", "observed_at").select(
         "station_id", "observed_at", "observed_date", "free_bikes", "empty_slots", "latitude", "longitude"
     )

@@ -36,10 +36,10 @@ def answer_feature_requests(store: Store, served: SavedModel, asked: DataFrame)
 def request_features(store: Store, asked: DataFrame) -> DataFrame:
     """Rebuild the features of station-state requests from what is stored now.
 
-    Of the history, only the time ranges that the requests' lags fall into are read.
+    Of the history, only the time ranges that the valid requests' lags fall into are read.
     """
     checked = materialize(requests.check_state_requests(asked).drop("received_at", "hour_timestamp"))
-    spans = covering_spans(checked, requests.RESOLVED_HOUR, requests.LAG_OFFSETS)
+    spans = covering_spans(checked.where(requests.is_ok()), requests.RESOLVED_HOUR, requests.LAG_OFFSETS)
     return requests.rebuild_features(checked, store.history.read(spans), store.stations.read())
 
 
@@ -64,7 +64,7 @@ def forecast_network(store: Store, served: SavedModel, moment: datetime | None =
 
 def _newest_reading(store: Store) -> datetime:
     """A live store has readings from the last day, so the rest of the history is scanned only if need be."""
-    since_yesterday = (datetime.now(UTC) - timedelta(days=1), datetime.max.replace(tzinfo=UTC))
+    since_yesterday = (datetime.now(UTC) - timedelta(days=1), None)
     for spans in ([since_yesterday], None):
         seconds = store.history.read(spans).agg(F.unix_seconds(F.max("observed_at"))).first()[0]
         if seconds is not None:

@@ -210,17 +210,21 @@ def lag_skew_report(history: DataFrame, stations: DataFrame, block: Span) -> Dat
     return training.agg(F.array(*map(figures, LAG_HOURS)).alias("lags")).select(F.inline("lags"))
 
 
-def labelled_changes(stored: DataFrame, fresh: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows that a stored labelled table lacks (`inserted`) or holds with other values (`updated`).
+def moved_rows(labelled: DataFrame, movers: DataFrame) -> DataFrame:
+    """The labelled rows that show one of the stations `movers` at another position, put at its present one."""
+    position = F.struct("latitude", "longitude")
+    unplaced = labelled.withColumn("stored_position", position).drop("latitude", "longitude")
+    placed = with_coordinates(probable_matches(unplaced, movers, ["station_id"]), movers)
+    return placed.where(F.col("stored_position") != position).select(*LABELLED)
+
 
-    `fresh` holds the rows recomputed around new readings. Of the others, only those of moved stations change.
+def labelled_changes(stored: DataFrame, fresh: DataFrame, moved: DataFrame) -> DataFrame:
+    """The rows that a labelled table lacks (`inserted`) or holds with other values (`updated`).
+
+    `fresh` holds the rows recomputed around new readings, and `stored` at least what the table has for their keys.
+    Of its other rows, only those that `moved_rows` gives change.
     """
     values = F.struct(*(name for name in LABELLED if name not in HOUR_KEY))
-    position = F.struct("latitude", "longitude")
-    unplaced = stored.withColumn("stored_position", position).drop("latitude", "longitude")
-    places = unplaced.select("station_id", "stored_position").distinct()
-    movers = with_coordinates(places, stations).where(F.col("stored_position") != position)
-    moved = probable_matches(unplaced, movers, ["station_id"]).join(movers, ["station_id", "stored_position"])
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*HOUR_KEY, values.alias(name))

@@ -26,9 +26,15 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[[Column, Co
     return rows.groupBy(*key).agg(pick(values, _arrival()).alias("chosen")).select(*key, "chosen.*")
 
 
-def merge_stations(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """All stations, old and new, each with the name and position of its last arrival."""
-    return _one_per_key(stored.unionByName(arrivals.select(*STATIONS, *ARRIVAL)), ["station_id"], F.max_by)
+def stations_to_store(stored: DataFrame, arrivals: DataFrame, commit: int) -> DataFrame:
+    """Each station's last arrival, if it is later than the stored one. One that moves it does so in `commit`."""
+    position = F.struct("latitude", "longitude")
+    lasts = _one_per_key(arrivals.select(*STATIONS, *ARRIVAL), ["station_id"], F.max_by)
+    known = stored.select("station_id", "moved_in", _arrival().alias("earlier"), position.alias("earlier_position"))
+    newer = lasts.join(known, "station_id", "left").where(F.col("earlier").isNull() | (_arrival() > F.col("earlier")))
+    return newer.withColumn(
+        "moved_in", F.when(F.col("earlier_position") != position, commit).otherwise(F.col("moved_in"))
+    )
 
 
 def station_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

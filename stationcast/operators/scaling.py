@@ -4,26 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from heapq import nlargest
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.config import Span
-from stationcast.functions.times import hour_start, utc_date
+from stationcast.config import OpenSpan
+from stationcast.functions.times import DAY_SECONDS, hour_start
 from stationcast.session import materialize
 from stationcast.sources.schemas import small_frame
 
 # Into how many parts `salted_lookup` splits the rows of one key.
 SALTS = 1024
+# `balanced_join` cuts the rows into so many shares for each task, and no piece of a key has more than a share.
+SHARES_PER_TASK = 32
 
 # The size of the filter that `probable_matches` broadcasts, in 64-bit words. It lets through about 3% of
 # the unwanted rows for 8 million keys, and far fewer for fewer.
 FILTER_WORDS = 1 << 20
 
-# Beyond this many distinct days, `covering_spans` gives up and the whole table is read.
-MAX_LISTED_DAYS = 20_000
 # The most ranges that `covering_spans` puts into a filter.
 MAX_SPANS = 16
 # A broken clock can show a time that no filter can state: Python's calendar ends in 9999, and Spark's
@@ -84,6 +83,41 @@ def salted_lookup(rows: DataFrame, key: Sequence[str], salt_by: str, *tables: Da
     return salted.join(found.withColumn("salt", F.explode("salt")), [*key, "salt"], "left").drop("salt")
 
 
+def balanced_join(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join a `table` that is unique in `key`, salting only the keys that have over a share of the `rows`.
+
+    Those are counted in `keys`, if that is a cheaper way to the same column. They are fewer than the shares, so they
+    are safe to broadcast, and `table` gains fewer rows than that and may still be broadcast itself.
+    """
+    shares = SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize((rows if keys is None else keys).groupBy(key).count())
+    pieces = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).cast("int")
+    heavy = F.broadcast(counts.select(F.col(key).alias("heavy"), pieces.alias("pieces")).where("pieces > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(heavy, F.col(key).eqNullSafe(F.col("heavy")), "left").fillna({"pieces": 1})
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    return salted(rows, F.pmod(F.xxhash64(salt_by), "pieces").cast("int")).join(copies, [key, "salt"], how).drop("salt")
+
+
+def running_sum(rows: DataFrame, by: Sequence[str], order: str, amount: str, so_far: str, total: str) -> DataFrame:
+    """Add the sum of `amount` up to and including each row in `order`, and over all, within each group `by`.
+
+    A window would put a whole group into one task. Here each range of a group sums itself, and only the ranges'
+    sums meet. `rows` are read twice.
+    """
+    in_ranges = materialize(rows.repartitionByRange(*by, order).withColumn("part", F.spark_partition_id()))
+    ranges, group = in_ranges.groupBy(*by, "part").agg(F.sum(amount).alias("size")), Window.partitionBy(*by)
+    before = F.sum("size").over(group.orderBy("part")) - F.col("size")
+    ranges = ranges.select(*by, "part", before.alias(so_far), F.sum("size").over(group).alias(total))
+    within = F.sum(amount).over(Window.partitionBy(*by, "part").orderBy(order))
+    return in_ranges.join(ranges, [*by, "part"]).withColumn(so_far, F.col(so_far) + within).drop("part")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in a total `order`, and count them.
 
@@ -104,27 +138,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return numbered.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name)), total
 
 
-def covering_spans(rows: DataFrame, instant: str, offsets: Sequence[int] = (0,)) -> list[Span] | None:
+def covering_spans(rows: DataFrame, instant: str, offsets: Sequence[int] = (0,)) -> list[OpenSpan]:
     """A few time ranges for `Table.read` that hold everything a batch needs to look up.
 
-    They cover the clock hours that lie one of `offsets` from a row's own. They may cover more, and None
-    means no limit, so they save reading without ever changing a result.
+    They cover the clock hours that lie one of `offsets` from a row's own, and leave out the widest gaps between the
+    rows' days. So they save reading without ever changing a result. Times that no filter can state get an open
+    range at their end of the calendar, and the others stay pruned.
     """
-    seconds = F.unix_seconds(hour_start(instant))
-    by_day = rows.groupBy(utc_date(instant)).agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
-    days = by_day.select("first", "last").orderBy("first").limit(MAX_LISTED_DAYS + 1).collect()
-    if len(days) > MAX_LISTED_DAYS:
-        return None
-    days = [day for day in days if day.first is not None]
-    if not days:
-        return []
-    if days[0].first < _FILTERABLE[0].timestamp() or days[-1].last >= _FILTERABLE[1].timestamp():
-        return None
-    cuts = nlargest(MAX_SPANS - 1, pairwise(days), key=lambda pair: pair[1].first - pair[0].last)
-    starts = sorted([days[0].first, *(after.first for _, after in cuts)])
-    ends = sorted([days[-1].last, *(before.last for before, _ in cuts)])
-    back, ahead = timedelta(hours=min(offsets)), timedelta(hours=max(offsets) + 1)
+    earliest, latest = (int(bound.timestamp()) for bound in _FILTERABLE)
+    seconds = F.least(F.greatest(F.unix_seconds(hour_start(instant)), F.lit(earliest)), F.lit(latest))
+    by_day = rows.where(F.col(instant).isNotNull()).groupBy(F.floor(seconds / DAY_SECONDS))
+    days = by_day.agg(F.min(seconds).alias("first"), F.max(seconds).alias("last"))
+    # These windows have no partitions, but see only one row for each calendar day.
+    before, end = F.lag("last").over(Window.orderBy("first")), F.max("last").over(Window.partitionBy())
+    gaps = days.select("first", before.alias("before"), end.alias("end"))
+    cuts = sorted(gaps.orderBy((F.col("first") - F.col("before")).desc_nulls_first(), "first").take(MAX_SPANS))
+    ends = [cut.before for cut in cuts[1:]] + [cut.end for cut in cuts[:1]]
+
+    def moment(seconds: int, hours: int, bound: int) -> datetime | None:
+        return None if seconds == bound else datetime.fromtimestamp(seconds, UTC) + timedelta(hours=hours)
+
     return [
-        (datetime.fromtimestamp(start, UTC) + back, datetime.fromtimestamp(end, UTC) + ahead)
-        for start, end in zip(starts, ends)
+        (moment(cut.first, min(offsets), earliest), moment(last, max(offsets) + 1, latest))
+        for cut, last in zip(cuts, ends)
     ]

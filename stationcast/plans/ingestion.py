@@ -1,4 +1,4 @@
-"""Plans that read, check and load the two feeds."""
+"""Plans that read, check and load the two feeds and the exports of another store."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.config import Periods
-from stationcast.jobs import ingestion
+from stationcast.jobs import importing, ingestion
 from stationcast.operators import merging, records, snapshots
 from stationcast.plans.inputs import DEFAULT_PERIODS, stored_tables
 from stationcast.sources import feeds
@@ -96,5 +96,11 @@ def store_and_scan_history(spark: SparkSession, data_dir: str, periods: Periods
     """Import stations and history into day-partitioned tables, and read back the block's readings."""
     store = Store.scratch(spark)
     history, stations = stored_tables(spark, data_dir)
-    ingestion.import_tables(store, stations, history)
+    importing.import_tables(store, stations, history)
     return ingestion.scan_history(store, periods.block)
+
+
+def import_exported_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import unchecked exports into an empty store, and account for every row as loaded or quarantined."""
+    exports = (feed.read_checked(spark, data_dir) for feed in (feeds.EXPORTED_STATIONS, feeds.EXPORTED_HISTORY))
+    return importing.import_exports(Store.scratch(spark), *exports)

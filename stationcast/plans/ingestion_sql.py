@@ -143,3 +143,33 @@ WITH {HISTORY}
 SELECT station_id, observed_at, observed_at::DATE AS observed_date, free_bikes, empty_slots, latitude, longitude
 FROM history JOIN stations USING (station_id)
 WHERE observed_at >= TIMESTAMP '2026-01-01' AND observed_at < TIMESTAMP '2026-03-16'"""
+
+IMPORT_EXPORTED_TABLES = """
+WITH checked_stations AS (
+    SELECT *, station_id IS NULL OR name IS NULL OR latitude IS NULL OR longitude IS NULL AS incomplete
+    FROM exported_stations
+),
+judged_stations AS (
+    SELECT 'stations' AS table_name, row_id,
+        CASE WHEN incomplete THEN 'null_value'
+            WHEN row_id < max(row_id) OVER (PARTITION BY station_id, incomplete) THEN 'duplicate_key'
+            ELSE 'loaded' END AS outcome,
+        station_id, name AS station_name, latitude, longitude
+    FROM checked_stations
+),
+checked_readings AS (
+    SELECT *, CASE
+        WHEN station_id IS NULL OR timestamp IS NULL OR free_bikes IS NULL OR empty_slots IS NULL THEN 'null_value'
+        WHEN least(free_bikes, empty_slots) < 0 OR greatest(free_bikes, empty_slots) > 32767 THEN 'out_of_range'
+        WHEN station_id NOT IN (SELECT station_id FROM judged_stations WHERE outcome = 'loaded') THEN 'unknown_station'
+        END AS fault
+    FROM exported_history
+)
+FROM judged_stations
+UNION ALL BY NAME
+SELECT 'availability_history' AS table_name, row_id,
+    CASE WHEN fault IS NOT NULL THEN fault
+        WHEN row_id > min(row_id) OVER (PARTITION BY station_id, timestamp, fault) THEN 'duplicate_key'
+        ELSE 'loaded' END AS outcome,
+    station_id, make_timestamp(epoch_us(timestamp)) AS observed_at, free_bikes, empty_slots
+FROM checked_readings"""

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.config import Periods
+from stationcast.config import HOUR_KEY, TARGET, Periods
 from stationcast.jobs.ingestion import ingested_readings, with_station_details
 from stationcast.plans.inputs import DEFAULT_PERIODS, serving_store
 from stationcast.plans.serving import FEATURE_ANSWER, STATE_ANSWER
 from stationcast.sources import feeds
 from stationcast.sources.schemas import READINGS
 from stationcast.sources.store import Store
-from stationcast.streaming.closed_hours import drain_closed_hours
-from stationcast.streaming.hourly import start_hourly_state, start_settled_hours
+from stationcast.streaming.closed_hours import finish_closed_hours
+from stationcast.streaming.hourly import start_hourly_state
 from stationcast.streaming.ingestion import start_record_ingestion, start_snapshot_ingestion
 from stationcast.streaming.scoring import start_feature_scoring, start_state_scoring
+from stationcast.streaming.settled_hours import start_settled_hours
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,14 @@ def stream_append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_records_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the record queue into stations, history, hourly states and labels, and return the labelled states."""
+    store = Store.scratch(spark, data_dir)
+    start_record_ingestion(store, feeds.RECORDS.stream_in(spark, data_dir), datasets=True).awaitTermination()
+    labels = store.labelled.read().select(*HOUR_KEY, "latitude", "longitude", TARGET)
+    return store.hourly.read().join(labels, HOUR_KEY, "left")
+
+
 def stream_hourly_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly states from a stream of readings, in which a late one may revise any hour."""
     store = Store.scratch(spark)
@@ -50,7 +59,7 @@ def stream_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit hourly states from watermarked windows, once the newest reading is two hours past their end."""
+    """Emit each hourly state once, when most stations have reported two hours past its end."""
     store = Store.scratch(spark)
     start_settled_hours(store, feeds.HISTORY.stream_in(spark, data_dir)).awaitTermination()
     return store.settled_hours.read()
@@ -59,7 +68,7 @@ def stream_settled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hourly states from the record queue for good, two hours after their end by its clock."""
     store = Store.scratch(spark)
-    drain_closed_hours(store, feeds.RECORDS.stream_in(spark, data_dir))
+    finish_closed_hours(store, feeds.RECORDS.stream_in(spark, data_dir))
     return store.closed_hours.read()
 
 

@@ -2,7 +2,7 @@
 
 from stationcast.plans.datasets_sql import HOURLY_STATE, LABELLED_DATASET
 from stationcast.plans.ingestion_sql import ROUTED_SNAPSHOTS
-from stationcast.plans.inputs_sql import HISTORY, LABELLED, LOADED, RECORDS
+from stationcast.plans.inputs_sql import HISTORY, LABELLED, LOADED, RECORDS, labelled
 
 STREAM_INGEST = f"""
 WITH {HISTORY}, {ROUTED_SNAPSHOTS}, {LOADED}
@@ -15,13 +15,20 @@ WITH {HISTORY}, {RECORDS}, {LOADED}
 SELECT station_id, observed_at, free_bikes, empty_slots, arrival_id AS record_id, arrived_at AS received_at
 FROM added"""
 
+STREAM_RECORDS_TO_DATASET = f"""
+WITH {HISTORY}, {RECORDS}, {LOADED}, {labelled("loaded_history", "loaded_stations")}
+SELECT hourly.*, latitude, longitude, free_bikes_next_hour
+FROM hourly LEFT JOIN labelled USING (station_id, hour_timestamp)"""
+
 STREAM_HOURLY_STATE = HOURLY_STATE
 
 STREAM_LABELLED_ROWS = LABELLED_DATASET
 
 STREAM_SETTLED_HOURS = f"""
-WITH {LABELLED}
-SELECT * FROM hourly WHERE hour_timestamp + INTERVAL 3 HOUR <= (SELECT max(observed_at) FROM history)"""
+WITH {LABELLED}, newest AS (SELECT max(observed_at) AS reached FROM history GROUP BY station_id)
+SELECT * FROM hourly
+WHERE 2 * (SELECT count(*) FROM newest WHERE reached >= hour_timestamp + INTERVAL 3 HOUR)
+    > (SELECT count(*) FROM newest)"""
 
 STREAM_CLOSED_HOURS = f"""
 WITH {HISTORY}, {RECORDS}, {LOADED}
@@ -30,3 +37,9 @@ FROM (SELECT *, date_trunc('hour', observed_at) AS hour_timestamp FROM first_arr
 WHERE arrived_at < hour_timestamp + INTERVAL 3 HOUR
     AND hour_timestamp + INTERVAL 3 HOUR <= (SELECT max(received_at) FROM records)
 ORDER BY observed_at DESC"""
+
+# What `stream_closed_hours` sets aside.
+LATE_FIRST_ARRIVALS = f"""
+WITH {HISTORY}, {RECORDS}, {LOADED}
+SELECT arrival_id, 'received_late' AS reason
+FROM first_arrivals WHERE arrived_at >= date_trunc('hour', observed_at) + INTERVAL 3 HOUR"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stationcast.errors import BrokenTablesError
 from stationcast.sources import files, schemas
 
 
@@ -32,6 +33,13 @@ class Feed:
     def read_in(self, spark: SparkSession, folder: str) -> DataFrame:
         return self.read(spark, self.path_in(folder))
 
+    def read_checked(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Like `read_in`, but a column that the files lack is an error instead of all nulls."""
+        present = {name.lower() for name in spark.read.parquet(self.path_in(folder)).columns}
+        if missing := [name for name in self.schema if name not in present]:
+            raise BrokenTablesError(f"{self.path_in(folder)} lacks the columns {', '.join(missing)}.")
+        return self.read_in(spark, folder)
+
     def stream_in(self, spark: SparkSession, folder: str) -> DataFrame:
         return self.stream(spark, self.path_in(folder))
 
@@ -42,6 +50,8 @@ SNAPSHOTS = Feed("feed_snapshots", schemas.SNAPSHOTS)
 RECORDS = Feed("feed_records", schemas.RECORDS)
 STATE_REQUESTS = Feed("state_requests", schemas.STATE_REQUESTS)
 FEATURE_REQUESTS = Feed("feature_requests", schemas.FEATURE_REQUESTS)
+EXPORTED_STATIONS = Feed("exported_stations", schemas.EXPORTED_STATIONS)
+EXPORTED_HISTORY = Feed("exported_history", schemas.EXPORTED_HISTORY)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

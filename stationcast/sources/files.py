@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +52,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like `write_text`, but readers see the whole file or none."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    system, location = locate(spark, path)
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes away when the application exits, and fail if it exists."""
     system, location = locate(spark, folder)

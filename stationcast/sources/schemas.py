@@ -33,12 +33,17 @@ SNAPSHOTS = {"snapshot_id": "bigint", "fetched_at": "timestamp", "payload": "str
 RECORDS = {"record_id": "bigint", "received_at": "timestamp"} | STATIONS | READINGS
 FEATURE_REQUESTS = _REQUEST | _FEATURES
 STATE_REQUESTS = _REQUEST | {"station_id": "string", "hour_timestamp": "string"} | _CLAIMED_COUNTS
+EXPORTED_STATIONS = {"row_id": "bigint", "station_id": "string", "name": "string"} | _POSITION
+EXPORTED_HISTORY = {"row_id": "bigint", "station_id": "string", "timestamp": "timestamp"} | _COUNTS
 
 # Ingestion
 
 # When a row came, in which snapshot or record, and at which place in a snapshot. Compared in this
-# order. All three are null on imported rows, which therefore precede everything that is ingested.
+# order. The time is null on imported rows, which therefore precede everything that is ingested.
 ARRIVAL = {"arrived_at": "timestamp", "arrival_id": "bigint", "arrival_index": "int"}
+# The commit of the stations table in which a station last changed its position, if it ever did.
+LAST_MOVE = {"moved_in": "bigint"}
+IMPORT_OUTCOMES = {"table_name": "string", "row_id": "bigint", "outcome": "string"} | STATIONS | READINGS
 QUARANTINE = {"snapshot_id": "bigint", "record_index": "int", "error": "string", "station_data": "string"}
 SNAPSHOT_COUNTS = {
     "snapshot_id": "bigint",

@@ -29,7 +29,7 @@ class Store:
 
         self.stations = self.table(
             "stations",
-            schemas.STATIONS | ARRIVAL,
+            schemas.STATIONS | ARRIVAL | schemas.LAST_MOVE,
             ["station_id"],
             base=base and feeds.STATIONS.path_in(base),
         )
@@ -46,15 +46,22 @@ class Store:
         self.snapshot_counts = self.table("snapshot_counts", schemas.SNAPSHOT_COUNTS, ["snapshot_id"])
         self.accepted_records = self.table("accepted_records", flagged_records, ["record_id"])
         self.rejected_records = self.table("rejected_records", flagged_records, ["record_id"])
+        self.import_quarantine = self.table("import_quarantine", schemas.IMPORT_OUTCOMES, ["table_name", "row_id"])
 
         self.hourly = self.table("hourly_state", schemas.HOURLY, HOUR_KEY, day_of="hour_timestamp")
+        self.labelled = self.table("labelled", schemas.LABELLED, HOUR_KEY, day_of="hour_timestamp")
+
+        self.unsettled_hours = self.table("unsettled_hours", schemas.HOURLY)
         self.settled_hours = self.table("settled_hours", schemas.HOURLY, HOUR_KEY, day_of="hour_timestamp")
-        self.labelled = self.table("labelled", schemas.LABELLED, HOUR_KEY)
+        self.late_readings = self.table("late_readings", schemas.READINGS, READING_KEY)
 
+        judged = schemas.READINGS | ARRIVAL | {"reason": "string"}
+        self.queue_arrivals = self.table(
+            "queue_arrivals", judged | {"supersedes": "boolean"}, READING_KEY, day_of="observed_at"
+        )
         self.open_hours = self.table("open_hours", schemas.HOUR_STATE | ARRIVAL)
         self.closed_hours = self.table("closed_hours", schemas.HOUR_STATE, HOUR_KEY, day_of="hour_timestamp")
-        self.late_records = self.table("late_records", schemas.RECORDS, ["record_id"])
-        self.queue_clock = self.table("queue_clock", {"received_at": "timestamp"})
+        self.late_records = self.table("late_records", judged, READING_KEY)
 
         self.runs = self.table("runs", schemas.RUNS)
         self.feature_answers = self.table("feature_answers", schemas.FEATURE_ANSWERS, ["request_id"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -11,20 +11,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.config import Span, as_utc
+from stationcast.config import OpenSpan, as_utc
 from stationcast.functions.times import utc_date
+from stationcast.sources import files
 from stationcast.sources.schemas import Schema, conform, ddl, small_frame
-from stationcast.sources.versions import APPEND, REPLACE, UPSERT, Version, Versions
+from stationcast.sources.versions import APPEND, REPLACE, UPSERT, Commit, Version, Versions
+
+# So many appends or upserts of equal age are folded into one. After a million writes, under fifty of a kind are live.
+FOLD_SIZE = 8
 
 
 @dataclass(frozen=True)
 class Table:
     """A table kept as write-once versions under `root`, for one writer at a time.
 
-    Every write costs only the rows written and returns them as stored. Rows are sorted by `key` within
-    each file. With `day_of`, the name of a timestamp column, files are partitioned by its UTC date.
+    Every write returns its rows as stored, and may leave numbers as notes in its commit. Rows are sorted by `key`
+    within each file. With `day_of`, the name of a timestamp column, files are partitioned by its UTC date.
     `base` is the path of plain Parquet data that the table starts out with; it is only ever read.
-    With a `tag`, each kind of write happens at most once, so a replayed stream batch repeats nothing.
+    With a `tag`, a write that repeats the last of its kind is skipped, so a replayed stream batch repeats nothing.
     """
 
     spark: SparkSession
@@ -39,91 +43,117 @@ class Table:
     def versions(self) -> Versions:
         return Versions(self.spark, self.root)
 
-    def tagged(self, tag: str) -> Table:
+    def head(self) -> Commit:
+        return self.versions.head()
+
+    def tagged(self, tag: str | None) -> Table:
         return dataclasses.replace(self, tag=tag)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes: int) -> DataFrame:
         """Make `rows` the whole content. They may be computed from the present content."""
-        return self._write(rows, REPLACE)
+        return self._write(rows, REPLACE, notes)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, **notes: int) -> DataFrame:
         """Add rows whose keys the table does not hold yet."""
-        return self._write(rows, APPEND)
+        return self._write(rows, APPEND, notes)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, **notes: int) -> DataFrame:
         """Add rows, one for each key, which take the place of any stored row with the same key."""
-        return self._write(rows, UPSERT)
+        return self._write(rows, UPSERT, notes)
 
-    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+    def read(self, spans: Sequence[OpenSpan] | None = None) -> DataFrame:
         """The present content, unaffected by later writes. `spans` limits it to ranges of `day_of`.
 
         This is a plain scan unless there were upserts since the last `replace` or `compact`.
         """
-        live = self._live_versions()
-        parts = []
-        if self.base and not (live and live[0].kind == REPLACE):
-            parts.append(self._during(self.spark.read.schema(ddl(self.schema)).parquet(self.base), spans))
-        if settled := [self.versions.folder(v.name) for v in live if v.kind != UPSERT]:
-            parts.append(self._scan(settled, spans).select(*self.schema))
-        if revised := [self.versions.folder(v.name) for v in live if v.kind == UPSERT]:
-            revisions = self._scan(revised, spans)
-            parts = [part.join(revisions, list(self.key), "left_anti") for part in parts]
-            parts.append((self._newest(revisions) if len(revised) > 1 else revisions).select(*self.schema))
-        if not parts:
-            return small_frame(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, parts).select(*self.schema)
+        live = self.head().live
+        return self._merge(live, spans, None if live and live[0].kind == REPLACE else self.base)
+
+    def written_since(self, commit: int | None) -> DataFrame | None:
+        """At least the rows written after a commit. None if there is no commit or the table was replaced since."""
+        newer = [version for version in self.head().live if version.number > (commit or 0)]
+        if commit is None or any(version.kind == REPLACE for version in newer):
+            return None
+        return self._scan(self._folders(newer)).select(*self.schema)
 
     def compact(self) -> None:
         """Fold all appends and upserts into one version."""
-        if len(self._live_versions()) > 1:
-            self.replace(self.read())
+        if len(live := self.head().live) > 1:
+            self._store(self.read(), REPLACE, folds=live)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use, which a retention policy may expire."""
-        committed = self.versions.committed()
-        return [self.versions.folder(version.name) for version in committed[: _last_replace(committed)]]
-
-    def _live_versions(self) -> list[Version]:
-        committed = self.versions.committed()
-        return committed[_last_replace(committed) :]
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        if self.tag:
-            for version in self.versions.committed():
-                if (version.kind, version.tag) == (kind, self.tag):
-                    return self._scan([self.versions.folder(version.name)]).select(*self.schema)
+        live = [version.name for version in self.head().live]
+        names = (name.partition("version=")[2] for name in files.list_names(self.spark, self.root))
+        return [
+            self.versions.folder(name) for name in names if name and name not in live and live and name[:10] <= live[-1]
+        ]
+
+    def _write(self, rows: DataFrame, kind: str, notes: Mapping[str, int]) -> DataFrame:
+        alike = [version for version in self.head().live if version.kind == kind]
+        if self.tag and alike and alike[-1].tag == self.tag:
+            return self._scan(self._folders(alike[-1:])).select(*self.schema)
+        # Like the digits of a counter: a row is rewritten once for each power of `FOLD_SIZE` in the writes after it.
+        while len(alike) >= FOLD_SIZE and alike[-FOLD_SIZE].writes == alike[-1].writes:
+            self._store(self._merge(alike[-FOLD_SIZE:]), kind, folds=alike[-FOLD_SIZE:])
+            alike = [version for version in self.head().live if version.kind == kind]
+        return self._scan([self._store(rows, kind, tag=self.tag, notes=notes)]).select(*self.schema)
+
+    def _store(self, rows: DataFrame, kind: str, **commit: object) -> str:
         rows = conform(rows, self.schema)
         partitions = ["day"] if self.day_of else []
         if self.day_of:
-            # Ranges gather a small day into one file, and split a large day or a hot station among tasks.
-            rows = rows.withColumn("day", utc_date(self.day_of)).repartitionByRange("day", *self.key)
+            # This gathers a small day into one file, and splits a large one among tasks.
+            rows = rows.withColumn("day", utc_date(self.day_of)).hint("rebalance", "day")
         if partitions or self.key:
             rows = rows.sortWithinPartitions(*partitions, *self.key)
-        with self.versions.write(kind, self.tag) as folder:
+        with self.versions.write(kind, **commit) as folder:
             rows.write.partitionBy(*partitions).parquet(folder)
-        return self._scan([folder]).select(*self.schema)
-
-    def _scan(self, folders: Sequence[str], spans: Sequence[Span] | None = None) -> DataFrame:
-        layout = {"version": "string"} | ({"day": "date"} if self.day_of else {})
-        rows = self.spark.read.schema(ddl(self.schema | layout)).option("basePath", self.root).parquet(*folders)
-        if spans:
-            days = ((as_utc(start).date(), as_utc(end - timedelta.resolution).date()) for start, end in spans)
-            rows = rows.where(" OR ".join(f"day BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in days))
-        return self._during(rows, spans)
+        return folder
+
+    def _merge(
+        self, versions: Sequence[Version], spans: Sequence[OpenSpan] | None = None, base: str | None = None
+    ) -> DataFrame:
+        parts = [self.spark.read.schema(ddl(self.schema)).parquet(base)] if base else []
+        if settled := self._folders([version for version in versions if version.kind != UPSERT], spans):
+            parts.append(self._scan(settled).select(*self.schema))
+        upserts = [version for version in versions if version.kind == UPSERT]
+        if revised := self._folders(upserts, spans):
+            revisions = self._during(self._scan(revised), spans)
+            parts = [part.join(revisions, list(self.key), "left_anti") for part in parts]
+            parts.append((self._newest(revisions) if len(upserts) > 1 else revisions).select(*self.schema))
+        return self._during(reduce(DataFrame.unionByName, parts or [self._scan([])]), spans).select(*self.schema)
 
-    def _during(self, rows: DataFrame, spans: Sequence[Span] | None) -> DataFrame:
+    def _folders(self, versions: Sequence[Version], spans: Sequence[OpenSpan] | None = None) -> list[str]:
+        """The versions' folders, or just those of the days in `spans`, so that no other files are even listed."""
+        folders = [self.versions.folder(version.name) for version in versions]
         if spans is None:
-            return rows
-        ranges = (
-            f"{self.day_of} >= TIMESTAMP'{as_utc(start)}' AND {self.day_of} < TIMESTAMP'{as_utc(end)}'"
-            for start, end in spans
-        )
-        return rows.where(" OR ".join(ranges) or "false")
+            return folders
+        days = ((folder, name) for folder in folders for name in files.list_names(self.spark, folder))
+        return [f"{folder}/{name}" for folder, name in days if any(_may_overlap(name, span) for span in spans)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = self.schema | {"version": "string"} | ({"day": "date"} if self.day_of else {})
+        if not folders:
+            return small_frame(self.spark, [], stored)
+        return self.spark.read.schema(ddl(stored)).option("basePath", self.root).parquet(*folders)
+
+    def _during(self, rows: DataFrame, spans: Sequence[OpenSpan] | None) -> DataFrame:
+        def inside(span: OpenSpan) -> str:
+            bounds = (f"{self.day_of} {sign} TIMESTAMP'{as_utc(at)}'" for sign, at in zip((">=", "<"), span) if at)
+            return " AND ".join(bounds) or "true"
+
+        return rows if spans is None else rows.where(" OR ".join(map(inside, spans)) or "false")
 
     def _newest(self, revisions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return revisions.withColumn("age", age).where("age = 1")
 
 
-def _last_replace(versions: Sequence[Version]) -> int:
-    return max((index for index, version in enumerate(versions) if version.kind == REPLACE), default=0)
+def _may_overlap(folder: str, span: OpenSpan) -> bool:
+    """Whether a day's folder may hold instants of `span`. A year that has not four digits may lie at either end."""
+    day, (start, end) = folder.partition("day=")[2], span
+    if len(day) != len("2026-03-01"):
+        return bool(day) and None in span
+    after_start = start is None or day >= as_utc(start).date().isoformat()
+    return after_start and (end is None or day <= as_utc(end - timedelta.resolution).date().isoformat())

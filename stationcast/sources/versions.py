@@ -1,21 +1,24 @@
 """Write-once folders that become visible in one step.
 
-Everything that a job stores goes into a new folder. Only when the write is complete does an empty
-marker file name that folder, and readers go by the markers alone. A job that stops half-way thus
-leaves the earlier state readable, and nothing is ever overwritten or deleted.
+Everything that a job stores goes into a new folder. Only when the write is complete does a numbered commit
+file list that folder among the live ones, and readers go by the newest commit alone. A job that stops half-way
+thus leaves the earlier state readable, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from stationcast.errors import ConfigurationError
 from stationcast.sources import files
 
 log = logging.getLogger(__name__)
@@ -24,11 +27,25 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
 
 class Version(NamedTuple):
-    """One completed write. Names sort in the order of writing."""
+    """One folder, with the rows of so many `writes`. Names sort in the order of the newest write in each."""
 
     name: str
     kind: str
-    tag: str
+    tag: str | None = None
+    writes: int = 1
+
+    @property
+    def number(self) -> int:
+        """The commit that made its newest write."""
+        return int(self.name.partition("-")[0])
+
+
+class Commit(NamedTuple):
+    """The state after `number` commits: the live versions, oldest first, and the notes that writers left."""
+
+    number: int
+    live: list[Version]
+    notes: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -41,21 +58,43 @@ class Versions:
     def folder(self, name: str) -> str:
         return f"{self.root}/version={name}"
 
-    def committed(self) -> list[Version]:
-        """The completed writes, oldest first."""
-        markers = files.list_names(self.spark, f"{self.root}/_commits")
-        return [Version(*marker.split(".", 2)) for marker in markers if marker[0].isdigit()]
+    def head(self) -> Commit:
+        """The newest commit. It is found by bisection, since listing them all would take ever longer."""
+        bound = 1
+        while files.is_file(self.spark, self._commit_file(bound)):
+            bound *= 2
+        number = bisect_left(range(1, bound), True, key=lambda n: not files.is_file(self.spark, self._commit_file(n)))
+        if not number:
+            if any("-" in name for name in files.list_names(self.spark, f"{self.root}/_commits")):
+                raise ConfigurationError(f"{self.root} was written by version 0.1. Import its tables into a new store.")
+            return Commit(0, [], {})
+        saved = json.loads(files.read_text(self.spark, self._commit_file(number)))
+        return Commit(number, [Version(*version) for version in saved["live"]], saved["notes"])
 
     def newest(self) -> Version | None:
-        return max(self.committed(), default=None)
+        return max(self.head().live, default=None)
 
     @contextmanager
-    def write(self, kind: str = REPLACE, tag: str | None = None) -> Iterator[str]:
-        """Give a new folder to fill, and commit it if the `with` block ends without an error."""
-        newest = self.newest()
-        number = int(newest.name.partition("-")[0]) + 1 if newest else 1
+    def write(
+        self,
+        kind: str = REPLACE,
+        tag: str | None = None,
+        notes: Mapping[str, int] | None = None,
+        folds: Sequence[Version] = (),
+    ) -> Iterator[str]:
+        """Give a new folder to fill, and commit it with the `notes` if the `with` block ends without an error.
+
+        A folder that `folds` versions holds just their rows, and takes their place.
+        """
+        head = self.head()
+        number = max((version.number for version in folds), default=head.number + 1)
         # The random part keeps a retry away from whatever an interrupted attempt left behind.
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        yield self.folder(name)
-        files.write_text(self.spark, f"{self.root}/_commits/{name}.{kind}.{tag or 'untagged'}", "")
-        log.info("Committed %s (%s)", self.folder(name), kind)
+        new = Version(f"{number:010d}-{uuid.uuid4().hex[:8]}", kind, tag, sum(old.writes for old in folds) or 1)
+        yield self.folder(new.name)
+        others = [] if kind == REPLACE else [version for version in head.live if version not in folds]
+        state = {"live": sorted([*others, new]), "notes": {**head.notes, **(notes or {})}}
+        files.publish_text(self.spark, self._commit_file(head.number + 1), json.dumps(state))
+        log.info("Committed %s (%s)", self.folder(new.name), kind)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}.json"

@@ -14,32 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.config import HOUR_KEY
-from stationcast.functions.times import HOUR_SECONDS, hour_start
+from stationcast.functions.times import HOUR_SECONDS, MICROS, hour_start
 from stationcast.operators.hourly import with_hour
-from stationcast.operators.records import distinct_records, record_arrivals, valid_records
+from stationcast.operators.merging import first_readings, readings_to_store
+from stationcast.operators.records import record_arrivals
+from stationcast.operators.scaling import covering_spans
 from stationcast.session import cached
 from stationcast.sources.schemas import ARRIVAL
 from stationcast.sources.store import Store
-from stationcast.sources.versions import APPEND
 from stationcast.streaming import batches
 
 # An hour closes this long after it starts.
 CLOSES_AFTER_SECONDS = 3 * HOUR_SECONDS
 
+# How far the queue may deliver out of the order of receipt, unless the caller says otherwise.
+DISORDER = timedelta(hours=3)
+
+# Why a reading does not count: it was received after its hour closed, or reached the job after it was published.
+RECEIVED_LATE, DELIVERED_LATE = "received_late", "delivered_late"
+
 
 def _closing() -> Column:
     """When the hour of a reading closes, in seconds since the epoch."""
     return F.unix_seconds(hour_start("observed_at")) + CLOSES_AFTER_SECONDS
 
 
-def _published_until(store: Store) -> int | None:
-    """The latest closing published. It is the tag of that write, so the two cannot disagree."""
-    appends = [version for version in store.closed_hours.versions.committed() if version.kind == APPEND]
-    return int(appends[-1].tag) if appends else None
-
-
-def _is_unpublished(published_until: int | None) -> Column:
-    return F.lit(True) if published_until is None else _closing() > published_until
+def _published_until(store: Store) -> float:
+    """The latest closing published. It is noted in the commit of that write, so the two cannot disagree."""
+    return store.closed_hours.head().notes.get("until", float("-inf"))
 
 
 def _best_of_each_hour(readings: DataFrame) -> DataFrame:
@@ -50,45 +52,57 @@ def _best_of_each_hour(readings: DataFrame) -> DataFrame:
 
 
 def collect_records(store: Store, queued: DataFrame) -> None:
-    """Add a batch's on-time readings to the open hours, set the late ones aside and advance the clock."""
-    on_time = (F.unix_seconds("received_at") < _closing()) & _is_unpublished(_published_until(store))
-    store.late_records.upsert(distinct_records(valid_records(queued).where(~on_time)))
-    store.open_hours.append(_best_of_each_hour(record_arrivals(queued.where(on_time))))
-    receipts = store.queue_clock.read().unionByName(queued.select("received_at"))
-    store.queue_clock.replace(receipts.agg(F.max("received_at").alias("received_at")))
+    """Add a batch's first arrivals to the open hours or, if they are late, set them aside, and advance the clock."""
+    reason = F.when(F.unix_seconds("arrived_at") >= _closing(), RECEIVED_LATE)
+    reason = reason.when(_closing() <= _published_until(store), DELIVERED_LATE)
+    with cached(first_readings(record_arrivals(queued))) as firsts:
+        seen = store.queue_arrivals.read(covering_spans(firsts, "observed_at"))
+        arrivals = store.queue_arrivals.upsert(readings_to_store(seen, firsts).withColumn("reason", reason))
+    # An arrival that turns out to be the first withdraws what its twin may have left in the side table.
+    store.late_records.upsert(arrivals.where("reason IS NOT NULL OR supersedes"))
+
+    receipts = [store.open_hours.head().notes.get("clock"), queued.agg(F.unix_micros(F.max("received_at"))).first()[0]]
+    clock = {"clock": max(known)} if (known := [at for at in receipts if at is not None]) else {}
+    store.open_hours.append(_best_of_each_hour(arrivals.where("reason IS NULL")), **clock)
+
+
+def late_records(store: Store) -> DataFrame:
+    """The first arrivals that count for no hour, each with its `reason`."""
+    return store.late_records.read().where("reason IS NOT NULL")
 
 
-def publish_closed_hours(store: Store, disorder: timedelta = timedelta(0)) -> None:
-    """Move the hours that closed at least `disorder` ago from the open hours to the published ones."""
-    clock = store.queue_clock.read().agg(F.max(F.unix_seconds("received_at"))).first()[0]
+def publish_closed_hours(store: Store, wait: timedelta) -> None:
+    """Move the hours that closed at least `wait` ago from the open hours to the published ones."""
+    clock, published_until = store.open_hours.head().notes.get("clock"), _published_until(store)
     if clock is None:
         return
-    until = int(clock - disorder.total_seconds()) // HOUR_SECONDS * HOUR_SECONDS
-    published_until = _published_until(store)
-    if published_until is not None and until <= published_until:
+    until = (clock - wait // timedelta.resolution) // (HOUR_SECONDS * MICROS) * HOUR_SECONDS
+    if until <= published_until:
         return
-    with cached(_best_of_each_hour(store.open_hours.read().where(_is_unpublished(published_until)))) as hours:
-        store.closed_hours.tagged(str(until)).append(hours.where(_closing() <= until))
-        store.open_hours.replace(hours.where(_closing() > until))
+    with cached(_best_of_each_hour(store.open_hours.read().where(_closing() > published_until))) as hours:
+        store.closed_hours.tagged(None).append(hours.where(_closing() <= until), until=until)
+        store.open_hours.tagged(None).replace(hours.where(_closing() > until))
 
 
-def start_closed_hours(store: Store, queue: DataFrame, every: str | None, disorder: timedelta) -> StreamingQuery:
-    """Publish hours as the queue's clock passes them.
+def start_closed_hours(
+    store: Store, queue: DataFrame, every: str | None = None, disorder: timedelta = DISORDER
+) -> StreamingQuery:
+    """Publish each hour once the queue's clock has passed its closing by more than `disorder`.
 
-    `disorder` is how far the queue may deliver out of the order of receipt. Publication waits that long.
-    A record that was received in time, but is delivered later still, is set aside with the late ones.
+    Stopping, or draining what is available, publishes nothing beyond that. A record that was received in time but
+    is delivered later still is set aside with the late ones.
     """
 
     def job(batch_store: Store, queued: DataFrame) -> None:
         collect_records(batch_store, queued)
-        publish_closed_hours(batch_store, disorder)
+        publish_closed_hours(batch_store, disorder + timedelta.resolution)
 
     return batches.start(queue, store, "closed_hours", job, every)
 
 
-def drain_closed_hours(store: Store, queue: DataFrame) -> StreamingQuery:
-    """Read all that the queue holds, in whatever order and batches, and then publish every closed hour."""
+def finish_closed_hours(store: Store, queue: DataFrame) -> StreamingQuery:
+    """Declare the end of input: read the rest of the queue, in whatever order, and then publish every closed hour."""
     query = batches.start(queue, store, "closed_hours", collect_records)
     query.awaitTermination()
-    publish_closed_hours(store)
+    publish_closed_hours(store, timedelta(0))
     return query

@@ -3,34 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationcast.config import HOUR_KEY
-from stationcast.operators.datasets import RELABEL_OFFSETS, label_states
-from stationcast.operators.hourly import combine_states, hourly_state, latest_reading, near, with_hour
+from stationcast.jobs.datasets import catch_up_labelled
+from stationcast.operators.hourly import combine_states, hourly_state
 from stationcast.operators.scaling import covering_spans
 from stationcast.session import cached
 from stationcast.sources.store import Store
 from stationcast.streaming import batches
 
 
-def update_hourly(store: Store, readings: DataFrame) -> DataFrame:
-    """Fold new readings into the hourly table, and return the states of the hours that they touch.
+def update_hourly(store: Store, readings: DataFrame) -> None:
+    """Fold new readings into the hourly table.
 
     A reading may revise any hour, however old. Keeping every hour in Spark's state store would make that
     grow for ever, so the table itself is the state, and only its touched days are read.
     """
     with cached(hourly_state(readings)) as fresh:
-        stored = store.hourly.read(covering_spans(fresh, "hour_timestamp"))
-        return store.hourly.upsert(combine_states(stored, fresh))
-
-
-def update_labelled(store: Store, readings: DataFrame) -> None:
-    """Like `update_hourly`, and then insert or revise the labelled rows that depend on those hours."""
-    touched = update_hourly(store, readings)
-    hourly = store.hourly.read(covering_spans(touched, "hour_timestamp", RELABEL_OFFSETS))
-    store.labelled.upsert(label_states(near(hourly, touched, RELABEL_OFFSETS), store.stations.read()))
+        store.hourly.upsert(combine_states(store.hourly.read(covering_spans(fresh, "hour_timestamp")), fresh))
 
 
 def start_hourly_state(
@@ -38,32 +28,14 @@ def start_hourly_state(
 ) -> StreamingQuery:
     """Maintain the hourly table, and with `label` the labelled one too. No reading is dropped as late.
 
-    Both share one checkpoint, so that a reading is counted once whichever of them runs.
+    Both share one checkpoint, so that a reading is counted once whichever of them runs. Hours that an earlier run
+    stored without labelling them are labelled first.
     """
-    return batches.start(readings, store, "hourly_state", update_labelled if label else update_hourly, every)
-
-
-def settled_hours(readings: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Hourly states as tumbling windows, each emitted once when readings are `delay` past its end.
-
-    This never reads a table and holds state only for the open hours. In return, a reading that comes after
-    its hour was emitted is not counted.
-    """
-    # A watermark starts out at the epoch, and would discard earlier readings even in the first batch.
-    timed = with_hour(readings).withColumn("event_time", F.greatest("observed_at", F.timestamp_seconds(F.lit(0))))
-    hours = timed.withWatermark("event_time", delay).groupBy(*HOUR_KEY, F.window("event_time", "1 hour"))
-    return hours.agg(*latest_reading(), F.count("*").alias("reading_count")).drop("window")
-
-
-def start_settled_hours(
-    store: Store, readings: DataFrame, every: str | None = None, delay: str = "2 hours"
-) -> StreamingQuery:
-    """Append `settled_hours` to the table of that name."""
 
-    def append(batch_store: Store, states: DataFrame) -> None:
-        # Spark advances its state only if the batch is computed, also in a replay whose write is skipped.
-        with cached(states):
-            if states.count():
-                batch_store.settled_hours.append(states)
+    def update_both(batch_store: Store, batch: DataFrame) -> None:
+        update_hourly(batch_store, batch)
+        catch_up_labelled(batch_store)
 
-    return batches.start(settled_hours(readings, delay), store, "settled_hours", append, every)
+    if label:
+        catch_up_labelled(store)
+    return batches.start(readings, store, "hourly_state", update_both if label else update_hourly, every)

@@ -2,23 +2,50 @@
 
 These streams have no watermark, and no state besides the tables. The stored history is what recognizes a
 repeat, so no reading is too late and no repeat too old.
+
+With `datasets`, a stream also keeps the hourly and labelled tables equal to a rebuild from the stations and the
+history. It builds them first if need be, and catches up with whatever other jobs loaded while it was stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stationcast.jobs.datasets import catch_up_datasets
 from stationcast.jobs.ingestion import ingest_snapshots, load_records
 from stationcast.sources.store import Store
 from stationcast.streaming import batches
 
 
-def start_snapshot_ingestion(store: Store, landing: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_snapshot_ingestion(
+    store: Store, landing: DataFrame, every: str | None = None, datasets: bool = False
+) -> StreamingQuery:
     """Keep stations, history, quarantine and snapshot counts current as snapshots land."""
-    return batches.start(landing, store, "snapshots", ingest_snapshots, every)
+    return _start(store, landing, "snapshots", ingest_snapshots, every, datasets)
 
 
-def start_record_ingestion(store: Store, queue: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_record_ingestion(
+    store: Store, queue: DataFrame, every: str | None = None, datasets: bool = False
+) -> StreamingQuery:
     """Turn the at-least-once record queue into duplicate-free stations and readings."""
-    return batches.start(queue, store, "records", load_records, every)
+    return _start(store, queue, "records", load_records, every, datasets)
+
+
+def _start(
+    store: Store,
+    feed: DataFrame,
+    name: str,
+    load: Callable[[Store, DataFrame], object],
+    every: str | None,
+    datasets: bool,
+) -> StreamingQuery:
+    def load_and_derive(batch_store: Store, batch: DataFrame) -> None:
+        load(batch_store, batch)
+        catch_up_datasets(batch_store)
+
+    if datasets:
+        catch_up_datasets(store)
+    return batches.start(feed, store, name, load_and_derive if datasets else load, every)

@@ -91,10 +91,26 @@ def _feature_requests(draw):
     return [(number, at(0), *numbers(2), draw.choice(hours), draw.choice(flags), *numbers(7)) for number in range(200)]
 
 
+def _exported_stations(draw):
+    names, places = ["Mill Lane"] * 4 + ["", None], [48.5] * 4 + [999.0, NAN, None]
+    return [
+        (-number, draw.choice(ASKED_IDS[3:]), draw.choice(names), *draw.choices(places, k=2)) for number in range(40)
+    ]
+
+
+def _exported_history(draw):
+    counts = [*range(20), 32767, 32768, -1, None]
+    instants = [*(_instant(draw) for _ in range(30)), None]
+    return [
+        (number, draw.choice(ASKED_IDS), draw.choice(instants), *draw.choices(counts, k=2)) for number in range(900)
+    ]
+
+
 def write_odd_tables(spark, folder, seed=11):
     """Write every feed as three files, with its rows in no order."""
     draw = random.Random(seed)
-    for feed, build in zip(FEEDS, (_stations, _history, _snapshots, _records, _state_requests, _feature_requests)):
+    builders = _stations, _history, _snapshots, _records, _state_requests, _feature_requests
+    for feed, build in zip(FEEDS, (*builders, _exported_stations, _exported_history), strict=True):
         rows = build(draw)
         draw.shuffle(rows)
         os.makedirs(feed.path_in(folder))

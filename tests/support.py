@@ -20,6 +20,8 @@ FEEDS = (
     feeds.RECORDS,
     feeds.STATE_REQUESTS,
     feeds.FEATURE_REQUESTS,
+    feeds.EXPORTED_STATIONS,
+    feeds.EXPORTED_HISTORY,
 )
 
 SUNDAY = datetime(2026, 3, 1, tzinfo=UTC)
@@ -191,3 +193,8 @@ def settings(spark, values):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def days_read(result):
+    """The days whose folders a result takes files from."""
+    return sorted({path.partition("/day=")[2].partition("/")[0] for path in result.inputFiles()})

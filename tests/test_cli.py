@@ -48,6 +48,16 @@ def test_from_an_export_to_current_datasets(run, tiny_dir, tmp_path):
     assert dataset["dataset_version"] == "training_2026-03-05_to_2026-03-16"
 
 
+def test_exports_are_imported_leniently_or_not_at_all(run, store, tiny_dir, capsys):
+    assert main(["import-exports", "--source", tiny_dir, "--strict", "--store", store.root]) == 1
+    assert "duplicate_key in availability_history" in capsys.readouterr().err
+    assert not os.path.exists(store.root)
+
+    loaded = [line["count"] for line in run("import-exports", "--source", tiny_dir) if line["outcome"] == "loaded"]
+    assert loaded == [store.history.read().count(), store.stations.read().count()]
+    assert {line["violations"] for line in run("audit")} == {0}
+
+
 def test_from_evaluation_to_forecasts(run, store, tiny_dir):
     base = ("--base", tiny_dir)
     vectors, states = feeds.FEATURE_REQUESTS.path_in(tiny_dir), feeds.STATE_REQUESTS.path_in(tiny_dir)
@@ -80,7 +90,7 @@ def test_a_stream_drains_its_input_once(run, store, tiny_dir, name, flag, feed,
     for _ in range(2):
         run(name, flag, feed.path_in(tiny_dir))
     written = store.tables()[table]
-    assert len(written.versions.committed()) == 1
+    assert written.head().number == 1
     assert not written.read().isEmpty()
 
 

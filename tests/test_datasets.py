@@ -7,11 +7,14 @@ from stationcast import Store
 from stationcast.config import DELTA_COLUMNS, HOUR_KEY, LAG_COLUMNS, TARGET, Periods
 from stationcast.errors import NotEnoughDataError
 from stationcast.jobs import datasets as dataset_jobs
-from stationcast.jobs.ingestion import import_tables, load_records
+from stationcast.jobs.importing import import_tables
+from stationcast.jobs.ingestion import load_records
 from stationcast.operators import datasets, hourly, splits
+from stationcast.sources.table import Table
 from tests.support import (
     assert_same_rows,
     at,
+    days_read,
     frame,
     only_row,
     readings_frame,
@@ -136,7 +139,20 @@ def test_a_refresh_equals_a_rebuild_and_is_idempotent(spark, store):
     ]
     assert_same_rows(store.labelled.read(), datasets.labelled_rows(store.history.read(), store.stations.read()))
     assert dataset_jobs.refresh_labelled(store, queued).isEmpty()
-    assert len(store.labelled.versions.committed()) == 2
+    assert store.labelled.head().number == 2
+
+
+def test_a_refresh_without_moves_reads_only_the_touched_days(spark, store, monkeypatch):
+    readings = [("a", at(24 * day + hour), hour) for day in range(4) for hour in (8, 9)]
+    import_tables(store, stations_frame(spark, "a"), readings_frame(spark, readings))
+    dataset_jobs.build_labelled(store)
+    queued = records_frame(spark, record(1, latitude=48.0, longitude=2.0, observed_at=at(24 + 10)))
+    load_records(store, queued)
+
+    scans, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda *arguments: scans.append(read(*arguments)) or scans[-1])
+    assert rows_of(dataset_jobs.refresh_labelled(store, queued), "hour_timestamp", "outcome") == [(at(33), "inserted")]
+    assert {day for scan in scans for day in days_read(scan) if day} == {"2026-03-02"}
 
 
 def test_splits_are_written_apart_and_empty_ones_are_reported(store, history, stations):

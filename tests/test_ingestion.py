@@ -4,13 +4,15 @@ from itertools import permutations
 import pytest
 
 from stationcast import Store
-from stationcast.jobs import ingestion
+from stationcast.jobs import importing, ingestion
 from stationcast.operators import merging, records
+from stationcast.operators.scaling import covering_spans
 from stationcast.operators.snapshots import route_snapshots, snapshot_arrivals
 from stationcast.plans.ingestion import audit_stored_tables
 from stationcast.sources import feeds, schemas
 from tests.support import (
     at,
+    days_read,
     element,
     frame,
     only_row,
@@ -46,11 +48,11 @@ def test_the_last_arrival_names_the_station_and_the_first_sets_the_counts(spark,
             (2, "validation_failed"),
             (3, "bad_snapshot"),
         ]
-    assert len(store.history.versions.committed()) == 1
+    assert store.history.head().number == 1
 
 
 def test_imported_rows_come_before_every_arrival(spark, store):
-    ingestion.import_tables(store, stations_frame(spark, "a", "b"), readings_frame(spark, [("a", at(8, 30), 1)]))
+    importing.import_tables(store, stations_frame(spark, "a", "b"), readings_frame(spark, [("a", at(8, 30), 1)]))
     queued = records_frame(spark, record(1, received_at=at(-9999)), record(2, station_id="A"), record(3, latitude=None))
 
     assert ingestion.load_records(store, queued) == 1
@@ -94,6 +96,29 @@ def test_a_reading_at_the_ends_of_the_calendar_is_stored_once(spark, store, text
     assert [ingestion.append_readings(store, arrivals) for _ in range(2)] == [1, 0]
 
 
+def test_broken_clocks_do_not_make_a_batch_read_unrelated_days(spark, store):
+    importing.import_tables(
+        store, stations_frame(spark, "a"), readings_frame(spark, [("a", at(24 * day), 1) for day in range(5)])
+    )
+    texts = ["0001-01-01T00:00+05:00", "1582-10-10", "2026-03-03T00:00Z", "9999-12-31T23:59-05:00"]
+    arrivals = snapshot_arrivals(
+        route_snapshots(snapshots_frame(spark, payload(*(element(timestamp=text) for text in texts))))
+    )
+
+    assert [ingestion.append_readings(store, arrivals) for _ in range(2)] == [3, 0]
+    looked_up = store.history.read(covering_spans(arrivals, "observed_at"))
+    assert looked_up.count() == 4
+    assert [day for day in days_read(looked_up) if day.startswith("2026")] == ["2026-03-03"]
+
+
+def test_a_batch_writes_only_the_stations_that_it_names(spark, store):
+    importing.import_tables(store, stations_frame(spark, "a", "b", "c"), readings_frame(spark, []))
+    ingestion.load_records(
+        store, records_frame(spark, record(1), record(2, station_id="b", latitude=49.0, longitude=3.0))
+    )
+    assert rows_of(store.stations.written_since(1), "station_id", "moved_in") == [("a", 2), ("b", None)]
+
+
 def test_json_files_are_read_as_snapshots(spark, tmp_path):
     texts = {"17.json": payload(element(name="Gare de l’Est")), "poll-b.json": '{\n"network":\n{"stations": []}}'}
     for minute, (name, text) in enumerate(texts.items()):

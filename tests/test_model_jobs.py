@@ -10,7 +10,7 @@ from stationcast import Periods, Store
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, SERVED_FEATURES
 from stationcast.errors import ConfigurationError, ModelNotFoundError, NotEnoughDataError
 from stationcast.jobs import life_cycle, selection, study, training
-from stationcast.jobs.ingestion import import_tables
+from stationcast.jobs.importing import import_tables
 from stationcast.models.learners import Boosting, Linear, Persistence, Recipe, predict
 from stationcast.plans import ingestion_sql
 from stationcast.sources import feeds

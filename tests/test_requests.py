@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import DELTA_COLUMNS, LAG_COLUMNS, SERVED_FEATURES
 from stationcast.jobs import serving
-from stationcast.jobs.ingestion import import_tables
+from stationcast.jobs.importing import import_tables
 from stationcast.models.registry import ModelCard, SavedModel
 from stationcast.operators import requests
 from stationcast.plans.datasets import clock_lag_dataset

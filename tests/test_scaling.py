@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from stationcast import session
 from stationcast.errors import ConfigurationError
+from stationcast.jobs.importing import import_tables
+from stationcast.jobs.ingestion import scan_history, with_station_details
 from stationcast.models.learners import fits_at_once
 from stationcast.operators import scaling
 from stationcast.plans import datasets, exploration
-from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings, stations_frame
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -60,11 +62,37 @@ def test_spans_cover_the_wanted_hours_and_skip_the_widest_gaps(spark, monkeypatc
     assert scaling.covering_spans(instants(spark, [None]), "instant") == []
 
 
-def test_spans_give_way_to_a_full_read(spark, monkeypatch):
-    beyond_the_calendar = spark.sql("SELECT timestamp_seconds(400000000000) AS instant")
-    assert scaling.covering_spans(beyond_the_calendar, "instant") is None
-    monkeypatch.setattr(scaling, "MAX_LISTED_DAYS", 1)
-    assert scaling.covering_spans(instants(spark, [at(0), at(24)]), "instant") is None
+def test_times_beyond_the_calendar_get_open_spans_of_their_own(spark):
+    rows = spark.sql("SELECT timestamp_seconds(col) AS instant FROM explode(array(-400000000000, 400000000000))")
+    early, usual, late = scaling.covering_spans(rows.union(instants(spark, [at(5)])), "instant")
+    assert (early[0], early[1].year, usual, late[0].year, late[1]) == (None, 1600, (at(5), at(6)), 9999, None)
+
+
+def test_a_running_sum_crosses_partitions_within_each_group(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 100 = 0 AS rare", "id % 7 AS amount")
+    expected = rows.selectExpr(
+        "*", "sum(amount) OVER (PARTITION BY rare ORDER BY id)", "sum(amount) OVER (PARTITION BY rare)"
+    )
+    with settings(spark, AS_ON_A_CLUSTER):
+        summed = scaling.running_sum(rows, ["rare"], "id", "amount", "so_far", "total")
+        assert rows_of(summed, *rows.columns, "so_far", "total") == rows_of(expected)
+
+
+def test_a_hot_station_is_split_when_readings_meet_their_stations(spark, store):
+    names = [str(number) for number in range(300)]
+    readings = spark.range(60_000).selectExpr(
+        "string(if(id % 3 = 0, 7, id % 299)) AS station_id",
+        f"timestamp_seconds({at(0).timestamp()} + id) AS observed_at",
+        "1 AS free_bikes",
+        "2 AS empty_slots",
+    )
+    import_tables(store, stations_frame(spark, *names), readings)
+    expected = readings.join(stations_frame(spark, *names), "station_id").select("observed_at", "latitude")
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "30"}):
+        for joined in (with_station_details(readings, store), scan_history(store, (at(0), at(24)))):
+            sizes = sorted(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count()))
+            assert sizes[-1] < 2 * sizes[15]
+            assert rows_of(joined, "observed_at", "latitude") == rows_of(expected)
 
 
 def test_labels_and_lags_share_one_sort_and_the_block_reaches_the_scan(spark, tiny_dir):

@@ -7,17 +7,22 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stationcast import Store
-from stationcast.jobs.ingestion import import_tables, load_records, with_station_details
+from stationcast.jobs.importing import import_tables
+from stationcast.jobs.ingestion import load_records, with_station_details
 from stationcast.operators import snapshots
+from stationcast.operators.datasets import labelled_rows
+from stationcast.operators.hourly import hourly_state
 from stationcast.plans import datasets_sql, ingestion_sql, streams_sql
 from stationcast.sources import feeds, files
 from stationcast.sources.schemas import READINGS
-from stationcast.streaming.closed_hours import drain_closed_hours, start_closed_hours
-from stationcast.streaming.hourly import start_hourly_state, start_settled_hours
+from stationcast.streaming.closed_hours import finish_closed_hours, late_records, start_closed_hours
+from stationcast.streaming.hourly import start_hourly_state
 from stationcast.streaming.ingestion import start_record_ingestion, start_snapshot_ingestion
 from stationcast.streaming.scoring import start_feature_scoring, start_state_scoring
+from stationcast.streaming.settled_hours import open_hours, start_settled_hours
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -65,14 +70,14 @@ def run_through_stops(monkeypatch):
     """Run a job again and again, stopping it right after the commits with the given numbers."""
 
     def run(job, *stops):
-        commits, write_text = itertools.count(1), files.write_text
+        commits, publish_text = itertools.count(1), files.publish_text
 
         def write_and_stop(spark, path, text):
-            write_text(spark, path, text)
+            publish_text(spark, path, text)
             if next(commits) in stops:
                 raise InterruptedError("stopped for the test")
 
-        monkeypatch.setattr(files, "write_text", write_and_stop)
+        monkeypatch.setattr(files, "publish_text", write_and_stop)
         for _ in stops:
             with pytest.raises((StreamingQueryException, InterruptedError), match="stopped for the test"):
                 job()
@@ -100,7 +105,7 @@ def test_json_files_are_ingested_as_they_land(spark, store, tmp_path):
     try:
         for number in (1, 2):
             draft = tmp_path / "draft"
-            draft.write_text(payload(element(), element(id=f"station {number}")))
+            draft.publish_text(payload(element(), element(id=f"station {number}")))
             draft.rename(landing / f"{number}.json")
             query.processAllAvailable()
     finally:
@@ -128,25 +133,56 @@ def test_hourly_states_and_labelled_rows(spark, tiny_dir, tmp_path, run_through_
     assert_matches_sql(store.labelled.read(), tiny_dir, datasets_sql.LABELLED_DATASET)
 
 
-def test_an_hour_settles_once_the_watermark_has_passed_it(spark, store, tmp_path, run_through_stops):
-    landing = Landing(spark, feeds.HISTORY, tmp_path)
+def test_hours_stored_before_labelling_was_switched_on_are_labelled(spark, tiny_dir, tmp_path):
+    store, landing = Store(spark, str(tmp_path / "store"), tiny_dir), Landing(spark, feeds.HISTORY, tmp_path)
+    landing.add_shuffled(tiny_dir, 2)
+    for label in (False, True):
+        start_hourly_state(store, landing.stream(), label=label).awaitTermination()
+
+    assert_matches_sql(store.hourly.read(), tiny_dir, datasets_sql.HOURLY_STATE)
+    assert_matches_sql(store.labelled.read(), tiny_dir, datasets_sql.LABELLED_DATASET)
+
+
+def test_the_live_path_equals_a_rebuild_wherever_it_is_stopped(spark, tiny_dir, tmp_path, run_through_stops):
+    store, landing = Store(spark, str(tmp_path / "store"), tiny_dir), Landing(spark, feeds.RECORDS, tmp_path)
+    landing.add_shuffled(tiny_dir, 2)
+    run_through_stops(
+        lambda: start_record_ingestion(store, landing.stream(), datasets=True).awaitTermination(), 1, 4, 6, 10
+    )
+
+    history = store.history.read()
+    assert_matches_sql(
+        history.selectExpr(*READINGS, "arrival_id AS record_id"), tiny_dir, ingestion_sql.APPEND_OBSERVATIONS
+    )
+    assert_same_rows(store.hourly.read(), hourly_state(history))
+    assert_same_rows(store.labelled.read(), labelled_rows(history, store.stations.read()))
+
+
+def test_every_reading_is_settled_open_or_set_aside_whatever_one_clock_says(spark, store, tmp_path, run_through_stops):
+    landing, years_ahead = Landing(spark, feeds.HISTORY, tmp_path), at(24 * 365 * 4)
 
     def drain():
         start_settled_hours(store, landing.stream()).awaitTermination()
 
-    landing.add(readings_frame(spark, [("a", at(8, 10), 1), ("a", at(10, 59), 2)]))
+    landing.add(readings_frame(spark, [("a", at(8, 10), 1), ("a", at(10, 59), 2), ("ahead", years_ahead, 9)]))
     drain()
     assert store.settled_hours.read().isEmpty()
 
     landing.add(readings_frame(spark, [("a", at(8, 20), 3), ("b", at(11), 4)]))
-    run_through_stops(drain, 1)
+    run_through_stops(drain, 2, 3)
     assert rows_of(store.settled_hours.read()) == [("a", at(8), at(8, 20), 3, 37, 2)]
 
+    landing.add(readings_frame(spark, [("a", at(8, 30), 5), ("ahead", at(9), 6), ("b", at(13), 7)]))
+    drain()
+    assert rows_of(store.settled_hours.read(), "station_id", "free_bikes") == [("a", 2), ("a", 3), ("ahead", 6)]
+    assert rows_of(open_hours(store), "free_bikes") == [(4,), (7,), (9,)]
+    assert rows_of(store.late_readings.read(), "free_bikes") == [(5,)]
+
 
 def test_a_drained_queue_publishes_the_same_hours_in_any_order(spark, store, tiny_dir, tmp_path, run_through_stops):
     landing = Landing(spark, feeds.RECORDS, tmp_path)
     landing.add_shuffled(tiny_dir, 3)
-    run_through_stops(lambda: drain_closed_hours(store, landing.stream()), 5, 10)
+    run_through_stops(lambda: finish_closed_hours(store, landing.stream()), 5, 10)
     assert_matches_sql(store.closed_hours.read(), tiny_dir, streams_sql.STREAM_CLOSED_HOURS)
 
 
@@ -163,15 +199,41 @@ def test_an_hour_is_published_once_and_later_records_are_set_aside(spark, store,
 
     out_of_order = record(4, received_at=at(10, 59), observed_at=at(8, 45), free_bikes=20)
     invalid = record(5, received_at=at(11, 30), station_id=None)
-    assert deliver(out_of_order, invalid) == [(at(8), 20)]
+    assert deliver(out_of_order, invalid) == []
+    assert deliver(record(8, received_at=at(11, 30, microseconds=1))) == [(at(8), 20)]
 
     store.closed_hours.compact()
     too_far_out_of_order = record(6, received_at=at(10), observed_at=at(8, 50), free_bikes=30)
     assert deliver(too_far_out_of_order, record(7, received_at=at(13), observed_at=at(13))) == [(at(8), 20)]
-    assert rows_of(store.late_records.read(), "record_id") == [(3,), (6,)]
+    assert rows_of(late_records(store), "arrival_id", "reason") == [(3, "received_late"), (6, "delivered_late")]
     assert rows_of(store.open_hours.read(), "hour_timestamp") == [(at(13),), (at(90),)]
 
 
+def test_runs_within_the_default_disorder_and_a_final_flush_equal_one_drain(spark, store, tiny_dir, tmp_path):
+    landing, queued = Landing(spark, feeds.RECORDS, tmp_path), feeds.RECORDS.read_in(spark, tiny_dir)
+    delayed = queued.orderBy(F.expr("unix_seconds(received_at) + pmod(xxhash64(record_id), 3 * 3600)")).toArrow()
+    third = len(delayed) // 3 + 1
+    for start in range(0, len(delayed), third):
+        landing.add(spark.createDataFrame(delayed[start : start + third]))
+        start_closed_hours(store, landing.stream()).awaitTermination()
+    published_while_running = store.closed_hours.read().count()
+    finish_closed_hours(store, landing.stream())
+
+    assert 0 < published_while_running < store.closed_hours.read().count()
+    assert_matches_sql(store.closed_hours.read(), tiny_dir, streams_sql.STREAM_CLOSED_HOURS)
+    assert_matches_sql(late_records(store).select("arrival_id", "reason"), tiny_dir, streams_sql.LATE_FIRST_ARRIVALS)
+
+
+def test_a_late_repeat_is_withdrawn_when_its_punctual_twin_is_delivered(spark, store, tmp_path):
+    landing = Landing(spark, feeds.RECORDS, tmp_path)
+    for delivered, late in ((record(2, received_at=at(12), free_bikes=9), [(2,)]), (record(1), [])):
+        landing.add(records_frame(spark, delivered))
+        start_closed_hours(store, landing.stream()).awaitTermination()
+        assert rows_of(late_records(store), "arrival_id") == late
+    finish_closed_hours(store, landing.stream())
+    assert rows_of(store.closed_hours.read(), "free_bikes") == [(8,)]
+
+
 def test_feature_vectors_are_answered_exactly_once(spark, store, served, tmp_path, run_through_stops):
     landing = Landing(spark, feeds.FEATURE_REQUESTS, tmp_path)
     asked = feature_requests(spark, {}, {"latitude": None}, {"free_bikes_current": 2.5})
@@ -181,7 +243,7 @@ def test_feature_vectors_are_answered_exactly_once(spark, store, served, tmp_pat
 
     answers = rows_of(store.feature_answers.read(), "request_id", "status", "predicted_free_bikes_next_hour")
     assert answers == [(0, "ok", 14), (1, "invalid_request", None), (2, "ok", 2.5)]
-    assert len(store.feature_answers.versions.committed()) == 2
+    assert store.feature_answers.head().number == 2
 
 
 def test_later_requests_see_what_was_stored_since_the_start(spark, store, served, tmp_path):

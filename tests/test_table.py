@@ -3,9 +3,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stationcast.config import READING_KEY
+from stationcast.sources import files
 from stationcast.sources.schemas import READINGS
 from stationcast.sources.table import Table
-from tests.support import at, physical_plan, readings_frame, rows_of
+from tests.support import at, days_read, physical_plan, readings_frame, rows_of
 
 
 @pytest.fixture
@@ -72,27 +73,70 @@ def test_a_tagged_write_happens_once(spark, table):
     assert bikes(table.read()) == [("a", at(1), 1), ("a", at(2), 3)]
 
 
+def test_the_folders_that_a_read_lists_stop_growing_with_the_writes(spark, table, monkeypatch):
+    monkeypatch.setattr("stationcast.sources.table.FOLD_SIZE", 2)
+    table.replace(readings_frame(spark, [("old", at(-99), 0)]))
+    [untouched] = table.head().live
+    for number in range(9):
+        batch = table.tagged(str(number))
+        for _ in range(2):
+            batch.append(readings_frame(spark, [("new", at(number), 0)]))
+            batch.upsert(readings_frame(spark, [("new", at(number // 2), number)]))
+
+    assert [version.writes for version in table.head().live] == [1, 8, 8, 1, 1]
+    assert untouched in table.head().live
+    assert [count for _, _, count in bikes(table.read())] == [1, 3, 5, 7, 8, 0, 0, 0, 0, 0]
+
+
+def test_the_newest_of_many_commits_is_found_without_listing_them(table, monkeypatch):
+    for number in range(100):
+        with table.versions.write(notes={"last": number}):
+            pass
+    probes, is_file = [], files.is_file
+    monkeypatch.setattr(files, "is_file", lambda spark, path: probes.append(path) or is_file(spark, path))
+    monkeypatch.delattr(files, "list_names")
+    assert table.head().notes == {"last": 99}
+    assert len(probes) <= 15
+
+
+def test_a_follower_gets_the_rows_written_since_a_commit(spark, table):
+    for hour in range(3):
+        table.append(readings_frame(spark, [("a", at(hour), hour)]))
+    assert rows_of(table.written_since(1), "free_bikes") == [(1,), (2,)]
+    table.compact()
+    assert table.written_since(3).isEmpty()
+    assert table.written_since(2) is None
+    assert table.written_since(None) is None
+
+
+def test_a_table_with_the_markers_of_an_earlier_layout_is_not_taken_for_empty(spark, table):
+    files.write_text(spark, f"{table.root}/_commits/0000000001-0a1b2c3d.append.untagged", "")
+    with pytest.raises(ValueError, match="version 0.1"):
+        table.read()
+
+
 def test_spans_are_half_open_and_prune_days(spark, table):
     instants = [at(24, microseconds=-1), at(24), at(48, microseconds=-1), at(48), at(100)]
     table.append(readings_frame(spark, [("a", instant, 1) for instant in instants]))
 
     found = table.read([(at(24), at(48)), (at(99), at(101))])
     assert rows_of(found, "observed_at") == [(instants[1],), (instants[2],), (instants[4],)]
-    assert "2026-03-02" in physical_plan(found).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert days_read(found) == ["2026-03-02", "2026-03-05"]
+    assert rows_of(table.read([(None, at(24)), (at(99), None)]), "observed_at") == [(instants[0],), (instants[4],)]
     assert table.read([]).isEmpty()
 
 
 def test_a_base_is_read_until_replaced_and_never_written(spark, tmp_path):
     base = tmp_path / "base"
     readings_frame(spark, [("a", at(1), 1), ("b", at(1), 1)]).write.parquet(str(base))
-    files = sorted(base.iterdir())
+    listed = sorted(base.iterdir())
     table = Table(spark, str(tmp_path / "readings"), READINGS, READING_KEY, "observed_at", str(base))
 
     table.upsert(readings_frame(spark, [("a", at(1), 2)]))
     assert bikes(table.read()) == [("a", at(1), 2), ("b", at(1), 1)]
     table.replace(readings_frame(spark, []))
     assert bikes(table.read()) == []
-    assert sorted(base.iterdir()) == files
+    assert sorted(base.iterdir()) == listed
 
 
 def test_a_report_is_read_in_its_newest_edition(spark, store):
