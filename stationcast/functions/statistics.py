@@ -55,7 +55,22 @@ def accuracy(prediction: str, actual: str = TARGET) -> list[Column]:
 
 def pearson(left: str, right: str) -> Column:
     """Pearson's correlation, or null where a column is constant (on which `corr` raises)."""
-    ratio = F.try_divide(F.covar_pop(left, right), F.sqrt(F.var_pop(left) * F.var_pop(right)))
+    return _correlation(F.covar_pop(left, right), F.var_pop(left), F.var_pop(right))
+
+
+def pearson_of_counts(left: str, right: str, weight: str) -> Column:
+    """`pearson` for two columns of small integers, where each row stands for `weight` rows. Sums are exact."""
+    rows = F.col(weight).cast("decimal(14, 0)")
+
+    def covariation(first: str, second: str) -> Column:
+        first_total, second_total = (F.sum(rows * F.col(name)) for name in (first, second))
+        return (F.sum(rows) * F.sum(rows * F.col(first) * F.col(second)) - first_total * second_total).cast("double")
+
+    return _correlation(covariation(left, right), covariation(left, left), covariation(right, right))
+
+
+def _correlation(covariance: Column, left_variance: Column, right_variance: Column) -> Column:
+    ratio = F.try_divide(covariance, F.sqrt(left_variance * right_variance))
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 

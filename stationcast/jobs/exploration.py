@@ -11,43 +11,49 @@ from pyspark.sql import functions as F
 from stationcast.config import Periods
 from stationcast.jobs.datasets import build_labelled
 from stationcast.operators import profiles
-from stationcast.session import concurrently
+from stationcast.session import concurrently, materialize
 from stationcast.sources.store import Store
 
 
 def explore(store: Store, periods: Periods) -> DataFrame:
     """Save all coverage, seasonality and station tables as reports, and return the headline findings.
 
-    The history is read once. Every report comes from that one version of the labelled table, so they
-    agree with each other even while ingestion goes on.
+    The history is read once and the labelled table three times. Every report comes from that one version of it,
+    so they agree with each other even while ingestion goes on.
     """
     labelled = build_labelled(store)
-    summary = store.save_report("station_summary", profiles.station_summary(labelled))
+    tallies = profiles.hour_tally(labelled), profiles.station_tally(
+        labelled, periods.block
+    ), profiles.pair_tally(labelled)
+    steps = {number: partial(materialize, tally) for number, tally in enumerate(tallies)}
+    hours, stations, pairs = concurrently(store.spark, steps).values()
+    summary = profiles.station_summary(stations)
     builders = {
-        "station_distributions": partial(profiles.station_distributions, labelled, periods.block),
+        "station_distributions": partial(profiles.station_distributions, stations),
         "station_histograms": partial(profiles.station_histograms, summary),
-        "target_histogram": partial(profiles.target_histogram, labelled),
-        "current_vs_next_counts": partial(profiles.current_vs_next_counts, labelled),
-        "dataset_profile": partial(profiles.dataset_profile, labelled, periods.block),
-        "daily_counts": partial(profiles.daily_counts, labelled, periods.block),
-        "missing_days": partial(profiles.missing_days, labelled),
-        "hourly_profile": partial(profiles.hourly_profile, labelled),
-        "weekend_profile": partial(profiles.weekend_profile, labelled),
-        "day_of_week_profile": partial(profiles.day_of_week_profile, labelled),
+        "target_histogram": partial(profiles.target_histogram, pairs),
+        "current_vs_next_counts": partial(profiles.current_vs_next_counts, pairs),
+        "dataset_profile": partial(profiles.dataset_profile, hours, stations, periods.block),
+        "daily_counts": partial(profiles.daily_counts, hours, periods.block),
+        "missing_days": partial(profiles.missing_days, hours),
+        "hourly_profile": partial(profiles.hourly_profile, hours),
+        "weekend_profile": partial(profiles.weekend_profile, hours),
+        "day_of_week_profile": partial(profiles.day_of_week_profile, hours),
+        "station_summary": partial(profiles.station_summary, stations),
     }
 
     def save(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return store.save_report(name, build())
 
     reports = concurrently(store.spark, {name: partial(save, name, build) for name, build in builders.items()})
-    return store.save_report("findings", _findings(labelled, summary, reports))
+    return store.save_report("findings", _findings(pairs, summary, reports))
 
 
-def _findings(labelled: DataFrame, summary: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+def _findings(pairs: DataFrame, summary: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     block_rows = reports["dataset_profile"].where("extent = 'block'").select("row_count")
     lowest_hour = F.min_by("hour_of_day", F.struct("avg_free_bikes_current", "hour_of_day"))
     capacities = reports["station_distributions"].where("measure_name = 'capacity'")
-    overall = profiles.target_correlation(labelled).toDF("labelled_rows", "target_correlation")
+    overall = profiles.target_correlation(pairs).toDF("labelled_rows", "target_correlation")
     return overall.select(
         "labelled_rows",
         capacities.select("station_count").scalar().alias("station_count"),

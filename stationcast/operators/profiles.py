@@ -1,6 +1,7 @@
 """Coverage, seasonality and station profiles of the labelled dataset.
 
-Every station-hour weighs the same in these, however many readings it had.
+Every station-hour weighs the same in these, however many readings it had. Each profile needs only one of three
+small tallies of the dataset, so a job that wants them all reads it three times.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stationcast.config import CAPACITY_SQL, HOUR_KEY, TARGET, Span
 from stationcast.functions import times
-from stationcast.functions.statistics import pearson
+from stationcast.functions.statistics import pearson, pearson_of_counts
+from stationcast.operators.datasets import with_calendar
 from stationcast.operators.distributions import describe, histogram
 from stationcast.operators.hourly import station_timeline
 from stationcast.session import materialize
@@ -20,55 +22,96 @@ from stationcast.sources.schemas import LABELLED
 
 
 def _row_count() -> Column:
-    return F.count("*").alias("row_count")
+    return F.sum("row_count").alias("row_count")
 
 
 def _mean(name: str) -> Column:
-    return F.avg(name).alias(f"avg_{name}")
+    return (F.sum(f"total_{name}") / F.sum("row_count")).alias(f"avg_{name}")
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).alias(f"total_{name}")
 
 
 def _day() -> Column:
     return times.utc_date("hour_timestamp")
 
 
-# Coverage
+# Tallies
 
 
-def dataset_profile(labelled: DataFrame, block: Span) -> DataFrame:
-    """Size, completeness, stations and hours of the whole dataset and of its block, in one pass."""
+def hour_tally(labelled: DataFrame) -> DataFrame:
+    """One row for each hour: its rows, its complete rows, and its current and next-hour bikes."""
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in LABELLED))
+    hours = labelled.groupBy("hour_timestamp").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(complete).alias("complete_rows"),
+        _total("free_bikes_current"),
+        _total(TARGET),
+    )
+    return with_calendar(hours)
+
+
+def station_tally(labelled: DataFrame, block: Span | None = None) -> DataFrame:
+    """One row for each station: its `station_summary` and, with a `block`, on how many days of that it has rows."""
+    block_day = F.when(times.within("hour_timestamp", block), _day()) if block else F.lit(None)
+    days = labelled.groupBy("station_id", block_day.alias("block_day")).agg(
+        F.count("*").alias("row_count"), _total("free_bikes_current"), F.max(F.expr(CAPACITY_SQL)).alias("capacity")
+    )
+    return days.groupBy("station_id").agg(
+        _row_count(),
+        _mean("free_bikes_current").alias("avg_free_bikes"),
+        F.max("capacity").alias("capacity"),
+        F.nullifzero(F.count("block_day")).alias("active_days"),
+    )
+
 
-    def figures(extent: str, included: Column) -> Column:
+def pair_tally(labelled: DataFrame) -> DataFrame:
+    """One row for each pair of current and next-hour bikes that occurs, with its rows."""
+    return labelled.groupBy("free_bikes_current", TARGET).agg(F.count("*").alias("row_count"))
+
+
+# Coverage
+
+
+def dataset_profile(hours: DataFrame, stations: DataFrame, block: Span) -> DataFrame:
+    """Size, completeness, stations and hours of the whole dataset and of the block that `stations` was tallied for."""
+
+    def figures(extent: str, included: Column, counted: str) -> Column:
         hour = F.when(included, F.col("hour_timestamp"))
         return F.struct(
             F.lit(extent).alias("extent"),
-            F.count_if(included).alias("row_count"),
-            F.count_if(included & complete).alias("complete_rows"),
-            F.count_distinct(F.when(included, F.col("station_id"))).alias("station_count"),
-            F.count_distinct(hour).alias("hour_count"),
+            *(
+                F.zeroifnull(F.sum(F.when(included, F.col(name)))).alias(name)
+                for name in ("row_count", "complete_rows")
+            ),
+            F.count(counted).alias("station_count"),
+            F.count(hour).alias("hour_count"),
             F.min(hour).alias("first_hour"),
             F.max(hour).alias("last_hour"),
         )
 
-    extents = F.array(figures("all", F.lit(True)), figures("block", times.within("hour_timestamp", block)))
-    return labelled.agg(extents.alias("extents")).select(F.inline("extents"))
+    in_block = times.within("hour_timestamp", block)
+    extents = F.array(figures("all", F.lit(True), "station_id"), figures("block", in_block, "active_days"))
+    both = hours.unionByName(stations.select("station_id", "active_days"), allowMissingColumns=True)
+    return both.agg(extents.alias("extents")).select(F.inline("extents"))
 
 
-def daily_counts(labelled: DataFrame, block: Span) -> DataFrame:
+def daily_counts(hours: DataFrame, block: Span) -> DataFrame:
     """The days that have rows, how many, and whether any of them lie in the block."""
     in_block = F.bool_or(times.within("hour_timestamp", block)).alias("in_block")
-    return labelled.groupBy(_day().alias("utc_date")).agg(_row_count(), in_block)
+    return hours.groupBy(_day().alias("utc_date")).agg(_row_count(), in_block)
 
 
-def observed_days(labelled: DataFrame) -> DataFrame:
-    return labelled.select(_day().alias("utc_date")).distinct()
+def observed_days(hours: DataFrame) -> DataFrame:
+    return hours.select(_day().alias("utc_date")).distinct()
 
 
-def missing_days(labelled: DataFrame) -> DataFrame:
+def missing_days(hours: DataFrame) -> DataFrame:
     """The days between the first and the last on which no station has a row."""
     # The arrays hold one element for each calendar day.
     absent = F.array_except(F.sequence(F.min("day"), F.max("day")), F.collect_list("day"))
-    gaps = observed_days(labelled).select(F.unix_date("utc_date").alias("day")).agg(absent.alias("absent"))
+    gaps = observed_days(hours).select(F.unix_date("utc_date").alias("day")).agg(absent.alias("absent"))
     days = gaps.select(F.size("absent").cast("bigint").alias("missing_day_count"), F.explode("absent").alias("day"))
     return days.select(F.date_from_unix_date("day").alias("utc_date"), "missing_day_count")
 
@@ -84,17 +127,17 @@ def station_active_days(labelled: DataFrame) -> DataFrame:
 # Seasonality
 
 
-def hourly_profile(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("hour_of_day").agg(_row_count(), _mean("free_bikes_current"), _mean(TARGET))
+def hourly_profile(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hour_of_day").agg(_row_count(), _mean("free_bikes_current"), _mean(TARGET))
 
 
-def weekend_profile(labelled: DataFrame) -> DataFrame:
-    hours = labelled.groupBy("is_weekend", "hour_of_day", times.day_type("is_weekend").alias("day_type"))
-    return hours.agg(_row_count(), _mean("free_bikes_current"), _mean(TARGET))
+def weekend_profile(hours: DataFrame) -> DataFrame:
+    curves = hours.groupBy("is_weekend", "hour_of_day", times.day_type("is_weekend").alias("day_type"))
+    return curves.agg(_row_count(), _mean("free_bikes_current"), _mean(TARGET))
 
 
-def day_of_week_profile(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("day_of_week", "hour_of_day").agg(
+def day_of_week_profile(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("day_of_week", "hour_of_day").agg(
         times.day_name("day_of_week").alias("day_name"),
         F.bool_or("is_weekend").alias("is_weekend"),
         _row_count(),
@@ -105,35 +148,27 @@ def day_of_week_profile(labelled: DataFrame) -> DataFrame:
 # The target
 
 
-def target_correlation(labelled: DataFrame) -> DataFrame:
-    return labelled.agg(_row_count(), pearson("free_bikes_current", TARGET).alias("correlation"))
+def target_correlation(pairs: DataFrame) -> DataFrame:
+    correlation = pearson_of_counts("free_bikes_current", TARGET, "row_count")
+    return pairs.agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), correlation.alias("correlation"))
 
 
-def current_vs_next_counts(labelled: DataFrame) -> DataFrame:
+def current_vs_next_counts(pairs: DataFrame) -> DataFrame:
     """How often each count is followed by each other: a scatter plot that does not grow with the rows."""
-    pairs = labelled.groupBy("free_bikes_current", TARGET).agg(_row_count())
     same_current = F.sum("row_count").over(Window.partitionBy("free_bikes_current"))
     return pairs.withColumn("share_of_current", F.col("row_count") / same_current)
 
 
-def target_histogram(labelled: DataFrame) -> DataFrame:
-    return histogram(labelled.withColumn("series", F.lit(0)), "series", TARGET).drop("series")
+def target_histogram(pairs: DataFrame) -> DataFrame:
+    return histogram(pairs.withColumn("series", F.lit(0)), "series", TARGET, weight="row_count").drop("series")
 
 
 # Stations
 
 
-def _station_figures() -> list[Column]:
-    return [
-        _row_count(),
-        F.avg("free_bikes_current").alias("avg_free_bikes"),
-        F.max(F.expr(CAPACITY_SQL)).alias("capacity"),
-    ]
-
-
-def station_summary(labelled: DataFrame) -> DataFrame:
+def station_summary(stations: DataFrame) -> DataFrame:
     """Each station's rows, mean bikes and capacity: the most working docks that it ever showed."""
-    return labelled.groupBy("station_id").agg(*_station_figures())
+    return stations.drop("active_days")
 
 
 def capacity_correlation(summary: DataFrame) -> DataFrame:
@@ -146,13 +181,11 @@ def _measures(summary: DataFrame) -> DataFrame:
     return summary.withColumnRenamed("row_count", "coverage").unpivot("station_id", None, "measure_name", "amount")
 
 
-def station_distributions(labelled: DataFrame, block: Span) -> DataFrame:
+def station_distributions(stations: DataFrame) -> DataFrame:
     """How coverage, mean bikes, capacity and active days in the block are spread across stations."""
-    days = F.count_distinct(F.when(times.within("hour_timestamp", block), _day()))
-    summary = labelled.groupBy("station_id").agg(*_station_figures(), F.when(days > 0, days).alias("active_days"))
     names = F.lit(["coverage", "avg_free_bikes", "capacity", "active_days"])
-    every_measure = labelled.sparkSession.tvf.explode(names).toDF("measure_name")
-    described = every_measure.join(describe(_measures(summary), "measure_name", "amount"), "measure_name", "left")
+    every_measure = stations.sparkSession.tvf.explode(names).toDF("measure_name")
+    described = every_measure.join(describe(_measures(stations), "measure_name", "amount"), "measure_name", "left")
     return described.fillna({"row_count": 0}).withColumnRenamed("row_count", "station_count")
 
 

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.config import Periods
 from stationcast.jobs.exploration import explore
-from stationcast.operators import hourly, profiles
+from stationcast.operators import hourly, profiles, shortages
 from stationcast.plans.inputs import DEFAULT_PERIODS, labelled
+from stationcast.session import materialize
 from stationcast.sources import feeds
 from stationcast.sources.store import Store
 
 
+def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.hour_tally(labelled(spark, data_dir))
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.pair_tally(labelled(spark, data_dir))
+
+
 def exploration_report(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Write all coverage, seasonality and station tables, and return the headline findings."""
     return explore(Store.scratch(spark, data_dir), periods)
@@ -19,17 +28,20 @@ def exploration_report(spark: SparkSession, data_dir: str, periods: Periods = DE
 
 def dataset_profile(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Size, completeness, stations and hours of the labelled dataset and of its block."""
-    return profiles.dataset_profile(labelled(spark, data_dir), periods.block)
+    rows = materialize(labelled(spark, data_dir))
+    return profiles.dataset_profile(
+        profiles.hour_tally(rows), profiles.station_tally(rows, periods.block), periods.block
+    )
 
 
 def daily_counts(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """The days that have labelled rows, and how many."""
-    return profiles.daily_counts(labelled(spark, data_dir), periods.block)
+    return profiles.daily_counts(_hours(spark, data_dir), periods.block)
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which collection yielded no labelled row at all."""
-    return profiles.missing_days(labelled(spark, data_dir))
+    return profiles.missing_days(_hours(spark, data_dir))
 
 
 def station_coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +49,11 @@ def station_coverage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.coverage_runs(hourly.hourly_state(feeds.HISTORY.read_in(spark, data_dir)))
 
 
+def empty_and_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each station had no bike or no free dock: what rebalancing is meant to prevent."""
+    return shortages.shortage_spells(feeds.HISTORY.read_in(spark, data_dir))
+
+
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap monitor of collection: readings, and estimated stations and station-hours, by day."""
     return hourly.approx_daily_coverage(feeds.HISTORY.read_in(spark, data_dir))
@@ -44,37 +61,37 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean current and next-hour bikes by hour of day."""
-    return profiles.hourly_profile(labelled(spark, data_dir))
+    return profiles.hourly_profile(_hours(spark, data_dir))
 
 
 def weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily availability curves of weekdays and of weekends."""
-    return profiles.weekend_profile(labelled(spark, data_dir))
+    return profiles.weekend_profile(_hours(spark, data_dir))
 
 
 def day_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean bikes in every hour of the week."""
-    return profiles.day_of_week_profile(labelled(spark, data_dir))
+    return profiles.day_of_week_profile(_hours(spark, data_dir))
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the current count of bikes predicts the next hour's."""
-    return profiles.target_correlation(labelled(spark, data_dir))
+    return profiles.target_correlation(_pairs(spark, data_dir))
 
 
 def current_vs_next_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of current and next-hour bikes."""
-    return profiles.current_vs_next_counts(labelled(spark, data_dir))
+    return profiles.current_vs_next_counts(_pairs(spark, data_dir))
 
 
 def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of next-hour bikes in 30 bins of equal width."""
-    return profiles.target_histogram(labelled(spark, data_dir))
+    return profiles.target_histogram(_pairs(spark, data_dir))
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's labelled rows, mean bikes and capacity."""
-    return profiles.station_summary(labelled(spark, data_dir))
+    return profiles.station_summary(profiles.station_tally(labelled(spark, data_dir)))
 
 
 def capacity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +106,7 @@ def station_active_days(spark: SparkSession, data_dir: str, periods: Periods = D
 
 def station_distributions(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Mean, deviation and exact quartiles of the stations' coverage, bikes, capacity and active days."""
-    return profiles.station_distributions(labelled(spark, data_dir), periods.block)
+    return profiles.station_distributions(profiles.station_tally(labelled(spark, data_dir), periods.block))
 
 
 def station_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

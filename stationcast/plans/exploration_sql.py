@@ -160,3 +160,25 @@ SELECT station_id, hour_timestamp,
     row_number() OVER (PARTITION BY station_id ORDER BY hour_timestamp)::INT AS series_index,
     free_bikes_current, free_bikes_next_hour
 FROM labelled QUALIFY sample_rank <= 3"""
+
+EMPTY_AND_FULL_SPELLS = f"""
+WITH {HISTORY},
+marked AS (
+    SELECT *, CASE WHEN free_bikes + empty_slots = 0 THEN 'out_of_service'
+        WHEN free_bikes = 0 THEN 'empty' WHEN empty_slots = 0 THEN 'full' END AS shortage
+    FROM history
+),
+linked AS (
+    SELECT *,
+        (date_diff('hour', date_trunc('hour', lag(observed_at) OVER w), date_trunc('hour', observed_at)) <= 1
+            AND lag(shortage) OVER w = shortage) IS NOT TRUE AS starts,
+        CASE WHEN lead(observed_at) OVER w < date_trunc('hour', observed_at) + INTERVAL 2 HOUR
+            THEN lead(observed_at) OVER w END AS next_at
+    FROM marked WINDOW w AS (PARTITION BY station_id ORDER BY observed_at)
+)
+SELECT station_id, min(observed_at) AS started_at, shortage, max(observed_at) AS last_seen_at,
+    arg_max_null(next_at, observed_at) AS ended_at, count(*) AS reading_count,
+    (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station_id ORDER BY observed_at) AS spell FROM linked)
+WHERE shortage IS NOT NULL
+GROUP BY station_id, spell, shortage"""

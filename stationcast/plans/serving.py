@@ -10,7 +10,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.config import CORE_FEATURES, HOUR_KEY, LAG_COLUMNS, TARGET, Periods
+from stationcast.config import CORE_FEATURES, HOUR_KEY, LAG_COLUMNS, SERVED_FEATURES, TARGET, Periods
 from stationcast.errors import ModelNotFoundError
 from stationcast.jobs import serving
 from stationcast.jobs.life_cycle import run_life_cycle
@@ -18,8 +18,10 @@ from stationcast.jobs.training import registry_of
 from stationcast.models.learners import Learner, Linear, Persistence, Recipe
 from stationcast.models.registry import ModelCard
 from stationcast.operators import requests
+from stationcast.operators.datasets import training_rows
+from stationcast.operators.drift import feature_drift
 from stationcast.operators.requests import RESOLVED_HOUR
-from stationcast.plans.inputs import DEFAULT_PERIODS, RUN_ID, labelled, serving_store
+from stationcast.plans.inputs import DEFAULT_PERIODS, RUN_ID, labelled, serving_store, stored_tables
 from stationcast.session import materialize
 from stationcast.sources import feeds
 from stationcast.sources.schemas import PREDICTION
@@ -116,3 +118,10 @@ def promote_and_score(spark: SparkSession, data_dir: str, periods: Periods = DEF
     with suppress(ModelNotFoundError):
         registry.promote("never-saved")
     return before.unionByName(score(2))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """How far each day's valid feature vectors lie from the served model's rows, which tells when to retrain."""
+    fitted = training_rows(*stored_tables(spark, data_dir), periods.development)
+    checked = requests.check_feature_requests(feeds.FEATURE_REQUESTS.read_in(spark, data_dir))
+    return feature_drift(fitted, checked.where(requests.is_ok()), SERVED_FEATURES)

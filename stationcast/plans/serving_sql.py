@@ -7,6 +7,7 @@ from stationcast.plans.inputs_sql import (
     LABELLED,
     LINEAR_BASELINE,
     LOADED,
+    TRAINING,
     VALIDATION_END,
     clock_lag_joins,
     instant,
@@ -132,3 +133,34 @@ SELECT resolved::DATE AS utc_date, count(*) AS scored_requests, count(h.free_bik
 FROM looked_up r
 LEFT JOIN hourly h ON h.station_id = r.station_id AND h.hour_timestamp = resolved + INTERVAL 1 HOUR
 WHERE status = 'ok' AND resolved >= {VALIDATION_END} GROUP BY ALL"""
+
+_FEATURE_VALUES = "COLUMNS('_current$|^hour_of_day$|^is_weekend$|itude$|_t_minus_|^delta_')"
+
+FEATURE_DRIFT_REPORT = f"""
+WITH {TRAINING}, {_CHECKED_VECTORS},
+fitted AS (
+    UNPIVOT (SELECT {_FEATURE_VALUES}::DOUBLE FROM training WHERE hour_timestamp < {VALIDATION_END})
+    ON COLUMNS(*) INTO NAME feature_name VALUE x
+),
+asked AS (
+    UNPIVOT (
+        SELECT make_timestamp(epoch_us(received_at))::DATE AS utc_date, {_FEATURE_VALUES}::DOUBLE
+        FROM vectors WHERE len(invalid_fields) = 0
+    ) ON COLUMNS(* EXCLUDE (utc_date)) INTO NAME feature_name VALUE x
+),
+pooled AS (
+    SELECT *, 0 AS is_dev FROM asked
+    UNION ALL BY NAME
+    SELECT *, 1 AS is_dev FROM fitted JOIN (SELECT DISTINCT utc_date, feature_name FROM asked) USING (feature_name)
+),
+shares AS (
+    SELECT *,
+        sum(is_dev) OVER up_to / sum(is_dev) OVER whole
+            - sum(1 - is_dev) OVER up_to / sum(1 - is_dev) OVER whole AS gap,
+        x NOT BETWEEN min(x) FILTER (is_dev = 1) OVER whole AND max(x) FILTER (is_dev = 1) OVER whole AS outside
+    FROM pooled WINDOW whole AS (PARTITION BY utc_date, feature_name), up_to AS (whole ORDER BY x)
+)
+SELECT utc_date, feature_name, count(*) FILTER (is_dev = 1) AS dev_rows, count(*) FILTER (is_dev = 0) AS request_rows,
+    avg(x) FILTER (is_dev = 1) AS dev_mean, avg(x) FILTER (is_dev = 0) AS request_mean,
+    max(abs(gap)) AS ks_distance, count(*) FILTER (outside) AS outside_rows
+FROM shares GROUP BY ALL HAVING dev_rows > 0"""
