@@ -110,7 +110,9 @@ class Calibration:
         fitted = cls(0.0, np.zeros(classes))
         for _ in range(50 if count else 0):
             step = fitted._newton_step(margins, targets)
-            trials = [cls(fitted.scale - size * step[0], fitted.shifts - size * step[1:]) for size in (1, 0.25, 0.05, 0)]
+            trials = [
+                cls(fitted.scale - size * step[0], fitted.shifts - size * step[1:]) for size in (1, 0.25, 0.05, 0)
+            ]
             fitted = min(trials, key=lambda trial: -(targets * np.log(trial(margins) + 1e-300)).sum())
             if np.abs(step).max() < 1e-6:
                 break
@@ -121,7 +123,9 @@ class Calibration:
         centred = margins - (likely * margins).sum(1, keepdims=True)
         gradient = np.append(((likely - targets) * margins).sum(), (likely - targets).sum(0))
         mixed = (likely * centred).sum(0, keepdims=True)
-        hessian = np.block([[(likely * centred**2).sum(), mixed], [mixed.T, np.diag(likely.sum(0)) - likely.T @ likely]])
+        hessian = np.block(
+            [[(likely * centred**2).sum(), mixed], [mixed.T, np.diag(likely.sum(0)) - likely.T @ likely]]
+        )
         return np.linalg.solve(hessian + 1e-6 * np.eye(len(gradient)), gradient)
 
 

@@ -41,7 +41,7 @@ from stationcast.session import materialize
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """With the defaults, a pair right at the threshold is missed once in 15,000 times, and one at 0.85 once in a million.
+    """With the defaults, a pair right at the threshold is missed about once in 15,000 times.
 
     A block has about `block_docs` documents, or fewer if they have over `block_shingles` shingles.
     """
@@ -91,11 +91,15 @@ def redundant_documents(docs: DataFrame, settings: NearDuplicateSettings) -> Dat
     schema = "doc_id long, content binary, shingles long, signature binary"
     signed = materialize(map_batches(texts, partial(_sign, settings=settings), schema))
     first, copies = F.min("doc_id").alias("leader"), F.count("*").alias("copies")
-    equal = with_group_summary(signed.select("doc_id", "content"), "content", "doc_id", first, copies, having="copies > 1")
+    equal = with_group_summary(
+        signed.select("doc_id", "content"), "content", "doc_id", first, copies, having="copies > 1"
+    )
     distinct = signed.groupBy("content").agg(*(F.min(name).alias(name) for name in ("doc_id", "shingles", "signature")))
     distinct = materialize(distinct.drop("content"))
     bands = distinct.select("doc_id", "shingles", F.posexplode(_buckets(settings)).alias("band", "bucket"))
-    members = materialize(with_group_summary(bands, "bucket", "doc_id", first, copies, having="copies > 1").drop("copies"))
+    members = materialize(
+        with_group_summary(bands, "bucket", "doc_id", first, copies, having="copies > 1").drop("copies")
+    )
 
     def links_in(groups: DataFrame) -> DataFrame:
         tiled = _tiles(materialize(groups), settings).join(distinct.select("doc_id", "signature"), "doc_id")
@@ -110,7 +114,9 @@ def redundant_documents(docs: DataFrame, settings: NearDuplicateSettings) -> Dat
 
 def _buckets(settings: NearDuplicateSettings) -> Column:
     width = 2 * settings.band_size
-    return F.array(*(F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)))
+    return F.array(
+        *(F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands))
+    )
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -118,14 +124,18 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     votes = members.where("doc_id != leader").groupBy("doc_id", "shingles", "leader").count()
     choice = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("group")
     followers = votes.groupBy("doc_id", "shingles").agg(choice)
-    both = followers.selectExpr("group", "stack(2, doc_id, shingles, false, group, 0L, true) AS (doc_id, shingles, seeks)")
+    both = followers.selectExpr(
+        "group", "stack(2, doc_id, shingles, false, group, 0L, true) AS (doc_id, shingles, seeks)"
+    )
     return both.distinct().withColumns({"class_id": F.col("doc_id"), "band": F.lit(0)})
 
 
 def _undecided_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Groups for `_tiles` from the buckets with several classes. The members of the largest need not meet each other."""
+    """Groups for `_tiles` from the buckets with several classes. Members of the largest need not meet."""
     known = members.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-    known = materialize(known.selectExpr("bucket AS group", "doc_id", "shingles", "band", "coalesce(class_id, doc_id) AS class_id"))
+    known = materialize(
+        known.selectExpr("bucket AS group", "doc_id", "shingles", "band", "coalesce(class_id, doc_id) AS class_id")
+    )
     sizes = known.groupBy("group", "class_id").count()
     largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
     mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("classes")).where("classes > 1")
@@ -199,7 +209,9 @@ def _verify(tile: pa.RecordBatch, settings: NearDuplicateSettings) -> Iterator[p
         partners = partners[after[partners] != after[member]]
         mine, theirs = slice(*sets.offsets[member : member + 2]), ranges(sets.offsets[partners], sizes[partners])
         own[element[mine]] = sets.weights[mine]
-        shared = row_sums(np.minimum(own[element[theirs]], sets.weights[theirs]), offsets_of(sizes[partners]), np.float64)
+        shared = row_sums(
+            np.minimum(own[element[theirs]], sets.weights[theirs]), offsets_of(sizes[partners]), np.float64
+        )
         own[element[mine]] = 0
         similar = shared / (totals[member] + totals[partners] - shared) >= settings.threshold - 1e-12
         after[np.isin(after, after[partners[similar]])] = after[member]

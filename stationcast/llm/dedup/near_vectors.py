@@ -103,15 +103,32 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: VectorSettings = Vec
     content = F.when(usable & F.col("vec_id").isNotNull(), digest)
     rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"), content.alias("content"))
     per_id = rows.dropna(subset="content").dropDuplicates(["content", "vec_id"]).groupBy("content")
-    distinct = materialize(per_id.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    distinct = materialize(
+        per_id.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    )
 
-    shards = materialize(map_groups(_in_shards(distinct, settings), "shard", partial(_build, folder, settings), "shard long, size long, peers long"))
-    found = materialize(map_batches(_searches(shards, settings), partial(_search, folder, settings), "vec_id long, shard long, other long, n_links long"))
+    shards = materialize(
+        map_groups(
+            _in_shards(distinct, settings),
+            "shard",
+            partial(_build, folder, settings),
+            "shard long, size long, peers long",
+        )
+    )
+    found = materialize(
+        map_batches(
+            _searches(shards, settings),
+            partial(_search, folder, settings),
+            "vec_id long, shard long, other long, n_links long",
+        )
+    )
     components = connected_components(found.select(F.col("vec_id").alias("left"), F.col("other").alias("right")))
     per_shard = found.dropna(subset="shard").distinct().groupBy("vec_id", "shard")
     per_shard = per_shard.agg(F.expr("coalesce(max(n_links) FILTER (WHERE other IS NULL), sum(n_links)) AS n_links"))
     links = per_shard.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
-    results = distinct.drop("vector").join(links, "first", "left").join(components.toDF("first", "component"), "first", "left")
+    results = distinct.drop("vector").join(links, "first", "left").join(
+        components.toDF("first", "component"), "first", "left"
+    )
 
     component = F.coalesce("component", "first", "vec_id")
     return salted_lookup(rows.drop("vector"), ["content"], "vec_id", results).select(
@@ -135,7 +152,9 @@ def audited_beam(shard: Shard, queries: np.ndarray, settings: VectorSettings) ->
     probes = _unit(anchors + math.tan(0.999 * math.acos(settings.threshold)) * _unit(sideways))
     audit = np.vstack([probes, random.choice(queries, min(settings.audit_queries, len(queries)), replace=False)])
     # A query's own vector is no link.
-    truth = np.concatenate([(linked & (cosines < 1 - 1e-12)).sum(axis=1) for _, cosines, linked in _scan(shard, audit, settings)])
+    truth = np.concatenate(
+        [(linked & (cosines < 1 - 1e-12)).sum(axis=1) for _, cosines, linked in _scan(shard, audit, settings)]
+    )
     audit, truth, beam = audit[truth > 0], truth[truth > 0], settings.first_beam
     while beam <= settings.max_beam:
         query, _, cosines = _verified(shard, audit, beam, settings)
@@ -197,7 +216,9 @@ def _verified(shard: Shard, queries: np.ndarray, beam: int, settings: VectorSett
     return query[linked], node[linked], cosines[linked]
 
 
-def _count_and_connect(shard: Shard, home: Shard, queries: np.ndarray, settings: VectorSettings) -> Iterator[pa.RecordBatch]:
+def _count_and_connect(
+    shard: Shard, home: Shard, queries: np.ndarray, settings: VectorSettings
+) -> Iterator[pa.RecordBatch]:
     """The exact number of links of each query in `shard`, and a forest that connects what those links do."""
     ids = np.concatenate([shard.ids, home.ids[queries]])
     root = np.arange(len(ids))
@@ -217,7 +238,9 @@ def _scan(shard: Shard, queries: np.ndarray, settings: VectorSettings) -> Iterat
 
 
 def _found(*columns: np.ndarray | int | None) -> pa.RecordBatch:
-    filled = (column if np.ndim(column) else pa.repeat(pa.scalar(column, pa.int64()), len(columns[0])) for column in columns)
+    filled = (
+        column if np.ndim(column) else pa.repeat(pa.scalar(column, pa.int64()), len(columns[0])) for column in columns
+    )
     return pa.record_batch(list(filled), schema=_FOUND)
 
 

@@ -30,7 +30,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.errors import ConfigurationError
-from stationcast.llm.common.arrays import flat_bytes, flat_lists, is_repeated, mix, offsets_of, owners, ranges, run_offsets
+from stationcast.llm.common.arrays import (
+    flat_bytes,
+    flat_lists,
+    is_repeated,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+)
 from stationcast.llm.common.joins import with_decisions
 from stationcast.llm.common.tasks import lengths_of, map_batches, map_groups, shuffle_width, slices
 from stationcast.llm.dedup.anchors import anchored_runs, window_hashes
@@ -70,7 +79,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_windows: int =
     )
 
     weights = shared.where("weight > 0").groupBy("anchor").agg(F.sum("weight").alias("weight"))
-    common = weights.where(F.col("weight") > bucket_windows).orderBy(F.desc("weight"), "anchor").limit(MAX_SPLIT_ANCHORS)
+    common = weights.where(
+        F.col("weight") > bucket_windows
+    ).orderBy(F.desc("weight"), "anchor").limit(MAX_SPLIT_ANCHORS)
     split = common.toArrow()["anchor"].to_numpy()
     buckets = max(least_buckets, _total(shared, F.col("count")) // bucket_windows)
     runs = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
@@ -178,7 +189,9 @@ def _settle_repeats(runs: np.ndarray, at: np.ndarray, data: np.ndarray, length:
         repeats[order] = sorted_places > earliest
         bounds = run_offsets(run, repeats)
         whole, skipped = runs[run[bounds[:-1]]], step[bounds[:-1]]
-        pieces.append(_runs(whole["anchor"], whole["doc_id"], whole["start"] + skipped, np.diff(bounds), repeats[bounds[:-1]]))
+        pieces.append(
+            _runs(whole["anchor"], whole["doc_id"], whole["start"] + skipped, np.diff(bounds), repeats[bounds[:-1]])
+        )
         pieces_at.append(at[run[bounds[:-1]]] + skipped)
     return np.concatenate(pieces), np.concatenate(pieces_at)
 
@@ -225,8 +238,10 @@ def _total(rows: DataFrame, amount: Column) -> int:
 
 
 def _merged(removed: DataFrame) -> DataFrame:
-    """Unite each document's ranges. With starts and ends sorted apart, a gap lies where a start exceeds the end before."""
-    bounds = removed.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    """Unite each document's ranges. Starts and ends are sorted apart; a gap is a start beyond the end before."""
+    bounds = removed.groupBy("doc_id").agg(
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
+    )
     return bounds.selectExpr(
         "doc_id",
         "filter(start, (at, index) -> coalesce(at > get(end, index - 1), true)) AS starts",

@@ -90,7 +90,9 @@ class Mixture:
         return F.floor(rate + uniform).cast("int")
 
 
-def fit_domain_model(docs: DataFrame, labels: DataFrame, domain: str, bound: SampleBound = SampleBound()) -> TextClassifier:
+def fit_domain_model(
+    docs: DataFrame, labels: DataFrame, domain: str, bound: SampleBound = SampleBound()
+) -> TextClassifier:
     """Learn the column `domain` of `labels`, which may be `docs` itself, from the words of a bounded sample."""
     known = labels.select("doc_id", F.col(domain).cast("string").alias("label"))
     model = fit_classifier(docs, known, _FEATURES, bound=bound)
@@ -106,7 +108,9 @@ def mixing_rates(
     """
     members = _memberships(docs, model, tokens)
     mixture = fit_mixture(members, model.classes, settings)
-    likeliest = F.element_at(F.lit(list(model.classes)), F.array_position("posteriors", F.array_max("posteriors")).cast("int"))
+    likeliest = F.element_at(
+        F.lit(list(model.classes)), F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+    )
     rated = members.withColumns({"domain": likeliest, "rate": mixture.rate(F.col("posteriors"))})
     return rated.withColumn("copies", mixture.copies(F.col("rate"), F.col("draw"))).drop("draw"), mixture
 
@@ -119,8 +123,12 @@ def mix_documents(
     Texts are classified a second time for this, which costs less than shuffling them to their rates.
     """
     mixture = fit_mixture(_memberships(docs, model, tokens), model.classes, settings)
-    drawn = docs.select(F.struct("*").alias("doc"), _draw().alias("draw"), _membership(model)["posteriors"].alias("posteriors"))
-    return drawn.select(F.inline(F.array_repeat("doc", mixture.copies(mixture.rate(F.col("posteriors")), F.col("draw")))))
+    drawn = docs.select(
+        F.struct("*").alias("doc"), _draw().alias("draw"), _membership(model)["posteriors"].alias("posteriors")
+    )
+    return drawn.select(
+        F.inline(F.array_repeat("doc", mixture.copies(mixture.rate(F.col("posteriors")), F.col("draw"))))
+    )
 
 
 def fit_mixture(members: DataFrame, domains: tuple[str, ...], settings: MixSettings) -> Mixture:
@@ -172,7 +180,9 @@ def _memberships(docs: DataFrame, model: TextClassifier, tokens: str | None) ->
     membership = _membership(model)
     count = F.greatest(F.col(tokens).cast("long"), F.lit(0)) if tokens else membership["n_words"]
     return materialize(
-        docs.select("doc_id", count.alias("n_tokens"), membership["posteriors"].alias("posteriors"), _draw().alias("draw"))
+        docs.select(
+            "doc_id", count.alias("n_tokens"), membership["posteriors"].alias("posteriors"), _draw().alias("draw")
+        )
     )
 
 

@@ -45,7 +45,9 @@ class Merges:
         self._parts[self._merged] = merges[:, :2]
         self._born = np.full(size, -1)
         self._born[self._merged] = np.arange(len(merges))
-        if len(set(self._merged.tolist())) < len(merges) or (self._born[merges[:, :2]].T >= np.arange(len(merges))).any():
+        if len(set(self._merged.tolist())) < len(merges) or (
+            self._born[merges[:, :2]].T >= np.arange(len(merges))
+        ).any():
             raise ConfigurationError("Each token must come from one merge, ranked after those of its parts.")
         self._build_trie(merges)
 
@@ -183,7 +185,9 @@ class SpeculativeEncoder:
     def check(model: dict) -> None:
         """Refuse a model that this encoder would not encode as the tokenizers library does."""
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        if model.get("type") != "BPE" or any(map(model.get, unsupported)) or not _BYTE_OF.keys() <= model["vocab"].keys():
+        if model.get("type") != "BPE" or any(
+            map(model.get, unsupported)
+        ) or not _BYTE_OF.keys() <= model["vocab"].keys():
             raise ConfigurationError(f"The tokenizer must be a byte-level BPE without {', '.join(unsupported)}.")
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:
@@ -237,7 +241,9 @@ class Decoder:
         tokens = list_array(self._spellings.take(ids[known]), offsets_of(known)[offsets])
         if not self._to_bytes:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        return pa.array(
+            [text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string()
+        )
 
 
 def _in_word_order(tokens: list[np.ndarray], words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -42,7 +42,9 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
 def decode(ids: Column | str, tokenizer_file: str) -> Column:
     """The text of `ids` as the tokenizers library decodes it, with special tokens. Null and unknown ids are skipped."""
     definition = read_definition(tokenizer_file)
-    return apply_to_slices(F.col(ids) if isinstance(ids, str) else ids, lambda lists: _decoder(definition)(lists), "string")
+    return apply_to_slices(
+        F.col(ids) if isinstance(ids, str) else ids, lambda lists: _decoder(definition)(lists), "string"
+    )
 
 
 def read_definition(tokenizer_file: str) -> str:

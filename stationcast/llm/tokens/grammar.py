@@ -67,7 +67,9 @@ class Grammar:
         at = offsets_of(lengths[symbols])[:-1] + (self.marks[first] - start)
         while len(symbols):
             wanted = (at < len(ids)) & (at + lengths[symbols] > 0)
-            leaves, inner = np.flatnonzero(wanted & (symbols < terminals)), np.flatnonzero(wanted & (symbols >= terminals))
+            leaves, inner = np.flatnonzero(wanted & (symbols < terminals)), np.flatnonzero(
+                wanted & (symbols >= terminals)
+            )
             ids[at[leaves]] = self.alphabet[symbols[leaves]]
             rule, at = symbols[inner] - terminals, at[inner]
             symbols = np.concatenate([self.left[rule], self.right[rule]])

@@ -58,7 +58,9 @@ def write_token_shards(
             ended = list_array(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
-    ordered = id_and_text(docs).repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = id_and_text(docs).repartitionByRange(
+        shuffle_width(spark), "doc_id"
+    ).sortWithinPartitions("doc_id", "text")
     written = map_partitions(ordered, lambda batches: _write_file(uri, _shards(encoded(batches), shard_tokens)), _INDEX)
     _count_from_first_file(materialize(written)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
@@ -101,7 +103,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
         for shard in shards.to_pylist():
             first, last = max(start - shard["start"], 0), min(stop - shard["start"], shard["n_tokens"])
             ids = _read_shard(uri, shard)[2].extract(first, last)
-            yield pa.record_batch({"start": [shard["start"] + first], "token_ids": list_array(ids, offsets_of([len(ids)]))})
+            yield pa.record_batch(
+                {"start": [shard["start"] + first], "token_ids": list_array(ids, offsets_of([len(ids)]))}
+            )
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     shards = read_index(spark, folder).where(overlaps).repartition(shuffle_width(spark), "start")
@@ -142,7 +146,9 @@ def _count_from_first_file(index: DataFrame) -> DataFrame:
     totals = sorted(index.groupBy("file").agg(F.sum("n_tokens")).collect())
     starts = accumulate((total for _, total in totals), initial=0)
     shifts = ({"file": name, "shift": start} for (name, _), start in zip(totals, starts))
-    shifted = index.join(F.broadcast(small_frame(index.sparkSession, shifts, {"file": "string", "shift": "bigint"})), "file")
+    shifted = index.join(
+        F.broadcast(small_frame(index.sparkSession, shifts, {"file": "string", "shift": "bigint"})), "file"
+    )
     return shifted.withColumn("start", F.col("start") + F.col("shift")).drop("shift")
 
 

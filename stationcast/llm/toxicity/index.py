@@ -43,7 +43,9 @@ class BlockMaxIndex:
         block, self._slots = np.divmod(owners(examples.offsets)[by_term], block_size)
         terms, self._weights = examples.terms[by_term], examples.weights[by_term]
         self._postings = run_offsets(terms, block)
-        self._block, self._greatest = block[self._postings[:-1]], np.maximum.reduceat(self._weights, self._postings[:-1])
+        self._block, self._greatest = block[self._postings[:-1]], np.maximum.reduceat(
+            self._weights, self._postings[:-1]
+        )
         self._segments = np.searchsorted(terms[self._postings[:-1]], np.arange(vocabulary + 1))
         self._block_size, self._blocks = block_size, len(examples) // block_size + 1
 

@@ -74,7 +74,11 @@ class ToxicityModel:
         votes = self.votes(self.examples[found], self.toxic[found], cosines)
         shown = (cosines > 0) & (np.arange(found.shape[1]) < self.settings.evidence)
         entry = found[shown]
-        evidence = {"doc_id": self.doc_ids[entry], "cosine": cosines[shown], "toxic_share": self.toxic[entry] / self.examples[entry]}
+        evidence = {
+            "doc_id": self.doc_ids[entry],
+            "cosine": cosines[shown],
+            "toxic_share": self.toxic[entry] / self.examples[entry],
+        }
         verdict = {
             "score": self.calibration(_margins(votes))[:, 1],
             "vote": votes,
@@ -91,7 +95,9 @@ class ToxicityModel:
         return (weights * toxic / np.maximum(examples, 1)).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Index a bounded sample of the documents that `labels.toxic` marks 0 or 1. The IDF covers all of `docs`.
 
     Votes are calibrated on the examples, each judged by all but itself.
@@ -103,7 +109,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: ToxicitySet
 
     def counted(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         counts, _ = count_terms(rows["text"], vocabulary)
-        lists = {"terms": list_array(counts.terms, counts.offsets), "counts": list_array(counts.weights, counts.offsets)}
+        lists = {
+            "terms": list_array(counts.terms, counts.offsets),
+            "counts": list_array(counts.weights, counts.offsets),
+        }
         yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"]} | lists)
 
     entries = map_batches(sample, counted, "doc_id long, label int, terms array<long>, counts array<long>")
@@ -152,7 +161,9 @@ def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
     share = F.col("share")
     divergence = share * F.log(share / prior) + F.coalesce((1 - share) * F.log((1 - share) / (1 - prior)), F.lit(0))
     surprise = F.col("examples") * divergence
-    telling = terms.where((share >= max(settings.min_toxic_share, prior)) & (surprise >= -np.log(settings.significance)))
+    telling = terms.where(
+        (share >= max(settings.min_toxic_share, prior)) & (surprise >= -np.log(settings.significance))
+    )
     chosen = telling.orderBy(surprise.desc(), "term").limit(settings.max_terms)
     return pa.array([_REST, *(row.term for row in chosen.collect())], pa.string())
 
@@ -164,7 +175,9 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     holders = np.zeros(len(vocabulary))
-    for term, count in map_batches(id_and_text(docs), tally, "term long, holders long").groupBy("term").sum("holders").collect():
+    for term, count in map_batches(
+        id_and_text(docs), tally, "term long, holders long"
+    ).groupBy("term").sum("holders").collect():
         holders[term] = count
     return 1 + np.log((1 + holders[0]) / (1 + holders))
 
@@ -185,7 +198,9 @@ def _indexed(entries: pa.Table, vocabulary: pa.Array, idf: np.ndarray, settings:
         found, cosines = model.index.search(vectors.take(entry), settings.neighbours + 1)
         itself = found == entry[:, None]
         for label, count in enumerate((examples[entry] - toxic[entry], toxic[entry])):
-            votes.append(np.repeat(model.votes(examples[found] - itself, toxic[found] - label * itself, cosines), count))
+            votes.append(
+                np.repeat(model.votes(examples[found] - itself, toxic[found] - label * itself, cosines), count)
+            )
             labels.append(np.full(count.sum(), label))
     return replace(model, calibration=Calibration.fit(_margins(np.concatenate(votes)), np.concatenate(labels)))
 

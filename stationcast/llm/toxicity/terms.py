@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from stationcast.llm.common.arrays import flat_lists, offsets_of, owners, ranges, run_offsets
 from stationcast.llm.toxicity.index import SparseRows
 
-# A word also counts as its first so many letters, as "idiotic" does as "idiot*". That covers forms which no example has.
+# A word also counts as its first so many letters, as "idiotic" does as "idiot*". That covers unseen forms.
 STEM_LETTERS = (3, 5, 7)
 
 _ASCII_PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""

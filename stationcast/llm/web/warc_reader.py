@@ -105,7 +105,9 @@ def verified_stretches(archives: DataFrame, range_bytes: int) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     ranges = archives.select("path", F.explode(starts).alias("start")).withColumn("stop", F.col("start") + range_bytes)
     ranges = ranges.repartition(shuffle_width(archives.sparkSession), "path", "start")
-    candidates = materialize(map_batches(ranges, _find_candidates, "path string, offset long, successor long, exit long"))
+    candidates = materialize(
+        map_batches(ranges, _find_candidates, "path string, offset long, successor long, exit long")
+    )
 
     # A chain can enter a range only at the start of the file or where another chain left its own range.
     entrances = candidates.select("path", F.explode(F.array("exit", F.lit(0))).alias("offset")).distinct()

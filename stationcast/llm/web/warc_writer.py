@@ -42,7 +42,7 @@ def write_warc(
     the smallest `page_id` is a response and the others are revisits of it. Repeated rows give repeated records, and
     a row without an id is always a response. A URL that is missing or too long for a header gives way to a URN.
 
-    `folder` must be empty. Digests are shuffled to find the copies; other pages are written by the task that reads them.
+    `folder` must be empty. Digests are shuffled to find the copies; other pages are written where they are read.
     """
     uri = storage.new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
