@@ -34,6 +34,9 @@ UNLABELLED = "unlabelled"
 
 _FEATURES = HashedNgrams(word_sizes=(1,), character_sizes=(), bits=16)
 
+# How well documents must tell domains apart, from 0 to 1, for a step to correct an error between those in full.
+_MIN_CONTRAST = 0.05
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -146,7 +149,7 @@ def fit_mixture(members: DataFrame, domains: tuple[str, ...], settings: MixSetti
     first_rate = float(min(target.sum() / natural.sum() if natural.any() else 1, settings.max_rate))
     mixture = Mixture(domains, natural, target, first_rate * natural, first_rate, (), settings)
 
-    whitening, slack = np.linalg.pinv(gram, 1e-9, hermitian=True), settings.tolerance * target.sum()
+    whitening, slack = _whitening(gram), settings.tolerance * target.sum()
     while len(mixture.steps) < settings.max_steps and natural.any() and np.abs(target - mixture.expected).max() > slack:
         before = mixture.expected
         mixture = replace(mixture, steps=(*mixture.steps, whitening @ (target - before)))
@@ -157,6 +160,13 @@ def fit_mixture(members: DataFrame, domains: tuple[str, ...], settings: MixSetti
     return mixture
 
 
+def _whitening(gram: np.ndarray) -> np.ndarray:
+    """The inverse of `gram`, damped in the directions in which documents hardly differ, so as not to chase noise."""
+    scale = 1 / np.sqrt(np.maximum(gram.sum(axis=1), 1))
+    contrasts, directions = np.linalg.eigh(gram * np.outer(scale, scale))
+    return directions / np.maximum(contrasts, _MIN_CONTRAST) @ directions.T * np.outer(scale, scale)
+
+
 def _targets(natural: np.ndarray, domains: tuple[str, ...], settings: MixSettings) -> np.ndarray:
     if not natural.any():
         return natural
