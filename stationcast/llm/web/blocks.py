@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -51,12 +52,15 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Place(NamedTuple):
-    """What encloses a piece of text: the nearest block element, and whether any element is of each kind."""
+    """What encloses a piece of text.
+
+    `tag` is the nearest block element. `furniture` and `article` number the nearest element of that kind, or are 0.
+    """
 
     tag: str = "body"
-    furniture: bool = False
+    furniture: int = 0
+    article: int = 0
     in_main: bool = False
-    in_article: bool = False
     in_link: bool = False
 
 
@@ -94,6 +98,7 @@ class _Reader:
         self._stack: list[tuple[str, Place]] = [("", Place())]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Place]] = []
+        self._numbers = itertools.count(1)
         self._after_break = False
 
     def text(self, raw: str) -> None:
@@ -114,7 +119,7 @@ class _Reader:
             self.text(" ")
             self._after_break = True
         if name not in _VOID_TAGS and not (name == "svg" and attributes.endswith("/")):
-            self._stack.append((name, _place_inside(self._stack[-1], name, attributes)))
+            self._stack.append((name, _place_inside(self._stack[-1], name, attributes, next(self._numbers))))
             self._open[name] += 1
 
     def end_tag(self, name: str) -> None:
@@ -139,17 +144,22 @@ class _Reader:
             self._open[self._stack.pop()[0]] -= 1
 
 
-def _place_inside(parent: tuple[str, Place], name: str, attributes: str) -> Place:
+def _place_inside(parent: tuple[str, Place], name: str, attributes: str, number: int) -> Place:
     parent_name, outer = parent
     role, marked, has_target = _read_attributes(attributes) if attributes else ("", False, False)
     is_main, is_article = "main" in (name, role), "article" in (name, role)
-    is_title = name == "h1" and parent_name == "header" and outer.in_article
-    furniture = outer.furniture or name in _FURNITURE_TAGS or marked
+    if is_main or name in ("html", "body") or (name == "h1" and parent_name == "header" and outer.article):
+        furniture = 0
+    elif marked or name in _FURNITURE_TAGS or (name == "article" and outer.article):
+        # HTML uses an article inside another for a comment on it.
+        furniture = number
+    else:
+        furniture = outer.furniture
     return Place(
         name if name in _BLOCK_TAGS else outer.tag,
-        furniture and not (is_main or is_title or name in ("html", "body")),
+        furniture,
+        outer.article or (number if is_article else 0),
         outer.in_main or is_main,
-        outer.in_article or is_article,
         outer.in_link or (name == "a" and has_target),
     )
 

@@ -3,14 +3,15 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The second lets the
 blocks that stayed undecided inherit from their nearest decided neighbours.
 
-Markup helps where a page has it. Furniture such as menus, forms and comments is never content. If a page marks its
+Markup helps where a page has it. Furniture such as menus, forms and comments is no content. If a page marks its
 article, nothing outside it is content, and the article's edges count as content in the second pass.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 import pyarrow as pa
@@ -75,17 +76,21 @@ def content_of(page: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of one page's content blocks."""
     blocks = split_blocks(page)
     usable = [block for block in blocks if not block.place.furniture]
-    article = [block for block in usable if block.place.in_article]
-    main = [block for block in usable if block.place.in_main]
-    for candidates, marked in ((article, True), (main, True), (blocks, False)):
-        labels = _inherit(candidates, [classify(block, rules, marked) for block in candidates], marked)
-        if content := [block.text for block, label in zip(candidates, labels) if label is Label.CONTENT]:
-            return content
-    return []
+    content = (
+        _content(_leading_articles(usable), rules, marked=True)
+        or _content([block for block in usable if block.place.in_main], rules, marked=True)
+        or _content(blocks, rules, marked=False)
+        or _content(_unwrapped(blocks), rules, marked=False)
+    )
+    return [block.text for block in content]
 
 
 def classify(block: Block, rules: BlockRules, marked: bool = False) -> Label:
-    """The first pass. In a `marked` article, a lack of stop words leaves a block open: it may be code or a table."""
+    """The first pass.
+
+    A lack of stop words leaves a paragraph, or any block of a `marked` article, undecided: it may be code, a table
+    or another language.
+    """
     max_link_density = rules.max_link_density_in_article if marked else rules.max_link_density
     if block.place.furniture or block.link_density > max_link_density:
         return Label.BOILERPLATE
@@ -97,7 +102,33 @@ def classify(block: Block, rules: BlockRules, marked: bool = False) -> Label:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.CONTENT
-    return Label.LIKELY if marked or stop_density >= rules.low_stop_density else Label.BOILERPLATE
+    likely = marked or block.place.tag == "p" or stop_density >= rules.low_stop_density
+    return Label.LIKELY if likely else Label.BOILERPLATE
+
+
+def _content(blocks: list[Block], rules: BlockRules, marked: bool) -> list[Block]:
+    """Both passes. If the first is sure of no block, as in a short article, the longest likely one leads the others."""
+    labels = [classify(block, rules, marked) for block in blocks]
+    likely = [at for at, label in enumerate(labels) if label is Label.LIKELY]
+    if likely and Label.CONTENT not in labels:
+        labels[max(likely, key=lambda at: len(blocks[at].text))] = Label.CONTENT
+    return [block for block, label in zip(blocks, _inherit(blocks, labels, marked)) if label is Label.CONTENT]
+
+
+def _leading_articles(blocks: list[Block]) -> list[Block]:
+    """The blocks of the articles that have at least half the text of the longest. The others are teasers."""
+    inside, sizes = [block for block in blocks if block.place.article], Counter()
+    for block in inside:
+        sizes[block.place.article] += len(block.text)
+    longest = max(sizes.values(), default=0)
+    return [block for block in inside if 2 * sizes[block.place.article] >= longest]
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """The blocks beside the last title, for a page that is wrapped in what looked like furniture, such as a form."""
+    wrappers = [block.place.furniture for block in blocks if block.place.tag == "h1"][-1:]
+    beside = (block for block in blocks if block.place.furniture in wrappers)
+    return [replace(block, place=block.place._replace(furniture=0)) for block in beside]
 
 
 def _inherit(blocks: list[Block], labels: list[Label], marked: bool) -> list[Label]:

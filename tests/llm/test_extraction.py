@@ -34,6 +34,18 @@ CASES = {
         ["Title", "Hi.", KEYWORDS, "Bye."],
     ),
     "a form wraps the page": (f"<form><nav>{LONG}</nav><main><p>Only this.</main>{LONG}</form>", ["Only this."]),
+    "a layout is named like furniture": (
+        f'<div class="sidebar-left"><h1>Title</h1><p>{LONG}<div class="sidebar">{LONG}</div></div>',
+        ["Title", LONG],
+    ),
+    "teasers and comments are articles too": (
+        f"<article><p>{LONG}<article><p>{LONG}</article></article><article><p>{MIDDLING}</article>",
+        [LONG],
+    ),
+    "a short text without stop words": (
+        f"{LINKS}<h2>Parts</h2><p>{KEYWORDS}<p>Etc.{LINKS}",
+        ["Parts", KEYWORDS, "Etc."],
+    ),
     "references and white space": (
         "<article><p> a&amp;lt;b &#x41;&eacute;\n\t<b>bo</b>ld<br>on<br> <br>next <a href=x>link</a> in text</article>",
         ["a&lt;b Aé bold on", "next link in text"],
