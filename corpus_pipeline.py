@@ -18,7 +18,7 @@ from stationcast.llm.queries import DOMAIN, read_table, tokenizer_file
 from stationcast.llm.tokens import encoding
 from stationcast.operators.scaling import spread
 from stationcast.session import build_session, scratch_folder
-from stationcast.sources import files
+from stationcast.sources.versions import Versions
 
 # The mix only thins out the large domains. Repeating the small ones would bring back copies.
 MIX = mixing.MixSettings(max_rate=1.0)
@@ -67,12 +67,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output_dir, docs = output_dir or scratch_folder(spark), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not files.is_file(spark, f"{output_dir}/{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        results = Versions(spark, f"{output_dir}/{name}")
+        if results.newest() is None:
+            with results.write() as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = stage_result(spark, output_dir, name)
     return docs
 
 
+def stage_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """What a completed stage wrote. The files of an attempt that was interrupted are never read."""
+    results = Versions(spark, f"{output_dir}/{name}")
+    return spark.read.parquet(results.folder(results.newest().name))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,7 +35,7 @@ def atomic_writer(uri: str) -> Iterator[pa.NativeFile]:
 
     A task that is lost leaves at most a hidden file behind, and a second attempt takes the place of the first.
     """
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.unfinished"
     with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -43,5 +44,10 @@ def atomic_writer(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # What Hadoop calls s3a is s3 to Arrow.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

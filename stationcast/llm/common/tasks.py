@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import typing
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
@@ -43,7 +44,7 @@ def prepare(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w") as archive:
             for module in root.rglob("*.py"):
                 archive.writestr(str(module.relative_to(root.parent)), module.read_bytes())
-        path = f"{scratch_folder(spark)}/stationcast.zip"
+        path = f"{scratch_folder(spark)}/stationcast-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, packed.getvalue())
         spark.sparkContext.addPyFile(storage.qualified(spark, path))
     _supplied.add(spark.sparkContext)

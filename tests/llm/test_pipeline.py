@@ -15,7 +15,7 @@ from tests.support import frame, rows_of
 
 
 def stage_results(spark, folder):
-    return [spark.read.parquet(str(folder / name)) for name, _ in corpus_pipeline.STAGES]
+    return [corpus_pipeline.stage_result(spark, str(folder), name) for name, _ in corpus_pipeline.STAGES]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny_dir, tmp_path, tokenizer, monkeypatch):
