@@ -1,16 +1,19 @@
-"""Profiles, shortages and drift on a few made-up rows, with results worked out by hand."""
+"""Profiles, outlooks, shortages and drift on a few made-up rows, with results worked out by hand."""
 
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.config import TARGET
+from stationcast.config import TARGET, Periods
+from stationcast.jobs.backtests import backtest_horizons
+from stationcast.jobs.importing import import_tables
 from stationcast.operators import datasets, profiles
 from stationcast.operators.drift import feature_drift
+from stationcast.operators.residuals import error_by_horizon
 from stationcast.operators.shortages import shortage_spells
 from stationcast.sources import schemas
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, readings_frame, rows_of, stations_frame
 
 SUNDAY, TUESDAY = date(2026, 3, 1), date(2026, 3, 3)
 BLOCK = (at(9), at(72))
@@ -55,6 +58,31 @@ def test_seasonality_weighs_rows_and_not_hours(labelled):
     ]
 
 
+def test_each_count_is_followed_by_others_in_their_shares(spark):
+    counts = frame(spark, {"free_bikes_current": "int", TARGET: "int"}, [(0, 0)] * 3 + [(0, 2), (2, 2)])
+    pairs = profiles.pair_tally(counts)
+    assert rows_of(profiles.current_vs_next_counts(pairs)) == [(0, 0, 3, 0.75), (0, 2, 1, 0.25), (2, 2, 1, 1)]
+    assert rows_of(profiles.target_correlation(pairs)) == [(5, pytest.approx(3 / 24**0.5))]
+    assert rows_of(
+        profiles.target_histogram(pairs).where("row_count > 0"), "bin_number", "row_count"
+    ) == [(1, 3), (30, 2)]
+
+
+def test_a_steady_rise_is_rolled_forward_without_seeing_what_follows(spark, store):
+    bikes = [*range(13), 20, 10]
+    import_tables(
+        store, stations_frame(spark, "a"), readings_frame(spark, [("a", at(hour), bikes[hour]) for hour in range(15)])
+    )
+    outlook = backtest_horizons(store, Periods(at(0), at(10), at(12), at(13)))
+    assert rows_of(outlook, "horizon", F.round("prediction", 6), "actual_free_bikes") == [
+        (1, 13, 20),
+        (2, 14, 10),
+        (3, 15, None),
+    ]
+    errors = rows_of(error_by_horizon(outlook), "horizon", "matched_forecasts", "persistence_mae", F.round("rmse", 6))
+    assert errors == [(1, 1, 8, 7), (2, 1, 2, 4), (3, 0, None, None)]
+
+
 def test_stations(labelled):
     assert rows_of(profiles.station_summary(profiles.station_tally(labelled))) == [("a", 3, 5, 12), ("b", 1, 6, 20)]
     assert sorted(profiles.sample_stations(labelled)) == ["a", "b"]
