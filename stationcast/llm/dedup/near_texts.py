@@ -35,7 +35,7 @@ from stationcast.llm.common.components import connected_components
 from stationcast.llm.common.joins import with_decisions, with_group_summary
 from stationcast.llm.common.tasks import id_and_text, lengths_of, map_batches, map_groups, slices
 from stationcast.llm.dedup.darts import WeightedSets, dart_signatures
-from stationcast.operators.scaling import probable_matches
+from stationcast.operators.scaling import balanced_join, probable_matches
 from stationcast.session import materialize
 
 
@@ -90,16 +90,11 @@ def redundant_documents(docs: DataFrame, settings: NearDuplicateSettings) -> Dat
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     schema = "doc_id long, content binary, shingles long, signature binary"
     signed = materialize(map_batches(texts, partial(_sign, settings=settings), schema))
-    first, copies = F.min("doc_id").alias("leader"), F.count("*").alias("copies")
-    equal = with_group_summary(
-        signed.select("doc_id", "content"), "content", "doc_id", first, copies, having="copies > 1"
-    )
+    equal = _with_leader(signed.select("doc_id", "content"), "content")
     distinct = signed.groupBy("content").agg(*(F.min(name).alias(name) for name in ("doc_id", "shingles", "signature")))
     distinct = materialize(distinct.drop("content"))
     bands = distinct.select("doc_id", "shingles", F.posexplode(_buckets(settings)).alias("band", "bucket"))
-    members = materialize(
-        with_group_summary(bands, "bucket", "doc_id", first, copies, having="copies > 1").drop("copies")
-    )
+    members = materialize(_with_leader(bands, "bucket"))
 
     def links_in(groups: DataFrame) -> DataFrame:
         tiled = _tiles(materialize(groups), settings).join(distinct.select("doc_id", "signature"), "doc_id")
@@ -112,6 +107,12 @@ def redundant_documents(docs: DataFrame, settings: NearDuplicateSettings) -> Dat
     return connected_components(links).toDF("doc_id", "class_id")
 
 
+def _with_leader(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their `key` with another, each with the smallest `doc_id` that has it as `leader`."""
+    summaries = F.min("doc_id").alias("leader"), F.count("*").alias("sharing")
+    return with_group_summary(rows, key, "doc_id", *summaries, having="sharing > 1").drop("sharing")
+
+
 def _buckets(settings: NearDuplicateSettings) -> Column:
     width = 2 * settings.band_size
     return F.array(
@@ -139,7 +140,8 @@ def _undecided_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     sizes = known.groupBy("group", "class_id").count()
     largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
     mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("classes")).where("classes > 1")
-    return known.join(mixed, "group").select(*known.columns, (F.col("class_id") != F.col("largest")).alias("seeks"))
+    undecided = balanced_join(known, mixed, "group", "doc_id")
+    return undecided.select(*known.columns, (F.col("class_id") != F.col("largest")).alias("seeks"))
 
 
 def _tiles(groups: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
