@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationcast.errors import ConfigurationError
 from stationcast.llm.common import storage
@@ -96,39 +97,14 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: VectorSettings = Vec
     `n_links` counts the other vectors linked to it directly. `component_id` is the smallest id that links lead to,
     and the vector with that id is kept.
     """
-    spark, vector = embeddings.sparkSession, F.col("embedding").cast("array<double>")
-    folder = storage.qualified(spark, scratch_folder(spark))
-    usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
-    digest = F.concat_ws(" ", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
-    content = F.when(usable & F.col("vec_id").isNotNull(), digest)
-    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"), content.alias("content"))
+    rows = _with_content(embeddings)
     per_id = rows.dropna(subset="content").dropDuplicates(["content", "vec_id"]).groupBy("content")
     distinct = materialize(
         per_id.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-
-    shards = materialize(
-        map_groups(
-            _in_shards(distinct, settings),
-            "shard",
-            partial(_build, folder, settings),
-            "shard long, size long, peers long",
-        )
-    )
-    found = materialize(
-        map_batches(
-            _searches(shards, settings),
-            partial(_search, folder, settings),
-            "vec_id long, shard long, other long, n_links long",
-        )
-    )
-    components = connected_components(found.select(F.col("vec_id").alias("left"), F.col("other").alias("right")))
-    per_shard = found.dropna(subset="shard").distinct().groupBy("vec_id", "shard")
-    per_shard = per_shard.agg(F.expr("coalesce(max(n_links) FILTER (WHERE other IS NULL), sum(n_links)) AS n_links"))
-    links = per_shard.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
-    results = distinct.drop("vector").join(links, "first", "left").join(
-        components.toDF("first", "component"), "first", "left"
-    )
+    found = _search_all_shards(distinct, settings)
+    components = connected_components(found.selectExpr("vec_id AS left", "other AS right")).toDF("first", "component")
+    results = distinct.drop("vector").join(_link_counts(found), "first", "left").join(components, "first", "left")
 
     component = F.coalesce("component", "first", "vec_id")
     return salted_lookup(rows.drop("vector"), ["content"], "vec_id", results).select(
@@ -165,6 +141,31 @@ def audited_beam(shard: Shard, queries: np.ndarray, settings: VectorSettings) ->
     return None
 
 
+def _with_content(embeddings: DataFrame) -> DataFrame:
+    """`vec_id`, `vector`, and as `content` a 128-bit digest of the vector if it can have links."""
+    vector = F.col("embedding").cast("array<double>")
+    usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+    digest = F.concat_ws(" ", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+    content = F.when(usable & F.col("vec_id").isNotNull(), digest)
+    return embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"), content.alias("content"))
+
+
+def _search_all_shards(distinct: DataFrame, settings: VectorSettings) -> DataFrame:
+    folder = storage.qualified(distinct.sparkSession, scratch_folder(distinct.sparkSession))
+    build, search = partial(_build, folder, settings), partial(_search, folder, settings)
+    shards = materialize(
+        map_groups(_in_shards(distinct, settings), "shard", build, "shard long, size long, peers long")
+    )
+    return materialize(map_batches(_searches(shards, settings), search, from_arrow_schema(_FOUND).toDDL()))
+
+
+def _link_counts(found: DataFrame) -> DataFrame:
+    """Each vector's links: in every shard the exact number if it was scanned, else those that either end found."""
+    count = F.expr("coalesce(max(n_links) FILTER (WHERE other IS NULL), sum(n_links)) AS n_links")
+    per_shard = found.dropna(subset="shard").distinct().groupBy("vec_id", "shard").agg(count)
+    return per_shard.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
+
+
 def _in_shards(distinct: DataFrame, settings: VectorSettings) -> DataFrame:
     """Add `shard`, which holds the vectors' length in its upper half, and `peers`, the shards for that length."""
     sized = distinct.withColumn("length", F.size("vector").cast("long"))

@@ -78,11 +78,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_windows: int =
         map_groups(announced, "bucket", _shared_runs, "anchor long, doc_id long, start int, count int, weight int")
     )
 
-    weights = shared.where("weight > 0").groupBy("anchor").agg(F.sum("weight").alias("weight"))
-    common = weights.where(
-        F.col("weight") > bucket_windows
-    ).orderBy(F.desc("weight"), "anchor").limit(MAX_SPLIT_ANCHORS)
-    split = common.toArrow()["anchor"].to_numpy()
+    split = _common_anchors(shared, bucket_windows)
     buckets = max(least_buckets, _total(shared, F.col("count")) // bucket_windows)
     runs = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
     suspects = probable_matches(texts, shared, ["doc_id"]).join(runs, "doc_id")
@@ -196,7 +192,9 @@ def _settle_repeats(runs: np.ndarray, at: np.ndarray, data: np.ndarray, length:
     return np.concatenate(pieces), np.concatenate(pieces_at)
 
 
-def _runs(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, counts, settled) -> np.ndarray:
+def _runs(
+    anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, settled: np.ndarray | bool
+) -> np.ndarray:
     runs = np.zeros(len(anchors), _RUN)
     runs["anchor"], runs["doc_id"], runs["start"] = anchors.view(np.int64), doc_ids, starts
     runs["count"], runs["settled"] = counts, settled
@@ -233,6 +231,12 @@ def _unpacked(parts: pa.Array, dtype: np.dtype | type) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parts.to_pylist())), dtype)
 
 
+def _common_anchors(shared: DataFrame, bucket_windows: int) -> np.ndarray:
+    weights = shared.where("weight > 0").groupBy("anchor").agg(F.sum("weight").alias("weight"))
+    common = weights.where(F.col("weight") > bucket_windows).orderBy(F.desc("weight"), "anchor")
+    return common.limit(MAX_SPLIT_ANCHORS).toArrow()["anchor"].to_numpy()
+
+
 def _total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 

@@ -31,9 +31,8 @@ class SuffixSorter:
 
         Every suffix must have `length` bytes, and `groups` are numbers below 2**47.
         """
-        buckets = groups.astype(np.int64) << 16 | (
-            self._words[starts] >> 64 - 8 * min(self._length, 2)
-        ).astype(np.int64)
+        first_bytes = self._words[starts] >> 64 - 8 * min(self._length, 2)
+        buckets = groups.astype(np.int64) << 16 | first_bytes.astype(np.int64)
         order = np.argsort(buckets)
         heads, offsets = run_heads(buckets[order]), run_offsets(buckets[order])
         for part in slices(np.diff(offsets), _LOCKSTEP, _LOCKSTEP):

@@ -45,9 +45,8 @@ class Merges:
         self._parts[self._merged] = merges[:, :2]
         self._born = np.full(size, -1)
         self._born[self._merged] = np.arange(len(merges))
-        if len(set(self._merged.tolist())) < len(merges) or (
-            self._born[merges[:, :2]].T >= np.arange(len(merges))
-        ).any():
+        ranks = np.arange(len(merges))
+        if (self._born[self._merged] != ranks).any() or (self._born[merges[:, :2]].T >= ranks).any():
             raise ConfigurationError("Each token must come from one merge, ranked after those of its parts.")
         self._build_trie(merges)
 
@@ -185,9 +184,8 @@ class SpeculativeEncoder:
     def check(model: dict) -> None:
         """Refuse a model that this encoder would not encode as the tokenizers library does."""
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        if model.get("type") != "BPE" or any(
-            map(model.get, unsupported)
-        ) or not _BYTE_OF.keys() <= model["vocab"].keys():
+        is_byte_level = model.get("type") == "BPE" and _BYTE_OF.keys() <= model["vocab"].keys()
+        if not is_byte_level or any(map(model.get, unsupported)):
             raise ConfigurationError(f"The tokenizer must be a byte-level BPE without {', '.join(unsupported)}.")
 
     def __call__(self, strings: pa.Array) -> pa.ListArray:

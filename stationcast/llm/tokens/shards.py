@@ -58,9 +58,8 @@ def write_token_shards(
             ended = list_array(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
-    ordered = id_and_text(docs).repartitionByRange(
-        shuffle_width(spark), "doc_id"
-    ).sortWithinPartitions("doc_id", "text")
+    in_ranges = id_and_text(docs).repartitionByRange(shuffle_width(spark), "doc_id")
+    ordered = in_ranges.sortWithinPartitions("doc_id", "text")
     written = map_partitions(ordered, lambda batches: _write_file(uri, _shards(encoded(batches), shard_tokens)), _INDEX)
     _count_from_first_file(materialize(written)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)

@@ -174,10 +174,8 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
         holders[0] = len(rows)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    holders = np.zeros(len(vocabulary))
-    for term, count in map_batches(
-        id_and_text(docs), tally, "term long, holders long"
-    ).groupBy("term").sum("holders").collect():
+    holders, tallies = np.zeros(len(vocabulary)), map_batches(id_and_text(docs), tally, "term long, holders long")
+    for term, count in tallies.groupBy("term").sum("holders").collect():
         holders[term] = count
     return 1 + np.log((1 + holders[0]) / (1 + holders))
 

@@ -75,9 +75,8 @@ def test_documents_are_drawn_as_their_rates_say(spark):
 )
 def test_with_nothing_to_go_by_every_row_stays_once(spark, texts):
     docs = documents(spark, texts).withColumn("kind", F.lit(None))
-    assert rows_of(
-        mixing.mix_documents(docs.drop("kind"), mixing.fit_domain_model(docs, docs, "kind"))
-    ) == list(enumerate(texts))
+    model = mixing.fit_domain_model(docs, docs, "kind")
+    assert rows_of(mixing.mix_documents(docs.drop("kind"), model)) == list(enumerate(texts))
 
 
 def test_the_sample_mix_flattens_the_shares_of_the_languages(spark, tiny_dir):

@@ -61,9 +61,8 @@ def test_odd_rows_get_defined_verdicts_and_keep_their_columns(spark):
     bad = [*enumerate(ODD_TEXTS), (12, prose(53, 19)), (13, f"{prose(54)} " * 2), (14, prose(55).replace(" ", "$$$ "))]
     docs = with_clashing_columns(documents(spark, good + bad))
     assert_same_rows(quality.keep_good(docs, model), with_clashing_columns(documents(spark, good)))
-    assert rows_of(
-        quality.assess_quality(docs, model).where("NOT kept AND NOT base_failed"), "doc_id", "tier"
-    ) == [(14, "low")]
+    by_model = quality.assess_quality(docs, model).where("NOT kept AND NOT base_failed")
+    assert rows_of(by_model, "doc_id", "tier") == [(14, "low")]
     assert quality.assess_quality(documents(spark, []), model).collect() == []
 
 
