@@ -55,9 +55,8 @@ def catch_up_datasets(store: Store) -> None:
 
 def catch_up_hourly(store: Store) -> None:
     """Recompute the hours whose readings changed in the history."""
-    hourly, seen, newest = store.hourly.tagged(None), store.hourly.head().notes.get(
-        "history"
-    ), store.history.head().number
+    hourly, newest = store.hourly.tagged(None), store.history.head().number
+    seen = hourly.head().notes.get("history")
     if seen == newest:
         return
     if (written := store.history.written_since(seen)) is None:
@@ -69,10 +68,8 @@ def catch_up_hourly(store: Store) -> None:
 
 def catch_up_labelled(store: Store) -> None:
     """Relabel the hours around those that changed in the hourly table, and follow the stations that moved."""
-    seen, newest = store.labelled.head().notes, {
-        "hourly": store.hourly.head().number,
-        "stations": store.stations.head().number,
-    }
+    seen = store.labelled.head().notes
+    newest = {"hourly": store.hourly.head().number, "stations": store.stations.head().number}
     if seen == newest or not newest["hourly"]:
         return
     if (written := store.hourly.written_since(seen.get("hourly", 0) if seen else None)) is None:
@@ -90,9 +87,8 @@ def _relabel(store: Store, states: DataFrame, **seen: int) -> DataFrame:
     replaced = store.stations.written_since(notes.get("stations")) is None
     movers = stations if replaced else stations.where(F.col("moved_in") > notes["stations"])
     moved = fresh.limit(0) if movers.isEmpty() else datasets.moved_rows(labelled.read(), movers)
-    changes = materialize(
-        datasets.labelled_changes(labelled.read(covering_spans(fresh, "hour_timestamp")), fresh, moved)
-    )
+    stored = labelled.read(covering_spans(fresh, "hour_timestamp"))
+    changes = materialize(datasets.labelled_changes(stored, fresh, moved))
     if notes | seen != notes or not changes.isEmpty():
         labelled.upsert(changes, **seen)
     return changes

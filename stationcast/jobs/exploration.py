@@ -22,10 +22,8 @@ def explore(store: Store, periods: Periods) -> DataFrame:
     so they agree with each other even while ingestion goes on.
     """
     labelled = build_labelled(store)
-    tallies = profiles.hour_tally(labelled), profiles.station_tally(
-        labelled, periods.block
-    ), profiles.pair_tally(labelled)
-    steps = {number: partial(materialize, tally) for number, tally in enumerate(tallies)}
+    tallies = profiles.hour_tally, partial(profiles.station_tally, block=periods.block), profiles.pair_tally
+    steps = {tally: partial(materialize, tally(labelled)) for tally in tallies}
     hours, stations, pairs = concurrently(store.spark, steps).values()
     summary = profiles.station_summary(stations)
     builders = {

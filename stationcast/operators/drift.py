@@ -33,15 +33,12 @@ def feature_drift(fitted: DataFrame, requests: DataFrame, features: Sequence[str
         return F.abs(asked_rows / F.col("request_rows") - dev_rows / F.col("dev_rows"))
 
     below, dev_below = F.col("up_to") - F.col("copies"), F.col("dev_up_to") - F.col("dev_copies")
+    gap = F.greatest(distance(F.col("up_to"), F.col("dev_up_to")), distance(below, dev_below))
     outside = (F.col("dev_up_to") == 0) | (dev_below == F.col("dev_rows"))
-    compared = daily.join(dev.where("dev_rows > 0"), _POINT).groupBy(
-        "utc_date", "feature_name", "dev_rows", "request_rows"
-    )
-    days = compared.agg(
+    compared = daily.join(dev.where("dev_rows > 0"), _POINT)
+    days = compared.groupBy("utc_date", "feature_name", "dev_rows", "request_rows").agg(
         _mean("copies").alias("request_mean"),
-        F.max(
-            F.greatest(distance(F.col("up_to"), F.col("dev_up_to")), distance(below, dev_below))
-        ).alias("ks_distance"),
+        F.max(gap).alias("ks_distance"),
         F.sum(F.when(outside, F.col("copies")).otherwise(0)).alias("outside_rows"),
     )
     means = points.where("dev_copies > 0").groupBy("feature_name").agg(_mean("dev_copies").alias("dev_mean"))

@@ -43,7 +43,7 @@ def hourly_state(readings: DataFrame) -> DataFrame:
     return with_hour(readings).groupBy(*HOUR_KEY).agg(*latest_reading(), F.count("*").alias("reading_count"))
 
 
-def united_states(earlier: DataFrame, later: DataFrame, *more: Column) -> DataFrame:
+def merged_states(earlier: DataFrame, later: DataFrame, *more: Column) -> DataFrame:
     """The states that two sets of readings give together, from those of each, with any `more` aggregates."""
     hours = earlier.unionByName(later).groupBy(*HOUR_KEY)
     return hours.agg(*latest_reading(), F.sum("reading_count").alias("reading_count"), *more)
@@ -52,7 +52,7 @@ def united_states(earlier: DataFrame, later: DataFrame, *more: Column) -> DataFr
 def combine_states(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The hours of `fresh`, after adding in the states that earlier readings gave for them."""
     earlier = probable_matches(stored, fresh, HOUR_KEY).withColumn("touched", F.lit(False))
-    combined = united_states(earlier, fresh.withColumn("touched", F.lit(True)), F.bool_or("touched").alias("touched"))
+    combined = merged_states(earlier, fresh.withColumn("touched", F.lit(True)), F.bool_or("touched").alias("touched"))
     return combined.where("touched").drop("touched")
 
 

@@ -58,14 +58,13 @@ def _runs_within_hours(readings: DataFrame) -> DataFrame:
 def _joined_across_hours(runs: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("station_id").orderBy("started_at")
     next_hour_follows = F.lead("hour_timestamp").over(timeline) == add_hours("hour_timestamp", 1)
-    ended = runs.withColumn(
-        "ended_at", F.coalesce("ended_at", F.when(next_hour_follows, F.lead("started_at").over(timeline)))
-    )
-    continues = (F.lag("ended_at").over(timeline) == F.col("started_at")) & (
-        F.lag("shortage").over(timeline) == F.col("shortage")
-    )
-    numbered = ended.withColumn("starts", ~continues.eqNullSafe(True)).withColumn(
-        "spell", F.count_if("starts").over(timeline)
+    next_reading = F.when(next_hour_follows, F.lead("started_at").over(timeline))
+    adjoins = F.lag("ended_at").over(timeline).eqNullSafe(F.col("started_at"))
+    alike = F.lag("shortage").over(timeline).eqNullSafe(F.col("shortage"))
+    numbered = (
+        runs.withColumn("ended_at", F.coalesce("ended_at", next_reading))
+        .withColumn("starts", ~(adjoins & alike))
+        .withColumn("spell", F.count_if("starts").over(timeline))
     )
     spells = numbered.groupBy("station_id", "spell", "shortage").agg(
         F.min("started_at").alias("started_at"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.functions.times import HOUR_SECONDS, hour_start
-from stationcast.operators.hourly import hourly_state, united_states
+from stationcast.operators.hourly import hourly_state, merged_states
 from stationcast.session import cached
 from stationcast.sources.store import Store
 from stationcast.streaming import batches
@@ -34,7 +34,7 @@ def settle_hours(store: Store, readings: DataFrame, delay_hours: int = DELAY_HOU
     """Add a batch to the open hours, and move on those that the clock has passed."""
     is_late = F.unix_seconds(hour_start("observed_at")) <= _settled_until(store)
     store.late_readings.append(readings.where(is_late))
-    store.unsettled_hours.replace(united_states(open_hours(store), hourly_state(readings.where(~is_late))))
+    store.unsettled_hours.replace(merged_states(open_hours(store), hourly_state(readings.where(~is_late))))
     with cached(open_hours(store)) as hours:
         newest = hours.groupBy("station_id").agg(F.unix_seconds(F.max("hour_timestamp")).alias("hour"))
         # This holds one counter for each distinct hour, however many the stations are.

@@ -172,7 +172,7 @@ def test_the_residual_reports_agree_with_numpy(results, data_dir):
     expected = [*rows.abs_residual.describe(), rows.fence[0], rows.is_outlier.sum(), rows.is_outlier.mean()]
     assert boosted.tolist() == pytest.approx(expected, rel=1e-9)
 
-    largest = rows.sort_values(["abs_residual", *HOUR_KEY], ascending=[False, True, True]).head(20)
+    largest = rows[rows.is_outlier].sort_values(["abs_residual", *HOUR_KEY], ascending=[False, True, True]).head(20)
     columns = [*HOUR_KEY, "residual"]
     assert worst.to_pandas().sort_values("error_rank")[columns].values.tolist() == largest[columns].values.tolist()
 

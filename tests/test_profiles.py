@@ -63,9 +63,8 @@ def test_each_count_is_followed_by_others_in_their_shares(spark):
     pairs = profiles.pair_tally(counts)
     assert rows_of(profiles.current_vs_next_counts(pairs)) == [(0, 0, 3, 0.75), (0, 2, 1, 0.25), (2, 2, 1, 1)]
     assert rows_of(profiles.target_correlation(pairs)) == [(5, pytest.approx(3 / 24**0.5))]
-    assert rows_of(
-        profiles.target_histogram(pairs).where("row_count > 0"), "bin_number", "row_count"
-    ) == [(1, 3), (30, 2)]
+    filled = profiles.target_histogram(pairs).where("row_count > 0")
+    assert rows_of(filled, "bin_number", "row_count") == [(1, 3), (30, 2)]
 
 
 def test_a_steady_rise_is_rolled_forward_without_seeing_what_follows(spark, store):
