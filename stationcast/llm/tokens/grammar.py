@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pandas as pd
 
-from stationcast.llm.common.arrays import mix, offsets_of
+from stationcast.llm.common.arrays import mix, offsets_of, run_heads
 
 # A rule takes the room of about three symbols, so it pays from this many uses.
 MIN_USES = 4
@@ -82,7 +82,7 @@ class Grammar:
 
 def _best_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where to replace, the number of the new rule at each place, and the rules' left and right symbols."""
-    pair, distinct = pd.factorize(sequence[:-1] * symbols + sequence[1:], size_hint=len(sequence) // 4)
+    pair, distinct = _numbered(sequence[:-1] * symbols + sequence[1:])
     # Ties are broken at random, so that a long repeat, whose pairs are all equally frequent, shrinks everywhere.
     luck = (mix(distinct.view(np.uint64)) >> 33).view(np.int64)
     priority = (np.bincount(pair) << 32 | luck << 1)[pair]
@@ -97,6 +97,17 @@ def _best_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndar
     return at, (np.cumsum(worthwhile) - 1)[pair[at]], np.array(np.divmod(distinct[worthwhile], symbols))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the distinct keys, and those. Where positions fit beside the keys, a plain sort does."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[::-1]
+    placed = np.sort(keys << bits | np.arange(len(keys)))
+    heads, numbers = run_heads(placed >> bits), np.empty_like(keys)
+    numbers[placed & (1 << bits) - 1] = np.cumsum(heads) - 1
+    return numbers, placed[heads] >> bits
+
+
 def pack(arrays: list[np.ndarray]) -> bytes:
     """Store integers in as few bits as each array's largest needs: whole low bytes in planes, then single bits."""
     parts = []
