@@ -43,7 +43,7 @@ from stationcast.session import materialize
 class NearDuplicateSettings:
     """With the defaults, a pair right at the threshold is missed about once in 15,000 times.
 
-    A block has about `block_docs` documents, or fewer if they have over `block_shingles` shingles.
+    A block has about `block_docs` documents, or fewer if they have over `block_bytes` of text.
     """
 
     shingle_words: int = 5
@@ -51,7 +51,7 @@ class NearDuplicateSettings:
     bands: int = 25
     band_size: int = 5
     block_docs: int = 512
-    block_shingles: int = 1 << 19
+    block_bytes: int = 3 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size, self.block_docs) < 1:
@@ -88,12 +88,12 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 def redundant_documents(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """`doc_id` and `class_id` of the documents that are not the first of their class."""
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
-    schema = "doc_id long, content binary, shingles long, signature binary"
+    schema = "doc_id long, content binary, n_bytes long, signature binary"
     signed = materialize(map_batches(texts, partial(_sign, settings=settings), schema))
     equal = _with_leader(signed.select("doc_id", "content"), "content")
-    distinct = signed.groupBy("content").agg(*(F.min(name).alias(name) for name in ("doc_id", "shingles", "signature")))
+    distinct = signed.groupBy("content").agg(*(F.min(name).alias(name) for name in ("doc_id", "n_bytes", "signature")))
     distinct = materialize(distinct.drop("content"))
-    bands = distinct.select("doc_id", "shingles", F.posexplode(_buckets(settings)).alias("band", "bucket"))
+    bands = distinct.select("doc_id", "n_bytes", F.posexplode(_buckets(settings)).alias("band", "bucket"))
     members = materialize(_with_leader(bands, "bucket"))
 
     def links_in(groups: DataFrame) -> DataFrame:
@@ -122,11 +122,11 @@ def _buckets(settings: NearDuplicateSettings) -> Column:
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     """Groups for `_tiles` in which a leader meets the documents that chose it."""
-    votes = members.where("doc_id != leader").groupBy("doc_id", "shingles", "leader").count()
+    votes = members.where("doc_id != leader").groupBy("doc_id", "n_bytes", "leader").count()
     choice = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("group")
-    followers = votes.groupBy("doc_id", "shingles").agg(choice)
+    followers = votes.groupBy("doc_id", "n_bytes").agg(choice)
     both = followers.selectExpr(
-        "group", "stack(2, doc_id, shingles, false, group, 0L, true) AS (doc_id, shingles, seeks)"
+        "group", "stack(2, doc_id, n_bytes, false, group, 0L, true) AS (doc_id, n_bytes, seeks)"
     )
     return both.distinct().withColumns({"class_id": F.col("doc_id"), "band": F.lit(0)})
 
@@ -135,7 +135,7 @@ def _undecided_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Groups for `_tiles` from the buckets with several classes. Members of the largest need not meet."""
     known = members.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
     known = materialize(
-        known.selectExpr("bucket AS group", "doc_id", "shingles", "band", "coalesce(class_id, doc_id) AS class_id")
+        known.selectExpr("bucket AS group", "doc_id", "n_bytes", "band", "coalesce(class_id, doc_id) AS class_id")
     )
     sizes = known.groupBy("group", "class_id").count()
     largest = F.max_by("class_id", F.struct("count", "class_id")).alias("largest")
@@ -150,9 +150,9 @@ def _tiles(groups: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     Seekers and the rest are hashed into blocks of their own. A tile is a block of seekers with one other block or
     with itself; `side` tells the two blocks apart and is 0 in the latter case.
     """
-    load = F.greatest("shingles", F.lit(math.ceil(settings.block_shingles / settings.block_docs)))
+    load = F.greatest("n_bytes", F.lit(math.ceil(settings.block_bytes / settings.block_docs)))
     counts = (
-        F.ceil(F.sum(F.when(F.col("seeks") == seeks, load).otherwise(0)) / settings.block_shingles).alias(name)
+        F.ceil(F.sum(F.when(F.col("seeks") == seeks, load).otherwise(0)) / settings.block_bytes).alias(name)
         for seeks, name in ((True, "seeking"), (False, "resting"))
     )
     sized = with_group_summary(groups, "group", "doc_id", *counts)
@@ -166,11 +166,12 @@ def _tiles(groups: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 
 def _sign(docs: pa.RecordBatch, settings: NearDuplicateSettings) -> Iterator[pa.RecordBatch]:
-    for rows in slices(lengths_of(docs["text"]), max_rows=256):
+    sizes = lengths_of(docs["text"]).astype(np.int64)
+    for rows in slices(sizes, max_rows=256):
         sets = WeightedSets.of_shingles(docs["text"][rows], settings.shingle_words)
         signatures = binary_rows(dart_signatures(sets, settings.signature_size))
-        columns = [docs["doc_id"][rows], binary_rows(sets.digests()), np.diff(sets.offsets), signatures]
-        yield pa.record_batch(columns, names=["doc_id", "content", "shingles", "signature"])
+        columns = [docs["doc_id"][rows], binary_rows(sets.digests()), sizes[rows], signatures]
+        yield pa.record_batch(columns, names=["doc_id", "content", "n_bytes", "signature"])
 
 
 def _promising(tile: pa.RecordBatch, settings: NearDuplicateSettings) -> Iterator[tuple[int, np.ndarray]]:

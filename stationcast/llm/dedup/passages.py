@@ -145,7 +145,7 @@ def _sort_and_deal(docs: pa.RecordBatch, length: int, buckets: int, split: np.nd
     doc, (anchors, starts, counts) = owners(run_ranges), (field.to_numpy() for field in listed.flatten())
     runs, at = _runs(anchors, docs["doc_id"].to_numpy()[doc], starts, counts, False), offsets[doc] + starts
     fitting = at + counts + length - 1 <= offsets[doc + 1]
-    runs, at = _settle_repeats(runs[fitting], at[fitting], data, length)
+    runs, at = _settle_repeats(runs[fitting], at[fitting], data, length, final=False)
 
     crowded = np.isin(runs["anchor"], split) & ~runs["settled"]
     steps = ranges(0, runs["count"][crowded])
@@ -162,22 +162,27 @@ def _sort_bucket(bucket: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch
     """Step 3. Yields the byte ranges that the repeated windows cover."""
     runs, data = _unpacked(bucket["runs"], _RUN), _unpacked(bucket["text"], np.uint8)
     at = offsets_of(_text_sizes(runs, length))[:-1]
-    judged, _ = _settle_repeats(runs[~runs["settled"]], at[~runs["settled"]], data, length)
+    judged, _ = _settle_repeats(runs[~runs["settled"]], at[~runs["settled"]], data, length, final=True)
     repeats = np.concatenate([runs[runs["settled"]], judged[judged["settled"]]])
     ends = repeats["start"] + repeats["count"] + (length - 1)
     yield pa.record_batch({"doc_id": repeats["doc_id"], "start": repeats["start"], "end": ends})
 
 
-def _settle_repeats(runs: np.ndarray, at: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut `runs`, which begin `at` in `data`, into settled runs of repeats and unsettled runs of first occurrences."""
+def _settle_repeats(
+    runs: np.ndarray, at: np.ndarray, data: np.ndarray, length: int, final: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut `runs`, which begin `at` in `data`, into settled runs of repeats and unsettled runs of the other windows.
+
+    The `final` sort must see each anchor whole. An earlier one may take even a single anchor in portions.
+    """
     sorter, by_anchor = SuffixSorter(data, length), np.argsort(runs["anchor"])
     runs, at = runs[by_anchor], at[by_anchor]
     anchors = run_offsets(runs["anchor"])
     group, places = owners(anchors), pd.factorize(runs["doc_id"], sort=True)[0] << 32 | runs["start"]
-    pieces, pieces_at = [runs[:0]], [at[:0]]
-    for some in slices(np.diff(offsets_of(runs["count"])[anchors]), _SORTED_WINDOWS, _SORTED_WINDOWS):
-        counts = runs["count"][anchors[some.start] : anchors[some.stop]]
-        run, step = anchors[some.start] + owners(offsets_of(counts)), ranges(0, counts)
+    cuts, pieces, pieces_at = anchors if final else np.arange(len(runs) + 1), [runs[:0]], [at[:0]]
+    for some in slices(np.diff(offsets_of(runs["count"])[cuts]), _SORTED_WINDOWS, _SORTED_WINDOWS):
+        counts = runs["count"][cuts[some.start] : cuts[some.stop]]
+        run, step = cuts[some.start] + owners(offsets_of(counts)), ranges(0, counts)
         order, differs = sorter.sort(at[run] + step, group[run])
         sorted_places, firsts = (places[run] + step)[order], np.flatnonzero(differs)
         earliest = np.repeat(np.minimum.reduceat(sorted_places, firsts), np.diff(firsts, append=len(order)))

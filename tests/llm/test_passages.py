@@ -70,7 +70,7 @@ def test_removal_equals_brute_force(spark, length, bucket_windows):
         exact[280:330],
         exact[230:330],
         "a" * 101,
-        "xyz" * 3000,
+        "xyz" * 200_000,
         f"{prose(4, 30_000)} {prose(4, 40)}",
     ]
     by_id = dict(zip(random.Random(1).sample(range(-500, 500), len(texts)), texts))
