@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationcast.errors import ConfigurationError
 from stationcast.llm.common.arrays import GOLDEN, flat_bytes, offsets_of, ranges, row_sums, run_offsets
-from stationcast.llm.common.tasks import SLICE_ROWS, id_and_text, lengths_of, slices
+from stationcast.llm.common.tasks import SLICE_ROWS, id_and_text, lengths_of, release_memory, slices
 from stationcast.llm.common.words import ngram_hashes, word_hashes
 
 MAX_CLASSES = 256
@@ -174,6 +174,12 @@ def fit_classifier(
     classes = tuple(sorted(set(sample["label"].to_pylist())) if classes is None else classes)
     if len(classes) > MAX_CLASSES:
         raise ConfigurationError(f"{len(classes)} classes are more than the {MAX_CLASSES} that a model can hold.")
+    model = _fit_sample(sample, features, classes)
+    release_memory()
+    return model
+
+
+def _fit_sample(sample: pa.Table, features: HashedNgrams, classes: tuple) -> TextClassifier:
     texts, vectors = sample["text"].combine_chunks(), []
     for rows in slices(lengths_of(texts)):
         columns, values, offsets = features(texts[rows])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import typing
 import uuid
 import zipfile
@@ -50,6 +52,13 @@ def prepare(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A process outlives its tasks, and would else keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text column as the operators read it: null is empty, and U+FFFD replaces bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -94,6 +103,7 @@ def apply_to_slices(
         for batch in batches:
             for rows in slices(lengths_of(batch), budget, max_rows):
                 yield kernel(batch[rows])
+            release_memory()
 
     return F.arrow_udf(run, returns)(values)
 
@@ -103,7 +113,12 @@ def map_partitions(
 ) -> DataFrame:
     """The batches that `kernel` yields for the stream of batches in each partition."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernel(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(

@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationcast.llm.common.arrays import flat_lists, list_array
-from stationcast.llm.common.tasks import BATCH_BYTES, apply_to_slices, lengths_of, slices, whole_text
+from stationcast.llm.common.tasks import apply_to_slices, lengths_of, slices, whole_text
 from stationcast.llm.tokens.bpe import Decoder, SpeculativeEncoder
 
 # How many distinct words, with their ids, a Python worker remembers. Each takes some 40 bytes.
 REMEMBERED_WORDS = 1 << 20
 
+# The text that is encoded at once, the new words that are merged at once, and the pieces that a memory may be in.
+_BYTES_AT_ONCE, _WORDS_AT_ONCE, _MAX_CHUNKS = 3 << 20, 1 << 13, 256
+_NO_IDS = pa.array([], pa.list_(pa.int32()))
+
 # From strings to the ids of each.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -34,9 +38,11 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
     """The ids of `text` by speculative BPE. They equal those of the tokenizers library."""
     definition = read_definition(tokenizer_file)
     SpeculativeEncoder.check(json.loads(definition)["model"])
-    return apply_to_slices(
-        whole_text(text), lambda texts: speculative_encoder(definition)(texts), "array<int>", BATCH_BYTES, BATCH_BYTES
-    )
+
+    def encode_slice(texts: pa.Array) -> pa.ListArray:
+        return speculative_encoder(definition)(texts)
+
+    return apply_to_slices(whole_text(text), encode_slice, "array<int>", _BYTES_AT_ONCE, max_rows=_BYTES_AT_ONCE)
 
 
 def decode(ids: Column | str, tokenizer_file: str) -> Column:
@@ -84,23 +90,30 @@ class WordMemory:
 
     def __init__(self, encode_words: Encoder, capacity: int = REMEMBERED_WORDS) -> None:
         self._encode_words, self._capacity = encode_words, capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": _NO_IDS})
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, word_offsets = flat_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes, fresh = coded.indices.to_numpy()[len(self._words) :], coded.dictionary[len(self._words) :]
-        known = pa.concat_arrays([self._ids, *(self._encode_words(fresh[rows]) for rows in self._portions(fresh))])
-        ids, offsets = flat_lists(known.take(codes))
-        # Words are in the order in which they were first met, so the frequent ones stay.
-        kept = len(known) if len(known) <= self._capacity else self._capacity * 3 // 4
-        self._words, self._ids = coded.dictionary[:kept], known[:kept]
+        words = words.dictionary_encode()
+        ids, offsets = flat_lists(self._look_up(words.dictionary).take(words.indices))
         return list_array(ids, offsets[word_offsets])
 
-    @staticmethod
-    def _portions(words: pa.Array) -> list[slice]:
-        return list(slices(lengths_of(words), max_rows=1 << 14))
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        # Hashing the few words that are asked for takes far less memory than hashing all that are known.
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(distinct)), met)
+        found = [*self._known["ids"].filter(places.is_valid()).chunks, self._learn(distinct.take(unmet))]
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate([met, unmet])))
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        portions = slices(lengths_of(words), max_rows=_WORDS_AT_ONCE)
+        ids = pa.concat_arrays([_NO_IDS, *(self._encode_words(words[rows]) for rows in portions)])
+        known = pa.concat_tables([self._known, pa.table({"word": words, "ids": ids})])
+        # Words are in the order in which they were first met, so the frequent ones stay.
+        known = known if len(known) <= self._capacity else known[: self._capacity * 3 // 4]
+        self._known = known if known["word"].num_chunks <= _MAX_CHUNKS else known.combine_chunks()
+        return ids
 
 
 @lru_cache(maxsize=1)
