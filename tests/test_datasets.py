@@ -156,7 +156,7 @@ def test_a_refresh_without_moves_reads_only_the_touched_days(spark, store, monke
 
 
 def test_splits_are_written_apart_and_empty_ones_are_reported(store, history, stations):
-    import_tables(store, stations, history)
+    import_tables(store, stations, history.join(stations, "station_id", "semi"))
     summary = dataset_jobs.write_splits(store, Periods(at(0), at(10), at(15), at(24)))
 
     assert rows_of(summary.where("dataset = 'training'").drop("dataset")) == [
@@ -171,7 +171,7 @@ def test_splits_are_written_apart_and_empty_ones_are_reported(store, history, st
 
 
 def test_each_block_keeps_its_own_training_dataset(store, history, stations):
-    import_tables(store, stations, history)
+    import_tables(store, stations, history.join(stations, "station_id", "semi"))
     whole, short = Periods(start=at(0), end=at(24)), Periods(start=at(0), end=at(12))
     dataset_jobs.build_training(store, whole)
     dataset_jobs.build_training(store, short)
