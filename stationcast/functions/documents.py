@@ -18,7 +18,7 @@ _HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _UP_TO_LONE_HALF = rf"\G((?:[^\\]++|{_HIGH}{_LOW}|(?!{_HIGH}|{_LOW})\\.)*+)(?:{_HIGH}|{_LOW})"
 
 # A number that a variant may not give back as it was written, such as 8.0, -0, 1e999 or one of forty digits.
-_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++\.\d*0(?!\d)|-?\d[\d.]*+[eE]|-?[\d.]{19})"
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?=[\d.eE+-]++\s*+[,}\]])(?:-0|-?\d++\.\d*0(?!\d)|-?\d[\d.]*+[eE]|-?[\d.]{19})"
 # Text, taken string by string, up to and with a number.
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
