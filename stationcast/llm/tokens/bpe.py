@@ -27,7 +27,7 @@ _NEVER = np.iinfo(np.int32).max
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and on, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
+BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
 
@@ -170,8 +170,8 @@ class SpeculativeEncoder:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self.merges = Merges(np.array(merges, np.int64).reshape(-1, 3), max(vocabulary.values()) + 1)
-        self._symbols = np.zeros((2, max(map(ord, _BYTE_OF)) + 1), np.int64)
-        for letter in _BYTE_OF:
+        self._symbols = np.zeros((2, max(map(ord, BYTE_OF)) + 1), np.int64)
+        for letter in BYTE_OF:
             self._symbols[:, ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
         tokenizer = Tokenizer.from_str(definition)
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -184,7 +184,7 @@ class SpeculativeEncoder:
     def check(model: dict) -> None:
         """Refuse a model that this encoder would not encode as the tokenizers library does."""
         unsupported = ("dropout", "continuing_subword_prefix", "ignore_merges")
-        is_byte_level = model.get("type") == "BPE" and _BYTE_OF.keys() <= model["vocab"].keys()
+        is_byte_level = model.get("type") == "BPE" and BYTE_OF.keys() <= model["vocab"].keys()
         if not is_byte_level or any(map(model.get, unsupported)):
             raise ConfigurationError(f"The tokenizer must be a byte-level BPE without {', '.join(unsupported)}.")
 
@@ -200,7 +200,7 @@ class SpeculativeEncoder:
                     codes += [code_of.setdefault(word, len(code_of)) for word, _ in self._split(self._normalize(part))]
             offsets.append(len(codes))
         added = pa.array([[token] for token in self._added.values()], pa.list_(pa.int32()))
-        known = pa.concat_arrays([added, self._encode_words(list(code_of)[len(added) :])])
+        known = pa.concat_arrays([added, self.encode_pieces(list(code_of)[len(added) :])])
         ids, word_offsets = flat_lists(known.take(np.array(codes, np.int64)))
         return list_array(ids, word_offsets[offsets])
 
@@ -212,8 +212,9 @@ class SpeculativeEncoder:
         symbols[offsets[1:] - 1] = self._symbols[1][letters[offsets[1:] - 1]]
         return symbols, owners(offsets)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        tokens, word = self.merges.encode(*self.symbols_of(words))
+    def encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        """The ids of words that are already normalized, split and in byte-level spelling."""
+        tokens, word = self.merges.encode(*self.symbols_of(pieces))
         return list_array(tokens.astype(np.int32), run_offsets(word))
 
 
@@ -226,7 +227,7 @@ class Decoder:
         if self._to_bytes and settings["decoder"]["type"] != "ByteLevel":
             raise ConfigurationError(f"A {settings['decoder']['type']} decoder is not supported.")
         spelled = {
-            token: bytes(map(_BYTE_OF.get, text)) if self._to_bytes else text.encode()
+            token: bytes(map(BYTE_OF.get, text)) if self._to_bytes else text.encode()
             for text, token in settings["model"]["vocab"].items()
         } | {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         self._spellings = pa.array([*map(spelled.get, range(max(spelled) + 1)), None], pa.binary())

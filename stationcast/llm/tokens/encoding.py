@@ -8,7 +8,6 @@ shuffled, and the tokenizer's file needs to exist only where the job is submitte
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,6 +21,7 @@ from tokenizers import Tokenizer
 from stationcast.llm.common.arrays import flat_lists, list_array
 from stationcast.llm.common.tasks import apply_to_slices, lengths_of, slices, whole_text
 from stationcast.llm.tokens.bpe import Decoder, SpeculativeEncoder
+from stationcast.llm.tokens.plain_words import Encoder, with_shortcut
 
 # How many distinct words, with their ids, a Python worker remembers. Each takes some 40 bytes.
 REMEMBERED_WORDS = 1 << 20
@@ -30,9 +30,6 @@ REMEMBERED_WORDS = 1 << 20
 _BYTES_AT_ONCE, _WORDS_AT_ONCE, _MAX_CHUNKS = 3 << 20, 1 << 13, 256
 _NO_IDS = pa.array([], pa.list_(pa.int32()))
 
-# From strings to the ids of each.
-Encoder = Callable[[pa.Array], pa.ListArray]
-
 
 def encode(text: Column | str, tokenizer_file: str) -> Column:
     """The ids of `text` by speculative BPE. They equal those of the tokenizers library."""
@@ -59,8 +56,10 @@ def read_definition(tokenizer_file: str) -> str:
 
 @lru_cache(maxsize=1)
 def speculative_encoder(definition: str) -> Encoder:
-    encoder = SpeculativeEncoder(definition)
-    return WordMemory(encoder) if _encodes_words_alone(_library_tokenizer(definition)) else encoder
+    encoder, tokenizer = SpeculativeEncoder(definition), _library_tokenizer(definition)
+    if not _encodes_words_alone(tokenizer):
+        return encoder
+    return WordMemory(with_shortcut(tokenizer, encoder, encoder.encode_pieces))
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +81,15 @@ def library_encoder(definition: str) -> Encoder:
         ids = np.array(ids_of("\n".join(["", *words.to_pylist(), ""])), np.int32)
         return list_array(ids[ids != parting], np.flatnonzero(ids == parting) - np.arange(len(words) + 1))
 
-    return WordMemory(encode_words)
+    model_alone, suffix = Tokenizer(tokenizer.model), tokenizer.model.end_of_word_suffix
+    final_ids = np.array([number for token, number in model_alone.get_vocab().items() if token.endswith(suffix)])
+
+    def encode_pieces(pieces: list[str]) -> pa.ListArray:
+        encoded = model_alone.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded[0].ids, np.int32)
+        return list_array(ids, np.append(0, np.flatnonzero(np.isin(ids, final_ids, kind="table")) + 1))
+
+    return WordMemory(with_shortcut(tokenizer, encode_words, encode_pieces))
 
 
 class WordMemory:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pandas as pd
 
-from stationcast.llm.common.arrays import mix, offsets_of, run_heads
+from stationcast.llm.common.arrays import mix, offsets_of, ranges
 
 # A rule takes the room of about three symbols, so it pays from this many uses.
 MIN_USES = 4
@@ -67,9 +67,8 @@ class Grammar:
         at = offsets_of(lengths[symbols])[:-1] + (self.marks[first] - start)
         while len(symbols):
             wanted = (at < len(ids)) & (at + lengths[symbols] > 0)
-            leaves, inner = np.flatnonzero(wanted & (symbols < terminals)), np.flatnonzero(
-                wanted & (symbols >= terminals)
-            )
+            leaves = np.flatnonzero(wanted & (symbols < terminals))
+            inner = np.flatnonzero(wanted & (symbols >= terminals))
             ids[at[leaves]] = self.alphabet[symbols[leaves]]
             rule, at = symbols[inner] - terminals, at[inner]
             symbols = np.concatenate([self.left[rule], self.right[rule]])
@@ -82,30 +81,41 @@ class Grammar:
 
 def _best_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where to replace, the number of the new rule at each place, and the rules' left and right symbols."""
-    pair, distinct = _numbered(sequence[:-1] * symbols + sequence[1:])
-    # Ties are broken at random, so that a long repeat, whose pairs are all equally frequent, shrinks everywhere.
-    luck = (mix(distinct.view(np.uint64)) >> 33).view(np.int64)
-    priority = (np.bincount(pair) << 32 | luck << 1)[pair]
+    rank, frequent = _frequency_ranks(sequence[:-1] * symbols + sequence[1:])
     # In a run of one symbol all pairs are equal, and every second one gives way.
+    priority = rank << 1
     priority[::2] |= 1
-    best = np.ones(len(pair), bool)
+    best = np.ones(len(rank), bool)
     best[1:] = priority[1:] > priority[:-1]
     best[:-1] &= ~best[1:]
-    at = np.flatnonzero(best)
-    worthwhile = np.bincount(pair[at], minlength=len(distinct)) >= MIN_USES
-    at = at[worthwhile[pair[at]]]
-    return at, (np.cumsum(worthwhile) - 1)[pair[at]], np.array(np.divmod(distinct[worthwhile], symbols))
+    at = np.flatnonzero(best & (rank >= 0))
+    worthwhile = np.bincount(rank[at], minlength=len(frequent)) >= MIN_USES
+    at = at[worthwhile[rank[at]]]
+    return at, (np.cumsum(worthwhile) - 1)[rank[at]], np.array(np.divmod(frequent[worthwhile], symbols))
+
+
+def _frequency_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's rank among those that occur `MIN_USES` times, or -1; and those keys, from the rarest on."""
+    order, ordered = _sort(keys)
+    edges = np.flatnonzero(np.diff(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES], prepend=False, append=False))
+    starts, counts = edges[::2], edges[1::2] - edges[::2] + (MIN_USES - 1)
+    # Ties are broken at random, so that a long repeat, whose pairs are all equally frequent, shrinks everywhere.
+    by_count = np.argsort(counts << 32 | (mix(ordered[starts].view(np.uint64)) >> 33).view(np.int64))
+    starts, counts = starts[by_count], counts[by_count]
+    ranks = np.full(len(keys), -1, np.int32)
+    ranks[order[ranges(starts, counts)]] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
+    return ranks, ordered[starts]
 
 
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's place among the distinct keys, and those. Where positions fit beside the keys, a plain sort does."""
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of `keys`, and the keys in it. Where positions fit beside the keys, a plain sort does."""
     bits = len(keys).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
-        return np.unique(keys, return_inverse=True)[::-1]
-    placed = np.sort(keys << bits | np.arange(len(keys)))
-    heads, numbers = run_heads(placed >> bits), np.empty_like(keys)
-    numbers[placed & (1 << bits) - 1] = np.cumsum(heads) - 1
-    return numbers, placed[heads] >> bits
+        return (order := np.argsort(keys)), keys[order]
+    placed = keys << bits
+    placed |= np.arange(len(keys))
+    placed.sort()
+    return placed & (1 << bits) - 1, placed >> bits
 
 
 def pack(arrays: list[np.ndarray]) -> bytes:

@@ -14,6 +14,7 @@ from stationcast.errors import ConfigurationError
 from stationcast.llm import queries
 from stationcast.llm.tokens import encoding
 from stationcast.llm.tokens.bpe import SpeculativeEncoder
+from stationcast.llm.tokens.plain_words import splits_plainly
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, physical_plan, rows_of
 
@@ -42,6 +43,27 @@ def test_any_text_is_encoded_as_the_library_does(encoder, tokenizer, texts):
     assert encoding.WordMemory(encoder)(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.fixture(scope="module")
+def encoders_with_shortcut():
+    definition = encoding.read_definition(queries.tokenizer_file())
+    return encoding.speculative_encoder(definition), encoding.library_encoder(definition)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text("aeSTßÀÞÿ×÷ªµİ\N{COMBINING ACUTE ACCENT}.,;:!?'1  \n", max_size=30), max_size=6))
+def test_the_shortcut_for_plain_words_changes_no_id(encoders_with_shortcut, tokenizer, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for encode in encoders_with_shortcut:
+        assert encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_the_shortcut_is_only_taken_for_a_tokenizer_that_agrees_with_it():
+    usual, cased, extended = (Tokenizer.from_file(queries.tokenizer_file()) for _ in range(3))
+    cased.normalizer = None
+    extended.add_tokens(["bikeshare"])
+    assert [splits_plainly(each) for each in (usual, cased, extended)] == [True, False, False]
+
+
 def test_the_pair_test_accepts_exactly_the_proposals_that_are_right(encoder):
     words = sorted({*prose(3, 3000, "th e an d ing re a aa s".split()).split(), "the", "station"})
     symbols = encoder.symbols_of(words)
