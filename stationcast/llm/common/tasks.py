@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import ctypes
 import io
-import sys
 import typing
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 import stationcast
 from stationcast.llm.common import storage
 from stationcast.llm.common.arrays import offsets_of, run_offsets
+from stationcast.llm.common.memory import release_memory, releasing_memory
 from stationcast.session import scratch_folder
 from stationcast.sources import files
 
@@ -52,13 +52,6 @@ def prepare(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. A process outlives its tasks, and would else keep their peak for good."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
-
-
 def whole_text(text: Column | str = "text") -> Column:
     """A text column as the operators read it: null is empty, and U+FFFD replaces bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -109,23 +102,29 @@ def apply_to_slices(
 
 
 def map_partitions(
-    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+    memory: Callable[[], AbstractContextManager] = releasing_memory,
 ) -> DataFrame:
     """The batches that `kernel` yields for the stream of batches in each partition."""
     prepare(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from kernel(batches)
-        release_memory()
+        with memory():
+            yield from kernel(batches)
 
     return rows.mapInArrow(run, schema)
 
 
 def map_batches(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    memory: Callable[[], AbstractContextManager] = releasing_memory,
 ) -> DataFrame:
     """The batches that `kernel` yields for each batch."""
-    return map_partitions(rows, lambda batches: (made for batch in batches for made in kernel(batch)), schema)
+    return map_partitions(rows, lambda batches: (made for batch in batches for made in kernel(batch)), schema, memory)
 
 
 def map_groups(

@@ -8,6 +8,7 @@ shuffled, and the tokenizer's file needs to exist only where the job is submitte
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 from pathlib import Path
 
@@ -65,6 +66,8 @@ def speculative_encoder(definition: str) -> Encoder:
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> Encoder:
     """An encoder that leaves all merging to the tokenizers library."""
+    # A task has one core. The library's own threads would each grow a heap and gain nothing.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = _library_tokenizer(definition)
 
     def ids_of(text: str) -> list[int]:

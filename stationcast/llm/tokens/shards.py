@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.common import storage
 from stationcast.llm.common.arrays import flat_lists, list_array, offsets_of
+from stationcast.llm.common.memory import reusing_memory
 from stationcast.llm.common.tasks import id_and_text, lengths_of, map_batches, map_partitions, shuffle_width, slices
 from stationcast.llm.tokens.encoding import library_encoder, read_definition
 from stationcast.llm.tokens.grammar import Grammar, pack, unpack
@@ -58,9 +59,12 @@ def write_token_shards(
             ended = list_array(np.insert(ids.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_file(uri, _shards(encoded(batches), shard_tokens))
+
     in_ranges = id_and_text(docs).repartitionByRange(shuffle_width(spark), "doc_id")
     ordered = in_ranges.sortWithinPartitions("doc_id", "text")
-    written = map_partitions(ordered, lambda batches: _write_file(uri, _shards(encoded(batches), shard_tokens)), _INDEX)
+    written = map_partitions(ordered, write, _INDEX, reusing_memory)
     _count_from_first_file(materialize(written)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -88,7 +92,8 @@ def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -
             yield pa.record_batch({"doc_id": doc_ids} | columns | wanted)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", token_ids array<int>" if with_ids else "")
-    return map_batches(read_index(spark, folder).repartition(shuffle_width(spark), "start"), read, schema)
+    index = read_index(spark, folder).repartition(shuffle_width(spark), "start")
+    return map_batches(index, read, schema, reusing_memory)
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
