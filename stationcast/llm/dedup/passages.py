@@ -10,7 +10,8 @@ Shuffling every suffix would move the corpus a hundred times, so the suffix arra
 2. The task that holds a document sorts the suffixes of the other runs, and settles the repeats that it can see.
 3. The text of the remaining runs is dealt into buckets by anchor, where the suffixes are sorted again.
 
-Hashes only route suffixes. Whether two windows are equal is always decided by sorting their bytes.
+Hashes only route suffixes. Whether two windows are equal is always decided by sorting bytes: their own, or those of
+the first and last windows of their runs, which cover them.
 
 A null text is empty. A row without an id is left alone and counts for nothing. Rows that share an id are one
 document: they do not repeat each other at the same position, and all lose the same byte ranges.
@@ -42,7 +43,7 @@ from stationcast.llm.common.arrays import (
 )
 from stationcast.llm.common.joins import with_decisions
 from stationcast.llm.common.tasks import lengths_of, map_batches, map_groups, shuffle_width, slices
-from stationcast.llm.dedup.anchors import anchored_runs, window_hashes
+from stationcast.llm.dedup.anchors import MAX_RUN, anchored_runs, window_hashes
 from stationcast.llm.dedup.suffix_sort import SuffixSorter
 from stationcast.operators.scaling import probable_matches
 from stationcast.session import materialize
@@ -173,21 +174,25 @@ def _settle_repeats(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Cut `runs`, which begin `at` in `data`, into settled runs of repeats and unsettled runs of the other windows.
 
-    The `final` sort must see each anchor whole. An earlier one may take even a single anchor in portions.
+    The `final` sort must see each anchor whole. An earlier one only saves shuffling, so it may take even a single
+    anchor in portions, and passes over the short runs that are alone with theirs.
     """
     sorter, by_anchor = SuffixSorter(data, length), np.argsort(runs["anchor"])
     runs, at = runs[by_anchor], at[by_anchor]
+    places = pd.factorize(runs["doc_id"], sort=True)[0] << 32 | runs["start"]
+    runs["settled"][_copied_runs(runs, at, places, sorter, length)] = True
+    pending = ~runs["settled"]
+    if not final:
+        pending[pending] = is_repeated(runs["anchor"][pending]) | (runs["count"][pending] > length)
+    pieces, pieces_at = [runs[~pending]], [at[~pending]]
+    runs, at, places = runs[pending], at[pending], places[pending]
+
     anchors = run_offsets(runs["anchor"])
-    group, places = owners(anchors), pd.factorize(runs["doc_id"], sort=True)[0] << 32 | runs["start"]
-    cuts, pieces, pieces_at = anchors if final else np.arange(len(runs) + 1), [runs[:0]], [at[:0]]
+    group, cuts = owners(anchors), anchors if final else np.arange(len(runs) + 1)
     for some in slices(np.diff(offsets_of(runs["count"])[cuts]), _SORTED_WINDOWS, _SORTED_WINDOWS):
         counts = runs["count"][cuts[some.start] : cuts[some.stop]]
         run, step = cuts[some.start] + owners(offsets_of(counts)), ranges(0, counts)
-        order, differs = sorter.sort(at[run] + step, group[run])
-        sorted_places, firsts = (places[run] + step)[order], np.flatnonzero(differs)
-        earliest = np.repeat(np.minimum.reduceat(sorted_places, firsts), np.diff(firsts, append=len(order)))
-        repeats = np.empty(len(order), bool)
-        repeats[order] = sorted_places > earliest
+        repeats = _follows_an_equal(places[run] + step, *sorter.sort(at[run] + step, group[run]))
         bounds = run_offsets(run, repeats)
         whole, skipped = runs[run[bounds[:-1]]], step[bounds[:-1]]
         pieces.append(
@@ -197,6 +202,29 @@ def _settle_repeats(
     return np.concatenate(pieces), np.concatenate(pieces_at)
 
 
+def _copied_runs(runs: np.ndarray, at: np.ndarray, places: np.ndarray, sorter: SuffixSorter, length: int) -> np.ndarray:
+    """The numbers of the `runs`, given in the order of their anchors, that equal an earlier run as a whole.
+
+    The first and the last window of a short run cover all its bytes, so sorting those two settles all between them.
+    """
+    short = np.flatnonzero((runs["count"] > 2) & (runs["count"] <= length + 1))
+    counts = runs["count"][short]
+    equals = owners(run_offsets(runs["anchor"][short])) * (MAX_RUN + 1) + counts
+    for step in (0, counts - 1):
+        order, differs = sorter.sort(at[short] + step, equals)
+        equals[order] = np.cumsum(differs)
+    return short[_follows_an_equal(places[short], order, differs)]
+
+
+def _follows_an_equal(places: np.ndarray, order: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted suffixes has an equal one at an earlier place."""
+    sorted_places, firsts = places[order], np.flatnonzero(differs)
+    earliest = np.repeat(np.minimum.reduceat(sorted_places, firsts), np.diff(firsts, append=len(order)))
+    follows = np.empty(len(order), bool)
+    follows[order] = sorted_places > earliest
+    return follows
+
+
 def _runs(
     anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, settled: np.ndarray | bool
 ) -> np.ndarray:

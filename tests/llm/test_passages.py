@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast.llm import queries
 from stationcast.llm.common.arrays import flat_bytes, ranges
 from stationcast.llm.dedup.anchors import anchored_runs
-from stationcast.llm.dedup.passages import remove_repeated_bytes, remove_repeated_passages
+from stationcast.llm.dedup.passages import _runs, _settle_repeats, remove_repeated_bytes, remove_repeated_passages
 from stationcast.llm.dedup.suffix_sort import SuffixSorter
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, removed_bytes, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -98,3 +98,19 @@ def test_the_sample_documents_equal_brute_force(spark, tiny_dir):
     texts = dict(rows_of(queries.read_table(spark, tiny_dir, "documents"), "doc_id", "text"))
     expected = [(*figures, hashlib.sha256(kept).hexdigest()) for *figures, kept in by_brute_force(texts, 100)]
     assert rows_of(queries.repeated_passages(spark, tiny_dir)) == expected
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(REPETITIVE | st.text("abc", max_size=120), min_size=1, max_size=3), st.integers(1, 40), st.randoms())
+def test_settling_whole_runs_finds_the_windows_that_brute_force_does(originals, length, chance):
+    altered = [text[: (at := chance.randint(0, len(text)))] + "x" + text[at + 1 :] for text in originals]
+    data, offsets = flat_bytes(pa.array([*originals, *altered, *originals]))
+    anchors, at, counts, _ = anchored_runs(data, offsets, length)
+    doc = np.searchsorted(offsets, at, "right") - 1
+    windows, first = ranges(at, counts).tolist(), {}
+    repeats = {start for start in windows if first.setdefault(data[start : start + length].tobytes(), start) < start}
+    for final in (False, True):
+        runs, starts = _settle_repeats(_runs(anchors, doc, at - offsets[doc], counts, False), at, data, length, final)
+        settled = set(ranges(starts[runs["settled"]], runs["count"][runs["settled"]]).tolist())
+        assert sorted(ranges(starts, runs["count"])) == windows
+        assert settled == repeats if final else settled <= repeats
