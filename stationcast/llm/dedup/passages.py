@@ -56,7 +56,7 @@ BUCKET_WINDOWS = 1 << 20
 MAX_SPLIT_ANCHORS = 1 << 20
 
 # The text whose anchors one bucket of step 1 compares, the text hashed at once, and the suffixes sorted at once.
-_ANNOUNCED_BYTES, _HASHED_BYTES, _SORTED_WINDOWS = 16 << 20, 1 << 16, 1 << 19
+_ANNOUNCED_BYTES, _HASHED_BYTES, _SORTED_WINDOWS = 16 << 20, 1 << 16, 1 << 17
 
 # A run: `count` windows from byte `start` of a document. A `settled` run needs no comparison in its bucket, since
 # its anchor (step 1) or each of its windows (step 3) is known to repeat. `weight` counts windows under its anchor.
