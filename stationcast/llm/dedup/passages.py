@@ -76,7 +76,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_windows: int =
     buckets = max(least_buckets, _total(texts, F.length("text")) // _ANNOUNCED_BYTES)
     announced = map_batches(texts, partial(_announce, length=length, buckets=buckets), _PACKED)
     shared = materialize(
-        map_groups(announced, "bucket", _shared_runs, "anchor long, doc_id long, start int, count int, weight int")
+        map_groups(announced, "bucket", _shared_runs, "anchor long, doc_id long, start int, count int, windows long")
     )
 
     split = _common_anchors(shared, bucket_windows)
@@ -134,9 +134,14 @@ def _announce(docs: pa.RecordBatch, length: int, buckets: int) -> Iterator[pa.Re
 
 
 def _shared_runs(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    runs = _unpacked(bucket["runs"], _RUN)
+    """The runs whose anchor repeats. All weights of an anchor meet in its own bucket, where one run gets their sum."""
+    runs = _unpacked_runs(bucket)
     runs = runs[runs["settled"] | is_repeated(runs["anchor"].copy())]
-    yield pa.record_batch({name: runs[name] for name in ("anchor", "doc_id", "start", "count", "weight")})
+    weighted, windows = np.flatnonzero(runs["weight"]), np.zeros(len(runs), np.int64)
+    _, firsts, anchor = np.unique(runs["anchor"][weighted], True, True)
+    windows[weighted[firsts]] = np.bincount(anchor, runs["weight"][weighted])
+    columns = {name: runs[name] for name in ("anchor", "doc_id", "start", "count")}
+    yield pa.record_batch(columns | {"windows": windows})
 
 
 def _sort_and_deal(docs: pa.RecordBatch, length: int, buckets: int, split: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -161,7 +166,7 @@ def _sort_and_deal(docs: pa.RecordBatch, length: int, buckets: int, split: np.nd
 
 def _sort_bucket(bucket: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Step 3. Yields the byte ranges that the repeated windows cover."""
-    runs, data = _unpacked(bucket["runs"], _RUN), _unpacked(bucket["text"], np.uint8)
+    runs, data = _unpacked_runs(bucket), np.frombuffer(b"".join(_decompressed(bucket["text"])), np.uint8)
     at = offsets_of(_text_sizes(runs, length))[:-1]
     judged, _ = _settle_repeats(runs[~runs["settled"]], at[~runs["settled"]], data, length, final=True)
     repeats = np.concatenate([runs[runs["settled"]], judged[judged["settled"]]])
@@ -246,28 +251,34 @@ def _text_sizes(runs: np.ndarray, length: int) -> np.ndarray:
 def _packed(buckets: np.ndarray, runs: np.ndarray, text: tuple[np.ndarray, ...] | None = None) -> pa.RecordBatch:
     """One row for each bucket, with its runs and their text (data, starts, sizes) compressed.
 
-    A Spark row for each run would cost more than the run itself.
+    A Spark row for each run would cost more than the run itself. Runs are laid out byte by byte, all first bytes
+    before all second ones, since the high bytes of their fields hardly differ.
     """
     compress, order = zstandard.ZstdCompressor(level=1).compress, np.argsort(buckets, kind="stable")
     groups = [order[start:stop] for start, stop in pairwise(run_offsets(buckets[order]))]
+    run_bytes = runs.view(np.uint8).reshape(-1, _RUN.itemsize)
     texts = (text[0][ranges(text[1][rows], text[2][rows])].tobytes() if text else b"" for rows in groups)
     return pa.record_batch(
         {
             "bucket": pa.array([buckets[rows[0]] for rows in groups], pa.int64()),
-            "runs": pa.array([compress(runs.take(rows).tobytes()) for rows in groups], pa.binary()),
+            "runs": pa.array([compress(run_bytes.take(rows, axis=0).T.ravel()) for rows in groups], pa.binary()),
             "text": pa.array(map(compress, texts), pa.binary()),
         }
     )
 
 
-def _unpacked(parts: pa.Array, dtype: np.dtype | type) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parts.to_pylist())), dtype)
+def _unpacked_runs(bucket: pa.RecordBatch) -> np.ndarray:
+    planes = [np.frombuffer(part, np.uint8).reshape(_RUN.itemsize, -1) for part in _decompressed(bucket["runs"])]
+    return np.hstack(planes).T.ravel().view(_RUN)
+
+
+def _decompressed(parts: pa.Array) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, parts.to_pylist())
 
 
 def _common_anchors(shared: DataFrame, bucket_windows: int) -> np.ndarray:
-    weights = shared.where("weight > 0").groupBy("anchor").agg(F.sum("weight").alias("weight"))
-    common = weights.where(F.col("weight") > bucket_windows).orderBy(F.desc("weight"), "anchor")
-    return common.limit(MAX_SPLIT_ANCHORS).toArrow()["anchor"].to_numpy()
+    common = shared.where(F.col("windows") > bucket_windows).orderBy(F.desc("windows"), "anchor")
+    return common.select("anchor").limit(MAX_SPLIT_ANCHORS).toArrow()["anchor"].to_numpy()
 
 
 def _total(rows: DataFrame, amount: Column) -> int:

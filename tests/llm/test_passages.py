@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 from stationcast.llm import queries
 from stationcast.llm.common.arrays import flat_bytes, ranges
 from stationcast.llm.dedup.anchors import anchored_runs
-from stationcast.llm.dedup.passages import _runs, _settle_repeats, remove_repeated_bytes, remove_repeated_passages
+from stationcast.llm.dedup.passages import (
+    _announce,
+    _runs,
+    _settle_repeats,
+    _shared_runs,
+    remove_repeated_bytes,
+    remove_repeated_passages,
+)
 from stationcast.llm.dedup.suffix_sort import SuffixSorter
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, removed_bytes, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -114,3 +122,16 @@ def test_settling_whole_runs_finds_the_windows_that_brute_force_does(originals,
         settled = set(ranges(starts[runs["settled"]], runs["count"][runs["settled"]]).tolist())
         assert sorted(ranges(starts, runs["count"])) == windows
         assert settled == repeats if final else settled <= repeats
+
+
+def test_the_windows_of_a_shared_anchor_are_counted_once_over_all_batches():
+    texts = [f"{prose(seed, 30)} {prose(1, 60)}".encode() for seed in range(10, 40)]
+    docs = pa.record_batch({"doc_id": [-(2**63), *range(28), 2**63 - 1], "text": texts})
+    announced = pa.concat_batches([rows for at in (0, 10, 20) for rows in _announce(docs[at : at + 10], 100, 4)])
+    buckets = (announced.filter(announced["bucket"].to_numpy() == bucket) for bucket in range(4))
+    shared = pa.concat_batches([rows for bucket in buckets for rows in _shared_runs(bucket)]).to_pylist()
+    expected = Counter()
+    for run in shared:
+        expected[run["anchor"]] += run["count"]
+    assert sorted((run["anchor"], run["windows"]) for run in shared if run["windows"]) == sorted(expected.items())
+    assert {run["doc_id"] for run in shared} == set(docs["doc_id"].to_pylist())
