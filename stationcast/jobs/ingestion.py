@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from stationcast.config import Span, as_utc
 from stationcast.functions.times import utc_date
 from stationcast.operators import merging, records, snapshots
 from stationcast.operators.scaling import balanced_join, covering_spans
-from stationcast.session import cached
+from stationcast.session import cached, meanwhile
 from stationcast.sources.schemas import READINGS, STATIONS
 from stationcast.sources.store import Store
 
@@ -54,10 +56,11 @@ def store_arrivals(store: Store, arrivals: DataFrame) -> int:
     """Merge accepted records into both tables, and return the number of new readings.
 
     Stations go first, so that no reading is ever stored without its station. Both writes are idempotent:
-    after a stop between them, running the load again completes it.
+    after a stop between them, running the load again completes it. The new readings are sought while the
+    stations are written.
     """
-    upsert_stations(store, arrivals)
-    return append_readings(store, arrivals)
+    with meanwhile(store.spark, partial(upsert_stations, store, arrivals)) as stations:
+        return append_readings(store, arrivals, stations.result)
 
 
 def upsert_stations(store: Store, arrivals: DataFrame) -> DataFrame:
@@ -66,12 +69,13 @@ def upsert_stations(store: Store, arrivals: DataFrame) -> DataFrame:
     return store.stations.read()
 
 
-def append_readings(store: Store, arrivals: DataFrame) -> int:
+def append_readings(store: Store, arrivals: DataFrame, before_writing: Callable[[], object] = lambda: None) -> int:
     """Append and count the readings that the history lacks. Only the days that the batch touches are read."""
     with cached(merging.first_readings(arrivals)) as firsts:
         spans = covering_spans(firsts, "observed_at")
         with cached(merging.readings_to_store(store.history.read(spans), firsts)) as readings:
             unseen, superseding = readings.agg(F.count_if(~F.col("supersedes")), F.count_if("supersedes")).first()
+            before_writing()
             if unseen:
                 store.history.append(readings.where("NOT supersedes"))
             if superseding:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -80,6 +80,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run `step` beside a `with` block, in the caller's job group. The block does not end before the step."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(step))
+        yield started
+        started.result()
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_most: int | None = None
 ) -> dict[Key, Result]:

@@ -1,4 +1,5 @@
 import os
+import threading
 from itertools import permutations
 
 import pytest
@@ -75,6 +76,20 @@ def test_the_order_of_batches_does_not_matter(spark, tmp_path):
         assert bikes(store) == [("a", at(8, 30), 8)]
 
 
+def test_no_reading_is_stored_if_its_station_could_not_be(spark, store, monkeypatch):
+    sought, seek = threading.Event(), merging.readings_to_store
+
+    def fail_once_readings_are_sought(*_):
+        assert sought.wait(120)
+        raise InterruptedError
+
+    monkeypatch.setattr(merging, "readings_to_store", lambda *tables: sought.set() or seek(*tables))
+    monkeypatch.setattr(ingestion, "upsert_stations", fail_once_readings_are_sought)
+    with pytest.raises(InterruptedError):
+        ingestion.ingest_snapshots(store, snapshots_frame(spark, payload(element())))
+    assert bikes(store) == []
+
+
 def test_a_rerun_completes_a_load_that_stopped_between_its_writes(spark, store, monkeypatch):
     def stop(*_):
         raise InterruptedError
