@@ -3,16 +3,15 @@
 The first pass judges each block alone, by its length, link density and stop-word density. The second lets the
 blocks that stayed undecided inherit from their nearest decided neighbours.
 
-Markup helps where a page has it. Furniture such as menus, forms and comments is no content. If a page marks its
-article, nothing outside it is content, and the article's edges count as content in the second pass.
+Both passes see every block of the page. Furniture such as menus, forms and comments is no content. An `article` or
+`main` element is only a hint: it speaks for the undecided blocks inside it, and never against a block outside it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +30,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Elements that hold an author's text, as opposed to those that lay out a page.
+_TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+
 
 class Label(Enum):
     CONTENT = auto()
@@ -38,6 +40,8 @@ class Label(Enum):
     # Undecided: a block that reads like prose but is not long enough to be sure, and one too short to tell.
     LIKELY = auto()
     SHORT = auto()
+    # Undecided too, but boilerplate unless markup speaks for it: it may be code, a table or another language.
+    DOUBTFUL = auto()
 
 
 @dataclass(frozen=True)
@@ -75,77 +79,98 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 def content_of(page: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of one page's content blocks."""
     blocks = split_blocks(page)
-    usable = [block for block in blocks if not block.place.furniture]
-    content = (
-        _content(_leading_articles(usable), rules, marked=True)
-        or _content([block for block in usable if block.place.in_main], rules, marked=True)
-        or _content(blocks, rules, marked=False)
-        or _content(_unwrapped(blocks), rules, marked=False)
-    )
-    return [block.text for block in content]
-
-
-def classify(block: Block, rules: BlockRules, marked: bool = False) -> Label:
-    """The first pass.
-
-    A lack of stop words leaves a paragraph, or any block of a `marked` article, undecided: it may be code, a table
-    or another language.
-    """
-    max_link_density = rules.max_link_density_in_article if marked else rules.max_link_density
-    if block.place.furniture or block.link_density > max_link_density:
-        return Label.BOILERPLATE
-    if not marked and "©" in block.text and len(block.text) < rules.long_length:
+    labels = [classify(block, rules) for block in blocks]
+    content = _content(blocks, labels, rules)
+    if Label.CONTENT not in labels and (unwrapped := _unwrapped(blocks)) != blocks:
+        labels = [classify(block, rules) for block in unwrapped]
+        if Label.CONTENT in labels or not content:
+            return _content(unwrapped, labels, rules)
+    return content
+
+
+def classify(block: Block, rules: BlockRules) -> Label:
+    """The first pass, which is the same inside and outside an article."""
+    if block.place.furniture or block.link_density > max(rules.max_link_density, rules.max_link_density_in_article):
         return Label.BOILERPLATE
+    if block.link_density > rules.max_link_density or ("©" in block.text and len(block.text) < rules.long_length):
+        return Label.DOUBTFUL
     if len(block.text) < rules.short_length:
         return Label.SHORT
     words = block.text.lower().replace(",", "").replace(".", "").split(" ")
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return Label.CONTENT
-    likely = marked or block.place.tag == "p" or stop_density >= rules.low_stop_density
-    return Label.LIKELY if likely else Label.BOILERPLATE
+    return Label.LIKELY if block.place.tag == "p" or stop_density >= rules.low_stop_density else Label.DOUBTFUL
 
 
-def _content(blocks: list[Block], rules: BlockRules, marked: bool) -> list[Block]:
-    """Both passes. If the first is sure of no block, as in a short article, the longest likely one leads the others."""
-    labels = [classify(block, rules, marked) for block in blocks]
+def _content(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[str]:
+    """Settle what the first pass left open. If it is sure of no block, the longest likely one leads the others."""
+    has_prose = Label.CONTENT in labels
+    labels = [
+        _weigh_doubt(block, rules, has_prose) if label is Label.DOUBTFUL else label
+        for block, label in zip(blocks, labels)
+    ]
     likely = [at for at, label in enumerate(labels) if label is Label.LIKELY]
-    if likely and Label.CONTENT not in labels:
+    if likely and not has_prose:
         labels[max(likely, key=lambda at: len(blocks[at].text))] = Label.CONTENT
-    return [block for block, label in zip(blocks, _inherit(blocks, labels, marked)) if label is Label.CONTENT]
-
-
-def _leading_articles(blocks: list[Block]) -> list[Block]:
-    """The blocks of the articles that have at least half the text of the longest. The others are teasers."""
-    inside, sizes = [block for block in blocks if block.place.article], Counter()
-    for block in inside:
-        sizes[block.place.article] += len(block.text)
-    longest = max(sizes.values(), default=0)
-    return [block for block in inside if 2 * sizes[block.place.article] >= longest]
+    regions = _regions(blocks, labels)
+    for at in _region_leaders(blocks, labels, regions):
+        labels[at] = Label.CONTENT
+    # Furniture inside a region, such as an advertisement, does not part the text around it.
+    seen = [not (region and block.place.furniture) for block, region in zip(blocks, regions)]
+    blocks, labels, regions = (list(compress(values, seen)) for values in (blocks, labels, regions))
+    return [block.text for block, label in zip(blocks, _inherit(blocks, labels, regions)) if label is Label.CONTENT]
+
+
+def _weigh_doubt(block: Block, rules: BlockRules, has_prose: bool) -> Label:
+    """A doubtful block stays undecided in an article or main, if it is an author's text or the page has no prose."""
+    if not (block.place.article or block.place.in_main) or (has_prose and block.place.tag not in _TEXT_TAGS):
+        return Label.BOILERPLATE
+    return Label.SHORT if len(block.text) < rules.short_length else Label.LIKELY
 
 
 def _unwrapped(blocks: list[Block]) -> list[Block]:
-    """The blocks beside the last title, for a page that is wrapped in what looked like furniture, such as a form."""
+    """All blocks, with those beside the last title freed from what looked like furniture, such as a wrapping form."""
     wrappers = [block.place.furniture for block in blocks if block.place.tag == "h1"][-1:]
-    beside = (block for block in blocks if block.place.furniture in wrappers)
-    return [replace(block, place=block.place._replace(furniture=0)) for block in beside]
+    return [
+        replace(block, place=block.place._replace(furniture=0)) if block.place.furniture in wrappers else block
+        for block in blocks
+    ]
+
+
+def _regions(blocks: list[Block], labels: list[Label]) -> list[int]:
+    """For each block, what speaks for it: the number of its article, -1 for the rest of main, or 0 for nothing.
+
+    A teaser does not speak for its blocks. Its first heading is a link, and the page's sure content lies elsewhere.
+    """
+    sure = {block.place.article for block, label in zip(blocks, labels) if label is Label.CONTENT}
+    headlines = {block.place.article: block for block in reversed(blocks) if block.place.tag in HEADINGS}
+    linked = {article for article, headline in headlines.items() if article and headline.place.in_link}
+    teasers = linked - sure if sure else set()
+    return [0 if block.place.article in teasers else block.place.article or -block.place.in_main for block in blocks]
+
+
+def _region_leaders(blocks: list[Block], labels: list[Label], regions: list[int]) -> list[int]:
+    """Where the longest likely block lies in each region that has no sure content."""
+    led = {0, *(region for region, label in zip(regions, labels) if label is Label.CONTENT)}
+    likely = (at for at, label in enumerate(labels) if label is Label.LIKELY and regions[at] not in led)
+    return list({regions[at]: at for at in sorted(likely, key=lambda at: len(blocks[at].text))}.values())
 
 
-def _inherit(blocks: list[Block], labels: list[Label], marked: bool) -> list[Label]:
+def _inherit(blocks: list[Block], labels: list[Label], regions: list[int]) -> list[Label]:
     """The second pass.
 
     A likely block is content if content lies on either side. After that, a short heading follows what comes below
-    it, and another short block needs content on both sides, or on one if it is in a marked article or is a paragraph.
+    it, and another short block needs content on both sides, or on one if it is in a region or is a paragraph.
     """
-    edge = Label.CONTENT if marked else Label.BOILERPLATE
     for undecided in (Label.LIKELY, Label.SHORT):
-        before, after = _content_before(labels, edge), _content_before(reversed(labels), edge)[::-1]
+        before, after = _content_before(labels, regions), _content_before(labels[::-1], regions[::-1])[::-1]
         for at, block in enumerate(blocks):
             if labels[at] is not undecided:
                 continue
             if undecided is Label.SHORT and block.place.tag in HEADINGS:
-                inherits = after[at] or (marked and block.place.tag == "h1")
-            elif undecided is Label.LIKELY or marked or (block.place.tag == "p" and not block.link_density):
+                inherits = after[at] or (regions[at] and block.place.tag == "h1")
+            elif undecided is Label.LIKELY or regions[at] or (block.place.tag == "p" and not block.link_density):
                 inherits = before[at] or after[at]
             else:
                 inherits = before[at] and after[at]
@@ -153,11 +178,11 @@ def _inherit(blocks: list[Block], labels: list[Label], marked: bool) -> list[Lab
     return labels
 
 
-def _content_before(labels: Iterable[Label], nearest: Label) -> list[bool]:
-    """Whether the nearest decided label before each is content, starting from `nearest`."""
-    found = []
-    for label in labels:
-        found.append(nearest is Label.CONTENT)
+def _content_before(labels: list[Label], regions: list[int]) -> list[bool]:
+    """Whether the nearest decided label before each is content. Seen from inside, so is the edge of a region."""
+    found, nearest, nearest_region = [], Label.BOILERPLATE, 0
+    for label, region in zip(labels, regions):
+        found.append(nearest is Label.CONTENT or region not in (0, nearest_region))
         if label in (Label.CONTENT, Label.BOILERPLATE):
-            nearest = label
+            nearest, nearest_region = label, region
     return found

@@ -31,17 +31,42 @@ CASES = {
         f"<header><h1>Site</h1></header><p>{LONG}"
         f"<article><header><h1>Title</h1>By someone</header><p>Hi.<p class=ad>Buy"
         f"<pre>{KEYWORDS}</pre><aside>{LONG}</aside><p>Bye.<h3>More</h3>{LINKS}<form>{LONG}</form></article>",
-        ["Title", "Hi.", KEYWORDS, "Bye."],
+        [LONG, "Title", "Hi.", KEYWORDS, "Bye."],
     ),
     "a form wraps the page": (f"<form><nav>{LONG}</nav><main><p>Only this.</main>{LONG}</form>", ["Only this."]),
     "a layout is named like furniture": (
         f'<div class="sidebar-left"><h1>Title</h1><p>{LONG}<div class="sidebar">{LONG}</div></div>',
         ["Title", LONG],
     ),
-    "teasers and comments are articles too": (
+    "an article inside another is a comment, but one beside it is not": (
         f"<article><p>{LONG}<article><p>{LONG}</article></article><article><p>{MIDDLING}</article>",
+        [LONG, MIDDLING],
+    ),
+    "a teaser has a link for a headline": (
+        f"<main><p>{LONG}<article><h3><a href=/next>Next</a></h3><p>{MIDDLING}</article></main>",
         [LONG],
     ),
+    "a card does not hide a story in main": (
+        f"<main><p>{LONG}</p></main><article><p>Read this next.</p></article>",
+        [LONG, "Read this next."],
+    ),
+    "a card does not hide an unmarked story": (
+        f"<div><h1>Title</h1>{LONG}</div><article><p>Read this next.</p></article>",
+        ["Title", LONG, "Read this next."],
+    ),
+    "a card does not hide a story in a form": (
+        f"<form><h1>Title</h1><p>{LONG}</form><article><h3><a href=/next>Next</a></h3><p>{MIDDLING}</article>",
+        ["Title", LONG],
+    ),
+    "entries stay however long the longest is": (
+        "".join(
+            f"<article><header>Noon</header><p>{entry}<footer>Share</footer></article>"
+            for entry in ("<p>".join([LONG] * 3), LONG, MIDDLING, "Over.")
+        ),
+        [*[LONG] * 4, MIDDLING, "Over."],
+    ),
+    "stop words count inside an article": (f"<article><p>{LONG}<div>{KEYWORDS}</div></article>", [LONG]),
+    "an article in an unknown language": (f"{LINKS}<article><div>{KEYWORDS}</div></article>", [KEYWORDS]),
     "a short text without stop words": (
         f"{LINKS}<h2>Parts</h2><p>{KEYWORDS}<p>Etc.{LINKS}",
         ["Parts", KEYWORDS, "Etc."],
