@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stationcast.llm.common.arrays import flat_lists, list_array, offsets_of, owners, row_sums
 from stationcast.llm.common.classifier import Calibration, labelled_sample
 from stationcast.llm.common.tasks import apply_to_slices, id_and_text, map_batches, slices, whole_text
-from stationcast.llm.dedup.darts import WeightedSets
+from stationcast.llm.dedup.near_texts import NearDuplicateSettings, redundant_documents
 from stationcast.llm.toxicity.index import BlockMaxIndex, SparseRows
 from stationcast.llm.toxicity.terms import count_terms
 from stationcast.session import materialize
@@ -40,7 +40,7 @@ _VERDICT = (
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_examples` bounds the sample of labelled documents and `max_terms` the vocabulary, and so the model.
+    """`max_examples` bounds the sample of labelled documents, and so the vocabulary and the model.
 
     A term is used if at least `min_toxic_share` of the examples that have it are toxic, and chance would make so
     many of them toxic with a probability below `significance`.
@@ -49,7 +49,6 @@ class ToxicitySettings:
     neighbours: int = 15
     evidence: int = 3
     max_examples: int = 30_000
-    max_terms: int = 4096
     min_toxic_share: float = 0.8
     significance: float = 5e-4
 
@@ -103,7 +102,7 @@ def fit_toxicity_model(
     Votes are calibrated on the examples, each judged by all but itself.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    sample = materialize(_without_copies(labelled_sample(docs, known, settings.max_examples)))
+    sample = materialize(_without_copies(materialize(labelled_sample(docs, known, settings.max_examples))))
     vocabulary = _telling_terms(sample, settings)
     idf = _inverse_document_frequencies(docs, vocabulary)
 
@@ -136,14 +135,16 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One example for each label and least shingle hash. Else every word of a much-copied text would seem telling."""
+    """One example for each label and class of verified near copies.
 
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        sets = WeightedSets.of_shingles(texts, 3)
-        return pa.array(np.minimum.reduceat(sets.elements, sets.offsets[:-1]).view(np.int64))
-
-    families = sample.groupBy("label", apply_to_slices(F.col("text"), least_shingles, "long").alias("family"))
-    return families.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "label")
+    Else every word of a much-copied text would seem telling.
+    """
+    classes = sample.select("doc_id", "label").join(
+        redundant_documents(sample, NearDuplicateSettings()), "doc_id", "left"
+    )
+    firsts = classes.groupBy("label", F.coalesce("class_id", "doc_id")).agg(F.min("doc_id").alias("doc_id"))
+    kept = sample.join(F.broadcast(firsts.select("doc_id")), "doc_id", "semi")
+    return kept.select("doc_id", "text", "label").distinct()
 
 
 def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
@@ -164,7 +165,7 @@ def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> pa.Array:
     telling = terms.where(
         (share >= max(settings.min_toxic_share, prior)) & (surprise >= -np.log(settings.significance))
     )
-    chosen = telling.orderBy(surprise.desc(), "term").limit(settings.max_terms)
+    chosen = telling.orderBy(surprise.desc(), "term")
     return pa.array([_REST, *(row.term for row in chosen.collect())], pa.string())
 
 

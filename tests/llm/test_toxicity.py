@@ -65,6 +65,25 @@ def test_an_insult_is_found_anywhere_in_a_text_and_the_evidence_names_it(spark):
     assert scored[-1]["evidence"][0] == {"doc_id": 1, "cosine": 1, "toxic_share": 1}
 
 
+def test_only_verified_near_copies_are_left_out_of_the_examples(spark):
+    # Texts and labels are made up for the test. The first twenty share a passage, but are no copies.
+    sharing = [f"{prose(0)} {prose(seed)}" for seed in range(1, 21)]
+    copies = [edited(prose(77, 300), 1, seed) for seed in range(6)]
+    known = documents(spark, [*sharing, *copies])
+    model = fit_toxicity_model(known, known.selectExpr("doc_id", "int(doc_id < 23) AS toxic"))
+    assert (model.examples.sum(), model.toxic.sum()) == (22, 21)
+
+
+def test_every_telling_term_enters_the_vocabulary(spark):
+    # The words of the toxic texts are made up for the test.
+    words = sorted(set(prose(1, 40_000).split()))
+    toxic = [" ".join(np.random.default_rng(seed).permutation(words)) for seed in range(6)]
+    known = documents(spark, [*toxic, *(prose(seed, syllables=["sk", "tr", "pl"]) for seed in range(40))])
+    model = fit_toxicity_model(known, known.selectExpr("doc_id", "int(doc_id < 6) AS toxic"))
+    assert len(words) > 5000
+    assert set(words) <= set(model.vocabulary.to_pylist())
+
+
 def test_without_labels_every_score_is_a_half(spark):
     model = fit_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     assert rows_of(score_toxicity(documents(spark, [None, prose(1)]), model), "score", "evidence") == [(0.5, [])] * 2
