@@ -20,6 +20,7 @@ from stationcast.errors import ConfigurationError
 from stationcast.llm.common.arrays import GOLDEN, flat_bytes, offsets_of, ranges, row_sums, run_offsets
 from stationcast.llm.common.tasks import SLICE_ROWS, id_and_text, lengths_of, release_memory, slices
 from stationcast.llm.common.words import ngram_hashes, word_hashes
+from stationcast.sources.schemas import small_frame
 
 MAX_CLASSES = 256
 
@@ -99,33 +100,35 @@ class Calibration:
         return _softmax(self.scale * margins + self.shifts)
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> Calibration:
+    def fit(cls, margins: np.ndarray, labels: np.ndarray, sizes: np.ndarray | None = None) -> Calibration:
         """Fit to margins that were computed without their own rows. Without rows, all classes are equally likely.
 
         As in Platt's method the targets are smoothed, so that separable classes do not yield certainties.
+        If the rows were drawn from classes of known `sizes`, each counts for its share of its class.
         """
         count, classes = margins.shape
-        doubt = 1 / (np.bincount(labels, minlength=classes)[labels, None] + classes)
+        drawn = np.bincount(labels, minlength=classes)
+        peers = (drawn if sizes is None else sizes)[labels, None]
+        doubt, weights = 1 / (peers + classes), peers / drawn[labels, None]
         targets = doubt + np.eye(classes)[labels] * (1 - classes * doubt)
         fitted = cls(0.0, np.zeros(classes))
         for _ in range(50 if count else 0):
-            step = fitted._newton_step(margins, targets)
+            step = fitted._newton_step(margins, targets, weights)
             trials = [
                 cls(fitted.scale - size * step[0], fitted.shifts - size * step[1:]) for size in (1, 0.25, 0.05, 0)
             ]
-            fitted = min(trials, key=lambda trial: -(targets * np.log(trial(margins) + 1e-300)).sum())
+            fitted = min(trials, key=lambda trial: -(weights * targets * np.log(trial(margins) + 1e-300)).sum())
             if np.abs(step).max() < 1e-6:
                 break
         return fitted
 
-    def _newton_step(self, margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _newton_step(self, margins: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         likely = self(margins)
         centred = margins - (likely * margins).sum(1, keepdims=True)
-        gradient = np.append(((likely - targets) * margins).sum(), (likely - targets).sum(0))
-        mixed = (likely * centred).sum(0, keepdims=True)
-        hessian = np.block(
-            [[(likely * centred**2).sum(), mixed], [mixed.T, np.diag(likely.sum(0)) - likely.T @ likely]]
-        )
+        errors, mass = weights * (likely - targets), weights * likely
+        gradient = np.append((errors * margins).sum(), errors.sum(0))
+        mixed = (mass * centred).sum(0, keepdims=True)
+        hessian = np.block([[(mass * centred**2).sum(), mixed], [mixed.T, np.diag(mass.sum(0)) - mass.T @ likely]])
         return np.linalg.solve(hessian + 1e-6 * np.eye(len(gradient)), gradient)
 
 
@@ -152,9 +155,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     `labels` has `doc_id` and `label`. Null labels do not count, and of several labels for an id the least does.
     Only ids are shuffled: the drawn ones are broadcast to the texts.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
-    known = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+    drawn = _known_labels(docs, labels).orderBy("draw").limit(max_rows)
     return id_and_text(docs).join(F.broadcast(drawn), "doc_id")
 
 
@@ -167,19 +168,49 @@ def fit_classifier(
 ) -> TextClassifier:
     """Fit on a sample of the `docs` that `labels` (`doc_id`, `label`) puts into one of `classes`.
 
-    The classes default to the labels in the sample, and the result does not depend on how rows are partitioned.
+    The classes default to the labels of all `docs`, however rare, and each then has its own part of the sample.
+    The result does not depend on how rows are partitioned.
     """
-    usable = labels if classes is None else labels.where(F.col("label").isin(*classes))
-    sample = _collect_within(labelled_sample(docs, usable, bound.max_rows), bound.max_bytes)
-    classes = tuple(sorted(set(sample["label"].to_pylist())) if classes is None else classes)
+    if classes is None:
+        known = _known_labels(docs, labels)
+        counts = dict(sorted(known.groupBy("label").count().limit(MAX_CLASSES + 1).collect()))
+        classes, sizes = tuple(counts), np.array(list(counts.values()))
+        drawn = id_and_text(docs).join(F.broadcast(_draw_by_class(known, counts, bound.max_rows)), "doc_id")
+    else:
+        usable, sizes = labels.where(F.col("label").isin(*classes)), None
+        drawn = labelled_sample(docs, usable, bound.max_rows).withColumn("turn", F.lit(1))
     if len(classes) > MAX_CLASSES:
-        raise ConfigurationError(f"{len(classes)} classes are more than the {MAX_CLASSES} that a model can hold.")
-    model = _fit_sample(sample, features, classes)
+        raise ConfigurationError(f"There are more classes than the {MAX_CLASSES} that a model can hold.")
+    sample = _collect_within(drawn, bound.max_bytes)
+    # Rows go to the folds in turn, so in the order of their labels even a small class reaches all folds.
+    model = _fit_sample(sample if sizes is None else sample.sort_by("label"), features, tuple(classes), sizes)
     release_memory()
     return model
 
 
-def _fit_sample(sample: pa.Table, features: HashedNgrams, classes: tuple) -> TextClassifier:
+def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.select(F.col("doc_id").cast("long"), "label").dropna()
+    known = known.groupBy("doc_id").agg(F.min("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+    return known.withColumn("draw", F.xxhash64("doc_id"))
+
+
+def _draw_by_class(known: DataFrame, counts: dict, max_rows: int) -> DataFrame:
+    """Each class's rows of least draw, numbered by `turn`. Classes share alike what the smaller ones leave."""
+    quotas, room = [], max_rows
+    for label in sorted(counts, key=counts.get):
+        quota = min(counts[label], max(room // (len(counts) - len(quotas)), 1))
+        # Draws are uniform, so well over a quota lies below this one, and no task has to rank a whole large class.
+        last_draw = min(((2 * quota + 64) << 64) // counts[label], 2**64 - 1) - 2**63
+        quotas.append((label, quota, last_draw))
+        room -= quota
+    schema = {"label": dict(known.dtypes)["label"], "quota": "bigint", "last_draw": "bigint"}
+    limits = small_frame(known.sparkSession, (dict(zip(schema, row)) for row in quotas), schema)
+    near = known.join(F.broadcast(limits), "label").where("draw <= last_draw")
+    ranked = near.withColumn("turn", F.expr("row_number() OVER (PARTITION BY label ORDER BY draw)"))
+    return ranked.where("turn <= quota").select(*known.columns, "turn")
+
+
+def _fit_sample(sample: pa.Table, features: HashedNgrams, classes: tuple, sizes: np.ndarray | None) -> TextClassifier:
     texts, vectors = sample["text"].combine_chunks(), []
     for rows in slices(lengths_of(texts)):
         columns, values, offsets = features(texts[rows])
@@ -193,14 +224,14 @@ def _fit_sample(sample: pa.Table, features: HashedNgrams, classes: tuple) -> Tex
         for row in np.flatnonzero(folds == fold):
             margins[row] = fitted.take(vectors[row][0], axis=1) @ vectors[row][1]
         weights += fitted / _FOLDS
-    return TextClassifier(features, classes, weights, Calibration.fit(margins, targets))
+    return TextClassifier(features, classes, weights, Calibration.fit(margins, targets, sizes))
 
 
 def _collect_within(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """One text for each id in the order of the draw, up to `max_bytes`. The window sees the bounded sample only."""
+    """One text for each id, taken by turn and draw up to `max_bytes`. The window sees the bounded sample only."""
     fitting = sample.where(F.octet_length("text") <= max_bytes // 16)
-    distinct = fitting.groupBy("draw", "label").agg(F.min("text").alias("text"))
-    totalled = distinct.withColumn("so_far", F.expr("sum(octet_length(text)) OVER (ORDER BY draw)"))
+    distinct = fitting.groupBy("turn", "draw", "label").agg(F.min("text").alias("text"))
+    totalled = distinct.withColumn("so_far", F.expr("sum(octet_length(text)) OVER (ORDER BY turn, draw)"))
     return totalled.where(F.col("so_far") <= max_bytes).toArrow().sort_by("draw")
 
 

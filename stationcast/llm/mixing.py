@@ -96,7 +96,10 @@ class Mixture:
 def fit_domain_model(
     docs: DataFrame, labels: DataFrame, domain: str, bound: SampleBound = SampleBound()
 ) -> TextClassifier:
-    """Learn the column `domain` of `labels`, which may be `docs` itself, from the words of a bounded sample."""
+    """Learn the column `domain` of `labels`, which may be `docs` itself, from the words of a bounded sample.
+
+    Every domain that labels a document is a class and has its own part of the sample.
+    """
     known = labels.select("doc_id", F.col(domain).cast("string").alias("label"))
     model = fit_classifier(docs, known, _FEATURES, bound=bound)
     return model if model.classes else fit_classifier(docs.limit(0), known.limit(0), _FEATURES, (UNLABELLED,))
@@ -173,7 +176,7 @@ def _targets(natural: np.ndarray, domains: tuple[str, ...], settings: MixSetting
     if settings.weights is None:
         weights = natural**settings.flattening
     elif unknown := sorted(set(settings.weights) - set(domains)):
-        raise ConfigurationError(f"No labelled document in the sample belongs to {', '.join(unknown)}.")
+        raise ConfigurationError(f"No labelled document belongs to {', '.join(unknown)}.")
     else:
         weights = np.array([settings.weights.get(domain, 0.0) for domain in domains])
     shares = weights / weights.sum()

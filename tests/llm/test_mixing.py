@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from stationcast.errors import ConfigurationError
 from stationcast.llm import mixing, queries
+from stationcast.llm.common.classifier import MAX_CLASSES, SampleBound
 from stationcast.llm.mixing import MixSettings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -70,6 +71,24 @@ def test_documents_are_drawn_as_their_rates_say(spark):
     assert sorted(mixed.toArrow().to_pandas().doc_id.fillna(-1)) == sorted(rated.doc_id.fillna(-1).repeat(rated.copies))
 
 
+def test_a_domain_too_rare_for_a_plain_sample_has_its_own_tokens_and_rate(spark):
+    rare = [prose(seed, syllables="sk tr pl zz mn".split()) for seed in range(6)]
+    docs = documents(spark, [*map(prose, range(3000)), *rare])
+    labels = docs.selectExpr("doc_id", "if(doc_id < 3000, 'common', 'rare') AS kind")
+    model = mixing.fit_domain_model(docs, labels, "kind", SampleBound(max_rows=60))
+    assert model.classes == ("common", "rare")
+
+    rated, mixture = mixing.mixing_rates(docs, model, MixSettings(weights={"common": 0.994, "rare": 0.006}))
+    assert rows_of(rated.where("domain = 'rare' AND rate > 2"), "doc_id") == [(n,) for n in range(3000, 3006)]
+    assert mixture.natural == pytest.approx([3000 * 60, 6 * 60], rel=0.25)
+
+
+def test_more_domains_than_a_model_holds_are_refused_and_not_left_out(spark):
+    docs = documents(spark, ["x"] * (MAX_CLASSES + 1))
+    with pytest.raises(ConfigurationError, match="more classes"):
+        mixing.fit_domain_model(docs, docs, "doc_id", SampleBound(max_rows=60))
+
+
 @pytest.mark.parametrize(
     "texts", [[], [None, ""], [prose(1), prose(2, 100_000)]], ids=["no rows", "no tokens", "no labels"]
 )
