@@ -12,8 +12,6 @@ from stationcast.llm.common.arrays import mix, offsets_of, ranges
 
 # A rule takes the room of about three symbols, so it pays from this many uses.
 MIN_USES = 4
-# Replacing stops after a pass that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
 # The position of every so many symbols is stored, which bounds the search for any other position.
 MARK_EVERY = 256
 
@@ -39,22 +37,31 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Replace frequent pairs by nonterminals again and again.
+        """Replace frequent pairs by nonterminals until none occurs `MIN_USES` times without overlap.
 
         Classic Re-Pair replaces the most frequent pair and counts anew. A pass here replaces at once every
         occurrence that is more frequent than the two that overlap it, since its turn would come before theirs.
+        A pair that is too rare stays so whatever its two symbols become part of, so later passes skip its places.
         """
         sequence, alphabet = pd.factorize(ids)
-        rules, lengths = np.zeros((2, 0), np.int64), np.ones(len(alphabet), np.int64)
-        while len(sequence) >= 2 * MIN_USES:
-            at, rule, pairs = _best_pairs(sequence, len(lengths))
-            sequence[at] = len(lengths) + rule
-            sequence = np.delete(sequence, at + 1)
-            rules, lengths = np.hstack([rules, pairs]), np.append(lengths, lengths[pairs].sum(0))
-            if len(at) < MIN_GAIN * len(sequence):
-                break
+        rules, lengths = [np.zeros((2, 0), np.int64)], np.ones(len(alphabet), np.int64)
+        # The positions of the two symbols of each pair that may still be replaced.
+        first, second = np.arange(len(ids) - 1), np.arange(1, len(ids))
+        while len(first) >= MIN_USES:
+            overlaps = np.append(second[:-1] == first[1:], False)
+            keys = sequence[first] * len(lengths) + sequence[second]
+            at, rule, chosen, frequent = _best_pairs(keys, overlaps)
+            sequence[first[at]], sequence[second[at]] = len(lengths) + rule, -1
+            followed = at[overlaps[at]]
+            first[followed + 1] = first[followed]
+            frequent[at] = False
+            remaining = np.flatnonzero(frequent)
+            first, second = first[remaining], second[remaining]
+            rules.append(np.array(np.divmod(chosen, len(lengths))))
+            lengths = np.append(lengths, lengths[rules[-1]].sum(0))
+        sequence = sequence[np.flatnonzero(sequence >= 0)]
         marks = offsets_of(lengths[sequence])[:-1:MARK_EVERY]
-        return cls(alphabet, *rules, lengths[len(alphabet) :], sequence, marks)
+        return cls(alphabet, *np.hstack(rules), lengths[len(alphabet) :], sequence, marks)
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids at positions `start` up to `stop`. Only the symbols that overlap this range are expanded."""
@@ -79,19 +86,26 @@ class Grammar:
         return [getattr(self, field.name) for field in fields(self)]
 
 
-def _best_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where to replace, the number of the new rule at each place, and the rules' left and right symbols."""
-    rank, frequent = _frequency_ranks(sequence[:-1] * symbols + sequence[1:])
-    # In a run of one symbol all pairs are equal, and every second one gives way.
-    priority = rank << 1
-    priority[::2] |= 1
-    best = np.ones(len(rank), bool)
-    best[1:] = priority[1:] > priority[:-1]
-    best[:-1] &= ~best[1:]
-    at = np.flatnonzero(best & (rank >= 0))
-    worthwhile = np.bincount(rank[at], minlength=len(frequent)) >= MIN_USES
+def _best_pairs(keys: np.ndarray, overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which pairs to replace, the number of the new rule for each, the rules' keys, and which pairs are frequent.
+
+    `overlaps` tells whether a pair shares a symbol with the next. The most frequent pair is always replaced.
+    """
+    # In a run of one symbol all pairs are equal. Every second one gives way, and a key of its own keeps it uncounted.
+    repeats = np.flatnonzero(overlaps[:-1] & (keys[1:] == keys[:-1])) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
+    yielding = repeats[(repeats - run_starts) % 2 == 0]
+    keys[yielding] = keys.max() + 1 + np.arange(len(yielding))
+    rank, ranked = _frequency_ranks(keys)
+    frequent, rises = rank >= 0, rank[1:] > rank[:-1]
+    best = frequent.copy()
+    best[1:] &= rises | ~overlaps[:-1]
+    best[:-1] &= ~(rises & overlaps[:-1])
+    at = np.flatnonzero(best)
+    worthwhile = np.bincount(rank[at], minlength=len(ranked)) >= MIN_USES
     at = at[worthwhile[rank[at]]]
-    return at, (np.cumsum(worthwhile) - 1)[rank[at]], np.array(np.divmod(frequent[worthwhile], symbols))
+    frequent[yielding] = frequent[yielding - 1]
+    return at, (np.cumsum(worthwhile) - 1)[rank[at]], ranked[worthwhile], frequent
 
 
 def _frequency_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

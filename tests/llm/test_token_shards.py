@@ -1,4 +1,5 @@
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PythonException
 
 from stationcast.llm import queries
 from stationcast.llm.tokens import shards
-from stationcast.llm.tokens.grammar import Grammar, pack, unpack
+from stationcast.llm.tokens.grammar import MIN_USES, Grammar, pack, unpack
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -36,6 +37,22 @@ def test_repeats_become_nested_rules_and_noise_stays_as_it_is():
     assert len(Grammar.compress(noise).left) == 0
 
 
+def test_a_repeat_that_is_a_small_part_of_a_shard_is_folded_whole():
+    noise = np.random.default_rng(0).permutation(100_000).astype(np.int32)
+    ids = np.concatenate([part for rest in np.split(noise[500:], 4) for part in (noise[:500], rest)])
+    grammar = Grammar.compress(ids)
+    assert (grammar.lengths.max(), len(grammar.sequence)) == (500, 99_500 + 4)
+    assert grammar.extract(0, len(ids)).tolist() == ids.tolist()
+
+
+@settings(deadline=None)
+@given(PHRASES, st.lists(st.integers(0, 2), max_size=200))
+def test_no_pair_that_would_pay_for_a_rule_is_left(phrases, tail):
+    ids = np.array([*(token for phrase, times in phrases for token in phrase * times), *tail], np.int32)
+    left = "".join(map(chr, Grammar.compress(ids).sequence))
+    assert all(left.count(first + second) < MIN_USES for first, second in pairwise(left))
+
+
 def expected_rows(rows, tokenizer):
     start, expected = 0, []
     for doc_id, text in rows:
