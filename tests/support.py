@@ -4,6 +4,7 @@ import importlib
 import json
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
@@ -198,3 +199,16 @@ def physical_plan(result):
 def days_read(result):
     """The days whose folders a result takes files from."""
     return sorted({path.partition("/day=")[2].partition("/")[0] for path in result.inputFiles()})
+
+
+@contextmanager
+def jobs_run(spark):
+    """A list that holds, after the `with` block, the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
