@@ -77,6 +77,25 @@ def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks
     return _as_model(rows.sparkSession, GBTRegressionModel, regressor, trees, factors, thresholds)
 
 
+def fit_forest(
+    regressor: RandomForestRegressor, rows: DataFrame, row_count: int, tasks: int | None
+) -> RandomForestRegressionModel:
+    """Grow trees on bootstrap samples and all features. `rows` are as for `fit_boosting`."""
+    spark, numbers = rows.sparkSession, range(regressor.getNumTrees())
+    thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target=True)
+    grow_here, grow_across = _growers(regressor, thresholds, bootstrap=True)
+    blocks.persist(_UNCOMPRESSED)
+    try:
+        if blocks.getNumPartitions() == 1:
+            by_tree = blocks.glom().cartesian(spark.sparkContext.parallelize(numbers, len(numbers)))
+            trees = by_tree.map(lambda pair: grow_here(*pair)).collect()
+        else:
+            trees = list(concurrently(spark, {n: partial(grow_across, blocks, n, ()) for n in numbers}, 4).values())
+    finally:
+        blocks.unpersist()
+    return _as_model(spark, RandomForestRegressionModel, regressor, trees, [1.0] * len(trees), thresholds)
+
+
 def _binned(
     regressor: GBTRegressor | RandomForestRegressor, rows: DataFrame, row_count: int, tasks: int | None, by_target: bool
 ) -> tuple[list[np.ndarray], RDD[Block]]:

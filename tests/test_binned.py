@@ -7,7 +7,8 @@ from pyspark.ml.regression import GBTRegressor
 
 from stationcast.config import CORE_FEATURES, TARGET
 from stationcast.models import binned, histograms
-from stationcast.models.learners import TREE_BINS, Boosting, Recipe, fit_regressor, predict
+from stationcast.models.learners import TREE_BINS, Boosting, Forest, Recipe, fit_regressor, predict
+from stationcast.models.registry import ModelCard, Registry
 from stationcast.session import materialize
 from tests.support import at, jobs_run
 
@@ -41,7 +42,20 @@ def test_repeated_feature_values_need_no_job_for_each_boosted_tree(spark, rows):
     assert (scored[TARGET] - scored.prediction).std() < 0.85
 
 
-@pytest.mark.parametrize("learner", [Boosting(trees=6, subsample=0.8)], ids=str)
+def test_a_forest_on_many_rows_bootstraps_all_of_them_and_can_be_saved(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("stationcast.models.learners.fit_regressor", lambda *_: pytest.fail("fitted row by row"))
+    model, registry = Recipe(Forest(trees=4)).fit(rows), Registry(spark, str(tmp_path))
+    registry.save_candidate(model, ModelCard("large"))
+    scored, trees = predictions(model, rows), model.stages[1].trees
+    sizes = [tree._java_obj.rootNode().impurityStats().count() for tree in trees]
+
+    assert scored.equals(predictions(registry.load_candidate("large").model, rows))
+    assert (scored[TARGET] - scored.prediction).std() < 0.82
+    assert [tree.depth for tree in trees] == [12] * 4
+    assert len(set(sizes)) == 4 and sizes == pytest.approx([60_000] * 4, rel=0.02)
+
+
+@pytest.mark.parametrize("learner", [Boosting(trees=6, subsample=0.8), Forest(trees=1, max_depth=9)], ids=str)
 def test_one_task_and_many_grow_the_same_trees(rows, learner, monkeypatch):
     monkeypatch.setattr(binned, "BLOCK_CELLS", 10_000)
     alone = predictions(Recipe(learner, "core_plus_lat_lon").fit(rows), rows)
