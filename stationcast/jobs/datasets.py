@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.config import LAG_HOURS, Periods
+from stationcast.config import DELTA_COLUMNS, LAG_COLUMNS, LAG_HOURS, Periods
 from stationcast.operators import datasets
 from stationcast.operators.datasets import RELABEL_OFFSETS
 from stationcast.operators.hourly import hourly_state, near, states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
-from stationcast.session import materialize
+from stationcast.session import cached, materialize
 from stationcast.sources.schemas import LABELLED, TRAINING
 from stationcast.sources.store import Store
 
@@ -112,10 +112,18 @@ def write_splits(store: Store, periods: Periods) -> DataFrame:
 
     This is done for the labelled `block` and for the `training` dataset, as `splits/<dataset>` reports.
     """
-    lagged = build_block(store, periods)
-    summaries = []
-    for name, rows in {"block": lagged.select(*LABELLED), "training": datasets.drop_incomplete_lags(lagged)}.items():
-        ordered = with_split(rows, periods).orderBy("split_name", "hour_timestamp", "station_id")
-        written = store.save_report(f"splits/{name}", ordered, partition_by=["split_name"])
-        summaries.append(split_summary(written, periods).select(F.lit(name).alias("dataset"), "*"))
+    # Both datasets come from one sort, which carries only what cannot be derived after it. Lags are whole numbers.
+    narrow = build_block(store, periods).drop("hour_of_day", "day_of_week", "is_weekend", *DELTA_COLUMNS)
+    narrow = narrow.withColumns({name: F.col(name).cast("int") for name in LAG_COLUMNS})
+    order, summaries = ("split_name", "hour_timestamp", "station_id"), []
+    with cached(with_split(narrow, periods).orderBy(*order)) as ordered:
+        lagged = ordered.withColumns({name: F.col(name).cast(TRAINING[name]) for name in LAG_COLUMNS})
+        lagged = datasets.with_deltas(datasets.with_calendar(lagged))
+        both = {
+            "block": lagged.select(*LABELLED, "split_name"),
+            "training": datasets.drop_incomplete_lags(lagged).select(*TRAINING, "split_name"),
+        }
+        for name, rows in both.items():
+            written = store.save_report(f"splits/{name}", rows.sortWithinPartitions(*order), ["split_name"])
+            summaries.append(split_summary(written, periods).select(F.lit(name).alias("dataset"), "*"))
     return reduce(DataFrame.unionByName, summaries)

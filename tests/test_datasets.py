@@ -170,6 +170,24 @@ def test_splits_are_written_apart_and_empty_ones_are_reported(store, history, st
     assert all("split_name=" in path for path in written.inputFiles())
 
 
+def test_one_sort_puts_the_whole_rows_of_both_datasets_in_hour_order(store, history, stations, monkeypatch):
+    import_tables(store, stations, history.join(stations, "station_id", "semi"))
+    periods, sorts, order_by = Periods(at(0), at(10), at(15), at(24)), [], type(history).orderBy
+    with monkeypatch.context() as patch:
+        patch.setattr(type(history), "orderBy", lambda rows, *order: sorts.append(order) or order_by(rows, *order))
+        dataset_jobs.write_splits(store, periods)
+    assert len(sorts) == 1
+
+    for name, build in {"block": datasets.labelled_rows, "training": datasets.training_rows}.items():
+        written = store.report(f"splits/{name}")
+        expected = splits.with_split(build(history, stations, periods.block), periods)
+        assert written.dtypes == expected.dtypes
+        assert_same_rows(written, expected)
+        paths = sorted(urlparse(path).path for path in written.inputFiles() if "=validation" in path)
+        hours = [hour for path in paths for hour in pq.ParquetFile(path).read()["hour_of_day"].to_pylist()]
+        assert len(hours) > 1 and hours == sorted(hours)
+
+
 def test_each_block_keeps_its_own_training_dataset(store, history, stations):
     import_tables(store, stations, history.join(stations, "station_id", "semi"))
     whole, short = Periods(start=at(0), end=at(24)), Periods(start=at(0), end=at(12))
