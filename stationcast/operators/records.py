@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import MAX_COUNT, READING_KEY
 from stationcast.functions.validity import observation_is_valid, station_is_valid
-from stationcast.operators.scaling import probable_matches, salted_lookup
+from stationcast.operators.scaling import in_bounded_parts, probable_matches, salted_lookup
 from stationcast.sources import schemas
 
 
@@ -71,7 +71,7 @@ def stored_table_violations(stations: DataFrame, history: DataFrame) -> DataFram
     in_stations = {name: F.col(name) for name in station_rules} | {"duplicate_key": repeats}
 
     by_station = (
-        _count_by_key(history, READING_KEY, reading_rules)
+        _count_by_key(in_bounded_parts(history.select(*schemas.READINGS), READING_KEY), READING_KEY, reading_rules)
         .withColumn("duplicate_key", F.when(F.col("observed_at").isNotNull(), repeats))
         .groupBy("station_id")
         .agg(*(F.sum(name).alias(name) for name in [*reading_rules, "duplicate_key", "copies"]))

@@ -23,6 +23,9 @@ SHARES_PER_TASK = 32
 # the unwanted rows for 8 million keys, and far fewer for fewer.
 FILTER_WORDS = 1 << 20
 
+# About the most rows that `in_bounded_parts` gives to one task.
+ROWS_PER_PART = 500_000
+
 # The most ranges that `covering_spans` puts into a filter.
 MAX_SPANS = 16
 # A broken clock can show a time that no filter can state: Python's calendar ends in 9999, and Spark's
@@ -39,6 +42,15 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_bounded_parts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows by a nearly unique `key` into as many parts as their number calls for, to go before a grouping by it.
+
+    On its own, the grouping would first hold all keys of a file in one task, only to find that none repeats.
+    """
+    parts = max(rows.count() // ROWS_PER_PART + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, *key)
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """`rows.where(condition)` for a condition on columns that are costly to compute.
 

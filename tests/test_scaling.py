@@ -10,6 +10,7 @@ from stationcast.jobs.importing import import_tables
 from stationcast.jobs.ingestion import scan_history, with_station_details
 from stationcast.models.learners import fits_at_once
 from stationcast.operators import scaling
+from stationcast.operators.records import stored_table_violations
 from stationcast.plans import datasets, exploration
 from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings, stations_frame
 
@@ -135,3 +136,17 @@ def test_fits_that_fill_the_cluster_take_turns(spark):
     assert fits_at_once(spark, 1000) > 1
     threads = session.concurrently(spark, dict.fromkeys(range(5), threading.get_ident), fits_at_once(spark, 10**12))
     assert len(set(threads.values())) == 1
+
+
+@pytest.mark.parametrize("times_the_cores", [2, 4])
+def test_the_audit_deals_readings_by_their_number_before_it_groups_them(spark, monkeypatch, times_the_cores):
+    monkeypatch.setattr(scaling, "ROWS_PER_PART", 100)
+    parts = times_the_cores * spark.sparkContext.defaultParallelism
+    history = spark.range(100 * parts - 1).selectExpr(
+        "'a' AS station_id", "timestamp_seconds(greatest(id, 2)) AS observed_at", "1 AS free_bikes", "1 AS empty_slots"
+    )
+    with settings(spark, AS_ON_A_CLUSTER):
+        audit = stored_table_violations(stations_frame(spark, "a"), history)
+        before_any_grouping = physical_plan(audit).partition("Range (")[0].rpartition("Aggregate")[2]
+        assert f"{parts}), REPARTITION_BY_NUM" in before_any_grouping
+        assert rows_of(audit.where("violations > 0"), "rule_name", "violations") == [("duplicate_key", 2)]
