@@ -146,7 +146,8 @@ def _growers(
     regressor: GBTRegressor | RandomForestRegressor, thresholds: Sequence[np.ndarray], bootstrap: bool
 ) -> tuple[Callable[..., np.ndarray], Callable[..., np.ndarray]]:
     """Two ways to the same numbered tree: inside a task that holds every block, and by jobs over any number."""
-    draw = partial(histograms.drawn, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate(), bootstrap=bootstrap)
+    sampling = {"seed": regressor.getSeed(), "rate": regressor.getSubsamplingRate(), "bootstrap": bootstrap}
+    draw, take = partial(histograms.drawn, **sampling), partial(histograms.taken_rows, **sampling)
     grow = partial(histograms.grown, max_depth=regressor.getMaxDepth(), min_leaf=regressor.getMinInstancesPerNode())
     feature_count, width = len(thresholds), max(map(len, thresholds)) + 1
 
@@ -170,8 +171,8 @@ def _growers(
             def in_task(held: Iterable[Block]) -> Iterator[np.ndarray]:
                 histograms.ready_worker()
                 slots = histograms.by_leaf(tree, histograms.slots_of(tree, leaves))
-                current = histograms.corrected(held, steps)
-                samples = ((cells[0], draw((key, cells), number), slots(cells[0])) for key, cells in current)
+                sample = partial(histograms.sample_in_slots, correct=histograms.correction(steps))
+                samples = (sample(cells, take((key, cells), number), slots(cells[0])) for key, cells in held)
                 yield histograms.summed(samples, (feature_count, len(leaves), width))
 
             parts = blocks.mapPartitions(in_task)

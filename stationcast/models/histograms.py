@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
@@ -72,25 +74,33 @@ def dealt(cells: Cells, block_count: int) -> Iterator[Block]:
         yield int(blocks[members[0]]), tuple(array.take(members, axis=-1) for array in cells)
 
 
-def drawn(block: Block, tree_number: int, seed: int, rate: float, bootstrap: bool) -> np.ndarray:
-    """Each cell's part in a tree's sample. Rows are drawn one by one, which takes cells of equal targets."""
-    number, (_, counts, sums) = block
-    values = np.empty(len(counts), complex)
+def taken_rows(block: Block, tree_number: int, seed: int, rate: float, bootstrap: bool) -> np.ndarray | None:
+    """How many rows of each cell are in a tree's sample, drawn one by one. None if that is simply all rows."""
     if rate == 1 and not bootstrap:
-        values.real, values.imag = sums, counts
-        return values
+        return None
+    number, (_, counts, _) = block
     random = np.random.default_rng([seed % 2**64, tree_number, number])
     if bootstrap:
-        taken = random.poisson(counts * rate)
-    else:
-        lots = random.bit_generator.random_raw(len(counts) // 2 + 1).view(np.uint32)[: len(counts)]
-        taken = (lots < int(rate * 2**32)).astype(counts.dtype)
-        shared = np.flatnonzero(counts > 1)
-        taken[shared] = random.binomial(counts[shared], rate)
-    values.real, values.imag = sums / counts * taken, taken
+        return random.poisson(counts * rate)
+    lots = random.bit_generator.random_raw(len(counts) // 2 + 1).view(np.uint32)[: len(counts)]
+    taken, shared = (lots < int(rate * 2**32)).astype(counts.dtype), np.flatnonzero(counts > 1)
+    taken[shared] = random.binomial(counts[shared], rate)
+    return taken
+
+
+def values_of(cells: Cells, taken: np.ndarray | None) -> np.ndarray:
+    """What the rows `taken` of each cell add to a histogram. To take a part of a cell, its targets must be equal."""
+    _, counts, sums = cells
+    values = np.empty(len(counts), complex)
+    values.real, values.imag = (sums, counts) if taken is None else (sums / counts * taken, taken)
     return values
 
 
+def drawn(block: Block, tree_number: int, seed: int, rate: float, bootstrap: bool) -> np.ndarray:
+    """Each cell's part in a tree's sample."""
+    return values_of(block[1], taken_rows(block, tree_number, seed, rate, bootstrap))
+
+
 def descended(tree: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The node of each cell one level below `nodes`."""
     own_bins = bins.take(tree["feature"][nodes] * len(nodes) + np.arange(len(nodes)))
@@ -183,11 +193,31 @@ def means_of(tree: np.ndarray) -> np.ndarray:
     return tree["sum"] / np.maximum(tree["rows"], 1)
 
 
-def corrected(blocks: Iterable[Block], steps: Sequence[tuple[np.ndarray, float]]) -> Iterator[Block]:
-    """The blocks with the residuals that are left after some trees, each of which comes with its factor."""
+def correction(steps: Sequence[tuple[np.ndarray, float]]) -> Callable[[Cells], Cells]:
+    """A function that gives cells the residuals left after some trees, each of which comes with its factor."""
     moves = [by_leaf(tree, np.rint(means_of(tree) * factor / _GRAIN) * _GRAIN) for tree, factor in steps]
-    for number, (bins, counts, sums) in blocks:
-        yield number, (bins, counts, sums - counts * sum(move(bins) for move in moves) if moves else sums)
+
+    def correct(cells: Cells) -> Cells:
+        bins, counts, sums = cells
+        return (bins, counts, sums - counts * reduce(iadd, (move(bins) for move in moves))) if moves else cells
+
+    return correct
+
+
+def corrected(blocks: Iterable[Block], steps: Sequence[tuple[np.ndarray, float]]) -> Iterator[Block]:
+    correct = correction(steps)
+    return ((number, correct(cells)) for number, cells in blocks)
+
+
+def sample_in_slots(
+    cells: Cells, taken: np.ndarray | None, slots: np.ndarray, correct: Callable[[Cells], Cells]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What `summed` needs of some cells. Those without a slot are left out before their residuals are worked out."""
+    if not (wanted := slots >= 0).all():
+        chosen = np.flatnonzero(wanted if taken is None else wanted & (taken > 0))
+        cells, slots = tuple(array.take(chosen, axis=-1) for array in cells), slots.take(chosen)
+        taken = None if taken is None else taken.take(chosen)
+    return cells[0], values_of(correct(cells), taken), slots
 
 
 def _leaves(first: int, totals: np.ndarray) -> np.ndarray:
