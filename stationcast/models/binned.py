@@ -1,7 +1,7 @@
 """Fit Spark ML's tree ensembles on large tables, from columns of one-byte bins.
 
 Spark ML visits an object for every row on each level of each tree, and boosting caches new ones for every tree.
-Here one shuffle merges all rows into blocks of cells (see `histograms`), which stay cached at about 20 bytes a cell.
+Here one shuffle merges all rows into blocks of cells (see `histograms`), which stay cached at 16 to 20 bytes each.
 A level is one job that adds up the blocks' histograms. The result is an ordinary Spark ML model.
 """
 
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.config import TARGET
-from stationcast.models import histograms
-from stationcast.models.histograms import Block, Cells
+from stationcast.models import boosting, histograms
+from stationcast.models.boosting import State
+from stationcast.models.histograms import Block, Cells, ready_worker
 from stationcast.session import concurrently, scratch_folder
 from stationcast.sources import files
 
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(histograms)
+cloudpickle.register_pickle_by_value(boosting)
 
 # As in Spark ML, the borders of the bins come from a sample. Trees are fitted on all rows.
 THRESHOLD_ROWS = 100_000
@@ -43,8 +45,8 @@ MAX_HELD_CELLS = 2_000_000
 MIN_TASK_CELLS, MAX_TASK_CELLS = 300_000, 5_000_000
 # A task merges so many rows at a time before the shuffle.
 MERGE_ROWS = 500_000
-# Boosting caches new residuals after so many trees. Until then, each pass applies these trees again.
-TREES_PER_CACHE = 4
+# Boosting caches new residuals and samples after so many trees. Until then, each pass applies these trees again.
+TREES_PER_CACHE = 8
 # The histograms of more leaves than this are added up on the executors first.
 MANY_LEAVES = 32
 
@@ -60,20 +62,24 @@ _SAVED_NODES = """treeID int, nodeData struct<
 def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks: int | None) -> GBTRegressionModel:
     """Boost with squared loss. `rows` has finite features, the target and a `row_hash`, in this order."""
     thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target=regressor.getSubsamplingRate() < 1)
-    grow_here, grow_across = _growers(regressor, thresholds, bootstrap=False)
+    states, grow = blocks.map(boosting.started), _grower(regressor)
+    advance = partial(boosting.advanced, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate())
+    add_up = partial(boosting.histograms_of, widths=[len(borders) + 1 for borders in thresholds])
     # As in Spark ML, the first tree has full weight and the others follow the gradient, which is twice the residual.
     factors = [1.0] + [2 * regressor.getStepSize()] * (regressor.getMaxIter() - 1)
 
-    def boost_here(held: Iterable[Block]) -> Iterator[np.ndarray]:
+    def boost_here(held: Iterable[State]) -> Iterator[np.ndarray]:
+        ready_worker()
+        steps = []
         for number, factor in enumerate(factors):
-            held = list(held)
-            yield (tree := grow_here(held, number))
-            held = histograms.corrected(held, [(tree, factor)])
+            held = list(advance(held, steps, range(number, number + 1)))
+            yield (tree := grow(partial(add_up, held, steps=())))
+            steps = [(tree, factor)]
 
     if blocks.getNumPartitions() == 1:
-        trees = blocks.mapPartitions(boost_here).collect()
+        trees = states.mapPartitions(boost_here).collect()
     else:
-        trees = _boost_across(blocks, grow_across, factors)
+        trees = _boost_across(states, advance, add_up, grow, factors)
     return _as_model(rows.sparkSession, GBTRegressionModel, regressor, trees, factors, thresholds)
 
 
@@ -83,14 +89,14 @@ def fit_forest(
     """Grow trees on bootstrap samples and all features. `rows` are as for `fit_boosting`."""
     spark, numbers = rows.sparkSession, range(regressor.getNumTrees())
     thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target=True)
-    grow_here, grow_across = _growers(regressor, thresholds, bootstrap=True)
+    grow_here, grow_across = _forest_growers(regressor, thresholds)
     blocks.persist(_UNCOMPRESSED)
     try:
         if blocks.getNumPartitions() == 1:
             by_tree = blocks.glom().cartesian(spark.sparkContext.parallelize(numbers, len(numbers)))
             trees = by_tree.map(lambda pair: grow_here(*pair)).collect()
         else:
-            trees = list(concurrently(spark, {n: partial(grow_across, blocks, n, ()) for n in numbers}, 4).values())
+            trees = list(concurrently(spark, {n: partial(grow_across, blocks, n) for n in numbers}, 4).values())
     finally:
         blocks.unpersist()
     return _as_model(spark, RandomForestRegressionModel, regressor, trees, [1.0] * len(trees), thresholds)
@@ -142,17 +148,31 @@ def _task_count(cell_count: int, cores: int) -> int:
     return min(cell_count // MIN_TASK_CELLS, cores * math.ceil(cell_count / MAX_TASK_CELLS / cores))
 
 
-def _growers(
-    regressor: GBTRegressor | RandomForestRegressor, thresholds: Sequence[np.ndarray], bootstrap: bool
+def _grower(regressor: GBTRegressor | RandomForestRegressor) -> Callable[..., np.ndarray]:
+    return partial(histograms.grown, max_depth=regressor.getMaxDepth(), min_leaf=regressor.getMinInstancesPerNode())
+
+
+def _summed_across(blocks: RDD, add_up: Callable[..., np.ndarray], tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """One job for the histograms of some leaves, of which `add_up(held, tree, leaves)` gives a task's share."""
+
+    def in_task(held: Iterable) -> Iterator[np.ndarray]:
+        ready_worker()
+        yield add_up(held, tree, leaves)
+
+    parts = blocks.mapPartitions(in_task)
+    return parts.treeReduce(np.add) if len(leaves) > MANY_LEAVES else sum(parts.collect())
+
+
+def _forest_growers(
+    regressor: RandomForestRegressor, thresholds: Sequence[np.ndarray]
 ) -> tuple[Callable[..., np.ndarray], Callable[..., np.ndarray]]:
     """Two ways to the same numbered tree: inside a task that holds every block, and by jobs over any number."""
-    sampling = {"seed": regressor.getSeed(), "rate": regressor.getSubsamplingRate(), "bootstrap": bootstrap}
-    draw, take = partial(histograms.drawn, **sampling), partial(histograms.taken_rows, **sampling)
-    grow = partial(histograms.grown, max_depth=regressor.getMaxDepth(), min_leaf=regressor.getMinInstancesPerNode())
+    draw = partial(histograms.drawn, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate(), bootstrap=True)
+    grow = _grower(regressor)
     feature_count, width = len(thresholds), max(map(len, thresholds)) + 1
 
     def grow_here(blocks: Sequence[Block], number: int) -> np.ndarray:
-        histograms.ready_worker()
+        ready_worker()
         bins, values = [cells[0] for _, cells in blocks], [draw(block, number) for block in blocks]
         nodes = [np.zeros(len(part), int) for part in values]
 
@@ -166,36 +186,37 @@ def _growers(
 
         return grow(histograms_of)
 
-    def grow_across(blocks: RDD[Block], number: int, steps: Sequence[tuple[np.ndarray, float]]) -> np.ndarray:
-        def histograms_of(tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-            def in_task(held: Iterable[Block]) -> Iterator[np.ndarray]:
-                histograms.ready_worker()
-                slots = histograms.by_leaf(tree, histograms.slots_of(tree, leaves))
-                sample = partial(histograms.sample_in_slots, correct=histograms.correction(steps))
-                samples = (sample(cells, take((key, cells), number), slots(cells[0])) for key, cells in held)
-                yield histograms.summed(samples, (feature_count, len(leaves), width))
-
-            parts = blocks.mapPartitions(in_task)
-            return parts.treeReduce(np.add) if len(leaves) > MANY_LEAVES else sum(parts.collect())
+    def grow_across(blocks: RDD[Block], number: int) -> np.ndarray:
+        def add_up(held: Iterable[Block], tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+            slots = histograms.by_leaf(tree, histograms.slots_of(tree, leaves))
+            samples = ((cells[0], draw((key, cells), number), slots(cells[0])) for key, cells in held)
+            return histograms.summed(samples, (feature_count, len(leaves), width))
 
-        return grow(histograms_of)
+        return grow(partial(_summed_across, blocks, add_up))
 
     return grow_here, grow_across
 
 
-def _boost_across(blocks: RDD[Block], grow: Callable[..., np.ndarray], factors: Sequence[float]) -> list[np.ndarray]:
+def _boost_across(
+    states: RDD[State],
+    advance: Callable[..., Iterator[State]],
+    add_up: Callable[..., np.ndarray],
+    grow: Callable[..., np.ndarray],
+    factors: Sequence[float],
+) -> list[np.ndarray]:
     """Boost over cached residuals. Lost ones are recomputed, from the shuffle or from the last checkpoint."""
-    trees, steps, cached = [], [], [blocks.persist(_UNCOMPRESSED)]
+    trees, steps, cached = [], [], []
     try:
         for number, factor in enumerate(factors):
-            if len(steps) == TREES_PER_CACHE:
-                residuals = cached[-1].mapPartitions(partial(histograms.corrected, steps=steps))
-                cached.append(residuals.persist(_UNCOMPRESSED))
+            if number % TREES_PER_CACHE == 0:
+                coming = range(number, min(number + TREES_PER_CACHE, len(factors)))
+                states = states.mapPartitions(partial(advance, steps=steps, coming=coming))
+                cached.append(states.persist(_UNCOMPRESSED))
                 steps = []
                 # A much longer lineage would overflow the stack when a task is serialized.
-                if number % (25 * TREES_PER_CACHE) == 0:
-                    residuals.checkpoint()
-            trees.append(grow(cached[-1], number, steps))
+                if number and number % (25 * TREES_PER_CACHE) == 0:
+                    states.checkpoint()
+            trees.append(grow(partial(_summed_across, states, partial(add_up, steps=steps))))
             steps.append((trees[-1], factor))
             if len(cached) > 1:
                 cached.pop(0).unpersist()

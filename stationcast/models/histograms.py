@@ -1,7 +1,7 @@
 """The array arithmetic of `binned`: merging rows into cells, summing cells by bin and choosing splits.
 
 A cell stands for all rows that lie in the same bin of every feature. It holds their number and the sum of their
-residuals. In a histogram the two travel as one complex number, sum + count * i, so that one addition serves both.
+targets. In a histogram the two travel as one complex number, sum + count * i, so that one addition serves both.
 
 This module travels with the tasks that use it, so it imports nothing from the library.
 """
@@ -9,13 +9,11 @@ This module travels with the tasks that use it, so it imports nothing from the l
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from operator import iadd
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-# The bins of some cells, one row for each feature, with the cells' row counts and residual sums.
+# The bins of some cells, one row for each feature, with the cells' row counts and target sums.
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Cells under a number, which seeds their samples.
 Block = tuple[int, Cells]
@@ -25,9 +23,6 @@ Block = tuple[int, Cells]
 NODE = np.dtype([("feature", "i8"), ("cut", "u1"), ("left", "i8"), ("gain", "f8"), ("rows", "f8"), ("sum", "f8")])
 _NO_CUT = 255
 
-# Residuals move in multiples of this, so that their sums are exact and the same in any order.
-_GRAIN = 2.0**-22
-
 _MAX_JOINT_BINS = 1 << 15
 
 
@@ -74,12 +69,13 @@ def dealt(cells: Cells, block_count: int) -> Iterator[Block]:
         yield int(blocks[members[0]]), tuple(array.take(members, axis=-1) for array in cells)
 
 
-def taken_rows(block: Block, tree_number: int, seed: int, rate: float, bootstrap: bool) -> np.ndarray | None:
-    """How many rows of each cell are in a tree's sample, drawn one by one. None if that is simply all rows."""
+def taken_rows(
+    block_number: int, counts: np.ndarray, tree_number: int, seed: int, rate: float, bootstrap: bool
+) -> np.ndarray:
+    """How many rows of each cell are in a tree's sample, drawn one by one."""
     if rate == 1 and not bootstrap:
-        return None
-    number, (_, counts, _) = block
-    random = np.random.default_rng([seed % 2**64, tree_number, number])
+        return counts
+    random = np.random.default_rng([seed % 2**64, tree_number, block_number])
     if bootstrap:
         return random.poisson(counts * rate)
     lots = random.bit_generator.random_raw(len(counts) // 2 + 1).view(np.uint32)[: len(counts)]
@@ -88,17 +84,12 @@ def taken_rows(block: Block, tree_number: int, seed: int, rate: float, bootstrap
     return taken
 
 
-def values_of(cells: Cells, taken: np.ndarray | None) -> np.ndarray:
-    """What the rows `taken` of each cell add to a histogram. To take a part of a cell, its targets must be equal."""
-    _, counts, sums = cells
-    values = np.empty(len(counts), complex)
-    values.real, values.imag = (sums, counts) if taken is None else (sums / counts * taken, taken)
-    return values
-
-
 def drawn(block: Block, tree_number: int, seed: int, rate: float, bootstrap: bool) -> np.ndarray:
-    """Each cell's part in a tree's sample."""
-    return values_of(block[1], taken_rows(block, tree_number, seed, rate, bootstrap))
+    """What each cell's part in a tree's sample adds to a histogram. The targets within a cell must be equal."""
+    number, (_, counts, sums) = block
+    taken, values = taken_rows(number, counts, tree_number, seed, rate, bootstrap), np.empty(len(counts), complex)
+    values.real, values.imag = sums / counts * taken, taken
+    return values
 
 
 def descended(tree: np.ndarray, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -193,33 +184,6 @@ def means_of(tree: np.ndarray) -> np.ndarray:
     return tree["sum"] / np.maximum(tree["rows"], 1)
 
 
-def correction(steps: Sequence[tuple[np.ndarray, float]]) -> Callable[[Cells], Cells]:
-    """A function that gives cells the residuals left after some trees, each of which comes with its factor."""
-    moves = [by_leaf(tree, np.rint(means_of(tree) * factor / _GRAIN) * _GRAIN) for tree, factor in steps]
-
-    def correct(cells: Cells) -> Cells:
-        bins, counts, sums = cells
-        return (bins, counts, sums - counts * reduce(iadd, (move(bins) for move in moves))) if moves else cells
-
-    return correct
-
-
-def corrected(blocks: Iterable[Block], steps: Sequence[tuple[np.ndarray, float]]) -> Iterator[Block]:
-    correct = correction(steps)
-    return ((number, correct(cells)) for number, cells in blocks)
-
-
-def sample_in_slots(
-    cells: Cells, taken: np.ndarray | None, slots: np.ndarray, correct: Callable[[Cells], Cells]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What `summed` needs of some cells. Those without a slot are left out before their residuals are worked out."""
-    if not (wanted := slots >= 0).all():
-        chosen = np.flatnonzero(wanted if taken is None else wanted & (taken > 0))
-        cells, slots = tuple(array.take(chosen, axis=-1) for array in cells), slots.take(chosen)
-        taken = None if taken is None else taken.take(chosen)
-    return cells[0], values_of(correct(cells), taken), slots
-
-
 def _leaves(first: int, totals: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(totals), NODE)
     nodes["cut"], nodes["left"] = _NO_CUT, first + np.arange(len(totals))

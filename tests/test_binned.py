@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from stationcast.config import CORE_FEATURES, TARGET
-from stationcast.models import binned, histograms
+from stationcast.models import binned, boosting, histograms
 from stationcast.models.learners import TREE_BINS, Boosting, Forest, Recipe, fit_regressor, predict
 from stationcast.models.registry import ModelCard, Registry
 from stationcast.session import materialize
@@ -71,3 +72,36 @@ def test_merged_rows_are_still_drawn_one_by_one(rate, bootstrap, variance, size)
     values = histograms.drawn((0, (None, counts, 3.0 * counts)), 0, 42, rate, bootstrap)
     assert (values.imag.mean(), values.imag.var()) == pytest.approx((rate * size, variance * size), rel=0.03)
     assert (values.real == 3 * values.imag).all()
+
+
+def test_boosting_keeps_a_row_with_eleven_features_and_eight_samples_in_under_17_bytes():
+    random, size = np.random.default_rng(1), 20_000
+    cells = random.integers(0, 128, (11, size), np.uint8), np.ones(size, np.int8), random.integers(0, 90, size) * 1.0
+    [state] = boosting.advanced([boosting.started((0, cells))], (), range(8), 42, 0.8)
+    assert len(pickle.dumps(state)) < 17 * size
+
+
+@pytest.mark.parametrize("rate", [0.8, 1.0])
+@pytest.mark.parametrize("largest_target", [90, 32767])
+def test_narrow_blocks_give_exact_histograms_whether_or_not_they_have_taken_a_step(rate, largest_target):
+    random, size, widths = np.random.default_rng(2), 3000, (128, 90, 24, 2, 1, 128)
+    bins = np.array([random.integers(0, width, size) for width in widths], np.uint8)
+    counts = random.choice(np.int16([1, 1, 1, 3, 200]), size, p=[0.3, 0.3, 0.3, 0.09, 0.01])
+    sums = 1.0 * counts * random.integers(0, largest_target, size) + (rate == 1) * random.integers(0, counts)
+    first = list(boosting.advanced([boosting.started((7, (bins, counts, sums)))], (), range(2), 42, rate))
+    tree = histograms.grown(lambda *asked: boosting.histograms_of(first, *asked, (), widths), 2, 1)
+    steps, leaves = [(tree, 0.1)], np.arange(3, 7)
+
+    nodes = histograms.by_leaf(tree, np.arange(len(tree)))(bins)
+    left = sums - counts * np.rint(histograms.means_of(tree) * 0.1 * 2**22)[nodes] / 2**22
+    values = left + 1j * counts if rate == 1 else histograms.drawn((7, (bins, counts, left)), 1, 42, rate, False)
+    expected = histograms.summed([(bins, values, histograms.slots_of(tree, leaves)[nodes])], (len(widths), 4, 128))
+    second = boosting.advanced(first, steps, range(1, 2), 42, rate)
+    assert np.array_equal(boosting.histograms_of(first, tree, leaves, steps, widths), expected)
+    assert np.array_equal(boosting.histograms_of(second, tree, leaves, (), widths), expected)
+
+
+def test_boosting_over_several_caches_grows_the_trees_of_one_task(rows):
+    learner = Boosting(trees=2 * binned.TREES_PER_CACHE + 1, subsample=0.8)
+    alone = predictions(Recipe(learner).fit(rows), rows)
+    assert alone.equals(predictions(Recipe(replace(learner, partitions=2)).fit(rows), rows))
