@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from stationcast.config import DELTA_COLUMNS, LAG_COLUMNS, LAG_HOURS, Periods
 from stationcast.operators import datasets
 from stationcast.operators.datasets import RELABEL_OFFSETS
-from stationcast.operators.hourly import hourly_state, near, states_near, with_hour
+from stationcast.operators.hourly import hourly_state, in_station_runs, near, states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
 from stationcast.session import cached, materialize
-from stationcast.sources.schemas import LABELLED, TRAINING
+from stationcast.sources.schemas import LABELLED, READINGS, TRAINING
 from stationcast.sources.store import Store
 
 # How a training dataset takes its lags: so many labelled rows back, or so many clock hours back.
@@ -60,7 +60,7 @@ def catch_up_hourly(store: Store) -> None:
     if seen == newest:
         return
     if (written := store.history.written_since(seen)) is None:
-        hourly.replace(hourly_state(store.history.read()), history=newest)
+        hourly.replace(hourly_state(in_station_runs(store.history.read().select(*READINGS))), history=newest)
     else:
         readings = store.history.read(covering_spans(written, "observed_at"))
         hourly.upsert(states_near(readings, with_hour(written), [0]), history=newest)

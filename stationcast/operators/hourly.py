@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationcast.config import HOUR_KEY
+from stationcast.config import HOUR_KEY, READING_KEY
 from stationcast.functions.times import add_hours, hour_start, hours_between, utc_date
 from stationcast.operators.scaling import probable_matches
 
@@ -43,6 +43,25 @@ def hourly_state(readings: DataFrame) -> DataFrame:
     return with_hour(readings).groupBy(*HOUR_KEY).agg(*latest_reading(), F.count("*").alias("reading_count"))
 
 
+def in_station_runs(readings: DataFrame) -> DataFrame:
+    """Deal readings by ranges of station and hour, to go before `hourly_state` on a whole history that is to be stored.
+
+    A shuffle by hash parts each station's hours, and spends most of its bytes on repeating the id. In runs the id
+    compresses away, here and in the next shuffle. The ranges split a hot station between its hours.
+    """
+    return readings.sortWithinPartitions(*READING_KEY).repartitionByRange("station_id", hour_start("observed_at"))
+
+
+def with_same_hour(states: DataFrame, other: DataFrame) -> DataFrame:
+    """Left-join two tables of station-hours. A station's day travels together, so that its id compresses away."""
+    other = other.withColumnsRenamed({"station_id": "other_station", "hour_timestamp": "other_hour"})
+    same_station = F.col("station_id") == F.col("other_station")
+    same_day = utc_date("hour_timestamp") == utc_date("other_hour")
+    # As an equality, the hour would become part of the key that rows are dealt by.
+    same_hour = F.col("hour_timestamp").between(F.col("other_hour"), F.col("other_hour"))
+    return states.join(other, same_station & same_day & same_hour, "left").drop("other_station", "other_hour")
+
+
 def merged_states(earlier: DataFrame, later: DataFrame, *more: Column) -> DataFrame:
     """The states that two sets of readings give together, from those of each, with any `more` aggregates."""
     hours = earlier.unionByName(later).groupBy(*HOUR_KEY)

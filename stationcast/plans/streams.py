@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import HOUR_KEY, TARGET, Periods
 from stationcast.jobs.ingestion import ingested_readings, with_station_details
+from stationcast.operators.hourly import with_same_hour
 from stationcast.plans.inputs import DEFAULT_PERIODS, serving_store
 from stationcast.plans.serving import FEATURE_ANSWER, STATE_ANSWER
 from stationcast.sources import feeds
@@ -41,7 +42,7 @@ def stream_records_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, data_dir)
     start_record_ingestion(store, feeds.RECORDS.stream_in(spark, data_dir), datasets=True).awaitTermination()
     labels = store.labelled.read().select(*HOUR_KEY, "latitude", "longitude", TARGET)
-    return store.hourly.read().join(labels, HOUR_KEY, "left")
+    return with_same_hour(store.hourly.read(), labels)
 
 
 def stream_hourly_state(spark: SparkSession, data_dir: str) -> DataFrame:

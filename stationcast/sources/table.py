@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import OpenSpan, as_utc
 from stationcast.functions.times import utc_date
+from stationcast.operators.scaling import flag_probable_matches
 from stationcast.sources import files
 from stationcast.sources.schemas import Schema, conform, ddl, small_frame
 from stationcast.sources.versions import APPEND, REPLACE, UPSERT, Commit, Version, Versions
@@ -120,10 +121,20 @@ class Table:
         upserts = [version for version in versions if version.kind == UPSERT]
         if revised := self._folders(upserts, spans):
             revisions = self._during(self._scan(revised), spans)
-            parts = [part.join(revisions, list(self.key), "left_anti") for part in parts]
+            parts = [self._unrevised(part, revisions) for part in parts]
             parts.append((self._newest(revisions) if len(upserts) > 1 else revisions).select(*self.schema))
         return self._during(reduce(DataFrame.unionByName, parts or [self._scan([])]), spans).select(*self.schema)
 
+    def _unrevised(self, rows: DataFrame, revisions: DataFrame) -> DataFrame:
+        """The `rows` whose key has no revision. A table kept by day shuffles only those that may have one."""
+        if not self.day_of:
+            return rows.join(revisions, list(self.key), "left_anti")
+        flagged = flag_probable_matches(rows, revisions, self.key)
+        # Spark would move an anti join below the filter, and shuffle all rows after all.
+        keys = revisions.select(*self.key, F.lit(True).alias("revised"))
+        cleared = flagged.where("probable").join(keys, list(self.key), "left").where("revised IS NULL").drop("revised")
+        return flagged.where("probable IS NOT TRUE").unionByName(cleared).drop("probable")
+
     def _folders(self, versions: Sequence[Version], spans: Sequence[OpenSpan] | None = None) -> list[str]:
         """The versions' folders, or just those of the days in `spans`, so that no other files are even listed."""
         folders = [self.versions.folder(version.name) for version in versions]

@@ -5,14 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationcast import session
+from stationcast.config import HOUR_KEY
 from stationcast.errors import ConfigurationError
+from stationcast.jobs.datasets import catch_up_hourly
 from stationcast.jobs.importing import import_tables
 from stationcast.jobs.ingestion import scan_history, with_station_details
 from stationcast.models.learners import fits_at_once
 from stationcast.operators import scaling
+from stationcast.operators.hourly import hourly_state, with_same_hour
 from stationcast.operators.records import stored_table_violations
 from stationcast.plans import datasets, exploration
-from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, settings, stations_frame
+from stationcast.sources.store import Store
+from tests.support import assert_same_rows, at, frame, jobs_run, physical_plan, rows_of, settings, stations_frame
 
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -150,3 +154,48 @@ def test_the_audit_deals_readings_by_their_number_before_it_groups_them(spark, m
         before_any_grouping = physical_plan(audit).partition("Range (")[0].rpartition("Aggregate")[2]
         assert f"{parts}), REPARTITION_BY_NUM" in before_any_grouping
         assert rows_of(audit.where("violations > 0"), "rule_name", "violations") == [("duplicate_key", 2)]
+
+
+def polled_readings(spark):
+    """Two days of 2,000 made-up stations with long ids, in the order of their half-hourly polls."""
+    return spark.range(0, 2000 * 96, 1, 2).selectExpr(
+        "md5(string(id % 2000)) AS station_id",
+        "timestamp_seconds(id DIV 2000 * 1800) AS observed_at",
+        "int(id % 7) AS free_bikes",
+        "int(id % 11) AS empty_slots",
+    )
+
+
+def bytes_shuffled(spark, step):
+    with settings(spark, AS_ON_A_CLUSTER), jobs_run(spark) as jobs:
+        step()
+    stages, status = {stage for job in jobs for stage in job.stageIds}, spark.sparkContext._jsc.sc().statusStore()
+    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def computing(rows):
+    return rows.write.format("noop").mode("overwrite").save
+
+
+def test_rebuilding_the_hourly_table_shuffles_stations_in_runs(spark, tmp_path):
+    polled_readings(spark).write.parquet(str(tmp_path / "availability_history.parquet"))
+    ours, plain = (Store(spark, str(tmp_path / name), str(tmp_path)) for name in ("ours", "plain"))
+    by_hash = bytes_shuffled(spark, lambda: plain.hourly.replace(hourly_state(plain.history.read())))
+    assert bytes_shuffled(spark, lambda: catch_up_hourly(ours)) < 0.7 * by_hash
+    assert_same_rows(ours.hourly.read(), plain.hourly.read())
+
+
+def test_reading_a_revised_table_does_not_shuffle_its_other_rows(spark, store):
+    stored = store.hourly.replace(hourly_state(polled_readings(spark)))
+    revised = store.hourly.upsert(stored.where("station_id < '04'").withColumn("free_bikes", F.lit(99)))
+    whole = bytes_shuffled(spark, computing(stored.repartition(*HOUR_KEY)))
+    assert bytes_shuffled(spark, computing(store.hourly.read())) < whole / 4
+    assert_same_rows(store.hourly.read(), stored.where("station_id >= '04'").unionByName(revised))
+
+
+def test_joining_by_station_day_equals_a_left_join_by_hour_and_shuffles_less(spark, store):
+    states = store.hourly.replace(hourly_state(polled_readings(spark)))
+    other = states.where("free_bikes > 0").select(*HOUR_KEY, F.col("empty_slots").alias("found"))
+    ours, plain = with_same_hour(states, other), states.join(other, HOUR_KEY, "left")
+    assert bytes_shuffled(spark, computing(ours)) < 0.8 * bytes_shuffled(spark, computing(plain))
+    assert_same_rows(ours, plain)
