@@ -2,7 +2,8 @@
 
 Spark ML visits an object for every row on each level of each tree, and boosting caches new ones for every tree.
 Here one shuffle merges all rows into blocks of cells (see `histograms`), which stay cached at 16 to 20 bytes each.
-A level is one job that adds up the blocks' histograms. The result is an ordinary Spark ML model.
+A job adds up the blocks' histograms for one level, or in boosting for several (see `foresight`). The result is an
+ordinary Spark ML model.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import logging
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from stationcast.config import TARGET
 from stationcast.models import boosting, histograms
 from stationcast.models.boosting import State
+from stationcast.models.foresight import Foresight
 from stationcast.models.histograms import Block, Cells, ready_worker
 from stationcast.session import concurrently, scratch_folder
 from stationcast.sources import files
@@ -64,7 +66,7 @@ def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks
     thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target=regressor.getSubsamplingRate() < 1)
     states, grow = blocks.map(boosting.started), _grower(regressor)
     advance = partial(boosting.advanced, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate())
-    add_up = partial(boosting.histograms_of, widths=[len(borders) + 1 for borders in thresholds])
+    widths = [len(borders) + 1 for borders in thresholds]
     # As in Spark ML, the first tree has full weight and the others follow the gradient, which is twice the residual.
     factors = [1.0] + [2 * regressor.getStepSize()] * (regressor.getMaxIter() - 1)
 
@@ -73,13 +75,13 @@ def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks
         steps = []
         for number, factor in enumerate(factors):
             held = list(advance(held, steps, range(number, number + 1)))
-            yield (tree := grow(partial(add_up, held, steps=())))
+            yield (tree := grow(partial(boosting.histograms_of, held, steps=(), widths=widths)))
             steps = [(tree, factor)]
 
     if blocks.getNumPartitions() == 1:
         trees = states.mapPartitions(boost_here).collect()
     else:
-        trees = _boost_across(states, advance, add_up, grow, factors)
+        trees = _boost_across(states, advance, widths, grow, factors)
     return _as_model(rows.sparkSession, GBTRegressionModel, regressor, trees, factors, thresholds)
 
 
@@ -118,8 +120,8 @@ def _binned(
     def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Cells]]:
         held, size = [], 0
         for batch in batches:
-            *columns, targets = (column.to_numpy() for column in batch.columns)
-            bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, columns)], np.uint8)
+            *columns, targets = batch.column(0).flatten().to_numpy().reshape(-1, len(thresholds) + 1).T.copy()
+            bins = np.array([histograms.bins_of(*pair) for pair in zip(columns, thresholds)])
             held.append((bins, np.ones(len(targets), np.int8), targets.astype(float)))
             if (size := size + len(targets)) >= MERGE_ROWS:
                 yield held
@@ -128,6 +130,7 @@ def _binned(
             yield held
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready_worker()
         for portion in portions(batches):
             numbers, pieces = zip(*histograms.dealt(histograms.merged(portion, by_target), block_count))
             yield pa.record_batch({"block": list(numbers), "cells": list(map(pickle.dumps, pieces))})
@@ -136,7 +139,9 @@ def _binned(
         held += more
         return [histograms.merged(held, by_target)] if len(held) > 64 else held
 
-    pieces = rows.drop("row_hash").mapInArrow(deal, "block long, cells binary").rdd
+    # Spark hands one array to Python much faster than as many columns.
+    vectors = rows.select(F.array(*features, F.col(TARGET).cast("double")).alias("values"))
+    pieces = vectors.mapInArrow(deal, "block long, cells binary").rdd
     gathered = pieces.map(lambda piece: (piece.block, [pickle.loads(piece.cells)])).reduceByKey(gather, tasks, int)
     return thresholds, gathered.mapValues(lambda held: histograms.merged(held, by_target))
 
@@ -152,12 +157,12 @@ def _grower(regressor: GBTRegressor | RandomForestRegressor) -> Callable[..., np
     return partial(histograms.grown, max_depth=regressor.getMaxDepth(), min_leaf=regressor.getMinInstancesPerNode())
 
 
-def _summed_across(blocks: RDD, add_up: Callable[..., np.ndarray], tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """One job for the histograms of some leaves, of which `add_up(held, tree, leaves)` gives a task's share."""
+def _summed_across(blocks: RDD, add_up: Callable[..., np.ndarray], leaves: Sized) -> np.ndarray:
+    """One job for the histograms of some leaves, of which `add_up(held, leaves)` gives a task's share."""
 
     def in_task(held: Iterable) -> Iterator[np.ndarray]:
         ready_worker()
-        yield add_up(held, tree, leaves)
+        yield add_up(held, leaves)
 
     parts = blocks.mapPartitions(in_task)
     return parts.treeReduce(np.add) if len(leaves) > MANY_LEAVES else sum(parts.collect())
@@ -187,12 +192,12 @@ def _forest_growers(
         return grow(histograms_of)
 
     def grow_across(blocks: RDD[Block], number: int) -> np.ndarray:
-        def add_up(held: Iterable[Block], tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        def add_up(tree: np.ndarray, held: Iterable[Block], leaves: np.ndarray) -> np.ndarray:
             slots = histograms.by_leaf(tree, histograms.slots_of(tree, leaves))
             samples = ((cells[0], draw((key, cells), number), slots(cells[0])) for key, cells in held)
             return histograms.summed(samples, (feature_count, len(leaves), width))
 
-        return grow(partial(_summed_across, blocks, add_up))
+        return grow(lambda tree, leaves: _summed_across(blocks, partial(add_up, tree), leaves))
 
     return grow_here, grow_across
 
@@ -200,7 +205,7 @@ def _forest_growers(
 def _boost_across(
     states: RDD[State],
     advance: Callable[..., Iterator[State]],
-    add_up: Callable[..., np.ndarray],
+    widths: Sequence[int],
     grow: Callable[..., np.ndarray],
     factors: Sequence[float],
 ) -> list[np.ndarray]:
@@ -216,7 +221,12 @@ def _boost_across(
                 # A much longer lineage would overflow the stack when a task is serialized.
                 if number and number % (25 * TREES_PER_CACHE) == 0:
                     states.checkpoint()
-            trees.append(grow(partial(_summed_across, states, partial(add_up, steps=steps))))
+            if not number:
+                # Counting fills the cache on all executors at once.
+                log.info("Boosting over %d blocks", states.count())
+                foresight = Foresight(boosting.cells_of(states.first()), max(widths), grow)
+            add_up = partial(boosting.histograms_along, steps=steps, widths=widths)
+            trees.append(foresight.next_tree(partial(_summed_across, states, add_up), factor))
             steps.append((trees[-1], factor))
             if len(cached) > 1:
                 cached.pop(0).unpersist()

@@ -1,6 +1,6 @@
 """What boosting keeps of a block of cells between its trees, and the histograms that this gives.
 
-Every level of every tree reads all blocks, so they are kept narrow: a cell of one row takes its bins, four bytes for
+Every tree reads all blocks at least once, so they are kept narrow: a cell of one row takes its bins, four bytes for
 its residual and one bit for each coming tree's sample.
 
 This module travels with the tasks that use it, so it imports only `histograms` from the library.
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 
-from stationcast.models.histograms import Block, by_leaf, means_of, taken_rows
+from stationcast.models.histograms import Block, Cells, by_leaf, means_of, taken_rows
 
 # A number of rows for each cell: a bit that tells whether there are any, and the numbers for the shared cells alone.
 Rows = tuple[np.ndarray, np.ndarray]
@@ -25,7 +26,7 @@ State = tuple[Fixed, np.ndarray, list[Rows]]
 # A tree with the factor by which it moves the residuals.
 Step = tuple[np.ndarray, float]
 # The splits above a leaf, as feature, cut and whether the leaf lies to the right.
-Path = list[tuple[int, int, bool]]
+Path = tuple[tuple[int, int, bool], ...]
 
 # Residuals are multiples of this, so that their sums are exact and the same in any order.
 _GRAIN = 2.0**-22
@@ -43,6 +44,13 @@ def started(block: Block) -> State:
     return (number, bins, shared, _packed(counts, shared), rest if rest.any() else None), residuals, []
 
 
+def cells_of(state: State) -> Cells:
+    """A block's cells, with the sums of their residuals."""
+    (_, bins, shared, rows, _), residuals, _ = state
+    counts = _unpacked(rows, shared, len(residuals))
+    return bins, counts, residuals * _GRAIN * counts
+
+
 def advanced(states: Iterable[State], steps: Sequence[Step], coming: range, seed: int, rate: float) -> Iterator[State]:
     """The blocks after `steps`, with the samples of the trees whose numbers are `coming`."""
     correct = _correction(steps)
@@ -57,21 +65,30 @@ def histograms_of(
     states: Iterable[State], tree: np.ndarray, leaves: np.ndarray, steps: Sequence[Step], widths: Sequence[int]
 ) -> np.ndarray:
     """Histograms by feature, leaf and bin for the tree that follows `steps`, which the blocks have yet to take."""
-    correct, groups, paths = _correction(steps), _groups(widths), _paths(tree, leaves)
-    joints = [np.zeros((len(leaves), *(widths[feature] for feature in group)), complex) for group in groups]
+    return histograms_along(states, paths_to(tree, leaves), steps, widths)
+
+
+def histograms_along(
+    states: Iterable[State], paths: Sequence[Path], steps: Sequence[Step], widths: Sequence[int]
+) -> np.ndarray:
+    """Like `histograms_of`, for any paths. Where they overlap, they share the work on a cell."""
+    correct, groups = _correction(steps), _groups(widths)
+    joints = [np.zeros((len(paths), *(widths[feature] for feature in group)), complex) for group in groups]
     for state in states:
-        for slot, (bins, residuals, taken, rest) in enumerate(_samples_along(state, len(steps), paths)):
-            sums, values = correct(bins, residuals), np.empty(len(taken), complex)
-            sums *= taken
-            values.real, values.imag = sums if rest is None else sums + rest, taken
-            for joint, (first, *others) in zip(joints, groups):
-                places = bins[first].astype(np.uint16)
-                for feature in others:
-                    places *= widths[feature]
-                    places += bins[feature]
-                np.add.at(joint[slot].ravel(), places.astype(int), values)
-
-    histograms = np.zeros((len(widths), len(leaves), max(widths)), complex)
+        bins, residuals, taken, rest = _sample_within(state, len(steps), paths)
+        values = np.empty(len(taken), complex)
+        values.imag = counts = taken.astype(float)
+        np.multiply(correct(bins, residuals), counts, out=values.real)
+        if rest is not None:
+            values.real += rest
+        places = [_joint_bins(bins, group, widths) for group in groups]
+        for slot, path in enumerate(paths):
+            cells = np.flatnonzero(reached(bins, path) & (taken > 0)) if path else slice(None)
+            own = values[cells]
+            for joint, place in zip(joints, places):
+                np.add.at(joint[slot].ravel(), (place.take(cells) if path else place).astype(int), own)
+
+    histograms = np.zeros((len(widths), len(paths), max(widths)), complex)
     for joint, group in zip(joints, groups):
         for feature in group:
             others = tuple(axis for axis, other in enumerate(group, start=1) if other != feature)
@@ -80,6 +97,20 @@ def histograms_of(
     return histograms
 
 
+def paths_to(tree: np.ndarray, leaves: Iterable[int]) -> list[Path]:
+    paths = {0: ()}
+    for parent, (feature, cut, left) in enumerate(tree[["feature", "cut", "left"]].tolist()):
+        if left != parent:
+            paths[left], paths[left + 1] = ((*paths[parent], (feature, cut, right)) for right in (False, True))
+    return [paths[leaf] for leaf in leaves]
+
+
+def reached(bins: np.ndarray, path: Path) -> np.ndarray:
+    """Whether a path of at least one split leads to each cell."""
+    sides = (bins[feature] > cut if right else bins[feature] <= cut for feature, cut, right in path)
+    return reduce(np.logical_and, sides)
+
+
 def _packed(counts: np.ndarray, shared: np.ndarray) -> Rows:
     return np.packbits(counts > 0), counts.take(shared)
 
@@ -93,12 +124,23 @@ def _unpacked(rows: Rows, shared: np.ndarray, cell_count: int) -> np.ndarray:
 
 def _correction(steps: Sequence[Step]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function from the bins and residuals of cells to the residuals that `steps` leave."""
-    moves = [by_leaf(tree, np.rint(means_of(tree) * factor / _GRAIN)) for tree, factor in steps]
+    moves, by_bin = [], {}
+    for tree, factor in steps:
+        move = by_leaf(tree, np.rint(means_of(tree) * factor / _GRAIN))
+        features = np.unique(tree["feature"][tree["left"] != np.arange(len(tree))]).tolist()
+        if len(features) == 1:
+            # All trees that split on the same feature alone add up to one table of its bins.
+            every_bin = np.broadcast_to(np.arange(256, dtype=np.uint8), (features[0] + 1, 256))
+            by_bin[features[0]] = by_bin.get(features[0], 0) + move(every_bin)
+        else:
+            moves.append(move)
 
     def correct(bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         left = residuals.astype(float)
         for move in moves:
             left -= move(bins)
+        for feature, table in by_bin.items():
+            left -= table.take(bins[feature], mode="wrap")
         return left
 
     return correct
@@ -117,25 +159,20 @@ def _groups(widths: Sequence[int]) -> list[list[int]]:
     return groups
 
 
-def _paths(tree: np.ndarray, leaves: np.ndarray) -> list[Path]:
-    paths = {0: []}
-    for parent, (feature, cut, left) in enumerate(tree[["feature", "cut", "left"]].tolist()):
-        if left != parent:
-            paths[left], paths[left + 1] = ([*paths[parent], (feature, cut, right)] for right in (False, True))
-    return [paths[leaf] for leaf in leaves]
+def _joint_bins(bins: np.ndarray, group: Sequence[int], widths: Sequence[int]) -> np.ndarray:
+    places = bins[group[0]].astype(np.uint16)
+    for feature in group[1:]:
+        places *= widths[feature]
+        places += bins[feature]
+    return places
 
 
-def _samples_along(state: State, sample: int, paths: Sequence[Path]) -> Iterator[Sequence[np.ndarray | None]]:
-    """For each path, the bins, residuals, rows taken and rests of the cells that it leads to."""
+def _sample_within(state: State, sample: int, paths: Sequence[Path]) -> Sequence[np.ndarray | None]:
+    """The bins, residuals, rows taken and rests of the cells that any of the paths leads to."""
     (_, bins, shared, _, rest), residuals, samples = state
     taken = _unpacked(samples[sample], shared, len(residuals))
     arrays = bins, residuals, taken, rest
-    for path in paths:
-        if not path:
-            yield arrays
-            continue
-        wanted = taken > 0
-        for feature, cut, right in path:
-            wanted &= bins[feature] > cut if right else bins[feature] <= cut
-        cells = np.flatnonzero(wanted)
-        yield [None if array is None else array.take(cells, axis=-1) for array in arrays]
+    if not all(paths):
+        return arrays
+    cells = np.flatnonzero(reduce(np.logical_or, (reached(bins, path) for path in paths)) & (taken > 0))
+    return [None if array is None else array.take(cells, axis=-1) for array in arrays]

@@ -46,6 +46,14 @@ def thresholds_of(values: np.ndarray, bins: int) -> np.ndarray:
     return np.unique(between.take(shares, mode="clip"))
 
 
+def bins_of(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """How many thresholds lie below each value. Small whole numbers are looked up, which beats a search for each."""
+    top = np.abs(values).max(initial=0)
+    if top < len(values) / 4 and np.array_equal(whole := values.astype(int), values):
+        return np.searchsorted(thresholds, np.arange(-top, top + 1)).astype(np.uint8).take(whole + int(top))
+    return np.searchsorted(thresholds, values).astype(np.uint8)
+
+
 def merged(parts: Iterable[Cells], by_target: bool) -> Cells:
     """One cell for all with equal bins, and if `by_target` equal targets, in an order that these alone decide."""
     bins, counts, sums = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))

@@ -1,5 +1,6 @@
 import pickle
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from stationcast.config import CORE_FEATURES, TARGET
 from stationcast.models import binned, boosting, histograms
+from stationcast.models.foresight import Foresight
 from stationcast.models.learners import TREE_BINS, Boosting, Forest, Recipe, fit_regressor, predict
 from stationcast.models.registry import ModelCard, Registry
 from stationcast.session import materialize
@@ -105,3 +107,30 @@ def test_boosting_over_several_caches_grows_the_trees_of_one_task(rows):
     learner = Boosting(trees=2 * binned.TREES_PER_CACHE + 1, subsample=0.8)
     alone = predictions(Recipe(learner).fit(rows), rows)
     assert alone.equals(predictions(Recipe(replace(learner, partitions=2)).fit(rows), rows))
+
+
+def test_shared_boosting_needs_fewer_passes_than_its_trees_have_levels(spark, rows):
+    with jobs_run(spark) as jobs:
+        model = Recipe(Boosting(trees=30, subsample=0.8, partitions=2)).fit(rows)
+    assert len(jobs) < sum(tree.depth for tree in model.stages[1].trees) == 90
+
+
+@pytest.mark.parametrize(("max_depth", "min_leaf"), [(1, 1), (3, 5), (3, 1500), (3, 5000), (5, 1)])
+@pytest.mark.parametrize("rehearsed", [1, 300, 4000])
+def test_guesses_never_change_a_tree(max_depth, min_leaf, rehearsed):
+    random, size, widths = np.random.default_rng(3), 4000, (128, 40, 24, 2, 1)
+    bins = np.array([random.integers(0, width, size) for width in widths], np.uint8)
+    cells = bins, np.ones(size, np.int8), bins[1] + 4.0 * (bins[2] < 9) + random.integers(0, 9, size)
+    states = list(boosting.advanced([boosting.started((0, cells))], (), range(8), 42, 0.8))
+    grow, steps = partial(histograms.grown, max_depth=max_depth, min_leaf=min_leaf), []
+    foresight = Foresight(tuple(array[..., :rehearsed] for array in cells), max(widths), grow)
+    for _ in range(8):
+        tree = foresight.next_tree(partial(boosting.histograms_along, states, steps=steps, widths=widths), 0.5)
+        assert np.array_equal(tree, grow(partial(boosting.histograms_of, states, steps=steps, widths=widths)))
+        steps.append((tree, 0.5))
+
+
+@pytest.mark.parametrize("odd_value", [0.0, -9.0, 2.25, 1e30, -1e30])
+def test_looking_up_bins_equals_searching_for_them(odd_value):
+    values, thresholds = np.append(np.arange(200.0) % 13 - 4, odd_value), np.array([-3.5, 0.0, 2.1, 7.5])
+    assert np.array_equal(histograms.bins_of(values, thresholds), np.searchsorted(thresholds, values))
