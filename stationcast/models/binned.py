@@ -113,8 +113,8 @@ def _binned(
     thresholds = [histograms.thresholds_of(column.to_numpy(), regressor.getMaxBins()) for column in sample.columns]
     distinct = F.approx_count_distinct(F.xxhash64(*features, *([TARGET] if by_target else [])))
     cell_count = rows.agg(distinct).first()[0]
-    block_count = math.ceil(cell_count / BLOCK_CELLS)
-    tasks = tasks or _task_count(cell_count, rows.sparkSession.sparkContext.defaultParallelism)
+    block_count, cores = math.ceil(cell_count / BLOCK_CELLS), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or _task_count(cell_count, cores)
     log.info("Merging %d rows into about %d cells or fewer, for %d tasks", row_count, cell_count, tasks)
 
     def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Cells]]:
@@ -142,8 +142,10 @@ def _binned(
     # Spark hands one array to Python much faster than as many columns.
     vectors = rows.select(F.array(*features, F.col(TARGET).cast("double")).alias("values"))
     pieces = vectors.mapInArrow(deal, "block long, cells binary").rdd
-    gathered = pieces.map(lambda piece: (piece.block, [pickle.loads(piece.cells)])).reduceByKey(gather, tasks, int)
-    return thresholds, gathered.mapValues(lambda held: histograms.merged(held, by_target))
+    # The pieces grow with the rows even if the cells are few, so all cores merge them.
+    mergers = max(tasks, min(block_count, cores))
+    gathered = pieces.map(lambda piece: (piece.block, [pickle.loads(piece.cells)])).reduceByKey(gather, mergers, int)
+    return thresholds, gathered.mapValues(lambda held: histograms.merged(held, by_target)).partitionBy(tasks, int)
 
 
 def _task_count(cell_count: int, cores: int) -> int:

@@ -134,3 +134,14 @@ def test_guesses_never_change_a_tree(max_depth, min_leaf, rehearsed):
 def test_looking_up_bins_equals_searching_for_them(odd_value):
     values, thresholds = np.append(np.arange(200.0) % 13 - 4, odd_value), np.array([-3.5, 0.0, 2.1, 7.5])
     assert np.array_equal(histograms.bins_of(values, thresholds), np.searchsorted(thresholds, values))
+
+
+def test_cells_that_one_task_will_hold_are_merged_by_several(spark, rows, monkeypatch):
+    monkeypatch.setattr(binned, "BLOCK_CELLS", 2000)
+    inputs = rows.selectExpr(*(f"double({name})" for name in CORE_FEATURES), TARGET, "xxhash64(station_id) AS row_hash")
+    _, blocks = binned._binned(GBTRegressor(maxBins=TREE_BINS), inputs, 60_000, None, by_target=False)
+    with jobs_run(spark) as jobs:
+        [held] = blocks.glom().collect()
+    merging = spark.sparkContext.statusTracker().getStageInfo(sorted(jobs[0].stageIds)[1])
+    assert len(held) == 2 and sum(counts.sum() for _, (_, counts, _) in held) == 60_000
+    assert merging.numTasks == min(2, spark.sparkContext.defaultParallelism)
