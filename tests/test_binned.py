@@ -145,3 +145,18 @@ def test_cells_that_one_task_will_hold_are_merged_by_several(spark, rows, monkey
     merging = spark.sparkContext.statusTracker().getStageInfo(sorted(jobs[0].stageIds)[1])
     assert len(held) == 2 and sum(counts.sum() for _, (_, counts, _) in held) == 60_000
     assert merging.numTasks == min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_forest_on_more_cells_than_boosting_holds_needs_no_job_for_each_level(spark, monkeypatch):
+    monkeypatch.setattr(binned, "_summed_across", lambda *_: pytest.fail("grown level by level"))
+    size, names = 2_500_000, (*CORE_FEATURES, "latitude", "longitude")
+    features = (f"pmod(xxhash64(id, '{name}'), 50) AS {name}" for name in names)
+    many = spark.range(size).selectExpr("id AS station_id", "0 AS hour_timestamp", *features, f"id % 9 AS {TARGET}")
+    [tree] = Recipe(Forest(trees=1, max_depth=4), "core_plus_lat_lon").fit(many, size).stages[1].trees
+    assert tree._java_obj.rootNode().impurityStats().count() == pytest.approx(size, rel=0.005)
+
+
+@pytest.mark.parametrize("feature_set", ["core", "core_plus_capacity"])
+def test_a_forest_predicts_similar_rows_one_after_another(rows, feature_set):
+    arranged = Recipe(Forest(), feature_set).arranged(rows.coalesce(1)).select(*CORE_FEATURES).collect()
+    assert arranged == sorted(rows.select(*CORE_FEATURES).collect())
