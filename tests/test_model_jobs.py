@@ -12,6 +12,7 @@ from stationcast.errors import ConfigurationError, ModelNotFoundError, NotEnough
 from stationcast.jobs import life_cycle, selection, study, training
 from stationcast.jobs.importing import import_tables
 from stationcast.models.learners import Boosting, Linear, Persistence, Recipe, predict
+from stationcast.operators.splits import DEVELOPMENT, expanding_folds
 from stationcast.plans import ingestion_sql
 from stationcast.sources import feeds
 from tests.support import assert_same_rows, at, dicts_of, only_row, rows_of, run_sql
@@ -142,3 +143,12 @@ def test_the_life_cycle_can_be_run_again_after_a_stop(spark, store, tiny_dir, mo
     assert store.history.read().count() == len(run_sql(tiny_dir, ingestion_sql.INGEST_SNAPSHOTS))
     served = training.registry_of(store).promoted_card().run_id
     assert rows_of(store.state_answers.read(), "model_run_id") == [(served,)] * asked.count()
+
+
+def test_a_fit_reads_only_its_own_folds_and_features(store):
+    experiment = selection.selection_experiment(store, PERIODS)
+    folds = experiment.folds(SERVED_FEATURE_SET)
+    plan = folds.train(2).select("latitude")._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(validation_fold,2)" in plan and "struct<latitude:double,validation_fold:int>" in plan
+    numbered = expanding_folds(experiment.split(SERVED_FEATURE_SET, DEVELOPMENT)).rows
+    assert sorted(folds.rows.collect()) == sorted(numbered.collect())
