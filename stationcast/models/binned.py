@@ -26,6 +26,7 @@ from stationcast.config import TARGET
 from stationcast.models import boosting, histograms
 from stationcast.models.boosting import State
 from stationcast.models.foresight import Foresight
+from stationcast.models.groups import own_group
 from stationcast.models.histograms import Block, Cells, ready_worker
 from stationcast.session import concurrently, scratch_folder
 from stationcast.sources import files
@@ -65,7 +66,10 @@ _SAVED_NODES = """treeID int, nodeData struct<
 
 def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks: int | None) -> GBTRegressionModel:
     """Boost with squared loss. `rows` has finite features, the target and a `row_hash`, in this order."""
-    thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target=regressor.getSubsamplingRate() < 1)
+    group, by_target = own_group(), regressor.getSubsamplingRate() < 1
+    # Beside other fits, jobs on all cores cost as much as ever but win only a share of the cores.
+    most_held = min(group.width * MAX_HELD_CELLS, MAX_TASK_CELLS)
+    thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target, most_held)
     states, grow = blocks.map(boosting.started), _grower(regressor)
     advance = partial(boosting.advanced, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate())
     widths = [len(borders) + 1 for borders in thresholds]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.config import Periods, uses_lags
 from stationcast.errors import NotEnoughDataError
+from stationcast.models.groups import side_by_side
 from stationcast.models.learners import Recipe, fits_at_once, predict
 from stationcast.models.tracking import Run, new_run_id, record_runs
 from stationcast.models.validation import CrossValidation, Score, measure, score_fold
@@ -26,7 +27,7 @@ from stationcast.operators.splits import (
     in_split,
     split_sizes,
 )
-from stationcast.session import concurrently, materialize, materialize_columns
+from stationcast.session import materialize, materialize_columns
 from stationcast.sources.table import Table
 
 
@@ -95,7 +96,7 @@ class Experiment:
             if recipe.learner.needs_rows:
                 self.require_rows(recipe.feature_set, TRAIN)
         fits = {name: partial(self._hold_out, name, recipe, TRAIN, VALIDATION) for name, recipe in recipes.items()}
-        trials = concurrently(self.spark, fits, self._fits_at_once(recipes))
+        trials = side_by_side(self.spark, fits, self._fits_at_once(recipes))
         self._record([trial.run for trial in trials.values()])
         return trials
 
@@ -114,7 +115,7 @@ class Experiment:
             for name, recipe in recipes.items()
             for fold in folds[name].numbers
         }
-        scores = concurrently(self.spark, fits, self._fits_at_once(recipes))
+        scores = side_by_side(self.spark, fits, self._fits_at_once(recipes))
         results = {
             name: CrossValidation(recipe, folds[name].row_count, {k: scores[name, k] for k in folds[name].numbers})
             for name, recipe in recipes.items()

@@ -96,6 +96,11 @@ def meanwhile(spark: SparkSession, step: Callable[[], Result]) -> Iterator[Futur
         started.result()
 
 
+def steps_at_once(spark: SparkSession, at_most: int | None = None) -> int:
+    width = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+    return min(width, at_most or width)
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]], at_most: int | None = None
 ) -> dict[Key, Result]:
@@ -104,8 +109,7 @@ def concurrently(
     A tree fit, for one, is a long chain of short Spark jobs, and other steps can fill the pauses between
     them. After a failure no further step is started.
     """
-    width = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
-    pool = ThreadPoolExecutor(min(width, at_most or width))
+    pool = ThreadPoolExecutor(steps_at_once(spark, at_most))
     try:
         started = {key: pool.submit(inheritable_thread_target(spark)(step)) for key, step in steps.items()}
         return {key: step.result() for key, step in started.items()}

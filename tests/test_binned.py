@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from stationcast.config import CORE_FEATURES, TARGET
 from stationcast.models import binned, boosting, histograms
 from stationcast.models.foresight import Foresight
+from stationcast.models.groups import side_by_side
 from stationcast.models.learners import TREE_BINS, Boosting, Forest, Recipe, fit_regressor, predict
 from stationcast.models.registry import ModelCard, Registry
 from stationcast.session import materialize
@@ -160,3 +161,13 @@ def test_a_forest_on_more_cells_than_boosting_holds_needs_no_job_for_each_level(
 def test_a_forest_predicts_similar_rows_one_after_another(rows, feature_set):
     arranged = Recipe(Forest(), feature_set).arranged(rows.coalesce(1)).select(*CORE_FEATURES).collect()
     assert arranged == sorted(rows.select(*CORE_FEATURES).collect())
+
+
+def test_fits_side_by_side_keep_to_one_task_each_and_grow_the_same_trees(spark, rows, monkeypatch):
+    monkeypatch.setattr(binned, "MAX_HELD_CELLS", 40_000)
+    monkeypatch.setattr(binned, "MIN_TASK_CELLS", 20_000)
+    fit = partial(Recipe(Boosting(trees=3, subsample=0.8), "core_plus_lat_lon").fit, rows)
+    alone = predictions(fit(), rows)
+    monkeypatch.setattr(binned, "_boost_across", lambda *_: pytest.fail("boosted by jobs on all cores"))
+    for model in side_by_side(spark, {1: fit, 2: fit}, 2).values():
+        assert alone.equals(predictions(model, rows))
