@@ -54,6 +54,8 @@ MERGE_ROWS = 500_000
 TREES_PER_CACHE = 8
 # The histograms of more leaves than this are added up on the executors first.
 MANY_LEAVES = 32
+# A task writes about so many nodes of a finished model.
+NODES_PER_FILE = 50_000
 
 # With the usual level, every pass would decompress the blocks.
 _UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
@@ -69,7 +71,8 @@ def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks
     group, by_target = own_group(), regressor.getSubsamplingRate() < 1
     # Beside other fits, jobs on all cores cost as much as ever but win only a share of the cores.
     most_held = min(group.width * MAX_HELD_CELLS, MAX_TASK_CELLS)
-    thresholds, blocks = _binned(regressor, rows, row_count, tasks, by_target, most_held)
+    layout = row_count, tasks, by_target, most_held
+    thresholds, blocks = group.once(rows, (regressor.getMaxBins(), *layout), partial(_binned, regressor, rows, *layout))
     states, grow = blocks.map(boosting.started), _grower(regressor)
     advance = partial(boosting.advanced, seed=regressor.getSeed(), rate=regressor.getSubsamplingRate())
     widths = [len(borders) + 1 for borders in thresholds]
@@ -283,7 +286,8 @@ def _as_model(
     files.write_text(spark, f"{folder}/metadata/part-00000", about)
     about_trees = [metadata("DecisionTreeRegressionModel", {})] * len(trees)
     by_tree = pa.table({"_1": pa.array(range(len(trees)), pa.int32()), "_2": about_trees, "_3": weights})
-    spark.createDataFrame(by_tree).write.parquet(f"{folder}/treesMetadata")
-    nodes = spark.sparkContext.parallelize(list(enumerate(trees))).flatMap(node_rows)
+    spark.createDataFrame(by_tree).coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    writers = math.ceil(sum(map(len, trees)) / NODES_PER_FILE)
+    nodes = spark.sparkContext.parallelize(list(enumerate(trees)), writers).flatMap(node_rows)
     spark.createDataFrame(nodes, _SAVED_NODES, verifySchema=False).write.parquet(f"{folder}/data")
     return kind.read().session(spark).load(folder)

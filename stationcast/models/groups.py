@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from contextvars import ContextVar
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.session import Key, Result, concurrently, steps_at_once
 
@@ -16,6 +18,22 @@ class FitGroup:
 
     def __init__(self, width: int = 1):
         self.width = width
+        self._lock = Lock()
+        self._prepared: list[tuple[DataFrame, tuple, Future]] = []
+
+    def once(self, rows: DataFrame, settings: tuple, prepare: Callable[[], Result]) -> Result:
+        """The result of `prepare`, which only the first fit with these rows and settings calls."""
+        own = Future()
+        with self._lock:
+            alike = (found for other, used, found in self._prepared if used == settings and rows.sameSemantics(other))
+            if (result := next(alike, own)) is own:
+                self._prepared.append((rows, settings, own))
+        if result is own:
+            try:
+                own.set_result(prepare())
+            except BaseException as error:
+                own.set_exception(error)
+        return result.result()
 
 
 _GROUP: ContextVar[FitGroup] = ContextVar("fit_group")

@@ -171,3 +171,16 @@ def test_fits_side_by_side_keep_to_one_task_each_and_grow_the_same_trees(spark,
     monkeypatch.setattr(binned, "_boost_across", lambda *_: pytest.fail("boosted by jobs on all cores"))
     for model in side_by_side(spark, {1: fit, 2: fit}, 2).values():
         assert alone.equals(predictions(model, rows))
+
+
+def test_settings_tried_side_by_side_bin_the_same_rows_once(spark, rows, monkeypatch):
+    def fit(rate, hour):
+        return Recipe(Boosting(trees=3, learning_rate=rate)).fit(rows.where(f"hour_of_day != {hour}"), 57_000)
+
+    calls, bin_rows = [], binned._binned
+    monkeypatch.setattr(binned, "_binned", lambda *given: calls.append(given) or bin_rows(*given))
+    models = side_by_side(spark, {key: partial(fit, *key) for key in [(0.1, 0), (0.3, 0), (0.1, 23)]}, 3)
+    assert len(calls) == 2
+    for key, model in models.items():
+        assert predictions(model, rows).equals(predictions(fit(*key), rows))
+    assert len(calls) == 5
