@@ -1,7 +1,7 @@
 """Fit Spark ML's tree ensembles on large tables, from columns of one-byte bins.
 
 Spark ML visits an object for every row on each level of each tree, and boosting caches new ones for every tree.
-Here one shuffle merges all rows into blocks of cells (see `histograms`), which stay cached at 16 to 20 bytes each.
+Here one shuffle merges all rows into blocks of cells (see `histograms`), which are kept at 16 to 20 bytes each.
 A job adds up the blocks' histograms for one level, or in boosting for several (see `foresight`). The result is an
 ordinary Spark ML model.
 """
@@ -12,6 +12,7 @@ import json
 import logging
 import math
 import pickle
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.config import TARGET
-from stationcast.models import boosting, histograms
+from stationcast.models import boosting, histograms, mapped
 from stationcast.models.boosting import State
 from stationcast.models.foresight import Foresight
 from stationcast.models.groups import own_group
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(histograms)
 cloudpickle.register_pickle_by_value(boosting)
+cloudpickle.register_pickle_by_value(mapped)
 
 # As in Spark ML, the borders of the bins come from a sample. Trees are fitted on all rows.
 THRESHOLD_ROWS = 100_000
@@ -90,7 +92,7 @@ def fit_boosting(regressor: GBTRegressor, rows: DataFrame, row_count: int, tasks
     if blocks.getNumPartitions() == 1:
         trees = states.mapPartitions(boost_here).collect()
     else:
-        trees = _boost_across(states, advance, widths, grow, factors)
+        trees = _boost_across(_Residuals(rows.sparkSession, states), advance, widths, grow, factors)
     return _as_model(rows.sparkSession, GBTRegressionModel, regressor, trees, factors, thresholds)
 
 
@@ -223,37 +225,66 @@ def _forest_growers(
     return grow_here, grow_across
 
 
+class _Residuals:
+    """The states of a fit's blocks between its passes, as one generation after another.
+
+    In a mounted shared folder they are `mapped` files, which outlast any executor. Otherwise they are cached, and
+    lost ones are recomputed from the shuffle or from the last checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, states: RDD[State]):
+        self.folder = files.mounted_path(spark, scratch_folder(spark))
+        self.held, self.read = states, iter
+        self.generations: list[tuple[RDD, str | None]] = []
+        self.count = 0
+
+    def advance(self, advance: Callable[[Iterable[State]], Iterator[State]]) -> None:
+        read, folder = self.read, self.folder and f"{self.folder}/{self.count}"
+        keep, self.read = (partial(mapped.parked, folder=folder), mapped.opened) if folder else (iter, iter)
+        self.held = self.held.mapPartitions(lambda held: keep(advance(read(held)))).persist(_UNCOMPRESSED)
+        # Nothing may depend on files that are to go, and a long lineage would overflow the stack of a serializer.
+        if folder or (self.count and self.count % 25 == 0):
+            self.held.checkpoint()
+        self.generations.append((self.held, folder))
+        self.count += 1
+
+    def states(self) -> RDD[State]:
+        return self.held.mapPartitions(self.read)
+
+    def release(self, but: int = 0) -> None:
+        """Free all but so many of the newest generations, which a job must have computed."""
+        while len(self.generations) > but:
+            held, folder = self.generations.pop(0)
+            held.unpersist()
+            if folder:
+                shutil.rmtree(folder, ignore_errors=True)
+
+
 def _boost_across(
-    states: RDD[State],
+    residuals: _Residuals,
     advance: Callable[..., Iterator[State]],
     widths: Sequence[int],
     grow: Callable[..., np.ndarray],
     factors: Sequence[float],
 ) -> list[np.ndarray]:
-    """Boost over cached residuals. Lost ones are recomputed, from the shuffle or from the last checkpoint."""
-    trees, steps, cached = [], [], []
+    """Boost by jobs over all blocks."""
+    trees, steps = [], []
     try:
         for number, factor in enumerate(factors):
             if number % TREES_PER_CACHE == 0:
                 coming = range(number, min(number + TREES_PER_CACHE, len(factors)))
-                states = states.mapPartitions(partial(advance, steps=steps, coming=coming))
-                cached.append(states.persist(_UNCOMPRESSED))
-                steps = []
-                # A much longer lineage would overflow the stack when a task is serialized.
-                if number and number % (25 * TREES_PER_CACHE) == 0:
-                    states.checkpoint()
+                residuals.advance(partial(advance, steps=steps, coming=coming))
+                states, steps = residuals.states(), []
             if not number:
-                # Counting fills the cache on all executors at once.
+                # Counting computes the states on all executors at once.
                 log.info("Boosting over %d blocks", states.count())
-                foresight = Foresight(boosting.cells_of(states.first()), max(widths), grow)
+                foresight = Foresight(states.map(boosting.cells_of).first(), max(widths), grow)
             add_up = partial(boosting.histograms_along, steps=steps, widths=widths)
             trees.append(foresight.next_tree(partial(_summed_across, states, add_up), factor))
             steps.append((trees[-1], factor))
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
+            residuals.release(but=1)
     finally:
-        for residuals in cached:
-            residuals.unpersist()
+        residuals.release()
     return trees
 
 

@@ -18,6 +18,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name under which the operating system knows `path`, or None if only Hadoop can open it."""
+    system, location = locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside `folder`; none if it does not exist."""
     system, location = locate(spark, folder)

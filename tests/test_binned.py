@@ -1,3 +1,4 @@
+import os
 import pickle
 from dataclasses import replace
 from functools import partial
@@ -8,7 +9,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from stationcast.config import CORE_FEATURES, TARGET
-from stationcast.models import binned, boosting, histograms
+from stationcast.models import binned, boosting, histograms, mapped
 from stationcast.models.foresight import Foresight
 from stationcast.models.groups import side_by_side
 from stationcast.models.learners import TREE_BINS, Boosting, Forest, Recipe, fit_regressor, predict
@@ -184,3 +185,32 @@ def test_settings_tried_side_by_side_bin_the_same_rows_once(spark, rows, monkeyp
     for key, model in models.items():
         assert predictions(model, rows).equals(predictions(fit(*key), rows))
     assert len(calls) == 5
+
+
+@pytest.mark.parametrize("sizes", [(), (0,), (3, 100_001)])
+def test_parked_arrays_come_back_whole_and_aligned(tmp_path, sizes):
+    values = [(np.arange(size).astype(np.uint8), None, np.arange(size) / 3) for size in sizes]
+    files = list(mapped.parked(values, str(tmp_path / "arrays")))
+    found = list(mapped.opened(files))
+    np.testing.assert_equal(found, values)
+    assert len(pickle.dumps(files)) < 2000 and all(value[2].flags.aligned for value in found)
+
+
+def test_a_pass_is_handed_no_blocks_and_survives_the_loss_of_the_cache(spark):
+    residuals = binned._Residuals(spark, spark.sparkContext.parallelize([("bins", np.zeros(100_000))] * 2, 2))
+    for number in (1, 2, 3):
+        residuals.advance(lambda states: ((fixed, left + 1) for fixed, left in states))
+        assert residuals.states().values().map(np.mean).collect() == [number] * 2
+        residuals.release(but=1)
+        residuals.held.unpersist(blocking=True)
+    assert len(pickle.dumps(residuals.held.collect())) < 2000
+    assert set(os.listdir(residuals.folder)) - {"0"} == {"2"}
+    residuals.release()
+    assert not os.listdir(residuals.folder)
+
+
+def test_boosting_grows_the_same_trees_without_a_mounted_folder(rows, monkeypatch):
+    recipe = Recipe(Boosting(trees=binned.TREES_PER_CACHE + 1, subsample=0.8, partitions=2))
+    mounted = predictions(recipe.fit(rows), rows)
+    monkeypatch.setattr("stationcast.sources.files.mounted_path", lambda *_: None)
+    assert mounted.equals(predictions(recipe.fit(rows), rows))
