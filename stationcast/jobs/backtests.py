@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.config import CORE_FEATURES, HOUR_KEY, TARGET, Periods
-from stationcast.jobs.datasets import LAG_MODES, block_history, build_training
+from stationcast.jobs.datasets import LAG_MODES, block_history, build_trainings
 from stationcast.models.backtests import RECENT_COUNTS, roll_forward, walk_forward
+from stationcast.models.groups import side_by_side
 from stationcast.models.learners import SERVED_RECIPE, Linear, Recipe, fit, fits_at_once, predict
 from stationcast.models.validation import SCORE, measure
 from stationcast.operators import datasets, requests
@@ -18,7 +19,7 @@ from stationcast.operators.hourly import at_clock_offset, hourly_state
 from stationcast.operators.residuals import served_error_by_day
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import DEVELOPMENT, TEST, TRAIN, VALIDATION, in_split
-from stationcast.session import concurrently, materialize
+from stationcast.session import materialize
 from stationcast.sources.schemas import small_frame
 from stationcast.sources.store import Store
 
@@ -72,7 +73,7 @@ def backtest_lag_modes(store: Store, periods: Periods, recipe: Recipe = SERVED_R
     The usual validation shows a model the kind of lags that it was fitted on, so it cannot tell what training
     on row lags costs once the model is served.
     """
-    rows = {mode: build_training(store, periods, mode) for mode in LAG_MODES}
+    rows = build_trainings(store, periods)
     as_served = rows["clock"].where(in_split(VALIDATION, periods))
     train = {mode: rows[mode].where(in_split(TRAIN, periods)) for mode in LAG_MODES}
     sizes = {mode: train[mode].count() for mode in LAG_MODES}
@@ -82,5 +83,5 @@ def backtest_lag_modes(store: Store, periods: Periods, recipe: Recipe = SERVED_R
         return {"lag_mode": mode} | asdict(measure(predict(model, as_served), sizes[mode]))
 
     fits = {mode: partial(score, mode) for mode in LAG_MODES}
-    scores = concurrently(store.spark, fits, fits_at_once(store.spark, max(sizes.values())))
+    scores = side_by_side(store.spark, fits, fits_at_once(store.spark, max(sizes.values())))
     return small_frame(store.spark, scores.values(), {"lag_mode": "string"} | SCORE)

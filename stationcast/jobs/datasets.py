@@ -13,7 +13,7 @@ from stationcast.operators.datasets import RELABEL_OFFSETS
 from stationcast.operators.hourly import hourly_state, in_station_runs, near, states_near, with_hour
 from stationcast.operators.scaling import covering_spans
 from stationcast.operators.splits import split_summary, with_split
-from stationcast.session import cached, materialize
+from stationcast.session import cached, materialize, materialize_columns
 from stationcast.sources.schemas import LABELLED, READINGS, TRAINING
 from stationcast.sources.store import Store
 
@@ -100,6 +100,16 @@ def build_training(store: Store, periods: Periods, lag_mode: str = "rows") -> Da
     return store.training(periods, lag_mode).replace(rows)
 
 
+def build_trainings(store: Store, periods: Periods) -> dict[str, DataFrame]:
+    """Write the tables of `build_training` for all lag modes, from a single pass over the history."""
+    both = datasets.twice_lagged_rows(block_history(store, periods), store.stations.read(), periods.block)
+    both = materialize_columns(both)
+    return {
+        mode: store.training(periods, mode).replace(datasets.training_rows_from(both, by_clock=mode == "clock"))
+        for mode in LAG_MODES
+    }
+
+
 def build_block(store: Store, periods: Periods, with_lags: bool = True) -> DataFrame:
     """Write all labelled rows of the block, if wanted with such row lags as they have, for model selection."""
     build, schema = (datasets.lagged_rows, TRAINING) if with_lags else (datasets.labelled_rows, LABELLED)

@@ -31,6 +31,9 @@ from stationcast.sources.schemas import LABELLED, TRAINING
 # and the row of the hour before has it as its label.
 RELABEL_OFFSETS = (-1, 0, 1)
 
+# What the clock lags are called beside the row lags.
+_CLOCK_NAMES = {lag_name(k): f"clock_{k}" for k in LAG_HOURS}
+
 
 def with_next_hour_label(hourly: DataFrame) -> DataFrame:
     """Keep the states that are followed by another exactly one hour later, whose bikes are the target."""
@@ -152,6 +155,22 @@ def clock_lag_rows(history: DataFrame, stations: DataFrame, block: Span) -> Data
     return clock_lagged(hourly, stations, block).select(*TRAINING)
 
 
+def _twice_lagged(history: DataFrame, block: Span) -> DataFrame:
+    hourly = with_clock_lags(block_states(history, block, hours_before=max(LAG_HOURS)))
+    return with_row_lags(time_block(with_next_hour_label(hourly.withColumnsRenamed(_CLOCK_NAMES)), block))
+
+
+def twice_lagged_rows(history: DataFrame, stations: DataFrame, block: Span) -> DataFrame:
+    """The block's labelled rows with both kinds of lags, for `training_rows_from`. They share one shuffle and sort."""
+    return with_coordinates(_twice_lagged(history, block), stations).drop("observed_at", "reading_count")
+
+
+def training_rows_from(twice_lagged: DataFrame, by_clock: bool) -> DataFrame:
+    """The rows of `training_rows`, or if `by_clock` of `clock_lag_rows`."""
+    lags = {name: F.col(clock if by_clock else name) for name, clock in _CLOCK_NAMES.items()}
+    return with_calendar(with_deltas(drop_incomplete_lags(twice_lagged.withColumns(lags)))).select(*TRAINING)
+
+
 def feature_set_rows(lagged: DataFrame, feature_set: str) -> DataFrame:
     """Those of `lagged_rows` that have every feature of the set."""
     return drop_incomplete_lags(lagged) if uses_lags(feature_set) else lagged
@@ -186,13 +205,11 @@ def lag_null_report(lagged: DataFrame) -> DataFrame:
 
 def lag_skew_report(history: DataFrame, stations: DataFrame, block: Span) -> DataFrame:
     """For each lag, how far the row lags used in training differ from the clock lags used in scoring."""
-    hourly = with_clock_lags(block_states(history, block, hours_before=max(LAG_HOURS)))
-    hourly = hourly.withColumnsRenamed({lag_name(k): f"clock_{k}" for k in LAG_HOURS})
     ages = {
         f"age_{k}": times.hours_between(F.lag("hour_timestamp", k).over(station_timeline()), "hour_timestamp")
         for k in LAG_HOURS
     }
-    lagged = with_row_lags(time_block(with_next_hour_label(hourly), block)).withColumns(ages)
+    lagged = _twice_lagged(history, block).withColumns(ages)
 
     def figures(k: int) -> Column:
         difference = F.abs(F.col(lag_name(k)) - F.col(f"clock_{k}"))

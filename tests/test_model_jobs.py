@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from stationcast import Periods, Store
 from stationcast.config import FEATURE_SETS, SERVED_FEATURE_SET, SERVED_FEATURES
 from stationcast.errors import ConfigurationError, ModelNotFoundError, NotEnoughDataError
-from stationcast.jobs import life_cycle, selection, study, training
+from stationcast.jobs import backtests, life_cycle, selection, study, training
+from stationcast.jobs.datasets import LAG_MODES
 from stationcast.jobs.importing import import_tables
 from stationcast.models.learners import Boosting, Linear, Persistence, Recipe, predict
+from stationcast.operators import datasets
 from stationcast.operators.splits import DEVELOPMENT, expanding_folds
 from stationcast.plans import ingestion_sql
 from stationcast.sources import feeds
@@ -152,3 +154,13 @@ def test_a_fit_reads_only_its_own_folds_and_features(store):
     assert "LessThan(validation_fold,2)" in plan and "struct<latitude:double,validation_fold:int>" in plan
     numbered = expanding_folds(experiment.split(SERVED_FEATURE_SET, DEVELOPMENT)).rows
     assert sorted(folds.rows.collect()) == sorted(numbered.collect())
+
+
+def test_comparing_lag_modes_writes_both_datasets_from_one_pass_over_the_history(store, monkeypatch):
+    passes, hourly_state = [], datasets.hourly_state
+    monkeypatch.setattr(datasets, "hourly_state", lambda readings: passes.append(readings) or hourly_state(readings))
+    backtests.backtest_lag_modes(store, PERIODS, Recipe(Persistence(), SERVED_FEATURE_SET))
+    assert len(passes) == 1
+    for mode, build in LAG_MODES.items():
+        expected = build(store.history.read(), store.stations.read(), PERIODS.block).collect()
+        assert expected and sorted(store.training(PERIODS, mode).read().collect()) == sorted(expected)
