@@ -54,6 +54,8 @@ MIN_TASK_CELLS, MAX_TASK_CELLS = 300_000, 5_000_000
 MERGE_ROWS = 500_000
 # Boosting caches new residuals and samples after so many trees. Until then, each pass applies these trees again.
 TREES_PER_CACHE = 8
+# Mapped files are renewed without their bins, which is cheap enough to do sooner.
+TREES_PER_FILE = 4
 # The histograms of more leaves than this are added up on the executors first.
 MANY_LEAVES = 32
 # A task writes about so many nodes of a finished model.
@@ -234,22 +236,29 @@ class _Residuals:
 
     def __init__(self, spark: SparkSession, states: RDD[State]):
         self.folder = files.mounted_path(spark, scratch_folder(spark))
-        self.held, self.read = states, iter
+        self.held = states
+        self.trees_per_generation = TREES_PER_FILE if self.folder else TREES_PER_CACHE
         self.generations: list[tuple[RDD, str | None]] = []
         self.count = 0
 
     def advance(self, advance: Callable[[Iterable[State]], Iterator[State]]) -> None:
-        read, folder = self.read, self.folder and f"{self.folder}/{self.count}"
-        keep, self.read = (partial(mapped.parked, folder=folder), mapped.opened) if folder else (iter, iter)
-        self.held = self.held.mapPartitions(lambda held: keep(advance(read(held)))).persist(_UNCOMPRESSED)
+        folder = self.folder and f"{self.folder}/{self.count}"
+        if not folder:
+            held = self.held.mapPartitions(advance)
+        elif not self.count:
+            held = self.held.mapPartitions(lambda states: mapped.parked(advance(states), folder))
+        else:
+            held = self.held.mapPartitions(partial(mapped.revised, change=advance, folder=folder))
+        self.held = held.persist(_UNCOMPRESSED)
         # Nothing may depend on files that are to go, and a long lineage would overflow the stack of a serializer.
         if folder or (self.count and self.count % 25 == 0):
             self.held.checkpoint()
-        self.generations.append((self.held, folder))
+        # The first files also hold the bins, so they stay to the end.
+        self.generations.append((self.held, folder if self.count else None))
         self.count += 1
 
     def states(self) -> RDD[State]:
-        return self.held.mapPartitions(self.read)
+        return self.held.mapPartitions(mapped.as_revised) if self.folder else self.held
 
     def release(self, but: int = 0) -> None:
         """Free all but so many of the newest generations, which a job must have computed."""
@@ -258,6 +267,8 @@ class _Residuals:
             held.unpersist()
             if folder:
                 shutil.rmtree(folder, ignore_errors=True)
+        if self.folder and not but:
+            shutil.rmtree(f"{self.folder}/0", ignore_errors=True)
 
 
 def _boost_across(
@@ -271,8 +282,8 @@ def _boost_across(
     trees, steps = [], []
     try:
         for number, factor in enumerate(factors):
-            if number % TREES_PER_CACHE == 0:
-                coming = range(number, min(number + TREES_PER_CACHE, len(factors)))
+            if number % residuals.trees_per_generation == 0:
+                coming = range(number, min(number + residuals.trees_per_generation, len(factors)))
                 residuals.advance(partial(advance, steps=steps, coming=coming))
                 states, steps = residuals.states(), []
             if not number:

@@ -11,7 +11,7 @@ import mmap
 import os
 import pickle
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 # A file's path, and for each value in it the pickle without its arrays and where these start and end.
 Parked = tuple[str, list[tuple[bytes, list[tuple[int, int]]]]]
@@ -43,3 +43,18 @@ def opened(files: Iterable[Parked]) -> Iterator:
             content = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
         for outline, spans in outlines:
             yield pickle.loads(outline, buffers=[content[start:end] for start, end in spans])
+
+
+def revised(files: Iterable[Parked], change: Callable[[Iterable], Iterable], folder: str) -> Iterator[Parked]:
+    """Park what `change` makes of parked tuples. It must leave their first items, which stay in the first file."""
+    files = list(files)
+    yield files[0]
+    yield from parked((value[1:] for value in change(as_revised(files))), folder)
+
+
+def as_revised(files: Iterable[Parked]) -> Iterator[tuple]:
+    """The tuples of one file, or of the two that `revised` gives."""
+    first, *later = files
+    if not later:
+        return opened([first])
+    return ((value[0], *rest) for value, rest in zip(opened([first]), opened(later)))

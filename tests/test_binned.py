@@ -214,3 +214,14 @@ def test_boosting_grows_the_same_trees_without_a_mounted_folder(rows, monkeypatc
     mounted = predictions(recipe.fit(rows), rows)
     monkeypatch.setattr("stationcast.sources.files.mounted_path", lambda *_: None)
     assert mounted.equals(predictions(recipe.fit(rows), rows))
+
+
+def test_new_residuals_are_written_without_their_bins(spark):
+    bins = np.arange(1_000_000).astype(np.uint8)
+    residuals = binned._Residuals(spark, spark.sparkContext.parallelize([(bins, np.zeros(100))], 2))
+    for number in (1, 2, 3):
+        residuals.advance(lambda states: ((fixed, left + 1) for fixed, left in states))
+        np.testing.assert_equal(residuals.states().collect(), [(bins, np.full(100, number))])
+        residuals.release(but=1)
+    assert sum(file.stat().st_size for file in os.scandir(f"{residuals.folder}/2")) < 2000
+    residuals.release()
