@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationcast.config import CAPACITY_SQL, FEATURE_SETS, SERVED_FEATURE_SET, TARGET
 from stationcast.errors import ConfigurationError, NotEnoughDataError
-from stationcast.models import binned
+from stationcast.models import binned, columnar
 from stationcast.models.moments import Moments, moments_of
 from stationcast.session import materialize
 
@@ -234,6 +234,10 @@ def fits_at_once(spark: SparkSession, row_count: int) -> int:
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's value, neither rounded nor clipped. It means nothing where a feature is null."""
+    *before, last = model.stages
+    if before and isinstance(before[-1], VectorAssembler) and (lookups := columnar.lookups_of(last)):
+        value = columnar.prediction(lookups, before[-1].getInputCols())
+        return PipelineModel(before[:-1]).transform(rows).select(*rows.columns, value.alias(name))
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
 
 
